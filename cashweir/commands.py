@@ -1,14 +1,26 @@
 """The register of functions that the command line offers."""
 
+import pkgutil
 from collections.abc import Callable
+from importlib import import_module
 from typing import TypeVar
 
 Function = TypeVar("Function", bound=Callable)
 
-COMMANDS: dict[str, Callable] = {}
+PACKAGES = ("cashweir.plans", "cashweir.jobs", "cashweir.streaming", "cashweir.models")
+
+_commands: dict[str, Callable] = {}
 
 
 def command(function: Function) -> Function:
     """Offer a function of ``(spark, ...)`` on the command line under its own name. It is returned as is."""
-    COMMANDS[function.__name__] = function
+    _commands[function.__name__] = function
     return function
+
+
+def all_commands() -> dict[str, Callable]:
+    """Every function of the library that is marked as a :func:`command`, by name."""
+    for package in map(import_module, PACKAGES):
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            import_module(module.name)
+    return dict(sorted(_commands.items()))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from cashweir.commands import command
 from cashweir.functions.money import ratio, total
-from cashweir.operators.ranking import with_running_total
-from cashweir.plans.profile import ranked_profile, scored_book
+from cashweir.operators.ranking import in_first_tile
+from cashweir.plans.profile import VENTILES, rank_loans, scored_book
 from cashweir.plans.silver import open_silver
 from cashweir.session import concurrently
 from cashweir.sources.csv_files import store_csv
@@ -27,20 +27,22 @@ BRIEF_COLUMNS = [
 ]
 
 
-def top_risk_extract(profile: DataFrame) -> DataFrame:
-    """The top five percent of a stored profile, with how much of all exposure they add up to, rank by rank."""
-    top = profile.where(F.col("top_5pct_flag") == 1).select("risk_rank", *BRIEF_COLUMNS)
-    whole_book = profile.agg(F.sum("outstanding_balance")).scalar()
-    running = with_running_total(top, "risk_rank", "outstanding_balance", "cumulative_exposure")
-    return running.withColumn("cumulative_share", ratio("cumulative_exposure", whole_book))
+def top_risk_extract(book: DataFrame) -> DataFrame:
+    """The top five percent of scored loans, with how much of all exposure they add up to, rank by rank."""
+    ranked = rank_loans(book.select(*BRIEF_COLUMNS), amount="outstanding_balance")
+    return ranked.where(in_first_tile(VENTILES)).select(
+        F.col("position").alias("risk_rank"),
+        *BRIEF_COLUMNS,
+        F.col("running_total").alias("cumulative_exposure"),
+        ratio("running_total", "grand_total").alias("cumulative_share"),
+    )
 
 
 @command
 def executive_risk_brief(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the highest-risk five percent in rank order, and their loans and exposure by region and band."""
     out = output_folder(spark, output_dir)
-    profile = ranked_profile(scored_book(open_silver(spark, data_dir)).select(*BRIEF_COLUMNS))
-    extract = materialize(top_risk_extract(materialize(profile)))
+    extract = materialize(top_risk_extract(scored_book(open_silver(spark, data_dir))))
     summary = extract.groupBy("region", "risk_band").agg(
         F.count("*").alias("loans"), total("outstanding_balance").alias("exposure")
     )

@@ -29,14 +29,12 @@ def audit_files(lines: DataFrame, judged: DataFrame, accounts: DataFrame) -> Dat
         .agg(F.count("*").alias("unknown_account_lines"))
         .join(accounts.select("account_id").distinct(), "account_id", "left_anti")
     )
-    findings = [
-        judged.select("file_name", F.lit(1).alias("data_lines"), F.isnotnull("reject_reason").cast("int").alias("rejected_lines")),
-        repeated_keys(accepted, "file_name", "transaction_id").select("file_name", F.lit(1).alias("repeated_ids")),
-        strangers.drop("account_id"),
-    ]
+    is_rejected = F.isnotnull("reject_reason").cast("int")
+    verdicts = judged.select("file_name", F.lit(1).alias("data_lines"), is_rejected.alias("rejected_lines"))
+    repeats = repeated_keys(accepted, "file_name", "transaction_id").select("file_name", F.lit(1).alias("repeated_ids"))
     # Starting from all lines keeps the files that have nothing but a header.
     counted = lines.select("file_name")
-    for finding in findings:
+    for finding in (verdicts, repeats, strangers.drop("account_id")):
         counted = counted.unionByName(finding, allowMissingColumns=True)
     return (
         counted.groupBy("file_name")
@@ -61,13 +59,14 @@ class DeliveryGate:
         staged = materialize(judge_lines(lines))
         audit = materialize(audit_files(lines, staged, accounts))
         passed = F.size("failed_checks") == 0
-        held_lines = staged.select(*lines.columns, "reject_reason")
+        passing, failing = audit.where(passed).select("file_name"), audit.where(~passed).drop("data_lines", *CHECKS)
         concurrently(
             lines.sparkSession,
-            publish=partial(_add_files, self.published, accepted_lines(staged), audit.where(passed).select("file_name")),
-            hold=partial(_add_files, self.held, held_lines, audit.where(~passed).select("file_name", "failed_checks")),
+            publish=partial(_add_files, self.published, accepted_lines(staged), passing),
+            hold=partial(_add_files, self.held, staged.select(*lines.columns, "reject_reason"), failing),
         )
-        visible = self.published.read().groupBy("file_name").agg(F.count("*").alias("rows"), F.sum("amount").alias("amount"))
+        published = self.published.read().groupBy("file_name")
+        visible = published.agg(F.count("*").alias("rows"), F.sum("amount").alias("amount"))
         return audit.join(visible, "file_name", "left").select(
             "file_name",
             "data_lines",

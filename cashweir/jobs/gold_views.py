@@ -9,10 +9,10 @@ from cashweir.plans.cashflow import monthly_cashflow
 from cashweir.plans.executive import STANDING_COLUMNS, customer_standings, rank_customers, regional_summary
 from cashweir.plans.history import MONTHLY_SCORE_COLUMNS, monthly_scores
 from cashweir.plans.reconciliation import reconcile
-from cashweir.plans.silver import TRANSACTION_COLUMNS, Silver, open_silver
+from cashweir.plans.silver import Silver, open_silver, store_silver
 from cashweir.sources.location import Location
 from cashweir.sources.scratch import output_folder
-from cashweir.sources.tables import store, store_all
+from cashweir.sources.tables import store
 
 # Each view with the column of its control total.
 VIEWS = {
@@ -25,13 +25,7 @@ VIEWS = {
 
 def store_view_inputs(silver: Silver, folder: Location, period: Period = REPORTING_YEAR) -> Silver:
     """Store the cleaned tables that the views read, and ``monthly_scores`` derived from them."""
-    cleaned = store_all(
-        folder,
-        customers=silver.customers,
-        accounts=silver.accounts,
-        transactions=silver.transactions.select(*TRANSACTION_COLUMNS),
-        balance_snapshots=silver.balance_snapshots,
-    )
+    cleaned = store_silver(silver, ["customers", "accounts", "transactions", "balance_snapshots"], folder)
     scores = monthly_scores(silver.replace(**cleaned), period).select(*MONTHLY_SCORE_COLUMNS)
     return Silver(**cleaned, monthly_scores=store(scores, folder / "monthly_scores"))
 

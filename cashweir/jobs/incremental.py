@@ -1,5 +1,6 @@
 """Loading newly landed transactions, and carrying them through to the stored monthly cash-flow."""
 
+from collections.abc import Iterable
 from datetime import date
 from functools import partial
 
@@ -55,8 +56,8 @@ class TransactionStore:
         )
         done = concurrently(
             judged.sparkSession,
-            staged=partial(self.table.stage, _by_month(self.table.unseen(firsts, ["transaction_id"]))),
-            quarantined=partial(self.quarantine.append, self.quarantine.unseen(rejected_lines(judged), ["row_id"])),
+            staged=partial(self.table.stage, _by_month(self.table.unseen(firsts, "transaction_id", offered))),
+            quarantined=partial(self.quarantine.append, self.quarantine.unseen(rejected_lines(judged), "row_id")),
             offered=offered.count,
         )
         inserted = done["staged"].rows.count()
@@ -121,28 +122,25 @@ def _differs_from_stored() -> Column:
     return differs
 
 
-def _judge_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_transactions(folder: Location, starting: DataFrame, batches: Iterable[DataFrame]) -> DataFrame:
+    """Start the stored table if need be, load batches of judged lines in turn, and return all its rows."""
+    store = TransactionStore(folder)
+    store.seed(starting)
+    for judged in batches:
+        store.load(judged)
+    return store.read()
+
+
+def judge_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A folder's landed lines with their verdicts, parsed once for the several steps of a load."""
     return materialize(judge_lines(read_table(spark, data_dir, LANDING_LINES)))
 
 
 @command
 def incremental_transaction_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the landed lines into the stored transactions, ignoring ids already seen.
-
-    The backlog goes in as two batches in arrival order. The second is then offered again, as after a lost
-    acknowledgement, and its notes show that nothing more was inserted.
-    """
-    store = TransactionStore(output_folder(spark, output_dir))
-    judged = concurrently(
-        spark,
-        seed=partial(store.seed, open_silver(spark, data_dir).transactions),
-        judged=partial(_judge_landed_lines, spark, data_dir),
-    )["judged"]
-    middle = judged.agg(F.percentile_approx("row_id", 0.5, 100)).first()[0]
-    earlier, later = judged.where(F.col("row_id") <= middle), judged.where(F.col("row_id") > middle)
-    for batch in (earlier, later, later):
-        store.load(batch)
-    return store.read()
+    """Merge the landed lines into the stored transactions, ignoring ids already seen."""
+    starting = open_silver(spark, data_dir).transactions
+    return load_transactions(output_folder(spark, output_dir), starting, [judge_landed_lines(spark, data_dir)])
 
 
 @command
@@ -155,7 +153,7 @@ def incremental_cashflow_refresh(
     ready = concurrently(
         spark,
         starting=partial(transactions.seed, silver.transactions),
-        judged=partial(_judge_landed_lines, spark, data_dir),
+        judged=partial(judge_landed_lines, spark, data_dir),
     )
     concurrently(
         spark,

@@ -102,9 +102,14 @@ MODEL_TABLES = {
 }
 
 
+def read_processed(folder: Location, table: str) -> DataFrame:
+    """A processed table with its declared types."""
+    return read_csv(folder / table, ddl(PROCESSED[table].columns))
+
+
 def import_model(folder: Location) -> ReportModel:
     """Read the report model from processed tables. A repeated key would multiply facts, so it raises."""
-    tables = {name: read_csv(folder / table, ddl(PROCESSED[table].columns)) for name, (table, _) in MODEL_TABLES.items()}
+    tables = {name: read_processed(folder, table) for name, (table, _) in MODEL_TABLES.items()}
     checks = {name: partial(require_unique, tables[name], key) for name, (_, key) in MODEL_TABLES.items() if key}
     concurrently(folder.spark, **checks)
     return ReportModel(**tables)
@@ -139,7 +144,8 @@ def processed_model_build(
         customer_risk_profile=lambda: export("customer_risk_profile", risk_profile(silver)),
         balance_reconciliation=lambda: export("balance_reconciliation", reconcile(silver, count_reversed=True)),
     )
-    write_quality_report(quality_counters(raw, silver, written["balance_reconciliation"], written["customer_risk_profile"]), out)
+    counters = quality_counters(raw, silver, written["balance_reconciliation"], written["customer_risk_profile"])
+    write_quality_report(counters, out)
     return stack("table_name", {name: control_totals(rows, PROCESSED[name].control) for name, rows in written.items()})
 
 

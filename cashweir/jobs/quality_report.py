@@ -10,10 +10,10 @@ from cashweir.functions.text import is_blank
 from cashweir.operators.ranking import whole_quotient
 from cashweir.plans.profile import VENTILES, scored_book
 from cashweir.plans.reconciliation import failed, reconcile
-from cashweir.plans.silver import Silver, clean
+from cashweir.plans.silver import Silver, clean, with_stored_postings
 from cashweir.sources.location import Location, report
 from cashweir.sources.schemas import CUSTOMERS, TRANSACTIONS, ddl
-from cashweir.sources.scratch import materialize, output_folder
+from cashweir.sources.scratch import output_folder
 from cashweir.sources.tables import Tables, read_raw
 
 
@@ -47,8 +47,6 @@ def write_quality_report(counters: DataFrame, folder: Location) -> DataFrame:
 def data_quality_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the quality report: rows received, kept, removed and repaired, and the headline findings."""
     raw = read_raw(spark, data_dir)
-    silver = clean(raw)
-    postings = silver.transactions.select("account_id", "amount", "is_reversed", "category_imputed")
-    silver = silver.replace(transactions=materialize(postings))
+    silver = with_stored_postings(clean(raw), "category_imputed")
     counters = quality_counters(raw, silver, reconcile(silver, count_reversed=True), scored_book(silver))
     return write_quality_report(counters, output_folder(spark, output_dir))

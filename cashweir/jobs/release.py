@@ -16,7 +16,7 @@ from cashweir.plans.executive import band_ranges, review_list
 from cashweir.plans.quality import orphans
 from cashweir.plans.reconciliation import failed, reconcile
 from cashweir.plans.silver import Silver, open_silver
-from cashweir.sources.location import Location
+from cashweir.sources.location import STAGING, Location
 from cashweir.sources.schemas import RISK_BANDS
 from cashweir.sources.scratch import materialize, output_folder
 from cashweir.sources.tables import read_table, store_all
@@ -65,7 +65,7 @@ def deployment_checks(
     ``_staging`` for inspection, and readers keep the previous release.
     """
     out = output_folder(spark, output_dir)
-    staging = out / "_staging" / uuid.uuid4().hex
+    staging = out / STAGING / uuid.uuid4().hex
     staged = store_view_inputs(open_silver(spark, data_dir), staging, period)
     standings = materialize(stored_standings(staged))
     results = store_all(

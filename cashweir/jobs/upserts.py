@@ -1,8 +1,6 @@
 """Merging successive deliveries into stored tables. A load writes only the keys that it brings."""
 
-from collections.abc import Sequence
-from datetime import date
-from itertools import pairwise
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,16 +16,6 @@ from cashweir.sources.schemas import BALANCE_SNAPSHOTS, CUSTOMERS
 from cashweir.sources.scratch import materialize, output_folder
 from cashweir.sources.tables import read_table
 
-# The days on which the second and the third load of a backfill begin.
-CUSTOMER_LOAD_STARTS = (date(2025, 10, 1), date(2026, 4, 1))
-BALANCE_LOAD_STARTS = (date(2026, 1, 15), date(2026, 6, 15))
-
-
-def split_by_load_date(raw: DataFrame, starts: Sequence[date]) -> list[DataFrame]:
-    """All rows as consecutive loads, a new one beginning on each of the given days."""
-    reached = [F.lit(True), *[F.col("load_date") >= start for start in sorted(starts)], F.lit(False)]
-    return [raw.where(begun & ~ended) for begun, ended in pairwise(reached)]
-
 
 class CustomerDimension:
     """Customers with a surrogate key that never changes: the arrival position of their first stored row."""
@@ -78,9 +66,8 @@ class BalanceHistory:
     def read(self) -> DataFrame:
         """The current rows."""
         restated = ~F.col("closing_balance").eqNullSafe(F.col("first_reported_balance"))
-        return self.table.current().select(
-            *self.table.key, "closing_balance", "first_reported_balance", restated.alias("restated"), "row_id", "load_date"
-        )
+        balances = ["closing_balance", "first_reported_balance", restated.alias("restated")]
+        return self.table.current().select(*self.table.key, *balances, "row_id", "load_date")
 
     def merge(self, delivery: DataFrame) -> None:
         """Apply a load, and quarantine its rows that have no account or no date."""
@@ -99,37 +86,25 @@ class BalanceHistory:
         concurrently(
             delivery.sparkSession,
             history=lambda: self.table.upsert(self.table.folded(reports, fold)),
-            rejected=lambda: self.quarantine.append(self.quarantine.unseen(judged.dropna(subset="reason"), ["row_id"])),
+            rejected=lambda: self.quarantine.append(self.quarantine.unseen(judged.dropna(subset="reason"), "row_id")),
         )
 
 
+def merge_loads(table: CustomerDimension | BalanceHistory, loads: Iterable[DataFrame]) -> DataFrame:
+    """Merge loads in turn, each published before the next begins, and return the table's current rows."""
+    for load in loads:
+        table.merge(load)
+    return table.read()
+
+
 @command
-def customer_dimension_upsert(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    load_starts: Sequence[date] = CUSTOMER_LOAD_STARTS,
-) -> DataFrame:
-    """Upsert the customer deliveries, load by load, into a stored table with stable surrogate keys."""
-    dimension = CustomerDimension(output_folder(spark, output_dir))
-    for load in split_by_load_date(read_table(spark, data_dir, CUSTOMERS), load_starts):
-        dimension.merge(load)
-    return dimension.read()
+def customer_dimension_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Upsert a folder's customer deliveries into the stored dimension, keeping surrogate keys stable."""
+    return merge_loads(CustomerDimension(output_folder(spark, output_dir)), [read_table(spark, data_dir, CUSTOMERS)])
 
 
 @command
-def balance_snapshot_upsert(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    load_starts: Sequence[date] = BALANCE_LOAD_STARTS,
-) -> DataFrame:
-    """Merge late and restated balance snapshots, load by load, into the stored history.
-
-    The last load but one is then applied again, to show that a stale load cannot undo a restatement.
-    """
+def balance_snapshot_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge a folder's balance snapshots, late and restated ones included, into the stored history."""
     history = BalanceHistory(output_folder(spark, output_dir))
-    loads = split_by_load_date(read_table(spark, data_dir, BALANCE_SNAPSHOTS), load_starts)
-    for load in [*loads, *loads[-2:-1]]:
-        history.merge(load)
-    return history.read()
+    return merge_loads(history, [read_table(spark, data_dir, BALANCE_SNAPSHOTS)])

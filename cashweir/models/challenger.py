@@ -8,7 +8,7 @@ from cashweir.functions.scoring import in_arrears
 from cashweir.models.outcomes import HORIZON_DAYS, open_cases
 from cashweir.models.scorecard import Scorecard, capped_factors, fit_scorecard
 from cashweir.models.validation import discrimination
-from cashweir.operators.ranking import in_first_tile, rank_by_score
+from cashweir.operators.ranking import in_first_tile, rank_rows
 from cashweir.period import REPORTING_YEAR, Period
 from cashweir.plans.profile import VENTILES
 from cashweir.sources.location import Location
@@ -53,7 +53,7 @@ def compare_models(predictions: DataFrame) -> DataFrame:
     """One row on both models' ranking power, the defaults in their top five percent, and their overlap."""
 
     def shortlist(score: str, name: str) -> DataFrame:
-        top = rank_by_score(predictions, score, [], "loan_id").where(in_first_tile(VENTILES))
+        top = rank_rows(predictions, ["loan_id"], score=score).where(in_first_tile(VENTILES))
         return top.select("loan_id", "defaulted", F.lit(True).alias(name))
 
     def overall(score: str) -> Column:

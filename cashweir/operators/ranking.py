@@ -1,14 +1,14 @@
-"""Exact ranks and running totals over a whole table, without sorting it in one task."""
+"""Exact ranks and running totals, without sorting a whole table or a whole group in one task."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cashweir.functions.columns import ColumnOrName, as_column
+from cashweir.functions.columns import ColumnOrName, as_column, named
 from cashweir.functions.money import or_zero
 from cashweir.operators.joins import null_safe_join
-from cashweir.operators.skew import rows_per_slice, with_ordered_slices
+from cashweir.operators.skew import with_ordered_slices
 
 
 def descending(number: str) -> list[Column]:
@@ -16,31 +16,52 @@ def descending(number: str) -> list[Column]:
     return [F.isnull(number), -F.coalesce(number, F.lit(0))]
 
 
-def rank_by_score(
-    rows: DataFrame, score: str, ties: Sequence[ColumnOrName], unique: str, within: Sequence[str] = ()
+def rank_rows(
+    rows: DataFrame,
+    order: Sequence[ColumnOrName],
+    *,
+    score: str | None = None,
+    within: Sequence[str] = (),
+    amount: str | None = None,
 ) -> DataFrame:
-    """Rank rows by ``score`` descending, then ``ties`` and the ``unique`` id ascending, per ``within``.
+    """Number the rows of each ``within`` group by ``score`` descending, then ``order``, which must leave no ties.
 
-    Adds ``position`` (1 to n), ``dense_rank`` (by score alone) and ``population`` (n).
+    Adds ``position`` (1 to n) and ``population`` (n); with a score also its ``dense_rank``; with an amount
+    also its ``running_total`` and ``grand_total``.
 
-    Rows are numbered inside slices of equal score, and the sizes of the slices before are added. The score
-    must be non-null and on a finite grid, such as one decimal from 0 to 100: the table of slice sizes then
-    has at most one row per grid value and cut point, however large the input. ``rows`` is read three times,
-    so pass a stored table.
+    Rows are sorted only inside slices of equal group and score, and one summary row per slice carries the
+    counts and sums across. The score must be non-null and on a finite grid, such as one decimal from 0 to
+    100: a group then has at most one summary per grid value and cut point, however many rows it holds.
+    ``rows`` is read three times, so pass a stored table.
     """
-    cell = [*within, score, "slice"]
-    sliced = with_ordered_slices(rows, score, F.struct(*ties, unique), spread_by=unique)
-    ranking = Window.partitionBy(*within)
-    sizes = sliced.groupBy(*cell).count()
-    starts = sizes.select(
-        *cell,
-        (F.sum("count").over(ranking.orderBy(F.desc(score), "slice")) - F.col("count")).alias("_before"),
-        F.dense_rank().over(ranking.orderBy(F.desc(score))).cast("long").alias("dense_rank"),
-        F.sum("count").over(ranking).alias("population"),
-    )
-    place = F.row_number().over(Window.partitionBy(*cell).orderBy(*ties, unique))
-    placed = null_safe_join(sliced.withColumn("position", place), starts, cell)
-    return placed.withColumn("position", F.col("_before") + F.col("position")).drop("slice", "_before")
+    if not (score or within):
+        raise ValueError("rank by a score, within groups, or both")
+    scores = [score] if score else []
+    cell = [*within, *scores, "slice"]
+    sliced = with_ordered_slices(rows, cell[:-1], F.struct(*order), spread_by=F.struct(*within, *order))
+
+    in_slice = Window.partitionBy(*cell).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    slices = Window.partitionBy(*within).orderBy(*map(F.desc, scores), "slice")
+    earlier_slices = slices.rowsBetween(Window.unboundedPreceding, -1)
+    all_slices = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    size = F.count("*")
+    summary = {
+        "_rows_before": F.coalesce(F.sum(size).over(earlier_slices), F.lit(0)),
+        "population": F.sum(size).over(all_slices),
+    }
+    figures = {"position": F.col("_rows_before") + F.row_number().over(in_slice)}
+    if score:
+        summary["dense_rank"] = F.dense_rank().over(Window.partitionBy(*within).orderBy(F.desc(score))).cast("long")
+    if amount:
+        summary["_amount_before"] = or_zero(F.sum(F.sum(amount)).over(earlier_slices))
+        summary["grand_total"] = or_zero(F.sum(F.sum(amount)).over(all_slices))
+        figures["running_total"] = or_zero(F.col("_amount_before") + or_zero(F.sum(amount).over(in_slice)))
+    summaries = sliced.groupBy(*cell).agg(*named(summary))
+    if not within:
+        # Bounded by the grid and the cut points, whereas any number of groups may occur.
+        summaries = F.broadcast(summaries)
+    return null_safe_join(sliced, summaries, cell).withColumns(figures).drop("slice", "_rows_before", "_amount_before")
 
 
 def whole_quotient(dividend: ColumnOrName, divisor: Column | int) -> Column:
@@ -49,7 +70,7 @@ def whole_quotient(dividend: ColumnOrName, divisor: Column | int) -> Column:
 
 
 def tile(tiles: int) -> Column:
-    """SQL's ``NTILE`` for the rows of :func:`rank_by_score`: equal groups, the first ones one row larger."""
+    """SQL's ``NTILE`` for the rows of :func:`rank_rows`: equal groups, the first ones one row larger."""
     index = F.col("position") - 1
     size, larger = whole_quotient("population", tiles), F.col("population") % tiles
     in_larger_tile = index < larger * (size + 1)
@@ -58,19 +79,5 @@ def tile(tiles: int) -> Column:
 
 
 def in_first_tile(tiles: int) -> Column:
-    """Whether a row of :func:`rank_by_score` is among the first ``ceil(n / tiles)``."""
+    """Whether a row of :func:`rank_rows` is among the first ``ceil(n / tiles)``."""
     return (F.col("position") - 1) * tiles < F.col("population")
-
-
-def with_running_total(rows: DataFrame, position: str, amount: str, name: str) -> DataFrame:
-    """Add the sum of ``amount`` over this and all earlier rows, where ``position`` numbers them from 1.
-
-    Rows are summed inside blocks of consecutive positions; only one total per block crosses blocks.
-    """
-    blocked = rows.withColumn("_block", whole_quotient(position, rows_per_slice(rows.sparkSession)))
-    earlier_blocks = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = blocked.groupBy("_block").agg(F.sum(amount).alias("_sum"))
-    carried = carried.select("_block", F.sum("_sum").over(earlier_blocks).alias("_carried"))
-    so_far = Window.partitionBy("_block").orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
-    running = or_zero(or_zero("_carried") + or_zero(F.sum(amount).over(so_far)))
-    return blocked.join(carried, "_block").select(*rows.columns, running.alias(name))

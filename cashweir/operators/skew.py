@@ -11,20 +11,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cashweir.functions.columns import ColumnOrName
+from cashweir.operators.joins import null_safe_join
+
 ROWS_PER_SLICE_SETTING = "spark.cashweir.rowsPerSlice"
-DEFAULT_ROWS_PER_SLICE = 100_000
-PROBES_PER_SLICE = 100
+DEFAULT_ROWS_PER_SLICE = 25_000
+PROBES_PER_SLICE = 25
+
+# A few slices per shuffle partition even out the tasks; more would add nothing.
+SLICES_PER_PARTITION = 8
+PARTITION_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
 
 # These bound the two broadcasts to a few megabytes. A key that is not among the hottest 10,000 holds
-# less than a ten-thousandth of the rows; when the cut points run out, slices grow instead.
+# less than a ten-thousandth of the rows; when the slices run out, they grow instead.
 MAX_HOT_KEYS = 10_000
-SLICE_BITS = 16
-MAX_SLICES = 2**SLICE_BITS
-
-
-def rows_per_slice(spark: SparkSession) -> int:
-    """How many rows of one key a single task should be given."""
-    return int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
+MAX_SLICES = 2**16
 
 
 def salted_lookup(rows: DataFrame, table: DataFrame, on: str, *, spread_by: str, how: str = "inner") -> DataFrame:
@@ -33,6 +34,9 @@ def salted_lookup(rows: DataFrame, table: DataFrame, on: str, *, spread_by: str,
     Only the table rows of hot keys are copied, once per slice. ``spread_by`` names a column of ``rows``
     with many values; if ``rows`` were deduplicated by it, the probe is pushed below that shuffle.
     ``how`` is ``inner`` or ``left``. Spark still broadcasts the table if it measures it as small.
+
+    Adaptive execution cannot do this for us: it splits a skewed join only if both sides come straight out
+    of a shuffle, and a table that was just reduced to one row per key does not.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a lookup is an inner or a left join, not {how!r}")
@@ -40,44 +44,54 @@ def salted_lookup(rows: DataFrame, table: DataFrame, on: str, *, spread_by: str,
     slices = F.coalesce("_slices", F.lit(1))
     # A null key matches nothing, so its rows may go anywhere.
     salt = F.when(F.isnull(on), F.hash(spread_by)).otherwise(F.pmod(F.hash(spread_by), slices))
-    salted = rows.join(hot, on, "left").select(*rows.columns, F.coalesce(salt, F.lit(0)).alias("_salt"))
-    copies = table.join(hot, on, "left").select(
-        *table.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_salt")
-    )
-    return salted.join(copies, [on, "_salt"], how).drop("_salt")
+    salted = rows.join(hot, on, "left").withColumn("_salt", F.coalesce(salt, F.lit(0)))
+    copies = table.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
+    return salted.drop("_slices").join(copies.drop("_slices"), [on, "_salt"], how).drop("_salt")
 
 
-def with_ordered_slices(rows: DataFrame, group: str, order: Column, *, spread_by: str) -> DataFrame:
+def with_ordered_slices(rows: DataFrame, group: Sequence[str], order: Column, *, spread_by: ColumnOrName) -> DataFrame:
     """Add ``slice``, which cuts each large group into consecutive runs of the ascending, non-null ``order``.
 
-    A window over ``(group, slice)`` is then small, and what it needs from earlier rows can be carried over
+    A window over the group and slice is then small, and what it needs from earlier rows can be carried over
     from a summary per slice. Small groups mostly stay whole, in slice 0.
     """
+    most_cuts = _slice_limit(rows.sparkSession) - 1
     cuts = (
-        _probe(rows, spread_by, rows_per_slice(rows.sparkSession))
-        .select(F.hash(spread_by).alias("_lot"), group, order.alias("_cut"))
-        .orderBy("_lot", group, "_cut")
-        .limit(MAX_SLICES - 1)
-        .groupBy(group)
+        _probe(rows, spread_by, _rows_per_slice(rows.sparkSession))
+        .select(F.hash(spread_by).alias("_lot"), *group, order.alias("_cut"))
+        .orderBy("_lot", *group, "_cut")
+        .limit(most_cuts)
+        .groupBy(*group)
         .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
     )
-    sliced = rows.join(F.broadcast(cuts), group, "left").withColumns({"_order": order, "slice": F.lit(0)})
+    sliced = null_safe_join(rows, F.broadcast(cuts), group, "left").withColumns({"_order": order, "slice": F.lit(0)})
     # A binary search for the number of cuts at or before the row, one bit per step.
-    for bit in reversed(range(SLICE_BITS)):
+    for bit in reversed(range(most_cuts.bit_length())):
         step = F.expr(f"slice + IF(get(_cuts, slice + {2**bit - 1}) <= _order, {2**bit}, 0)")
         sliced = sliced.withColumn("slice", step)
-    return sliced.select(*rows.columns, "slice")
+    # A generator hides the steps from the optimizer, which would unfold them, doubling in size with each.
+    return sliced.drop("_cuts", "_order").withColumn("slice", F.explode(F.array("slice")))
+
+
+def _rows_per_slice(spark: SparkSession) -> int:
+    return int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
+
+
+def _slice_limit(spark: SparkSession) -> int:
+    settings = [spark.conf.get(name) or "" for name in PARTITION_SETTINGS]
+    partitions = max((int(value) for value in settings if value.isdecimal()), default=MAX_SLICES)
+    return min(partitions * SLICES_PER_PARTITION, MAX_SLICES)
 
 
-def _probe(rows: DataFrame, spread_by: str, one_in: int) -> DataFrame:
+def _probe(rows: DataFrame, spread_by: ColumnOrName, one_in: int) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64(spread_by), F.lit(one_in)) == 0)
 
 
 def _hot_keys(rows: DataFrame, key: str, spread_by: str) -> DataFrame:
     """The keys that fill more than one slice, with the number of slices each should get."""
-    slice_rows = rows_per_slice(rows.sparkSession)
+    slice_rows = _rows_per_slice(rows.sparkSession)
     one_in = max(slice_rows // PROBES_PER_SLICE, 1)
-    slices = F.least(F.ceil(F.count("*") * (one_in / slice_rows)), F.lit(MAX_SLICES))
+    slices = F.least(F.ceil(F.count("*") * (one_in / slice_rows)), F.lit(_slice_limit(rows.sparkSession)))
     return (
         _probe(rows, spread_by, one_in)
         .groupBy(key)

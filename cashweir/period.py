@@ -53,5 +53,9 @@ class Period:
         """Whether a date column lies in the period; null where the date is null."""
         return F.col(column).between(self.first_day, self.last_day)
 
+    def month_index(self, column: str) -> Column:
+        """Where a date column's month stands in :attr:`months`, counted from 0."""
+        return F.year(column) * 12 + F.month(column) - (self.first_day.year * 12 + self.first_day.month)
+
 
 REPORTING_YEAR = Period(date(2025, 7, 1), date(2026, 6, 30))

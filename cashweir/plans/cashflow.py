@@ -1,7 +1,8 @@
 """Money in and out, per customer and over time.
 
 One collection account can hold a large share of all postings. Postings are therefore summed per account
-before they meet any other table, and per customer before they meet the customers.
+and month before they meet any other table. At a finer grain that would cost a shuffle and save few rows,
+so there they meet the accounts in a salted lookup.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,9 +21,11 @@ from cashweir.functions.money import (
     rounded_ratio,
     total,
 )
+from cashweir.operators.ranking import rank_rows
 from cashweir.operators.skew import salted_lookup
 from cashweir.period import REPORTING_YEAR, Period
 from cashweir.plans.silver import Silver, open_silver
+from cashweir.sources.scratch import materialize
 
 ROLLING_MONTHS = 3
 ROLLING_DAY_SPANS = range(89, 93)
@@ -49,6 +52,12 @@ def account_holders(silver: Silver) -> DataFrame:
     return salted_lookup(accounts, customers, "customer_id", spread_by="account_id")
 
 
+def customer_postings(silver: Silver, wanted: Column) -> DataFrame:
+    """The ``wanted`` postings of known customers, each with the customer's id, region and segment."""
+    postings = silver.transactions.where(wanted)
+    return salted_lookup(postings, account_holders(silver), "account_id", spread_by="transaction_id")
+
+
 def account_months(transactions: DataFrame, period: Period) -> DataFrame:
     """Inflows and outflows per account and ``month``, for the months of the period that have an amount."""
     return (
@@ -174,12 +183,9 @@ def rolling_months(silver: Silver, period: Period = REPORTING_YEAR) -> DataFrame
 
 def rolling_days(silver: Silver, period: Period = REPORTING_YEAR) -> DataFrame:
     """Every region on every day, with the net cash-flow of the three months ending that day."""
-    account_days = (
-        silver.transactions.where(period.contains("transaction_date"))
-        .groupBy("account_id", F.col("transaction_date").alias("calendar_date"))
-        .agg(F.sum("amount").alias("amount"))
+    posted = customer_postings(silver, period.contains("transaction_date")).select(
+        "region", F.col("transaction_date").alias("calendar_date"), "amount"
     )
-    posted = account_days.join(account_holders(silver), "account_id").select("region", "calendar_date", "amount")
     every_day = F.explode(F.sequence(F.lit(period.first_day), F.lit(period.last_day)))
     silent = silver.customers.select("region").distinct().withColumn("calendar_date", every_day)
     days = (
@@ -197,24 +203,20 @@ def rolling_days(silver: Silver, period: Period = REPORTING_YEAR) -> DataFrame:
 
 
 def category_mix(silver: Silver, period: Period = REPORTING_YEAR) -> DataFrame:
-    """Each customer's spending per category, with its share of their total and its rank."""
-    per_account = (
-        silver.transactions.where((F.col("amount") < 0) & period.contains("transaction_date"))
-        .groupBy("account_id", "category")
+    """Each customer's spending per category, with its share of their total and its rank.
+
+    Categories are free text, so one customer can have about as many of them as postings.
+    """
+    spending = (
+        customer_postings(silver, (F.col("amount") < 0) & period.contains("transaction_date"))
+        .groupBy("customer_id", "category")
         .agg(F.count("*").alias("payment_count"), outflows().alias("outflows"))
     )
-    customer = Window.partitionBy("customer_id")
-    return (
-        with_owner(per_account, silver.accounts)
-        .groupBy("customer_id", "category")
-        .agg(F.sum("payment_count").alias("payment_count"), total("outflows").alias("outflows"))
-        .join(silver.customers.select("customer_id"), "customer_id")
-        .withColumns(
-            {
-                "spend_share": ratio("outflows", F.sum("outflows").over(customer)),
-                "spend_rank": F.row_number().over(customer.orderBy(F.desc("outflows"), "category")),
-            }
-        )
+    largest_first = [-F.col("outflows"), "category"]
+    return rank_rows(materialize(spending), largest_first, within=["customer_id"], amount="outflows").select(
+        *spending.columns,
+        ratio("outflows", "grand_total").alias("spend_share"),
+        F.col("position").cast("int").alias("spend_rank"),
     )
 
 

@@ -1,12 +1,12 @@
 """Management views, in which each customer is represented by their latest scored loan snapshot."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cashweir.commands import command
 from cashweir.functions.money import ratio, rounded_ratio, total
 from cashweir.functions.scoring import in_arrears
-from cashweir.operators.ranking import descending, in_first_tile, rank_by_score, tile
+from cashweir.operators.ranking import descending, in_first_tile, rank_rows, tile
 from cashweir.operators.survivors import first_per_key
 from cashweir.period import REPORTING_YEAR, Period
 from cashweir.plans.history import monthly_scores
@@ -26,7 +26,7 @@ def customer_standings(scores: DataFrame) -> DataFrame:
 
 def rank_customers(standings: DataFrame) -> DataFrame:
     """All standings with their dense rank, ventile and top-five-percent flag."""
-    ranked = rank_by_score(standings, "risk_score", descending("outstanding_balance"), "customer_id")
+    ranked = rank_rows(standings, _tie_breakers(), score="risk_score")
     return _with_rank_columns(ranked).drop("position")
 
 
@@ -36,7 +36,7 @@ def review_list(standings: DataFrame, length: int = REVIEW_LIST_LENGTH) -> DataF
     Everyone who outranks a listed customer is on the list too, so a top-k and a count give the ranks of
     the whole ranking without computing it.
     """
-    order = [F.desc("risk_score"), *descending("outstanding_balance"), "customer_id"]
+    order = [F.desc("risk_score"), *_tie_breakers()]
     head = standings.orderBy(*order).limit(length)
     ranked = head.withColumns(
         {
@@ -49,6 +49,10 @@ def review_list(standings: DataFrame, length: int = REVIEW_LIST_LENGTH) -> DataF
     return listed.withColumnRenamed("position", "list_position")
 
 
+def _tie_breakers() -> list[Column]:
+    return [*descending("outstanding_balance"), F.col("customer_id")]
+
+
 def _with_rank_columns(ranked: DataFrame) -> DataFrame:
     return ranked.select(
         "position",

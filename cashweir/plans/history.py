@@ -1,8 +1,9 @@
 """The loan history: scores month by month, and how exposure and bands move between months."""
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cashweir.commands import command
@@ -41,30 +42,19 @@ def month_end_snapshots(snapshots: DataFrame, period: Period) -> DataFrame:
 
 
 def trailing_affordability(silver: Silver, period: Period) -> DataFrame:
-    """Per account owner, ``ratios``: their twelve-month affordability ratio in each month in which it changes.
+    """Per account owner, ``ratios``: their twelve-month affordability ratio in each month of the period, in order.
 
-    A month's flows enter the trailing sums in that month and leave them twelve months later, so a running
-    sum over these two events gives every month's ratio. The list is at most as long as the period.
+    One pair of conditional sums per month takes a single shuffle, where a window would need silent months filled.
     """
-    first_month, last_month = period.months[0], period.months[-1]
-    reach = Period.months_ending(last_month, len(period.months) + AFFORDABILITY_MONTHS - 1)
-    enters = F.struct(F.greatest("month", F.lit(first_month)).alias("month"), "inflows", "outflows")
-    leaves = F.struct(
-        F.add_months("month", AFFORDABILITY_MONTHS).alias("month"),
-        (-F.col("inflows")).alias("inflows"),
-        (-F.col("outflows")).alias("outflows"),
-    )
-    so_far = Window.partitionBy("customer_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        with_owner(account_months(silver.transactions, reach), silver.accounts)
-        .select("customer_id", F.inline(F.array(enters, leaves)))
-        .where(F.col("month") <= last_month)
-        .groupBy("customer_id", "month")
-        .agg(total("inflows").alias("inflows"), total("outflows").alias("outflows"))
-        .withColumn("ratio", ratio(F.sum("outflows").over(so_far), income_base(F.sum("inflows").over(so_far))))
-        .groupBy("customer_id")
-        .agg(F.collect_list(F.struct("month", "ratio")).alias("ratios"))
-    )
+
+    def ratio_in(month: date) -> Column:
+        trailing = Period.months_ending(month, AFFORDABILITY_MONTHS)
+        flows = f"FILTER (WHERE month BETWEEN DATE '{trailing.first_day}' AND DATE '{trailing.last_day}')"
+        return ratio(F.expr(f"sum(outflows) {flows}"), income_base(F.expr(f"sum(inflows) {flows}")))
+
+    reach = Period.months_ending(period.last_day, len(period.months) + AFFORDABILITY_MONTHS - 1)
+    months = with_owner(account_months(silver.transactions, reach), silver.accounts)
+    return months.groupBy("customer_id").agg(F.array(*map(ratio_in, period.months)).alias("ratios"))
 
 
 def score_snapshots(
@@ -77,10 +67,9 @@ def score_snapshots(
     """
     customers = silver.customers.select("customer_id", "vulnerability_flag", *traits)
     borrowers = customers.join(trailing_affordability(silver, period), "customer_id", "left")
-    known_by_then = F.filter("ratios", lambda change: change["month"] <= F.col("snapshot_date"))
     joined = salted_lookup(snapshots, borrowers, "customer_id", spread_by="loan_id", how=how)
-    joined = joined.withColumn("affordability_ratio", F.coalesce(F.array_max(known_by_then)["ratio"], F.lit(0.0)))
-    return with_score(joined.drop("ratios"), "affordability_ratio")
+    ratio_then = F.coalesce(F.get("ratios", period.month_index("snapshot_date")), F.lit(0.0))
+    return with_score(joined.withColumn("affordability_ratio", ratio_then).drop("ratios"), "affordability_ratio")
 
 
 def monthly_scores(silver: Silver, period: Period = REPORTING_YEAR) -> DataFrame:

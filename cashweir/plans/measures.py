@@ -31,7 +31,7 @@ from cashweir.plans.calendar import calendar
 from cashweir.plans.cashflow import ROLLING_MONTHS, account_holders, account_months
 from cashweir.plans.profile import risk_profile
 from cashweir.plans.reconciliation import reconcile
-from cashweir.plans.silver import Silver, open_silver
+from cashweir.plans.silver import Silver, open_silver, with_stored_postings
 from cashweir.sources.tables import Tables
 
 CUSTOMER_ATTRIBUTES = ("customer_id", "region", "segment", "vulnerability_flag")
@@ -240,7 +240,9 @@ def measure_cells(model: ReportModel, measures: Sequence[str], selection: Select
             reached = selection.within(fact.attributes)
             parts.append((reached.by, fact.rows(model, reached).groupBy(*reached.by).agg(*named(wanted))))
     # Starting from the finest grain, a coarser fact's value repeats over the groups that cannot reach it.
-    (_, cells), *coarser = sorted(parts, key=lambda part: -len(part[0]))
+    (finest, cells), *coarser = sorted(parts, key=lambda part: -len(part[0]))
+    if len(finest) < len(selection.by):
+        raise ValueError(f"no fact behind {list(measures)} has all of {list(selection.by)}, and facts are never linked")
     for keys, part in coarser:
         if keys:
             cells = null_safe_join(cells, part, keys, "full")
@@ -260,8 +262,6 @@ def _validate(measures: Sequence[str], selection: Selection) -> None:
         raise ValueError(f"choose measures from {MEASURES}, not {list(measures)}")
     if unknown := set(selection.attributes) - {*LOAN_ATTRIBUTES, *POSTING_ATTRIBUTES}:
         raise ValueError(f"no dimension has the attributes {sorted(unknown)}")
-    if not any(set(selection.by) <= set(fact.attributes) for fact in FACTS):
-        raise ValueError(f"no fact can be grouped by all of {list(selection.by)}, and facts are never linked")
     if any(isinstance(values, str) for values in selection.where.values()):
         raise ValueError("give each filter a list of values")
 
@@ -299,7 +299,8 @@ def measure_on_demand(
     period: Period = REPORTING_YEAR,
 ) -> DataFrame:
     """Evaluate any of the seventeen measures under your own groupings and filters."""
-    return evaluate(report_model(spark, open_silver(spark, data_dir), period), measures, Selection(by, where or {}))
+    silver = with_stored_postings(open_silver(spark, data_dir), "transaction_date")
+    return evaluate(report_model(spark, silver, period), measures, Selection(by, where or {}))
 
 
 @command

@@ -12,8 +12,9 @@ from cashweir.functions.text import is_blank
 from cashweir.operators.skew import salted_lookup
 from cashweir.operators.survivors import first_per_key
 from cashweir.period import REPORTING_YEAR
-from cashweir.plans.profile import scored_book
-from cashweir.plans.silver import open_silver
+from cashweir.plans.cashflow import affordability
+from cashweir.plans.profile import score_loans
+from cashweir.plans.silver import Silver, open_silver
 from cashweir.sources.schemas import BAND_OVERRIDES
 from cashweir.sources.scratch import output_folder
 from cashweir.sources.tables import read_table, store
@@ -44,12 +45,17 @@ def defective_overrides(overrides: DataFrame, customers: DataFrame) -> DataFrame
     return decisions.select(*overrides.columns, defect.alias("defect")).dropna(subset="defect")
 
 
-def apply_overrides(book: DataFrame, overrides: DataFrame, as_of: date) -> DataFrame:
+def effective_bands(silver: Silver, overrides: DataFrame, as_of: date) -> DataFrame:
     """Each scored loan with its computed and its effective band, and who approved the difference."""
-    loans = book.select("loan_id", "customer_id", F.col("risk_band").alias("model_band"))
-    decided = salted_lookup(loans, overrides_in_force(overrides, as_of), "customer_id", spread_by="loan_id", how="left")
-    effective = F.coalesce("override_band", "model_band").alias("effective_band")
-    return decided.select(*loans.columns, effective, "override_id", "approved_by")
+    borrowers = affordability(silver).join(overrides_in_force(overrides, as_of), "customer_id", "left")
+    return score_loans(silver.loans, borrowers).select(
+        "loan_id",
+        "customer_id",
+        F.col("risk_band").alias("model_band"),
+        F.coalesce("override_band", "risk_band").alias("effective_band"),
+        "override_id",
+        "approved_by",
+    )
 
 
 @command
@@ -64,5 +70,4 @@ def effective_risk_band(
 ) -> DataFrame:
     """Apply approved overrides to the computed bands, keeping both. Defective overrides are written aside."""
     store(override_review(spark, data_dir), output_folder(spark, output_dir) / "override_review")
-    book = scored_book(open_silver(spark, data_dir))
-    return apply_overrides(book, read_table(spark, data_dir, BAND_OVERRIDES), as_of)
+    return effective_bands(open_silver(spark, data_dir), read_table(spark, data_dir, BAND_OVERRIDES), as_of)

@@ -19,7 +19,7 @@ from cashweir.functions.scoring import (
     risk_score,
     score_points,
 )
-from cashweir.operators.ranking import descending, in_first_tile, rank_by_score
+from cashweir.operators.ranking import descending, in_first_tile, rank_rows
 from cashweir.operators.skew import salted_lookup
 from cashweir.plans.cashflow import affordability
 from cashweir.plans.silver import Silver, open_silver
@@ -88,10 +88,10 @@ def risk_order() -> Column:
     return F.struct(-F.col("risk_score"), *descending("outstanding_balance"), "customer_id", "loan_id")
 
 
-def rank_loans(loans: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Rank scored loans in :func:`risk_order`; see ``rank_by_score`` for the columns this adds."""
-    ties = [*descending("outstanding_balance"), "customer_id"]
-    return rank_by_score(materialize(loans), "risk_score", ties, "loan_id", within)
+def rank_loans(loans: DataFrame, within: Sequence[str] = (), amount: str | None = None) -> DataFrame:
+    """Rank scored loans in :func:`risk_order`; see ``rank_rows`` for the columns this adds."""
+    ties = [*descending("outstanding_balance"), "customer_id", "loan_id"]
+    return rank_rows(materialize(loans), ties, score="risk_score", within=within, amount=amount)
 
 
 def ranked_profile(book: DataFrame) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cashweir.commands import command
-from cashweir.functions.columns import named, pass_or_fail
+from cashweir.functions.columns import first_that_applies, named, pass_or_fail
 from cashweir.functions.money import MONEY_TOTAL, moved_balance, or_zero, total
-from cashweir.operators.skew import with_ordered_slices
+from cashweir.operators.skew import salted_lookup, with_ordered_slices
 from cashweir.period import REPORTING_YEAR, Period
 from cashweir.plans.silver import Silver, open_silver
 from cashweir.sources.location import report
@@ -82,6 +82,32 @@ def failed(reconciliation: DataFrame) -> DataFrame:
     return reconciliation.where(F.col("status") == "FAIL")
 
 
+def explained_failures(silver: Silver) -> DataFrame:
+    """The accounts that do not reconcile, each with the first ``cause`` that accounts for the whole difference."""
+    reported = latest_snapshots(silver.balance_snapshots)
+    sums = {
+        "net_movement": total("amount", moved_balance()),
+        "later_movement": total("amount", moved_balance() & (F.col("transaction_date") > F.col("snapshot_date"))),
+        "excluded_movement": total("amount", ~moved_balance()),
+    }
+    postings = salted_lookup(silver.transactions, reported, "account_id", spread_by="transaction_id")
+    checked = (
+        silver.accounts.join(reported, "account_id")
+        .join(postings.groupBy("account_id").agg(*named(sums)), "account_id", "left")
+        .withColumns({name: or_zero(name) for name in sums})
+        .withColumns(balance_check())
+    )
+    difference = F.col("difference")
+    causes = {
+        "missing_balance": difference.isNull(),
+        "postings_after_snapshot": F.abs(difference - F.col("later_movement")) <= TOLERANCE,
+        "reversals_not_applied": F.abs(difference + F.col("excluded_movement")) <= TOLERANCE,
+        "unexplained": F.lit(True),
+    }
+    evidence = ["snapshot_date", "difference", "later_movement", "excluded_movement"]
+    return failed(checked).select("account_id", first_that_applies(causes).alias("cause"), *evidence)
+
+
 def reconcile_each_snapshot(silver: Silver) -> DataFrame:
     """Reconcile every dated snapshot against the postings up to its own date.
 
@@ -123,7 +149,7 @@ def balance_breaks(silver: Silver) -> DataFrame:
     postings = silver.transactions.where(F.isnotnull("account_id")).select(
         "transaction_id", "account_id", "balance_after", F.when(moved_balance(), F.col("amount")).alias("amount")
     )
-    sliced = with_ordered_slices(postings, "account_id", F.col("transaction_id"), spread_by="transaction_id")
+    sliced = with_ordered_slices(postings, ["account_id"], F.col("transaction_id"), spread_by="transaction_id")
     marks = materialize(_slice_marks(sliced))
     starts = _slice_starts(marks.where("ends_slice"), silver.accounts)
     expected = (F.coalesce("earlier_start", "slice_start") + F.col("moved")).cast(MONEY_TOTAL)
@@ -184,6 +210,12 @@ def balance_reconciliation(spark: SparkSession, data_dir: str, output_dir: str |
     return reconcile(silver)
 
 
+@command
+def reconciliation_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The work list of accounts that do not reconcile, telling timing and reversals from real gaps."""
+    return explained_failures(open_silver(spark, data_dir))
+
+
 @command
 def account_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's net movement with and without reversed postings: where the two rules disagree."""

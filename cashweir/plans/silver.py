@@ -1,6 +1,6 @@
 """Silver: the raw extracts reduced to one trustworthy row per business key."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -25,11 +25,12 @@ from cashweir.sources.schemas import (
     TRANSACTIONS,
     Extract,
 )
-from cashweir.sources.scratch import output_folder
+from cashweir.sources.scratch import materialize, output_folder
 from cashweir.sources.tables import Tables, read_raw, read_table, store, store_all
 
 CUSTOMER_COLUMNS = [*CUSTOMERS.columns, "row_id", "deliveries"]
 TRANSACTION_COLUMNS = [*TRANSACTIONS.columns, "row_id", "load_date"]
+SNAPSHOT_FOLDER = "silver_snapshot"
 
 
 class Silver(Tables):
@@ -72,16 +73,15 @@ def current_records(raw: DataFrame, extract: Extract) -> DataFrame:
     return with_id(raw, extract).groupBy(*extract.key).agg(*named({**latest, **history}))
 
 
+def standardised_transactions(raw: DataFrame) -> DataFrame:
+    """Every delivery with its date typed (null if unreadable) and its category repaired. It also takes streams."""
+    repaired = {"transaction_date": strict_date("transaction_date"), "category": clean_category("category")}
+    return raw.select(*TRANSACTION_COLUMNS, is_blank("category").alias("category_imputed")).withColumns(repaired)
+
+
 def original_transactions(raw: DataFrame) -> DataFrame:
-    """Each transaction's first delivery, with its date typed (null if unreadable) and its category repaired."""
-    standardised = raw.withColumns(
-        {
-            "transaction_date": strict_date("transaction_date"),
-            "category": clean_category("category"),
-            "category_imputed": is_blank("category"),
-        }
-    )
-    return survivors(standardised, TRANSACTIONS).select(*TRANSACTION_COLUMNS, "category_imputed")
+    """Each transaction's first delivery, standardised."""
+    return survivors(standardised_transactions(raw), TRANSACTIONS)
 
 
 def dropped_rows(raw: DataFrame, extract: Extract) -> DataFrame:
@@ -118,10 +118,29 @@ def clean(raw: Tables) -> Silver:
 
 
 def open_silver(spark: SparkSession, data_dir: str) -> Silver:
-    """Silver over the raw Parquet tables of a folder."""
+    """Silver from a folder: as ``silver_snapshot`` stored it there, or else derived from its raw tables."""
+    snapshot = Location(spark, data_dir) / SNAPSHOT_FOLDER
+    if snapshot.exists():
+        return Silver(**{name: partial(spark.read.parquet, (snapshot / name).path) for name in snapshot.children()})
     return clean(read_raw(spark, data_dir))
 
 
+def with_stored_postings(silver: Silver, *columns: str) -> Silver:
+    """Silver for a job that sums postings several times: they are deduplicated once, and kept narrow."""
+    needed = ["account_id", "amount", "is_reversed", *columns]
+    return silver.replace(transactions=lambda: materialize(silver.transactions.select(*needed)))
+
+
+def store_silver(silver: Silver, names: Iterable[str], folder: Location) -> dict[str, DataFrame]:
+    """Store some of the tables for repeated reading.
+
+    Deduplication scatters an account's postings over all tasks. They are stored together again, so that
+    every reader sums most of them up before its first shuffle. Rebalancing splits a hot account's share.
+    """
+    clustered = silver.replace(transactions=lambda: silver.transactions.hint("rebalance", "account_id"))
+    return store_all(folder, **{name: clustered[name] for name in names})
+
+
 @command
 def clean_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each customer's current record, and report how many rows had no id."""

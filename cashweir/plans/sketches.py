@@ -10,11 +10,10 @@ from cashweir.functions.columns import count_total, named
 from cashweir.functions.dates import month_of, year_month
 from cashweir.functions.money import moved_balance
 from cashweir.functions.text import is_blank
-from cashweir.operators.skew import salted_lookup
 from cashweir.operators.slicers import every_slice
 from cashweir.operators.stacking import stack
 from cashweir.period import REPORTING_YEAR, Period
-from cashweir.plans.cashflow import account_holders
+from cashweir.plans.cashflow import customer_postings
 from cashweir.plans.history import monthly_scores
 from cashweir.plans.silver import Silver, open_silver
 from cashweir.sources.schemas import CORE_EXTRACTS, Extract
@@ -34,12 +33,9 @@ PAYMENT_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 def activity_sketches(silver: Silver, period: Period = REPORTING_YEAR) -> DataFrame:
     """Per month and region, the number of postings and a mergeable sketch of the customers who made them."""
     return (
-        silver.transactions.where(period.contains("transaction_date"))
-        .groupBy("account_id", month_of("transaction_date").alias("month"))
-        .count()
-        .join(account_holders(silver), "account_id")
-        .groupBy("month", "region")
-        .agg(F.sum("count").alias("posting_count"), F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("sketch"))
+        customer_postings(silver, period.contains("transaction_date"))
+        .groupBy(month_of("transaction_date").alias("month"), "region")
+        .agg(F.count("*").alias("posting_count"), F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("sketch"))
         .select(year_month("month").alias("year_month"), "region", "posting_count", "sketch")
     )
 
@@ -73,10 +69,9 @@ def score_cutoffs(scores: DataFrame) -> DataFrame:
 
 def payment_quantiles(silver: Silver) -> DataFrame:
     """The typical and the unusually large payment of each segment and category."""
-    payments = silver.transactions.where((F.col("amount") < 0) & moved_balance())
     quantiles = F.percentile_approx(-F.col("amount"), list(PAYMENT_QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        salted_lookup(payments, account_holders(silver), "account_id", spread_by="transaction_id")
+        customer_postings(silver, (F.col("amount") < 0) & moved_balance())
         .groupBy("segment", "category")
         .agg(F.count("*").alias("payment_count"), quantiles.alias("quantiles"))
         .withColumns({name: F.col("quantiles")[index] for index, name in enumerate(PAYMENT_QUANTILES)})

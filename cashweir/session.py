@@ -1,7 +1,9 @@
 """Spark sessions, and running independent actions side by side in one."""
 
+import os
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -20,11 +22,20 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Spark's defaults would give a table of a few megabytes to one core, and then cut it into 200 tasks.
+ONE_MACHINE_SETTINGS = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count() or 1),
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("cashweir").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("cashweir").config(map=SETTINGS)
+    if master:
+        builder = builder.master(master).config(map=ONE_MACHINE_SETTINGS if master.startswith("local") else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 def concurrently(spark: SparkSession, **actions: Callable[[], Any]) -> dict[str, Any]:
@@ -34,6 +45,7 @@ def concurrently(spark: SparkSession, **actions: Callable[[], Any]) -> dict[str,
     """
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         futures = {
-            name: pool.submit(inheritable_thread_target(spark)(action)) for name, action in actions.items()
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for name, action in actions.items()
         }
     return {name: future.result() for name, future in futures.items()}

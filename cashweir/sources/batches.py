@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from cashweir.functions.columns import named
 from cashweir.operators.joins import null_safe_join
 from cashweir.operators.survivors import first_per_key
-from cashweir.sources.location import Location
+from cashweir.sources.location import STAGING, Location
 from cashweir.sources.schemas import ddl
-from cashweir.sources.tables import store
+from cashweir.sources.tables import create
 
 PREFIX = "batch="
 NOTES_FILE = "_notes.json"
@@ -55,21 +55,23 @@ class BatchTable:
         """The newest batch, for a table in which every batch is a complete version."""
         return self.read(self.batches()[-1:])
 
-    def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The rows whose key is not stored yet. The key must be unique on both sides.
+    def unseen(self, rows: DataFrame, key: str, drawn_from: DataFrame | None = None) -> DataFrame:
+        """The rows whose ``key``, a text or integer column that is unique on both sides, is not stored yet.
 
-        Stored keys are narrowed to the incoming ones first. When Spark measures the delivery as small, it
-        broadcasts it, and the stored table is scanned for its key alone and never shuffled.
+        Only stored keys between the lowest and highest incoming one are read. Ids rise over time, so Parquet's
+        statistics skip the older part of the table. If ``rows`` are costly to compute, pass the rows they are
+        ``drawn_from`` to take those bounds from.
         """
         if not self.batches():
             return rows
-        seen = self.read().select(*key).join(rows.select(*key), list(key), "left_semi")
-        return rows.join(seen, list(key), "left_anti").select(*rows.columns)
+        lowest, highest = (rows if drawn_from is None else drawn_from).agg(F.min(key), F.max(key)).first()
+        seen = self.read().where(F.col(key).between(lowest, highest)).select(key)
+        return rows.join(seen, key, "left_anti").select(*rows.columns)
 
     def stage(self, rows: DataFrame) -> Staged:
         """Write rows out of sight."""
-        location = self.location / "_staging" / uuid.uuid4().hex
-        return Staged(location, store(rows, location, self.partition_by))
+        location = self.location / STAGING / uuid.uuid4().hex
+        return Staged(location, create(rows, location, self.partition_by))
 
     def publish(self, staged: Staged, batch: int | None = None, **notes: Any) -> DataFrame:
         """Make staged rows visible as ``batch``, by default the next, and return them as published."""

@@ -30,18 +30,19 @@ def read_csv(location: Location, schema: str) -> DataFrame:
 
 
 def store_csv(rows: DataFrame, location: Location) -> DataFrame:
-    """Write a folder of CSV files in place of its previous contents, and return it as stored."""
-    rows.write.mode("overwrite").options(**DIALECT, maxRecordsPerFile=MAX_ROWS_PER_FILE).csv(location.path)
+    """Write a folder of CSV files in place of its previous version, and return it as stored."""
+    with location.new_version() as version:
+        rows.write.options(**DIALECT, maxRecordsPerFile=MAX_ROWS_PER_FILE).csv(version.path)
     return read_csv(location, ddl(dict(rows.dtypes)))
 
 
 def read_csv_extract(folder: Location, extract: Extract, *, stamped: bool = True) -> DataFrame:
-    """Read ``<folder>/<name>.csv``.
+    """Read an extract's CSV file, or folder of files, from ``folder``.
 
     A ``stamped`` extract carries the loader's ``row_id`` and ``load_date``. One that comes straight from
     the source system gets them here, from the order of its rows and today's date.
     """
-    location = folder / f"{extract.name}.csv"
+    location = folder / extract.csv_name
     if stamped:
         return read_csv(location, extract.schema)
     rows = number_rows(with_origin(read_csv(location, ddl(extract.columns))))

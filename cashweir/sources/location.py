@@ -2,18 +2,28 @@
 
 import json
 import logging
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 log = logging.getLogger(__name__)
 
+# Spark's readers pass over names that begin with an underscore.
+STAGING = "_staging"
+REPLACED = "_replaced"
+
 
 @dataclass(frozen=True)
 class Location:
-    """A file or folder, handled through the session's Hadoop configuration. It offers no way to delete."""
+    """A file or folder, handled through the session's Hadoop configuration.
+
+    It offers no way to delete a given path: the only thing ever removed is a :meth:`temporary_folder`.
+    """
 
     spark: SparkSession
     path: str
@@ -48,6 +58,33 @@ class Location:
         if not system.rename(path, destination):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    @contextmanager
+    def new_version(self) -> Iterator["Location"]:
+        """A free place to write this folder's next contents. They are here once the block has succeeded.
+
+        Spark's overwrite mode deletes before it writes, so a failed job would leave no table at all. Here
+        the previous version stays in place until the new one is complete, and is then kept in ``_replaced``.
+        """
+        _, path = self._hadoop()
+        parent = Location(self.spark, path.getParent().toString() or ".")
+        version = f"{path.getName()}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        staged = parent / STAGING / version
+        yield staged
+        if self.exists():
+            self.move_to(parent / REPLACED / version)
+        staged.move_to(self)
+
+    @contextmanager
+    def temporary_folder(self) -> Iterator["Location"]:
+        """Make a new folder inside this one, and remove that new folder when the block ends."""
+        folder = self / f"temporary-{uuid.uuid4().hex}"
+        system, path = folder._hadoop()
+        system.mkdirs(path)
+        try:
+            yield folder
+        finally:
+            system.delete(path, True)
+
     def write_json(self, record: Mapping[str, Any]) -> None:
         """Write one small record as this file, replacing the previous one."""
         content = json.dumps(record, default=str).encode() + b"\n"

@@ -26,6 +26,11 @@ class Table:
         """The stored layout."""
         return ddl(self.columns)
 
+    @property
+    def parquet_name(self) -> str:
+        """The name of its file or folder in a folder of raw tables."""
+        return f"{self.name}.parquet"
+
 
 @dataclass(frozen=True)
 class Extract(Table):
@@ -43,6 +48,11 @@ class Extract(Table):
         """The stored layout."""
         return ddl({"row_id": "bigint", **self.columns, "load_date": "date"})
 
+    @property
+    def csv_name(self) -> str:
+        """What the extract is called when it is delivered as CSV, such as ``customers.csv``."""
+        return f"{self.name.removeprefix('bank_')}.csv"
+
     @property
     def id(self) -> str:
         """The business id: the part of the key that must not be blank."""
@@ -162,4 +172,6 @@ RISK_BANDS = Table(
 )
 REGION_ACCESS = Table("region_access", {"user_principal": "string", "region": "string"})
 
-RAW_TABLES = (*EXTRACTS, LANDING_LINES, LOAN_DEFAULTS, BAND_OVERRIDES, RISK_BANDS, REGION_ACCESS)
+# Reports read these as they are, without a cleaning step.
+SIDE_TABLES = (LOAN_DEFAULTS, BAND_OVERRIDES, RISK_BANDS, REGION_ACCESS)
+RAW_TABLES = (*EXTRACTS, LANDING_LINES, *SIDE_TABLES)

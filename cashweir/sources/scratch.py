@@ -1,7 +1,9 @@
 """Working space that outlives any executor, in the shared folder named by ``spark.checkpoint.dir``."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from tempfile import TemporaryDirectory
 from threading import Lock
@@ -9,16 +11,28 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 
 from cashweir.sources.location import Location
-from cashweir.sources.tables import store
+from cashweir.sources.tables import create
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_open_space: ContextVar[str | None] = ContextVar("open_space", default=None)
 _local_folder_lock = Lock()
 
 
 def new_scratch(spark: SparkSession) -> Location:
     """A folder that no other run uses."""
-    return Location(spark, _shared_folder(spark)) / f"cashweir-{uuid.uuid4().hex}"
+    return Location(spark, _open_space.get() or _shared_folder(spark)) / f"cashweir-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def working_space(spark: SparkSession) -> Iterator[None]:
+    """Give back all scratch space taken inside the block when it ends. Use its DataFrames before then."""
+    with Location(spark, _shared_folder(spark)).temporary_folder() as space:
+        token = _open_space.set(space.path)
+        try:
+            yield
+        finally:
+            _open_space.reset(token)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> Location:
@@ -26,9 +40,9 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> Location:
     return Location(spark, output_dir) if output_dir else new_scratch(spark)
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once for several readers. Unlike a cache, the copy survives the loss of executors."""
-    return store(rows, new_scratch(rows.sparkSession), partition_by)
+    return create(rows, new_scratch(rows.sparkSession))
 
 
 def _shared_folder(spark: SparkSession) -> str:

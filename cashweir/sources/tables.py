@@ -44,7 +44,7 @@ class Tables:
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(table.schema).parquet((Location(spark, data_dir) / f"{table.name}.parquet").path)
+    return spark.read.schema(table.schema).parquet((Location(spark, data_dir) / table.parquet_name).path)
 
 
 def read_raw(spark: SparkSession, data_dir: str) -> Tables:
@@ -52,11 +52,17 @@ def read_raw(spark: SparkSession, data_dir: str) -> Tables:
     return Tables(**{table.name: partial(read_table, spark, data_dir, table) for table in RAW_TABLES})
 
 
-def store(rows: DataFrame, location: Location, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a Parquet table in place of its previous contents, and return it as stored."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(location.path)
-    return location.spark.read.schema(rows.schema).parquet(location.path).select(*rows.columns)
+def create(rows: DataFrame, location: Location, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write a Parquet table where there is none yet, and return it as stored, partition columns last."""
+    rows.write.parquet(location.path, partitionBy=list(partition_by))
+    return location.spark.read.schema(rows.schema).parquet(location.path)
+
+
+def store(rows: DataFrame, location: Location) -> DataFrame:
+    """Write a Parquet table in place of its previous version, if any, and return it as stored."""
+    with location.new_version() as version:
+        rows.write.parquet(version.path)
+    return location.spark.read.schema(rows.schema).parquet(location.path)
 
 
 def store_all(folder: Location, **tables: DataFrame) -> dict[str, DataFrame]:

@@ -8,18 +8,18 @@ from pyspark.sql import functions as F
 from cashweir.commands import command
 from cashweir.functions.columns import count_total, named
 from cashweir.functions.money import inflows, moved_balance, outflows, total
+from cashweir.operators.skew import salted_lookup
 from cashweir.plans.cashflow import account_holders
 from cashweir.plans.quality import LATE_AFTER_DAYS
 from cashweir.plans.silver import Silver, open_silver
 from cashweir.session import concurrently
 from cashweir.sources.batches import BatchTable, KeyedTable
 from cashweir.sources.location import Location
-from cashweir.sources.schemas import TRANSACTIONS
 from cashweir.sources.scratch import materialize
-from cashweir.streaming.job import StreamJob, arriving_rows
-from cashweir.streaming.transactions import admit_first_arrivals
+from cashweir.streaming.job import StreamJob
+from cashweir.streaming.transactions import admit_first_arrivals, arriving_postings
 
-POSTING_COLUMNS = ["transaction_id", "account_id", "transaction_date", "amount", "is_reversed", "load_date"]
+POSTING_COLUMNS = ["account_id", "transaction_date", "amount", "is_reversed", "load_date"]
 
 
 class DailyCashflow(StreamJob):
@@ -38,21 +38,19 @@ class DailyCashflow(StreamJob):
         self.totals = KeyedTable(folder / "daily_cashflow", ["transaction_date", "region"])
 
     def source(self, inbox_dir: str) -> DataFrame:
-        return arriving_rows(self.folder.spark, inbox_dir, TRANSACTIONS)
+        return arriving_postings(self.folder.spark, inbox_dir, *POSTING_COLUMNS)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        new = admit_first_arrivals(self.seen, rows, batch, POSTING_COLUMNS)
+        new = admit_first_arrivals(self.seen, rows, batch)
         postings = new.where(moved_balance()).dropna(subset=["transaction_date", "amount"])
         late = F.datediff("load_date", "transaction_date") > self.late_after_days
         counts = {"posting_count": F.count_if(~late), "late_count": F.count_if(late)}
         amounts = {"inflows": inflows(~late), "outflows": outflows(~late), "late_amount": total("amount", late)}
         add_up = {**{name: count_total(name) for name in counts}, **{name: total(name) for name in amounts}}
         added = (
-            postings.groupBy("account_id", "transaction_date")
-            .agg(*named({**counts, **amounts}))
-            .join(self.regions, "account_id", "left")
+            salted_lookup(postings, self.regions, "account_id", spread_by="transaction_id", how="left")
             .groupBy(*self.totals.key)
-            .agg(*named(add_up))
+            .agg(*named({**counts, **amounts}))
         )
         concurrently(
             rows.sparkSession,

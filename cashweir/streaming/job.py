@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cashweir.sources.location import Location
 from cashweir.sources.positions import with_origin
 from cashweir.sources.schemas import Extract
+from cashweir.sources.scratch import working_space
 
 # By default, a file that is over a week older than the newest one is ignored without a word.
 SOURCE_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
@@ -55,7 +56,7 @@ class StreamJob(ABC):
 
     def start(self, inbox_dir: str, *, follow: bool = True) -> StreamingQuery:
         """Start or resume. Without ``follow``, the query ends once it has caught up."""
-        writer = self.source(inbox_dir).writeStream.foreachBatch(self.process)
+        writer = self.source(inbox_dir).writeStream.foreachBatch(self._process_and_tidy)
         writer = writer.option("checkpointLocation", (self.folder / "checkpoint").path)
         return (writer if follow else writer.trigger(availableNow=True)).start()
 
@@ -63,3 +64,7 @@ class StreamJob(ABC):
         """Process what has arrived, or with ``follow`` go on until stopped, and return the result."""
         self.start(inbox_dir, follow=follow).awaitTermination()
         return self.result()
+
+    def _process_and_tidy(self, rows: DataFrame, batch: int) -> None:
+        with working_space(self.folder.spark):
+            self.process(rows, batch)

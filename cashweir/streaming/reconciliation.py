@@ -10,12 +10,10 @@ from cashweir.plans.reconciliation import balance_check, reported_balance
 from cashweir.plans.silver import open_silver
 from cashweir.sources.batches import BatchTable, KeyedTable
 from cashweir.sources.location import Location
-from cashweir.sources.schemas import BALANCE_SNAPSHOTS, TRANSACTIONS
+from cashweir.sources.schemas import BALANCE_SNAPSHOTS
 from cashweir.sources.scratch import materialize
 from cashweir.streaming.job import StreamJob, arriving_rows
-from cashweir.streaming.transactions import admit_first_arrivals
-
-POSTING_COLUMNS = ["transaction_id", "account_id", "amount", "is_reversed"]
+from cashweir.streaming.transactions import admit_first_arrivals, arriving_postings
 
 
 class LiveReconciliation(StreamJob):
@@ -32,13 +30,13 @@ class LiveReconciliation(StreamJob):
         self.positions = KeyedTable(folder / "account_positions", ["account_id"])
 
     def source(self, inbox_dir: str) -> DataFrame:
-        postings = arriving_rows(self.folder.spark, inbox_dir, TRANSACTIONS)
+        postings = arriving_postings(self.folder.spark, inbox_dir, "account_id", "amount", "is_reversed")
         balances = arriving_rows(self.folder.spark, inbox_dir, BALANCE_SNAPSHOTS)
         reports = balances.select("account_id", reported_balance().alias("reported"))
         return postings.unionByName(reports, allowMissingColumns=True)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        postings = admit_first_arrivals(self.seen, rows.where(F.isnull("reported")), batch, POSTING_COLUMNS)
+        postings = admit_first_arrivals(self.seen, rows.where(F.isnull("reported")), batch)
         movements = postings.where(moved_balance()).select("account_id", F.col("amount").alias("net_movement"))
         reports = rows.where(F.isnotnull("reported")).select("account_id", "reported")
         state = {"net_movement": total("net_movement"), "reported": F.max("reported")}

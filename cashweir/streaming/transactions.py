@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cashweir.commands import command
 from cashweir.functions.text import is_blank
-from cashweir.plans.silver import TRANSACTION_COLUMNS, original_transactions
+from cashweir.plans.silver import TRANSACTION_COLUMNS, standardised_transactions, survivors, with_id
 from cashweir.session import concurrently
 from cashweir.sources.batches import BatchTable
 from cashweir.sources.location import Location
@@ -14,9 +14,16 @@ from cashweir.sources.schemas import TRANSACTIONS
 from cashweir.streaming.job import StreamJob, arriving_rows
 
 
-def admit_first_arrivals(table: BatchTable, raw: DataFrame, batch: int, columns: list[str]) -> DataFrame:
-    """Append the cleaned transactions whose id the table has never seen, and return them as stored."""
-    return table.append(table.unseen(original_transactions(raw).select(*columns), ["transaction_id"]), batch)
+def arriving_postings(spark: SparkSession, inbox_dir: str, *columns: str) -> DataFrame:
+    """Standardised transaction deliveries, cut down in the stream: a micro-batch can no longer prune its scan."""
+    deliveries = standardised_transactions(arriving_rows(spark, inbox_dir, TRANSACTIONS))
+    return deliveries.select("row_id", "transaction_id", *columns)
+
+
+def admit_first_arrivals(table: BatchTable, deliveries: DataFrame, batch: int) -> DataFrame:
+    """Append the first delivery of each transaction that the table has never seen, and return them as stored."""
+    firsts = survivors(deliveries, TRANSACTIONS)
+    return table.append(table.unseen(firsts, TRANSACTIONS.id, drawn_from=with_id(deliveries, TRANSACTIONS)), batch)
 
 
 class TransactionCleaner(StreamJob):
@@ -31,9 +38,10 @@ class TransactionCleaner(StreamJob):
         return arriving_rows(self.folder.spark, inbox_dir, TRANSACTIONS)
 
     def process(self, rows: DataFrame, batch: int) -> None:
+        deliveries = standardised_transactions(rows).select(*TRANSACTION_COLUMNS)
         concurrently(
             rows.sparkSession,
-            silver=partial(admit_first_arrivals, self.silver, rows, batch, TRANSACTION_COLUMNS),
+            silver=partial(admit_first_arrivals, self.silver, deliveries, batch),
             quarantine=partial(self.quarantine.append, rows.where(is_blank("transaction_id")), batch),
         )
 
