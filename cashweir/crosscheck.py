@@ -11,7 +11,7 @@ USES = "-- uses:"
 
 
 class Statements(Mapping[str, str]):
-    """The self-contained SQL of each ``.sql`` file in the library and in further folders, by file name."""
+    """The self-contained SQL of each ``.sql`` file in the library, by file name. Further folders add or override."""
 
     def __init__(self, *folders: Path) -> None:
         files = [file for folder in (Path(__file__).parent, *folders) for file in folder.rglob("*.sql")]

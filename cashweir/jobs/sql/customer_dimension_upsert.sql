@@ -1,11 +1,8 @@
--- uses: clean_customers
-SELECT customer_key, c.* EXCLUDE (deliveries), first_load_date, last_load_date
-FROM clean_customers c
-JOIN (
-    SELECT customer_id,
-        first(row_id ORDER BY load_date >= DATE '2025-10-01', load_date >= DATE '2026-04-01', row_id) AS customer_key,
-        min(load_date) AS first_load_date,
-        max(load_date) AS last_load_date
-    FROM bank_customers
-    GROUP BY customer_id
-) USING (customer_id)
+-- The dimension after one load into an empty table.
+SELECT min(row_id) OVER deliveries AS customer_key, * EXCLUDE (row_id, load_date), row_id,
+    min(load_date) OVER deliveries AS first_load_date,
+    max(load_date) OVER deliveries AS last_load_date
+FROM bank_customers
+WHERE trim(customer_id, ' ') <> ''
+WINDOW deliveries AS (PARTITION BY customer_id)
+QUALIFY row_id = max(row_id) OVER deliveries

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from cashweir.functions.columns import ColumnOrName
 from cashweir.operators.joins import null_safe_join
+from cashweir.operators.survivors import first_per_key
 
 ROWS_PER_SLICE_SETTING = "spark.cashweir.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 25_000
 PROBES_PER_SLICE = 25
 
-# A few slices per shuffle partition even out the tasks; more would add nothing.
-SLICES_PER_PARTITION = 8
+# This many slices per shuffle partition even out the tasks; more would add nothing.
+SLICES_PER_PARTITION = 16
 PARTITION_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
 
 # These bound the two broadcasts to a few megabytes. A key that is not among the hottest 10,000 holds
@@ -56,14 +57,11 @@ def with_ordered_slices(rows: DataFrame, group: Sequence[str], order: Column, *,
     from a summary per slice. Small groups mostly stay whole, in slice 0.
     """
     most_cuts = _slice_limit(rows.sparkSession) - 1
-    cuts = (
-        _probe(rows, spread_by, _rows_per_slice(rows.sparkSession))
-        .select(F.hash(spread_by).alias("_lot"), *group, order.alias("_cut"))
-        .orderBy("_lot", *group, "_cut")
-        .limit(most_cuts)
-        .groupBy(*group)
-        .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
-    )
+    probed = _probe(rows, spread_by, _rows_per_slice(rows.sparkSession))
+    # Probed rows draw lots and one row per lot becomes a cut, which bounds the cuts without a global sort.
+    drawn = probed.select(*group, order.alias("_cut"), F.hash(spread_by).alias("_draw"))
+    chosen = first_per_key(drawn, [F.pmod("_draw", F.lit(most_cuts))], "_draw", *group, "_cut")
+    cuts = chosen.groupBy(*group).agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
     sliced = null_safe_join(rows, F.broadcast(cuts), group, "left").withColumns({"_order": order, "slice": F.lit(0)})
     # A binary search for the number of cuts at or before the row, one bit per step.
     for bit in reversed(range(most_cuts.bit_length())):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cashweir.functions.columns import ColumnOrName
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], *order: ColumnOrName) -> DataFrame:
+def first_per_key(rows: DataFrame, key: Sequence[ColumnOrName], *order: ColumnOrName) -> DataFrame:
     """Each key's first row in ``order``, which must have no ties within a key. Null is a key like any other.
 
     Spark applies a top-1 window on the map side too (a partial ``WindowGroupLimit``), so however many

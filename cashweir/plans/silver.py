@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cashweir.commands import command
 from cashweir.functions.columns import named
-from cashweir.functions.dates import strict_date
+from cashweir.functions.dates import month_of, strict_date
 from cashweir.functions.text import clean_category, is_blank
 from cashweir.operators.skew import salted_lookup
 from cashweir.operators.stacking import stack
@@ -134,10 +134,11 @@ def with_stored_postings(silver: Silver, *columns: str) -> Silver:
 def store_silver(silver: Silver, names: Iterable[str], folder: Location) -> dict[str, DataFrame]:
     """Store some of the tables for repeated reading.
 
-    Deduplication scatters an account's postings over all tasks. They are stored together again, so that
-    every reader sums most of them up before its first shuffle. Rebalancing splits a hot account's share.
+    Deduplication scatters the postings of an account and month over all tasks. They are stored together
+    again, so that every reader can sum them up before its first shuffle. Rebalancing splits hot ones.
     """
-    clustered = silver.replace(transactions=lambda: silver.transactions.hint("rebalance", "account_id"))
+    by_month = silver.transactions.withColumn("month", month_of("transaction_date"))
+    clustered = silver.replace(transactions=by_month.hint("rebalance", "account_id", "month").drop("month"))
     return store_all(folder, **{name: clustered[name] for name in names})
 
 

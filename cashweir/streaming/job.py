@@ -27,6 +27,8 @@ def arriving_rows(spark: SparkSession, inbox_dir: str, extract: Extract) -> Data
     A delivery is a file or a folder. It must be moved in whole, and deliveries must come in ``row_id`` order.
     """
     folder = Location(spark, inbox_dir) / extract.name
+    # Spark will not watch a folder that is missing, as it is until the extract's first delivery.
+    folder.create_folder()
     return spark.readStream.schema(extract.schema).options(**SOURCE_OPTIONS).parquet(folder.path)
 
 

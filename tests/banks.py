@@ -1,5 +1,6 @@
 """Small banks for tests. Every name, id and amount here is made up, and much of it is corrupted on purpose."""
 
+import csv
 import random
 from collections.abc import Mapping, Sequence
 from datetime import UTC, date, datetime, timedelta
@@ -11,7 +12,7 @@ import pyarrow.parquet as pq
 
 from cashweir.period import REPORTING_YEAR, month_start
 from cashweir.plans.landing import HEADER
-from cashweir.sources.schemas import RAW_TABLES, Table
+from cashweir.sources.schemas import CORE_EXTRACTS, RAW_TABLES, Table
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -84,7 +85,18 @@ def write_bank(folder: Path, **tables: Sequence[Mapping]) -> str:
     assert set(tables) <= {table.name for table in RAW_TABLES}
     folder.mkdir(parents=True, exist_ok=True)
     for table in RAW_TABLES:
-        pq.write_table(arrow_table(table, tables.get(table.name, [])), folder / f"{table.name}.parquet")
+        pq.write_table(arrow_table(table, tables.get(table.name, [])), folder / table.parquet_name)
+    return str(folder)
+
+
+def write_csv_extracts(folder: Path, **tables: Sequence[Mapping]) -> str:
+    """Write the core extracts as a source system would: CSV files without ``row_id`` and ``load_date``."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for extract in CORE_EXTRACTS:
+        with (folder / extract.csv_name).open("w", encoding="utf-8", newline="") as file:
+            writer = csv.DictWriter(file, list(extract.columns), extrasaction="ignore")
+            writer.writeheader()
+            writer.writerows(arrow_table(extract, tables.get(extract.name, [])).to_pylist())
     return str(folder)
 
 
@@ -93,6 +105,11 @@ def landed(file_name: str, *lines: str, header: str = HEADER) -> list[dict]:
     return [{"file_name": file_name, "line_text": text} for text in (header, *lines)]
 
 
+def line(transaction_id: str, day: str = "2026-07-03", amount: object = 10, account_id: str = "A1") -> str:
+    """A well-formed line of a landed file."""
+    return f"{transaction_id},{account_id},{day},Credit,Rent,{amount},,App,0"
+
+
 def _typed(value: object, kind: str) -> object:
     if value is None:
         return None

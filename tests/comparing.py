@@ -17,10 +17,17 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process connection with the raw tables of a folder as views."""
     connection = duckdb.connect()
     for table in RAW_TABLES:
-        connection.read_parquet(str(Path(data_dir) / f"{table.name}.parquet")).create_view(table.name)
+        connection.read_parquet(str(Path(data_dir) / table.parquet_name)).create_view(table.name)
     return connection
 
 
+def sql_rows(sql: str, data_dir: str) -> list[dict]:
+    """A statement's rows over the folder's tables, by column name."""
+    with duckdb_over(data_dir) as connection:
+        result = connection.sql(sql)
+        return [dict(zip(result.columns, row, strict=True)) for row in result.fetchall()]
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, as sorted tuples."""
     return in_order((frame.select(*columns) if columns else frame).collect())
