@@ -42,7 +42,8 @@ OVERDUE_BUCKETS = {"1-29": 1, "30-59": 30, "60-89": 60, "90+": 90}
 DPD_BUCKETS = [CURRENT_BUCKET, *OVERDUE_BUCKETS]
 
 SCORE = "decimal(5,1)"
-SCORE_INPUTS = ["utilisation_ratio", "days_past_due", "missed_payments_12m", "vulnerability_flag"]
+LOAN_INPUTS = ["utilisation_ratio", "days_past_due", "missed_payments_12m"]
+SCORE_INPUTS = [*LOAN_INPUTS, "vulnerability_flag"]
 
 
 def clamp(value: Column, low: float, high: float) -> Column:

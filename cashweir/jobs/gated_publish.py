@@ -65,7 +65,7 @@ class DeliveryGate:
             publish=partial(_add_files, self.published, accepted_lines(staged), passing),
             hold=partial(_add_files, self.held, staged.select(*lines.columns, "reject_reason"), failing),
         )
-        published = self.published.read().groupBy("file_name")
+        published = self.published.near(audit, "file_name").groupBy("file_name")
         visible = published.agg(F.count("*").alias("rows"), F.sum("amount").alias("amount"))
         return audit.join(visible, "file_name", "left").select(
             "file_name",
@@ -80,7 +80,7 @@ class DeliveryGate:
 def _add_files(table: BatchTable, rows: DataFrame, files: DataFrame) -> None:
     """Append, as one batch, the rows of those ``files`` that the table does not have yet."""
     if table.batches():
-        files = files.join(table.read().select("file_name").distinct(), "file_name", "left_anti")
+        files = files.join(table.near(files, "file_name").select("file_name").distinct(), "file_name", "left_anti")
     table.append(salted_lookup(rows, files, "file_name", spread_by="row_id"))
 
 

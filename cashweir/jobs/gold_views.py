@@ -6,7 +6,7 @@ from cashweir.commands import command
 from cashweir.operators.stacking import control_totals, stack
 from cashweir.period import REPORTING_YEAR, Period
 from cashweir.plans.cashflow import monthly_cashflow
-from cashweir.plans.executive import STANDING_COLUMNS, customer_standings, rank_customers, regional_summary
+from cashweir.plans.executive import STANDING_COLUMNS, most_recent, rank_customers, regional_summary
 from cashweir.plans.history import MONTHLY_SCORE_COLUMNS, monthly_scores
 from cashweir.plans.reconciliation import reconcile
 from cashweir.plans.silver import Silver, open_silver, store_silver
@@ -33,7 +33,7 @@ def store_view_inputs(silver: Silver, folder: Location, period: Period = REPORTI
 def stored_standings(stored: Silver) -> DataFrame:
     """Each customer's latest stored score, with the region and segment of the stored customer."""
     customers = stored.customers.select("customer_id", "region", "segment")
-    return customer_standings(stored["monthly_scores"]).join(customers, "customer_id").select(*STANDING_COLUMNS)
+    return most_recent(stored["monthly_scores"]).join(customers, "customer_id").select(*STANDING_COLUMNS)
 
 
 def define_views(stored: Silver, period: Period = REPORTING_YEAR) -> None:

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from cashweir.commands import command
 from cashweir.functions.dates import month_of
+from cashweir.functions.money import or_zero
 from cashweir.functions.text import clean_category
-from cashweir.operators.skew import salted_lookup
 from cashweir.period import REPORTING_YEAR, Period
-from cashweir.plans.cashflow import MONTHLY_FIGURES, ROLLING_AVERAGES, monthly_history, with_owner
+from cashweir.plans.cashflow import MONTHLY_FIGURES, ROLLING_AVERAGES, customer_months, with_rolling_averages
 from cashweir.plans.landing import FIELDS, accepted_lines, judge_lines, rejected_lines
 from cashweir.plans.silver import Silver, open_silver, survivors
 from cashweir.session import concurrently
@@ -65,51 +65,49 @@ class TransactionStore:
 
 
 def _by_month(transactions: DataFrame) -> DataFrame:
-    """Rebalancing gathers each month into well-sized files, and splits a large month over many tasks."""
-    return transactions.withColumn("month", month_of("transaction_date")).hint("rebalance", "month")
+    """Add the partition column. Rebalancing by week gives well-sized files and keeps many tasks at work."""
+    dated = transactions.withColumns({"month": month_of("transaction_date"), "week": F.weekofyear("transaction_date")})
+    return dated.hint("rebalance", "month", "week").drop("week")
 
 
 class CashflowStore:
-    """The stored monthly cash-flow, with how each row was last changed."""
+    """The stored monthly cash-flow, with how each row was last changed.
+
+    Each version notes the last batch of transactions that it covers, so no batch is ever added twice.
+    """
 
     def __init__(self, folder: Location, period: Period) -> None:
-        self.table = KeyedTable(folder / "monthly_cashflow", ["customer_id", "year_month"])
+        self.table = KeyedTable(folder / "monthly_cashflow", ["customer_id", "month"])
         self.period = period
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self.table.current().select(*self.table.key, *MONTHLY_FIGURES, "change_kind")
+        return self.table.current().select("customer_id", "year_month", *MONTHLY_FIGURES, "change_kind")
 
     def seed(self, silver: Silver) -> None:
         """Store the first version, unless there is one."""
-        first_version = monthly_history(silver, self.period).withColumn("change_kind", F.lit("unchanged"))
-        self.table.upsert(first_version, batch=0, covers_batch=0)
+        first_version = with_rolling_averages(customer_months(silver, self.period))
+        self.table.upsert(first_version.withColumn("change_kind", F.lit("unchanged")), batch=0, covers_batch=0)
 
     def catch_up(self, silver: Silver, transactions: TransactionStore) -> None:
         """Apply every batch of transactions stored since the last refresh, also those of a stopped run."""
         covered = self.table.notes(self.table.batches()[-1])["covers_batch"]
         if pending := [batch for batch in transactions.table.batches() if batch > covered]:
-            changes = self.changes(silver.replace(transactions=transactions.read()), transactions.table.read(pending))
-            self.table.upsert(changes, covers_batch=pending[-1])
+            added = customer_months(silver.replace(transactions=transactions.table.read(pending)), self.period)
+            self.table.upsert(self._changes(materialize(added)), covers_batch=pending[-1])
 
-    def changes(self, silver: Silver, new_transactions: DataFrame) -> DataFrame:
-        """Recompute only the customers who have new transactions, and return their rows that differ.
+    def _changes(self, added: DataFrame) -> DataFrame:
+        """Recompute only the customers who have ``added`` flows, and return their rows that differ.
 
-        ``silver`` must already hold the new transactions. Recomputing whole customers carries a back-dated
-        posting into later averages, and applying the same rows again finds nothing to change.
+        New flows are added to the stored months, so earlier transactions are not read again. All of a
+        customer's averages are redone, which carries a back-dated posting into later months.
         """
-        moved = new_transactions.select("account_id").distinct()
-        customers = with_owner(moved, silver.accounts).select("customer_id").distinct()
-        owned = silver.accounts.select("account_id", "customer_id")
-        accounts = materialize(salted_lookup(owned, customers, "customer_id", spread_by="account_id"))
-        postings = salted_lookup(
-            silver.transactions, accounts.select("account_id"), "account_id", spread_by="transaction_id"
-        )
-        fresh = monthly_history(silver.replace(accounts=accounts, transactions=postings), self.period)
-        stored = self.table.current(among=accounts.select("customer_id").distinct())
-        compared = fresh.join(stored.select(*self.table.key, F.struct("*").alias("stored")), self.table.key, "left")
+        stored = self.table.current(among=added.select("customer_id"))
+        months = added.join(stored.select(*self.table.key, F.struct("*").alias("stored")), self.table.key, "full")
+        flows = {name: or_zero(or_zero(name) + or_zero(f"stored.{name}")) for name in ("inflows", "outflows")}
         kind = F.when(F.isnull("stored"), "inserted").when(_differs_from_stored(), "updated")
-        return compared.select(*fresh.columns, kind.alias("change_kind")).dropna(subset="change_kind")
+        fresh = with_rolling_averages(months.withColumns(flows)).withColumn("change_kind", kind)
+        return fresh.dropna(subset="change_kind").drop("stored")
 
 
 def _differs_from_stored() -> Column:

@@ -38,9 +38,9 @@ def quality_counters(raw: Tables, silver: Silver, reconciliation: DataFrame, boo
 def write_quality_report(counters: DataFrame, folder: Location) -> DataFrame:
     """Stamp the counters, write them as ``data_quality_report.json`` and return the record as written."""
     stamp = datetime.now(UTC).isoformat()
-    report(folder, "data_quality_report", run_timestamp_utc=stamp, **counters.first().asDict())
+    record = report(folder, "data_quality_report", run_timestamp_utc=stamp, **counters.first().asDict())
     schema = ddl({"run_timestamp_utc": "timestamp", **dict(counters.dtypes)})
-    return folder.spark.read.schema(schema).json((folder / "data_quality_report.json").path)
+    return folder.spark.read.schema(schema).json(record.path)
 
 
 @command

@@ -1,4 +1,4 @@
-"""Merging successive deliveries into stored tables. A load writes only the keys that it brings."""
+"""Merging successive deliveries into stored tables. A load writes only the rows that it changes."""
 
 from collections.abc import Iterable
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashweir.commands import command
-from cashweir.functions.columns import first_that_applies, named
+from cashweir.functions.columns import first_that_applies
 from cashweir.functions.text import is_blank
 from cashweir.plans.silver import current_records
 from cashweir.session import concurrently
@@ -33,7 +33,6 @@ class CustomerDimension:
         incoming = current_records(delivery, CUSTOMERS).select(
             F.col("first_row_id").alias("customer_key"), *source, "first_load_date", "last_load_date"
         )
-        known = self.table.stored_for(incoming).select("customer_id", F.struct("*").alias("stored"))
         stored = F.col("stored")
         outdated = stored["row_id"] >= F.col("row_id")
         merged = {
@@ -42,11 +41,7 @@ class CustomerDimension:
             "first_load_date": F.least(stored["first_load_date"], "first_load_date"),
             "last_load_date": F.greatest(stored["last_load_date"], "last_load_date"),
         }
-        changes = materialize(
-            incoming.join(known, "customer_id", "left")
-            .where(~F.struct(*named(merged)).eqNullSafe(stored))
-            .select(*named(merged), stored.isNull().alias("is_new"))
-        )
+        changes = materialize(self.table.changes(incoming, merged))
         counts = changes.agg(
             F.count_if("is_new").alias("inserted"), F.count_if(~F.col("is_new")).alias("updated")
         ).withColumn("rejected", delivery.agg(F.count_if(is_blank("customer_id"))).scalar())
@@ -56,7 +51,7 @@ class CustomerDimension:
 class BalanceHistory:
     """Each account's balance per snapshot date, as first reported and as last restated.
 
-    Rows are folded by their lowest and highest ``row_id``, so loads may come in any order, and twice.
+    A key keeps its reports with the lowest and highest ``row_id``, so loads may come in any order, and twice.
     """
 
     def __init__(self, folder: Location) -> None:
@@ -65,30 +60,32 @@ class BalanceHistory:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        restated = ~F.col("closing_balance").eqNullSafe(F.col("first_reported_balance"))
-        balances = ["closing_balance", "first_reported_balance", restated.alias("restated")]
-        return self.table.current().select(*self.table.key, *balances, "row_id", "load_date")
+        first, last = F.col("first.closing_balance"), F.col("last.closing_balance")
+        return self.table.current().select(
+            *self.table.key,
+            last,
+            first.alias("first_reported_balance"),
+            (~first.eqNullSafe(last)).alias("restated"),
+            "last.row_id",
+            "last.load_date",
+        )
 
     def merge(self, delivery: DataFrame) -> None:
         """Apply a load, and quarantine its rows that have no account or no date."""
         faults = {"blank_id": is_blank("account_id"), "no_date": F.isnull("snapshot_date")}
         judged = delivery.withColumn("reason", first_that_applies(faults))
-        reports = judged.where(F.isnull("reason")).withColumns(
-            {"first_reported_balance": F.col("closing_balance"), "first_row_id": F.col("row_id")}
-        )
-        fold = {
-            "closing_balance": F.max_by("closing_balance", "row_id"),
-            "load_date": F.max_by("load_date", "row_id"),
-            "row_id": F.max("row_id"),
-            "first_reported_balance": F.min_by("first_reported_balance", "first_row_id"),
-            "first_row_id": F.min("first_row_id"),
-        }
         concurrently(
             delivery.sparkSession,
-            history=lambda: self.table.upsert(self.table.folded(reports, fold)),
+            history=lambda: self.table.upsert(self._changes(judged.where(F.isnull("reason")))),
             rejected=lambda: self.quarantine.append(self.quarantine.unseen(judged.dropna(subset="reason"), "row_id")),
         )
 
+    def _changes(self, snapshots: DataFrame) -> DataFrame:
+        report = F.struct("row_id", "closing_balance", "load_date")
+        incoming = snapshots.groupBy(*self.table.key).agg(F.min(report).alias("first"), F.max(report).alias("last"))
+        merged = {"first": F.least("first", "stored.first"), "last": F.greatest("last", "stored.last")}
+        return self.table.changes(incoming, merged).drop("is_new")
+
 
 def merge_loads(table: CustomerDimension | BalanceHistory, loads: Iterable[DataFrame]) -> DataFrame:
     """Merge loads in turn, each published before the next begins, and return the table's current rows."""

@@ -24,12 +24,14 @@ PROBABILITY_DECIMALS = 5
 
 def challenger_features() -> dict[str, Column]:
     """The score's behavioural factors, plus steps where risk jumps. Nothing personal is a feature."""
-    return {
-        **capped_factors(),
-        "over_limit": (F.col("utilisation_ratio") > 1).cast("double"),
-        "in_arrears": in_arrears().cast("double"),
-        "missed_any": (F.col("missed_payments_12m") > 0).cast("double"),
+    steps = {
+        "over_limit": F.col("utilisation_ratio") > 1,
+        "overdue": F.col("days_past_due") > 0,
+        "in_arrears": in_arrears(),
+        "missed_any": F.col("missed_payments_12m") > 0,
+        "overspending": F.col("affordability_ratio") > 1,
     }
+    return capped_factors() | {name: step.cast("double") for name, step in steps.items()}
 
 
 def challenge(cases: DataFrame, model_file: Location, last_training_month: str, scoring_month: str) -> DataFrame:
@@ -92,7 +94,7 @@ def challenger_default_model(
     """Train a challenger on earlier months, save it, and predict default for the period's last month."""
     cases = open_cases(spark, data_dir, period, horizon_days)
     model_file = output_folder(spark, output_dir) / "challenger_model.json"
-    return challenge(cases, model_file, last_training_month, f"{period.last_day:%Y-%m}")
+    return challenge(cases, model_file, last_training_month, period.month_labels[-1])
 
 
 @command

@@ -91,5 +91,6 @@ def score_weight_refit(
 ) -> DataFrame:
     """Estimate the score's weights from observed defaults instead of by hand, and report convergence."""
     scorecard = fit_scorecard(open_cases(spark, data_dir, period, horizon_days), capped_factors())
-    report(output_folder(spark, output_dir), "score_weight_refit", **asdict(scorecard))
-    return spark.createDataFrame(list(scorecard.coefficients.items()), "term string, coefficient double")
+    record = report(output_folder(spark, output_dir), "score_weight_refit", **asdict(scorecard))
+    stored = spark.read.schema("coefficients map<string, double>").json(record.path)
+    return stored.select(F.explode("coefficients").alias("term", "coefficient"))

@@ -9,12 +9,10 @@ from cashweir.functions.money import ratio, total
 from cashweir.functions.scoring import BAND_NAMES, is_high_risk
 from cashweir.models.outcomes import HORIZON_DAYS, open_cases, outcome_counts
 from cashweir.period import REPORTING_YEAR, Period
-from cashweir.plans.history import monthly_scores
+from cashweir.plans.history import TRAITS, monthly_scores
 from cashweir.plans.portfolio import loans_per_band
 from cashweir.plans.silver import open_silver
 
-FAIRNESS_ATTRIBUTES = ["region", "segment", "vulnerability_flag"]
-
 # Added to each band's count, so that an empty band has a finite logarithm.
 PSI_SMOOTHING = 0.5
 
@@ -73,8 +71,8 @@ def population_stability(scores: DataFrame) -> DataFrame:
 
 def group_error_rates(cases: DataFrame) -> DataFrame:
     """How often each region, segment and vulnerability group is flagged as high risk, rightly and wrongly."""
-    as_text = [F.col(name).cast("string").alias(name) for name in FAIRNESS_ATTRIBUTES]
-    cells = cases.groupBy(*FAIRNESS_ATTRIBUTES, is_high_risk().alias("flagged"), "defaulted").count()
+    as_text = [F.col(name).cast("string").alias(name) for name in TRAITS]
+    cells = cases.groupBy(*TRAITS, is_high_risk().alias("flagged"), "defaulted").count()
     flagged, defaulted = F.col("flagged"), F.col("defaulted") == 1
     groups = (
         cells.unpivot(["flagged", "defaulted", "count"], as_text, "attribute_name", "attribute_value")

@@ -49,6 +49,11 @@ class Period:
         span = (self.last_day.year - self.first_day.year) * 12 + self.last_day.month - self.first_day.month
         return [month_start(self.first_day, shift) for shift in range(span + 1)]
 
+    @property
+    def month_labels(self) -> list[str]:
+        """The same months as ``yyyy-MM``."""
+        return [month.isoformat()[:7] for month in self.months]
+
     def contains(self, column: str) -> Column:
         """Whether a date column lies in the period; null where the date is null."""
         return F.col(column).between(self.first_day, self.last_day)

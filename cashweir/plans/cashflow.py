@@ -67,13 +67,18 @@ def account_months(transactions: DataFrame, period: Period) -> DataFrame:
     )
 
 
-def customer_months(transactions: DataFrame, accounts: DataFrame, period: Period) -> DataFrame:
-    """Inflows, outflows and net cash-flow per account owner and ``month``."""
+def sum_of_months(figure: str, months: Period) -> Column:
+    """Aggregate over :func:`account_months`: the sum of a figure in some whole months, null if there is none."""
+    return F.expr(f"sum({figure}) FILTER (WHERE month BETWEEN DATE '{months.first_day}' AND DATE '{months.last_day}')")
+
+
+def customer_months(silver: Silver, period: Period) -> DataFrame:
+    """Inflows and outflows per known customer and active ``month``. Reversed postings are left out."""
     return (
-        with_owner(account_months(transactions, period), accounts)
+        with_owner(account_months(silver.transactions.where(moved_balance()), period), silver.accounts)
         .groupBy("customer_id", "month")
         .agg(total("inflows").alias("inflows"), total("outflows").alias("outflows"))
-        .withColumn("net_cashflow", or_zero(F.col("inflows") - F.col("outflows")))
+        .join(silver.customers.select("customer_id"), "customer_id")
     )
 
 
@@ -104,12 +109,11 @@ def affordability(silver: Silver, **other_sums: Column) -> DataFrame:
     )
 
 
-def monthly_history(silver: Silver, period: Period = REPORTING_YEAR) -> DataFrame:
-    """Each customer's active months, with rolling averages that skip silent months. Reversals are left out.
+def with_rolling_averages(months: DataFrame) -> DataFrame:
+    """Add the label, net cash-flow and rolling averages to :func:`customer_months`. Averages skip silent months.
 
     Every average keeps its exact ``_sum`` and ``_rows``, so that a refresh can tell a change from noise.
     """
-    months = customer_months(silver.transactions.where(moved_balance()), silver.accounts, period)
     in_order = Window.partitionBy("customer_id").orderBy("month")
     parts = {}
     for name, (figure, rows) in ROLLING_AVERAGES.items():
@@ -117,15 +121,15 @@ def monthly_history(silver: Silver, period: Period = REPORTING_YEAR) -> DataFram
         parts[f"{name}_rows"] = F.least(F.row_number().over(in_order), F.lit(rows))
     averages = {name: ratio(f"{name}_sum", f"{name}_rows") for name in ROLLING_AVERAGES}
     return (
-        months.join(silver.customers.select("customer_id"), "customer_id")
+        months.withColumn("net_cashflow", or_zero(F.col("inflows") - F.col("outflows")))
         .withColumns(parts)
         .withColumns({"year_month": year_month("month"), **averages})
     )
 
 
 def monthly_cashflow(silver: Silver, period: Period = REPORTING_YEAR) -> DataFrame:
-    """The monthly cash-flow view: :func:`monthly_history` as reports show it."""
-    return monthly_history(silver, period).select(
+    """The monthly cash-flow view."""
+    return with_rolling_averages(customer_months(silver, period)).select(
         "customer_id",
         F.year("month").alias("calendar_year"),
         F.month("month").alias("month_number"),
@@ -156,24 +160,20 @@ def rising_outgoings(monthly: DataFrame) -> DataFrame:
 def rolling_months(silver: Silver, period: Period = REPORTING_YEAR) -> DataFrame:
     """Every customer in every month, with the net cash-flow of the last three calendar months.
 
-    A customer's months are held in a map, at most as long as the period, so silent months need no join.
+    A customer's months are summed side by side in one row, so silent months need no join and no window.
     """
-    per_customer = (
-        customer_months(silver.transactions, silver.accounts, period)
-        .groupBy("customer_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("month", "net_cashflow"))).alias("net_by_month"))
-    )
-    recent = [
-        or_zero(F.try_element_at("net_by_month", F.add_months("month", -back))) for back in range(ROLLING_MONTHS)
-    ]
+    nets = [sum_of_months("inflows - outflows", Period.months_ending(month, 1)) for month in period.months]
+    months = with_owner(account_months(silver.transactions, period), silver.accounts)
+    per_customer = months.groupBy("customer_id").agg(F.array(*nets).alias("nets"))
+    recent = [or_zero(F.get("nets", F.col("index") - back)) for back in range(ROLLING_MONTHS)]
     return (
         silver.customers.join(per_customer, "customer_id", "left")
-        .withColumn("month", F.explode(F.lit(period.months)))
+        .select("*", F.posexplode(F.lit(period.month_labels)).alias("index", "year_month"))
         .select(
             "customer_id",
             "region",
             "segment",
-            year_month("month").alias("year_month"),
+            "year_month",
             recent[0].alias("net_cashflow"),
             or_zero(sum(recent)).alias("rolling_3m_net_cashflow"),
         )

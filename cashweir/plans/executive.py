@@ -9,9 +9,9 @@ from cashweir.functions.scoring import in_arrears
 from cashweir.operators.ranking import descending, in_first_tile, rank_rows, tile
 from cashweir.operators.survivors import first_per_key
 from cashweir.period import REPORTING_YEAR, Period
-from cashweir.plans.history import monthly_scores
+from cashweir.plans.history import scorable_customers, scorable_snapshots, with_score_of_month
 from cashweir.plans.profile import LOAN_STATE, VENTILES
-from cashweir.plans.silver import open_silver
+from cashweir.plans.silver import Silver, open_silver
 from cashweir.sources.schemas import RATE
 from cashweir.sources.scratch import materialize
 
@@ -19,9 +19,15 @@ REVIEW_LIST_LENGTH = 50
 STANDING_COLUMNS = ["customer_id", "region", "segment", *LOAN_STATE, "risk_score", "risk_band"]
 
 
-def customer_standings(scores: DataFrame) -> DataFrame:
-    """Each customer's most recent row among the monthly scores, whichever loan it is."""
-    return first_per_key(scores, ["customer_id"], F.desc("snapshot_date"), F.desc("row_id"))
+def most_recent(loan_months: DataFrame) -> DataFrame:
+    """Each customer's most recent row among monthly snapshots or scores, whichever loan it is."""
+    return first_per_key(loan_months, ["customer_id"], F.desc("snapshot_date"), F.desc("row_id"))
+
+
+def customer_standings(silver: Silver, period: Period = REPORTING_YEAR) -> DataFrame:
+    """Each customer's most recent monthly score. The snapshot is chosen first, so only that one is scored."""
+    latest = most_recent(scorable_snapshots(silver, period)).join(scorable_customers(silver, period), "customer_id")
+    return with_score_of_month(latest, period).select(*STANDING_COLUMNS)
 
 
 def rank_customers(standings: DataFrame) -> DataFrame:
@@ -84,29 +90,25 @@ def band_ranges(standings: DataFrame) -> DataFrame:
     return bands.withColumn("list_position", F.row_number().over(Window.orderBy(F.desc("min_score"))))
 
 
-def _standings(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
-    return customer_standings(monthly_scores(open_silver(spark, data_dir), period)).select(*STANDING_COLUMNS)
-
-
 @command
 def customer_risk_ranking(spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR) -> DataFrame:
     """Rank all customers by the score of their latest loan snapshot."""
-    return rank_customers(materialize(_standings(spark, data_dir, period)))
+    return rank_customers(materialize(customer_standings(open_silver(spark, data_dir), period)))
 
 
 @command
 def top_50_risk(spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR) -> DataFrame:
     """The fifty highest-ranked customers of the top five percent, to be looked over at each release."""
-    return review_list(materialize(_standings(spark, data_dir, period)))
+    return review_list(materialize(customer_standings(open_silver(spark, data_dir), period)))
 
 
 @command
 def executive_risk_summary(spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR) -> DataFrame:
     """Customers, exposure, mean score and arrears by region and risk band."""
-    return regional_summary(_standings(spark, data_dir, period))
+    return regional_summary(customer_standings(open_silver(spark, data_dir), period))
 
 
 @command
 def band_distribution(spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR) -> DataFrame:
     """The customer count and observed score range of each risk band."""
-    return band_ranges(_standings(spark, data_dir, period))
+    return band_ranges(customer_standings(open_silver(spark, data_dir), period))

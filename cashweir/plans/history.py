@@ -1,19 +1,16 @@
 """The loan history: scores month by month, and how exposure and bands move between months."""
 
-from collections.abc import Sequence
-from datetime import date
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cashweir.commands import command
 from cashweir.functions.dates import month_of, year_month
 from cashweir.functions.money import income_base, ratio, total
-from cashweir.functions.scoring import SCORE_INPUTS, dpd_bucket, in_arrears
+from cashweir.functions.scoring import LOAN_INPUTS, dpd_bucket, in_arrears
 from cashweir.operators.skew import salted_lookup
 from cashweir.operators.survivors import first_per_key
 from cashweir.period import REPORTING_YEAR, Period
-from cashweir.plans.cashflow import account_months, with_owner
+from cashweir.plans.cashflow import account_months, sum_of_months, with_owner
 from cashweir.plans.profile import LOAN_STATE, with_score
 from cashweir.plans.silver import Silver, open_silver
 from cashweir.sources.scratch import output_folder
@@ -22,6 +19,7 @@ from cashweir.sources.tables import store
 AFFORDABILITY_MONTHS = 12
 ABSENT_BUCKET = "absent"
 
+TRAITS = ["region", "segment", "vulnerability_flag"]
 MONTHLY_SCORE_COLUMNS = [
     "loan_id",
     "year_month",
@@ -41,45 +39,42 @@ def month_end_snapshots(snapshots: DataFrame, period: Period) -> DataFrame:
     return first_per_key(dated, ["loan_id", "month"], F.desc("snapshot_date"), F.desc("row_id"))
 
 
-def trailing_affordability(silver: Silver, period: Period) -> DataFrame:
-    """Per account owner, ``ratios``: their twelve-month affordability ratio in each month of the period, in order.
+def with_trailing_ratios(customers: DataFrame, silver: Silver, period: Period) -> DataFrame:
+    """Add ``ratios``: the customer's twelve-month affordability ratio in each month of the period, in order.
 
     One pair of conditional sums per month takes a single shuffle, where a window would need silent months filled.
     """
+    years = [Period.months_ending(month, AFFORDABILITY_MONTHS) for month in period.months]
+    ratios = [ratio(sum_of_months("outflows", year), income_base(sum_of_months("inflows", year))) for year in years]
+    months = account_months(silver.transactions, Period(years[0].first_day, years[-1].last_day))
+    per_customer = with_owner(months, silver.accounts).groupBy("customer_id").agg(F.array(*ratios).alias("ratios"))
+    return customers.join(per_customer, "customer_id", "left")
 
-    def ratio_in(month: date) -> Column:
-        trailing = Period.months_ending(month, AFFORDABILITY_MONTHS)
-        flows = f"FILTER (WHERE month BETWEEN DATE '{trailing.first_day}' AND DATE '{trailing.last_day}')"
-        return ratio(F.expr(f"sum(outflows) {flows}"), income_base(F.expr(f"sum(inflows) {flows}")))
-
-    reach = Period.months_ending(period.last_day, len(period.months) + AFFORDABILITY_MONTHS - 1)
-    months = with_owner(account_months(silver.transactions, reach), silver.accounts)
-    return months.groupBy("customer_id").agg(F.array(*map(ratio_in, period.months)).alias("ratios"))
 
+def scorable_customers(silver: Silver, period: Period) -> DataFrame:
+    """The customers whose loans can be scored, with their current traits and trailing ``ratios``."""
+    customers = silver.customers.select("customer_id", *TRAITS).dropna(subset="vulnerability_flag")
+    return with_trailing_ratios(customers, silver, period)
 
-def score_snapshots(
-    snapshots: DataFrame, silver: Silver, period: Period, traits: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Score loan snapshots of the period as of their own month, never looking at a later transaction.
 
-    ``traits`` are customer columns to bring along. With ``how="left"``, snapshots of unknown customers
-    stay, unscored.
-    """
-    customers = silver.customers.select("customer_id", "vulnerability_flag", *traits)
-    borrowers = customers.join(trailing_affordability(silver, period), "customer_id", "left")
-    joined = salted_lookup(snapshots, borrowers, "customer_id", spread_by="loan_id", how=how)
+def with_score_of_month(snapshots: DataFrame, period: Period) -> DataFrame:
+    """Score snapshots that are joined to their customer as of their own month, never using a later transaction."""
     ratio_then = F.coalesce(F.get("ratios", period.month_index("snapshot_date")), F.lit(0.0))
-    return with_score(joined.withColumn("affordability_ratio", ratio_then).drop("ratios"), "affordability_ratio")
+    return with_score(snapshots.withColumn("affordability_ratio", ratio_then).drop("ratios"), "affordability_ratio")
+
+
+def scorable_snapshots(silver: Silver, period: Period) -> DataFrame:
+    """The month-end snapshots that have all of a loan's score inputs. An earlier one never stands in."""
+    return month_end_snapshots(silver.loan_snapshots, period).dropna(subset=LOAN_INPUTS)
 
 
 def monthly_scores(silver: Silver, period: Period = REPORTING_YEAR) -> DataFrame:
     """Each loan's score in each month in which it can be scored, with the customer's current traits."""
-    traits = ["region", "segment"]
+    snapshots, borrowers = scorable_snapshots(silver, period), scorable_customers(silver, period)
     return (
-        score_snapshots(month_end_snapshots(silver.loan_snapshots, period), silver, period, traits)
-        .dropna(subset=SCORE_INPUTS)
+        with_score_of_month(salted_lookup(snapshots, borrowers, "customer_id", spread_by="loan_id"), period)
         .withColumn("year_month", year_month("month"))
-        .select(*MONTHLY_SCORE_COLUMNS, *traits, "vulnerability_flag")
+        .select(*MONTHLY_SCORE_COLUMNS, *TRAITS)
     )
 
 

@@ -14,7 +14,6 @@ from cashweir.operators.stacking import stack
 from cashweir.period import REPORTING_YEAR, Period
 from cashweir.plans.calendar import calendar
 from cashweir.plans.executive import customer_standings, regional_summary
-from cashweir.plans.history import monthly_scores
 from cashweir.plans.measures import ReportModel, evaluate
 from cashweir.plans.profile import scored_book
 from cashweir.plans.reconciliation import with_movements
@@ -122,7 +121,7 @@ def tie_out(silver: Silver, period: Period = REPORTING_YEAR) -> DataFrame:
     Gaps are findings, not errors: the sources differ in grain and coverage.
     """
     book = scored_book(silver)
-    summary = regional_summary(customer_standings(monthly_scores(silver, period)))
+    summary = regional_summary(customer_standings(silver, period))
     of_loans = [F.count_distinct(unless_blank("customer_id")), total("outstanding_balance")]
     sources = {
         "risk_profile": book.agg(*of_loans),

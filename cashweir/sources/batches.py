@@ -12,11 +12,10 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cashweir.functions.columns import named
-from cashweir.operators.joins import null_safe_join
 from cashweir.operators.survivors import first_per_key
 from cashweir.sources.location import STAGING, Location
 from cashweir.sources.schemas import ddl
+from cashweir.sources.scratch import materialize
 from cashweir.sources.tables import create
 
 PREFIX = "batch="
@@ -55,17 +54,22 @@ class BatchTable:
         """The newest batch, for a table in which every batch is a complete version."""
         return self.read(self.batches()[-1:])
 
+    def near(self, rows: DataFrame, key: str) -> DataFrame:
+        """The stored rows whose ``key``, a text or integer column, lies between the lowest and highest in ``rows``.
+
+        Ids and file names rise over time, so Parquet's statistics let this skip the older part of the table.
+        """
+        lowest, highest = rows.agg(F.min(key), F.max(key)).first()
+        return self.read().where(F.col(key).between(lowest, highest))
+
     def unseen(self, rows: DataFrame, key: str, drawn_from: DataFrame | None = None) -> DataFrame:
-        """The rows whose ``key``, a text or integer column that is unique on both sides, is not stored yet.
+        """The rows whose ``key``, which is unique on both sides, is not stored yet.
 
-        Only stored keys between the lowest and highest incoming one are read. Ids rise over time, so Parquet's
-        statistics skip the older part of the table. If ``rows`` are costly to compute, pass the rows they are
-        ``drawn_from`` to take those bounds from.
+        The rows are read twice. If that is costly, pass the rows they are ``drawn_from`` for the first reading.
         """
         if not self.batches():
             return rows
-        lowest, highest = (rows if drawn_from is None else drawn_from).agg(F.min(key), F.max(key)).first()
-        seen = self.read().where(F.col(key).between(lowest, highest)).select(key)
+        seen = self.near(rows if drawn_from is None else drawn_from, key).select(key)
         return rows.join(seen, key, "left_anti").select(*rows.columns)
 
     def stage(self, rows: DataFrame) -> Staged:
@@ -101,8 +105,8 @@ class BatchTable:
 class KeyedTable(BatchTable):
     """A table of upserts: a batch holds only changed rows, and a key's newest row is its current one.
 
-    So that reads do not slow down for ever, every ``full_copy_every``-th batch holds all current rows, and
-    the batches before it are no longer read.
+    Keys must not be null. So that reads do not slow down for ever, every ``full_copy_every``-th batch holds
+    all current rows, and the batches before it are no longer read.
     """
 
     def __init__(self, location: Location, key: Sequence[str], full_copy_every: int = 32) -> None:
@@ -115,28 +119,32 @@ class KeyedTable(BatchTable):
         live = self._live_batches()
         rows = self._scan(live)
         if among is not None:
-            rows = null_safe_join(rows, among, among.columns, "left_semi")
+            rows = rows.join(among, among.columns, "left_semi").select(*rows.columns)
         if len(live) > 1:
             rows = first_per_key(rows, self.key, F.desc("batch"))
         return rows.drop("batch")
 
-    def stored_for(self, rows: DataFrame, among: DataFrame | None = None) -> DataFrame:
-        """The current rows with the keys of ``rows``, or of ``among``, in the layout of ``rows``; maybe none."""
-        if not self.batches():
-            return rows.where(F.lit(False))
-        return self.current(rows.select(*self.key) if among is None else among).select(*rows.columns)
+    def changes(self, incoming: DataFrame, merged: Mapping[str, Column]) -> DataFrame:
+        """The rows that a ``MERGE`` of one incoming row per key would insert or alter, told apart by ``is_new``.
 
-    def folded(self, rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
-        """Fold ``rows`` into the stored rows of their keys, by aggregates that can be applied to own results."""
-        incoming = rows.select(*self.key, *aggregates)
-        stored = self.stored_for(incoming, among=rows.select(*self.key).distinct())
-        return incoming.unionByName(stored).groupBy(*self.key).agg(*named(aggregates))
+        ``merged`` computes columns from the incoming row and the struct ``stored``, which is null for a new key.
+        """
+        row = F.struct(*incoming.columns)
+        if self.batches():
+            # Written out, a small delivery is known to be small, and the table is scanned but not shuffled.
+            incoming = materialize(incoming)
+            stored = self.current(among=incoming.select(*self.key)).select(*self.key, row.alias("stored"))
+            paired = incoming.join(stored, self.key, "left")
+        else:
+            paired = incoming.withColumn("stored", F.lit(None).cast(incoming.schema))
+        changed = paired.withColumns(dict(merged)).where(~row.eqNullSafe(F.col("stored")))
+        return changed.select(*incoming.columns, F.isnull("stored").alias("is_new"))
 
     def upsert(self, changed: DataFrame, batch: int | None = None, **notes: Any) -> None:
         """Insert or replace one row per key."""
         live = self._live_batches()
         if len(live) >= self.full_copy_every:
-            untouched = null_safe_join(self.current(), changed.select(*self.key), self.key, "left_anti")
+            untouched = self.current().join(changed, self.key, "left_anti")
             changed, live = changed.unionByName(untouched), []
         self.append(changed, batch, builds_on=live, **notes)
 

@@ -109,7 +109,9 @@ class Location:
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
-def report(folder: Location, name: str, **figures: Any) -> None:
-    """Log a run's figures and keep them as ``<name>.json`` beside its output."""
+def report(folder: Location, name: str, **figures: Any) -> Location:
+    """Log a run's figures, keep them as ``<name>.json`` beside its output, and return that file."""
     log.info("%s: %s", name, figures)
-    (folder / f"{name}.json").write_json(figures)
+    record = folder / f"{name}.json"
+    record.write_json(figures)
+    return record

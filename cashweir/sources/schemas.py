@@ -1,4 +1,4 @@
-"""The declared layouts of the raw tables. Nothing is ever inferred for a load."""
+"""The declared layouts of the raw tables. A load never guesses at a type."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -21,10 +21,15 @@ class Table:
     name: str
     columns: Mapping[str, str]
 
+    @property
+    def layout(self) -> Mapping[str, str]:
+        """All stored columns with their types."""
+        return self.columns
+
     @property
     def schema(self) -> str:
-        """The stored layout."""
-        return ddl(self.columns)
+        """The layout as Spark's readers take it."""
+        return ddl(self.layout)
 
     @property
     def parquet_name(self) -> str:
@@ -44,9 +49,8 @@ class Extract(Table):
     first_wins: bool = False
 
     @property
-    def schema(self) -> str:
-        """The stored layout."""
-        return ddl({"row_id": "bigint", **self.columns, "load_date": "date"})
+    def layout(self) -> Mapping[str, str]:
+        return {"row_id": "bigint", **self.columns, "load_date": "date"}
 
     @property
     def csv_name(self) -> str:

@@ -43,8 +43,12 @@ class Tables:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(table.schema).parquet((Location(spark, data_dir) / table.parquet_name).path)
+    """Read ``<data_dir>/<name>.parquet``, a file or a folder, in its declared layout.
+
+    The columns are selected by name, so a missing one is an error. A reader's schema would fill it with nulls.
+    """
+    stored = spark.read.parquet((Location(spark, data_dir) / table.parquet_name).path)
+    return stored.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in table.layout.items()])
 
 
 def read_raw(spark: SparkSession, data_dir: str) -> Tables:

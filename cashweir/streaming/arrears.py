@@ -30,6 +30,18 @@ def entries_into_arrears(snapshots: DataFrame) -> DataFrame:
     return linked.where(in_arrears() & (F.isnull("previous_date") | ~in_arrears("previous_days_past_due")))
 
 
+def alert_changes(due: DataFrame, standing: DataFrame) -> DataFrame:
+    """The alerts to raise, amend or withdraw so that those that stand become those that are due."""
+    compared = due.select(*KEY, F.struct(*ALERT_DETAILS).alias("due")).join(
+        standing.select(*KEY, F.struct(*ALERT_DETAILS).alias("standing")), KEY, "full"
+    )
+    change = first_that_applies(
+        {"raised": F.isnull("standing"), WITHDRAWN: F.isnull("due"), "amended": F.col("due") != F.col("standing")}
+    )
+    changes = compared.select(*KEY, F.coalesce("due", "standing").alias("alert"), change.alias("change"))
+    return changes.dropna(subset="change").select(*KEY, "alert.*", "change")
+
+
 class ArrearsAlerts(StreamJob):
     """Re-examines the loans that a batch touches, and writes only what changed.
 
@@ -49,19 +61,15 @@ class ArrearsAlerts(StreamJob):
         arrived = survivors(rows.dropna(subset="snapshot_date"), LOAN_SNAPSHOTS)
         self.snapshots.upsert(arrived.select(*KEY, *LOAN_DETAILS), batch)
         loans = self.snapshots.read([batch]).select("loan_id").distinct()
-        due = entries_into_arrears(self.snapshots.current(among=loans)).withColumn("change", F.lit("raised"))
-        standing = self.alerts.stored_for(due, among=loans).where(F.col("change") != WITHDRAWN)
-        compared = due.select(*KEY, F.struct(*ALERT_DETAILS).alias("due")).join(
-            standing.select(*KEY, F.struct(*ALERT_DETAILS).alias("standing")), KEY, "full"
-        )
-        change = first_that_applies(
-            {"raised": F.isnull("standing"), WITHDRAWN: F.isnull("due"), "amended": F.col("due") != F.col("standing")}
-        )
-        changes = compared.select(*KEY, F.coalesce("due", "standing").alias("alert"), change.alias("change"))
-        self.alerts.upsert(changes.dropna(subset="change").select(*KEY, "alert.*", "change"), batch)
+        due = entries_into_arrears(self.snapshots.current(among=loans))
+        standing = self._standing(among=loans) if self.alerts.batches() else due.where(F.lit(False))
+        self.alerts.upsert(alert_changes(due, standing), batch)
 
     def result(self) -> DataFrame:
-        return self.alerts.current().where(F.col("change") != WITHDRAWN).drop("change")
+        return self._standing()
+
+    def _standing(self, among: DataFrame | None = None) -> DataFrame:
+        return self.alerts.current(among).where(F.col("change") != WITHDRAWN).drop("change")
 
 
 @command

@@ -13,20 +13,21 @@ from cashweir.plans.cashflow import account_holders
 from cashweir.plans.quality import LATE_AFTER_DAYS
 from cashweir.plans.silver import Silver, open_silver
 from cashweir.session import concurrently
-from cashweir.sources.batches import BatchTable, KeyedTable
+from cashweir.sources.batches import BatchTable
 from cashweir.sources.location import Location
 from cashweir.sources.scratch import materialize
 from cashweir.streaming.job import StreamJob
 from cashweir.streaming.transactions import admit_first_arrivals, arriving_postings
 
 POSTING_COLUMNS = ["account_id", "transaction_date", "amount", "is_reversed", "load_date"]
+GRAIN = ["transaction_date", "region"]
 
 
 class DailyCashflow(StreamJob):
     """Adds each posting to its day and region, or sets it aside if it came late.
 
     Lateness is the posting's own load date less its own date. A watermark would let one far-future date
-    make everything after it late.
+    make everything after it late. The totals are small, so each batch stores a complete version of them.
     """
 
     def __init__(self, folder: Location, silver: Silver, late_after_days: int = LATE_AFTER_DAYS) -> None:
@@ -35,7 +36,7 @@ class DailyCashflow(StreamJob):
         self.late_after_days = late_after_days
         self.seen = BatchTable(folder / "seen_transactions")
         self.late = BatchTable(folder / "late_transactions")
-        self.totals = KeyedTable(folder / "daily_cashflow", ["transaction_date", "region"])
+        self.totals = BatchTable(folder / "daily_cashflow")
 
     def source(self, inbox_dir: str) -> DataFrame:
         return arriving_postings(self.folder.spark, inbox_dir, *POSTING_COLUMNS)
@@ -46,21 +47,22 @@ class DailyCashflow(StreamJob):
         late = F.datediff("load_date", "transaction_date") > self.late_after_days
         counts = {"posting_count": F.count_if(~late), "late_count": F.count_if(late)}
         amounts = {"inflows": inflows(~late), "outflows": outflows(~late), "late_amount": total("amount", late)}
-        add_up = {**{name: count_total(name) for name in counts}, **{name: total(name) for name in amounts}}
-        added = (
+        totals = (
             salted_lookup(postings, self.regions, "account_id", spread_by="transaction_id", how="left")
-            .groupBy(*self.totals.key)
+            .groupBy(*GRAIN)
             .agg(*named({**counts, **amounts}))
         )
+        if self.totals.batches():
+            add_up = {**{name: count_total(name) for name in counts}, **{name: total(name) for name in amounts}}
+            totals = totals.unionByName(self.totals.latest()).groupBy(*GRAIN).agg(*named(add_up))
         concurrently(
             rows.sparkSession,
-            totals=lambda: self.totals.upsert(self.totals.folded(materialize(added), add_up), batch),
+            totals=partial(self.totals.append, totals, batch),
             late=partial(self.late.append, postings.where(late), batch),
         )
 
     def result(self) -> DataFrame:
-        figures = ["posting_count", "inflows", "outflows", "late_count", "late_amount"]
-        return self.totals.current().select(*self.totals.key, *figures)
+        return self.totals.latest().select(*GRAIN, "posting_count", "inflows", "outflows", "late_count", "late_amount")
 
 
 @command

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cashweir.commands import command
 from cashweir.functions.columns import named
-from cashweir.functions.money import moved_balance, total
+from cashweir.functions.money import moved_balance, or_zero, total
 from cashweir.plans.reconciliation import balance_check, reported_balance
 from cashweir.plans.silver import open_silver
 from cashweir.sources.batches import BatchTable, KeyedTable
@@ -37,11 +37,19 @@ class LiveReconciliation(StreamJob):
 
     def process(self, rows: DataFrame, batch: int) -> None:
         postings = admit_first_arrivals(self.seen, rows.where(F.isnull("reported")), batch)
-        movements = postings.where(moved_balance()).select("account_id", F.col("amount").alias("net_movement"))
-        reports = rows.where(F.isnotnull("reported")).select("account_id", "reported")
-        state = {"net_movement": total("net_movement"), "reported": F.max("reported")}
+        reports = rows.where(F.isnotnull("reported"))
+        arrived = (
+            postings.where(moved_balance())
+            .unionByName(reports)
+            .groupBy("account_id")
+            .agg(total("amount").alias("net_movement"), F.max("reported").alias("reported"))
+        )
+        state = {
+            "net_movement": or_zero(F.col("net_movement") + or_zero("stored.net_movement")),
+            "reported": F.greatest("reported", "stored.reported"),
+        }
         positions = (
-            self.positions.folded(movements.unionByName(reports, allowMissingColumns=True), state)
+            self.positions.changes(arrived, state)
             .join(self.accounts, "account_id")
             .withColumn("closing_balance", F.col("reported.closing_balance"))
         )

@@ -67,7 +67,6 @@ STANDARD_BANDS = [
 
 def arrow_table(table: Table, rows: Sequence[Mapping]) -> pa.Table:
     """Rows in a table's layout. Unless given, ``row_id`` and ``transaction_id`` follow the order of the rows."""
-    columns = dict(column.split(" ") for column in table.schema.split(", "))
     filled = [
         {**ORDINARY, "row_id": place, "override_id": place, "transaction_id": f"T{place:05d}", **row}
         for place, row in enumerate(rows, start=1)
@@ -75,7 +74,7 @@ def arrow_table(table: Table, rows: Sequence[Mapping]) -> pa.Table:
     return pa.table(
         {
             name: pa.array([_typed(row.get(name), kind) for row in filled], ARROW_TYPES[kind])
-            for name, kind in columns.items()
+            for name, kind in table.layout.items()
         }
     )
 

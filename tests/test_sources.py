@@ -14,7 +14,7 @@ from cashweir.sources.location import REPLACED, Location
 from cashweir.sources.positions import number_rows, with_origin
 from cashweir.sources.schemas import BALANCE_SNAPSHOTS
 from cashweir.sources.scratch import SHARED_FOLDER_SETTING, materialize, new_scratch, working_space
-from cashweir.sources.tables import Tables, store
+from cashweir.sources.tables import Tables, read_table, store
 from tests.banks import ODD_TEXT
 from tests.comparing import rows_of
 from tests.frames import frame, plan_of
@@ -46,6 +46,12 @@ def test_extract_that_does_not_fit_its_schema_fails(spark, tmp_path, text, compl
         read_csv_extract(Location(spark, str(tmp_path)), BALANCE_SNAPSHOTS, stamped=False).collect()
 
 
+def test_missing_column_is_an_error_and_not_a_column_of_nulls(spark, out):
+    spark.range(1).toDF("row_id").write.parquet((out / BALANCE_SNAPSHOTS.parquet_name).path)
+    with pytest.raises(PySparkException, match="snapshot_date"):
+        read_table(spark, out.path, BALANCE_SNAPSHOTS)
+
+
 def test_lines_keep_their_numbers_when_files_are_split(spark, tmp_path):
     names = ["a 100%+.txt", "b.txt"]
     for name in names:
@@ -95,7 +101,7 @@ def test_unseen_rows_are_found_without_reading_older_keys(spark, out):
 
 def test_upserts_give_the_newest_row_across_full_copies(spark, out):
     table, expected = KeyedTable(out, ["key"], full_copy_every=2), {}
-    for version, keys in enumerate([["a", None], ["b"], [None], ["a", "c"]]):
+    for version, keys in enumerate([["a", "d"], ["b"], ["d"], ["a", "c"]]):
         table.upsert(frame(spark, "key string, version int", [(key, version) for key in keys]))
         expected |= dict.fromkeys(keys, version)
         assert dict(table.current().collect()) == expected
