@@ -42,7 +42,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    spark = build_session(options.master)
+    spark = build_session(options.master, dict(options.conf))
     with working_space(spark):
         try:
             result = options.function(spark, **{name: getattr(options, name) for name in options.parameters})
@@ -86,6 +86,14 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
 def _add_shared_options(parser: argparse.ArgumentParser) -> None:
     shared = parser.add_argument_group("options of every command")
     shared.add_argument("--master", help="such as local[8]; leave it out under spark-submit")
+    shared.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="for Spark")
     shared.add_argument("--save-to", metavar="FOLDER", help="write all rows of the result here")
     shared.add_argument("--format", choices=WRITERS, default="parquet", help="of --save-to; default: parquet")
     shared.add_argument("--show", type=int, default=20, metavar="N", help="rows of the result to print; default: 20")
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not KEY=VALUE")
+    return key, value

@@ -1,5 +1,19 @@
-"""Errors that are findings about the data, not faults of the program."""
+"""Findings about the data, as opposed to faults of the program."""
+
+import logging
+from collections.abc import Mapping
+
+log = logging.getLogger(__name__)
 
 
 class ChecksFailed(Exception):
     """Data failed a check that the job was told to insist on."""
+
+
+def signal_failures(failures: Mapping[str, int], *, insist: bool) -> None:
+    """Name the checks that have failures: in an exception if the job must ``insist``, else in a warning."""
+    failed = ", ".join(f"{check}: {count}" for check, count in failures.items() if count)
+    if failed and insist:
+        raise ChecksFailed(failed)
+    if failed:
+        log.warning("checks failed: %s", failed)

@@ -20,6 +20,7 @@ from cashweir.plans.cashflow import monthly_cashflow
 from cashweir.plans.profile import risk_profile
 from cashweir.plans.reconciliation import reconcile
 from cashweir.plans.silver import TRANSACTION_COLUMNS, clean
+from cashweir.session import concurrently
 from cashweir.sources.batches import BatchTable
 from cashweir.sources.location import Location
 from cashweir.sources.schemas import CORE_EXTRACTS
@@ -33,6 +34,8 @@ STAGES = {
 }
 STAGE_OF = {name: stage for stage, names in STAGES.items() for name in names}
 
+Plan = Callable[[], DataFrame]
+
 # Is shown a table's name and staged rows before they are published, and stops the attempt by raising.
 Audit = Callable[[str, DataFrame], None]
 
@@ -49,31 +52,24 @@ class Lakehouse:
 
     def refresh(self, raw: Tables, run_id: str, period: Period = REPORTING_YEAR, audit: Audit | None = None) -> None:
         """Make an attempt at a run. Tables that an earlier attempt published are read, not rebuilt."""
-        attempt = self._begin_attempt(run_id)
-
-        def publish(name: str) -> DataFrame:
-            table = self.table(name)
-            if done := self._publications(name, run_id):
-                return table.read(list(done))
-            staged = table.stage(plans[name])
-            if audit:
-                audit(name, staged.rows)
-            return table.publish(staged, run_id=run_id, attempt=attempt, published_at=datetime.now(UTC))
-
-        published = Tables(**{name: partial(publish, name) for name in STAGE_OF})
-        from_bronze = clean(published)
-        silver = from_bronze.replace(
-            customers=lambda: published.clean_customers, transactions=lambda: published.clean_transactions
+        publish = partial(self._publish, run_id, self._begin_attempt(run_id), audit)
+
+        def publish_all(**plans: Plan) -> Tables:
+            steps = {name: partial(publish, name, plan) for name, plan in plans.items()}
+            return Tables(**concurrently(self.folder.spark, **steps))
+
+        bronze = publish_all(**{name: lambda name=name: raw[name] for name in STAGES["bronze"]})
+        cleaned = clean(bronze)
+        stored = publish_all(
+            clean_customers=lambda: cleaned.customers,
+            clean_transactions=lambda: cleaned.transactions.select(*TRANSACTION_COLUMNS),
         )
-        plans = raw.replace(
-            clean_customers=lambda: from_bronze.customers,
-            clean_transactions=lambda: from_bronze.transactions.select(*TRANSACTION_COLUMNS),
-            balance_reconciliation=lambda: reconcile(silver),
+        silver = cleaned.replace(customers=stored.clean_customers, transactions=stored.clean_transactions)
+        publish_all(balance_reconciliation=lambda: reconcile(silver))
+        publish_all(
             customer_monthly_cashflow=lambda: monthly_cashflow(silver, period),
             customer_risk_profile=lambda: risk_profile(silver),
         )
-        for names in STAGES.values():
-            published.build(self.folder.spark, names)
 
     def run_log(self, run_id: str) -> DataFrame:
         """The tables that a run has published: their rows, the attempt that did it, and how often it was done."""
@@ -93,6 +89,16 @@ class Lakehouse:
             raise FileNotFoundError(f"run {run_id!r} has published nothing to {self.folder.path}")
         return stack("table_name", entries)
 
+    def _publish(self, run_id: str, attempt: int, audit: Audit | None, name: str, plan: Plan) -> DataFrame:
+        """The run's version of a table, which is built and published unless an earlier attempt did that."""
+        table = self.table(name)
+        if done := self._publications(name, run_id):
+            return table.read(list(done))
+        staged = table.stage(plan())
+        if audit:
+            audit(name, staged.rows)
+        return table.publish(staged, run_id=run_id, attempt=attempt, published_at=datetime.now(UTC))
+
     def _publications(self, name: str, run_id: str) -> dict[int, int]:
         """The versions of a table that a run published, with the attempt that did."""
         table = self.table(name)

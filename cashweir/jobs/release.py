@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cashweir.commands import command
-from cashweir.errors import ChecksFailed
+from cashweir.errors import signal_failures
 from cashweir.functions.columns import count_total, pass_or_fail
 from cashweir.jobs.gold_views import store_view_inputs, stored_standings
 from cashweir.operators.integrity import repeated_keys
@@ -74,8 +74,8 @@ def deployment_checks(
         band_distribution=band_ranges(standings),
         top_50_risk=review_list(standings),
     )["deployment_checks"]
-    if results.first().released:
+    failures = dict(results.select("check_name", "failures").collect())
+    if not any(failures.values()):
         staging.move_to(out / "releases" / str(max(_release_numbers(out), default=0) + 1))
-    elif fail_on_checks:
-        raise ChecksFailed(f"not released; see {(out / 'deployment_checks').path}")
+    signal_failures(failures, insist=fail_on_checks)
     return results

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cashweir.commands import command
-from cashweir.errors import ChecksFailed
+from cashweir.errors import signal_failures
 from cashweir.operators.integrity import repeated_keys
 from cashweir.plans.reconciliation import failed, reconcile
 from cashweir.plans.silver import TRANSACTION_COLUMNS, Silver, clean
@@ -52,8 +52,6 @@ def bronze_to_silver(
         "duplicate_transaction_ids": found["repeated_ids"],
         "failed_reconciliations": failed(found["reconciliation"]).count(),
     }
-    passed = not any(failures.values())
-    report(out, "silver_checks", passed=passed, customers=found["customers"], **failures)
-    if fail_on_checks and not passed:
-        raise ChecksFailed(", ".join(f"{name}: {count}" for name, count in failures.items() if count))
+    report(out, "silver_checks", passed=not any(failures.values()), customers=found["customers"], **failures)
+    signal_failures(failures, insist=fail_on_checks)
     return found["reconciliation"]

@@ -12,6 +12,7 @@ from cashweir.commands import command
 from cashweir.operators.stacking import control_totals, stack
 from cashweir.plans.silver import SNAPSHOT_FOLDER, clean, open_silver, store_silver
 from cashweir.session import concurrently
+from cashweir.sources.location import Location
 from cashweir.sources.schemas import SIDE_TABLES, TRANSACTIONS
 from cashweir.sources.scratch import output_folder
 from cashweir.sources.tables import read_raw, store_all
@@ -33,11 +34,13 @@ def silver_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None =
     raw, out = read_raw(spark, data_dir), output_folder(spark, output_dir)
     if (out / TRANSACTIONS.parquet_name).exists():
         raise ValueError(f"{out.path} holds raw tables, whose later loads a snapshot would hide")
+    present = Location(spark, data_dir).children()
+    side_tables = {table.parquet_name: raw[table.name] for table in SIDE_TABLES if table.parquet_name in present}
     with (out / SNAPSHOT_FOLDER).new_version() as version:
         concurrently(
             spark,
             silver=partial(store_silver, clean(raw), CONTROLS, version),
-            side_tables=partial(store_all, out, **{table.parquet_name: raw[table.name] for table in SIDE_TABLES}),
+            side_tables=partial(store_all, out, **side_tables),
         )
     stored = open_silver(spark, out.path)
     return stack("table_name", {name: control_totals(stored[name], control) for name, control in CONTROLS.items()})

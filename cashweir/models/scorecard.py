@@ -29,6 +29,7 @@ COEFFICIENT_DECIMALS = 5
 class Scorecard:
     """A fitted model and what it was trained on. Without both outcomes to learn from, it has no coefficients."""
 
+    features: list[str]
     coefficients: dict[str, float]
     converged: bool
     iterations: int
@@ -69,7 +70,7 @@ def fit_scorecard(cases: DataFrame, features: Mapping[str, Column]) -> Scorecard
         F.max("year_month").alias("last_month"),
     ).first()
     if seen.default_rate in (0, 1):
-        return Scorecard({}, converged=False, iterations=0, **seen.asDict())
+        return Scorecard(list(features), {}, converged=False, iterations=0, **seen.asDict())
     # MLlib halves its penalty.
     regression = LogisticRegression(
         labelCol="defaulted", regParam=2 * WEIGHT_PENALTY, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE
@@ -78,7 +79,8 @@ def fit_scorecard(cases: DataFrame, features: Mapping[str, Column]) -> Scorecard
     fitted = zip(["intercept", *features], [model.intercept, *model.coefficients], strict=True)
     coefficients = {name: round(float(value), COEFFICIENT_DECIMALS) for name, value in fitted}
     iterations = model.summary.totalIterations
-    return Scorecard(coefficients, converged=iterations < MAX_ITERATIONS, iterations=iterations, **seen.asDict())
+    converged = iterations < MAX_ITERATIONS
+    return Scorecard(list(features), coefficients, converged, iterations, **seen.asDict())
 
 
 @command

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from cashweir.functions.columns import ColumnOrName, as_column, named
 from cashweir.functions.money import or_zero
-from cashweir.operators.joins import null_safe_join
 from cashweir.operators.skew import with_ordered_slices
 
 
@@ -36,32 +35,36 @@ def rank_rows(
     """
     if not (score or within):
         raise ValueError("rank by a score, within groups, or both")
-    scores = [score] if score else []
-    cell = [*within, *scores, "slice"]
-    sliced = with_ordered_slices(rows, cell[:-1], F.struct(*order), spread_by=F.struct(*within, *order))
-
-    in_slice = Window.partitionBy(*cell).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    slices = Window.partitionBy(*within).orderBy(*map(F.desc, scores), "slice")
-    earlier_slices = slices.rowsBetween(Window.unboundedPreceding, -1)
-    all_slices = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    size = F.count("*")
-    summary = {
-        "_rows_before": F.coalesce(F.sum(size).over(earlier_slices), F.lit(0)),
-        "population": F.sum(size).over(all_slices),
-    }
-    figures = {"position": F.col("_rows_before") + F.row_number().over(in_slice)}
-    if score:
-        summary["dense_rank"] = F.dense_rank().over(Window.partitionBy(*within).orderBy(F.desc(score))).cast("long")
-    if amount:
-        summary["_amount_before"] = or_zero(F.sum(F.sum(amount)).over(earlier_slices))
-        summary["grand_total"] = or_zero(F.sum(F.sum(amount)).over(all_slices))
-        figures["running_total"] = or_zero(F.col("_amount_before") + or_zero(F.sum(amount).over(in_slice)))
-    summaries = sliced.groupBy(*cell).agg(*named(summary))
+    group = [*within, score] if score else list(within)
+    sliced = with_ordered_slices(rows, group, F.struct(*order), spread_by=F.struct(*within, *order))
+    # Nulls equal each other inside a struct, so the join on it is a plain one and shares the window's shuffle.
+    sliced = sliced.withColumn("_cell", F.struct(*group, "slice")).drop("slice")
+    summaries = _slice_summaries(sliced, score, within, amount)
     if not within:
         # Bounded by the grid and the cut points, whereas any number of groups may occur.
         summaries = F.broadcast(summaries)
-    return null_safe_join(sliced, summaries, cell).withColumns(figures).drop("slice", "_rows_before", "_amount_before")
+    so_far = Window.partitionBy("_cell").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    figures = {"position": F.col("_rows_before") + F.row_number().over(so_far)}
+    if amount:
+        figures["running_total"] = or_zero(F.col("_amount_before") + or_zero(F.sum(amount).over(so_far)))
+    return sliced.join(summaries, "_cell").withColumns(figures).drop("_cell", "_rows_before", "_amount_before")
+
+
+def _slice_summaries(sliced: DataFrame, score: str | None, within: Sequence[str], amount: str | None) -> DataFrame:
+    """For each slice, what its group holds before it and in all."""
+    cell, size = F.col("_cell"), F.count("*")
+    group = Window.partitionBy(*[cell[name] for name in within])
+    by_score = [cell[score].desc()] if score else []
+    in_order = group.orderBy(*by_score, cell["slice"])
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    overall = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    summary = {"_rows_before": F.coalesce(F.sum(size).over(before), F.lit(0)), "population": F.sum(size).over(overall)}
+    if score:
+        summary["dense_rank"] = F.dense_rank().over(group.orderBy(*by_score)).cast("long")
+    if amount:
+        summary["_amount_before"] = or_zero(F.sum(F.sum(amount)).over(before))
+        summary["grand_total"] = or_zero(F.sum(F.sum(amount)).over(overall))
+    return sliced.groupBy("_cell").agg(*named(summary))
 
 
 def whole_quotient(dividend: ColumnOrName, divisor: Column | int) -> Column:

@@ -1,6 +1,6 @@
 """Silver: the raw extracts reduced to one trustworthy row per business key."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -84,25 +84,28 @@ def original_transactions(raw: DataFrame) -> DataFrame:
     return survivors(standardised_transactions(raw), TRANSACTIONS)
 
 
-def dropped_rows(raw: DataFrame, extract: Extract) -> DataFrame:
-    """The raw rows that :func:`survivors` leaves out, with a ``reason`` and the ``kept_row_id``."""
+def blank_id_rows(raw: DataFrame, extract: Extract) -> DataFrame:
+    """The raw rows that :func:`with_id` leaves out, with their ``reason``."""
+    return raw.where(is_blank(extract.id)).withColumn("reason", F.lit("blank_id"))
+
+
+def beaten_rows(raw: DataFrame, extract: Extract) -> DataFrame:
+    """The raw rows that lose to another delivery of their key, with a ``reason`` and the ``kept_row_id``."""
     # Inside a struct, null dates equal each other in a join.
     key = F.struct(*extract.key) if len(extract.key) > 1 else F.col(extract.id)
     keyed = with_id(raw, extract).withColumn("_key", key)
     kept, reason = (F.min, "duplicate") if extract.first_wins else (F.max, "superseded")
     repeated = keyed.groupBy("_key").agg(kept("row_id").alias("kept_row_id"), F.count("*").alias("_rows"))
-    beaten = salted_lookup(keyed, repeated.where(F.col("_rows") > 1), "_key", spread_by="row_id")
-    beaten = beaten.where(F.col("row_id") != F.col("kept_row_id"))
-    blank = raw.where(is_blank(extract.id)).withColumn("reason", F.lit("blank_id"))
-    return beaten.select(*raw.columns, F.lit(reason).alias("reason"), "kept_row_id").unionByName(
-        blank, allowMissingColumns=True
+    return (
+        salted_lookup(keyed, repeated.where(F.col("_rows") > 1), "_key", spread_by="row_id")
+        .where(F.col("row_id") != F.col("kept_row_id"))
+        .select(*raw.columns, F.lit(reason).alias("reason"), "kept_row_id")
     )
 
 
-def quarantine_dropped_rows(raw: Tables, extracts: Sequence[Extract], folder: Location) -> dict[str, DataFrame]:
-    """Store each extract's :func:`dropped_rows`, with all raw values, as ``rejected_rows/<name>``."""
-    dropped = {extract.name: dropped_rows(raw[extract.name], extract) for extract in extracts}
-    return store_all(folder / "rejected_rows", **dropped)
+def dropped_rows(raw: DataFrame, extract: Extract) -> DataFrame:
+    """All raw rows that :func:`survivors` leaves out."""
+    return beaten_rows(raw, extract).unionByName(blank_id_rows(raw, extract), allowMissingColumns=True)
 
 
 def clean(raw: Tables) -> Silver:
@@ -150,7 +153,7 @@ def clean_customers(spark: SparkSession, data_dir: str, output_dir: str | None =
     done = concurrently(
         spark,
         table=partial(store, clean(raw).customers, out / "clean_customers"),
-        rejected=raw[CUSTOMERS.name].where(is_blank(CUSTOMERS.id)).count,
+        rejected=blank_id_rows(raw[CUSTOMERS.name], CUSTOMERS).count,
     )
     report(out, "clean_customers_report", rejected_rows=done["rejected"])
     return done["table"]
@@ -182,7 +185,7 @@ def clean_transactions(spark: SparkSession, data_dir: str, output_dir: str | Non
 @command
 def rejected_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine every raw row that cleaning drops, and list each with its reason and the row kept instead."""
-    stored = quarantine_dropped_rows(read_raw(spark, data_dir), EXTRACTS, output_folder(spark, output_dir))
-    return stack(
-        "source_table", {name: rows.select("row_id", "reason", "kept_row_id") for name, rows in stored.items()}
-    )
+    raw, quarantine = read_raw(spark, data_dir), output_folder(spark, output_dir) / "rejected_rows"
+    stored = store_all(quarantine, **{each.name: dropped_rows(raw[each.name], each) for each in EXTRACTS})
+    listed = {name: rows.select("row_id", "reason", "kept_row_id") for name, rows in stored.items()}
+    return stack("source_table", listed)

@@ -1,15 +1,20 @@
 """The jobs that start from CSV extracts, on a made-up bank with one planted fault of each kind."""
 
+import shutil
 from decimal import Decimal
 
 import pytest
 
 from cashweir.errors import ChecksFailed
+from cashweir.jobs.csv_import import import_extracts
 from cashweir.jobs.processed_model import processed_model_build, read_processed, semantic_model_refresh
+from cashweir.jobs.release import deployment_checks
 from cashweir.jobs.silver_load import bronze_to_silver
 from cashweir.sources.csv_files import store_csv
 from cashweir.sources.location import Location
-from tests.banks import write_csv_extracts
+from cashweir.sources.schemas import CORE_EXTRACTS, RISK_BANDS
+from cashweir.sources.tables import read_table
+from tests.banks import STANDARD_BANDS, arrow_table, write_csv_extracts
 from tests.comparing import rows_of
 
 NAME = ' Made "Up", \\ Ünal\nthe Second '
@@ -82,7 +87,7 @@ def test_rebuilding_the_processed_tables_changes_nothing(spark, extracts, proces
 
 
 def test_measures_are_stored_unless_a_dimension_key_repeats(spark, processed, out):
-    folder, _ = processed
+    folder = Location(spark, shutil.copytree(processed[0].path, (out / "copy").path))
     semantic_model_refresh(spark, folder.path, out.path)
     stored = spark.read.parquet((out / "measure_values").path)
     assert rows_of(stored, "total_customers", "inflows", "outflows", "model_status") == [(1000, 90000, 30000, "PASS")]
@@ -91,3 +96,21 @@ def test_measures_are_stored_unless_a_dimension_key_repeats(spark, processed, ou
     store_csv(accounts.unionByName(accounts), folder / "dim_account")
     with pytest.raises(ChecksFailed, match="account_id is not a key"):
         semantic_model_refresh(spark, folder.path, out.path)
+
+
+def test_imported_extracts_are_enough_for_a_release(spark, extracts, out):
+    import_extracts(spark, extracts, (out / "raw").path, stamped=False)
+    gates = deployment_checks(spark, (out / "raw").path, out.path)
+    assert rows_of(gates, "failures", "released") == [(0, True)] * 4
+    assert spark.read.parquet((out / "top_50_risk").path).count() == 50
+    standard = [tuple(band.values()) for band in arrow_table(RISK_BANDS, STANDARD_BANDS).to_pylist()]
+    assert rows_of(read_table(spark, (out / "raw").path, RISK_BANDS)) == standard
+
+
+def test_import_is_an_exact_round_trip_but_for_empty_text(spark, awkward_bank, out):
+    for extract in CORE_EXTRACTS:
+        store_csv(read_table(spark, awkward_bank, extract), out / extract.csv_name)
+    import_extracts(spark, out.path, out.path)
+    for extract in CORE_EXTRACTS:
+        sent = read_table(spark, awkward_bank, extract).replace("", None)
+        assert rows_of(read_table(spark, out.path, extract)) == rows_of(sent)

@@ -36,7 +36,7 @@ def test_star_load_accounts_for_every_raw_row(spark, awkward_bank, out):
     for name, table in STAR.items():
         if isinstance(table.source, Extract):
             source = raw[table.source.name]
-            quarantines = [out / "rejected_rows" / table.source.name, out / "refused_rows" / name]
+            quarantines = [out / "repeated_rows" / name, out / "refused_rows" / name]
             set_aside = [row for folder in quarantines for row in rows_of(read(folder), "reason", *source.columns)]
             raw_rows = set(rows_of(source))
             assert all(reason and tuple(values) in raw_rows for reason, *values in set_aside)
@@ -44,13 +44,13 @@ def test_star_load_accounts_for_every_raw_row(spark, awkward_bank, out):
 
 
 def test_surrogate_key_outlives_a_reload_with_newer_records(spark, bank, out):
-    first = [{"customer_id": "C5"}, {"customer_id": "C6"}]
+    first = [{"customer_id": "C5"}, {"customer_id": "C6"}, {"customer_id": " "}]
     keys = dict(rows_of(star_dim_customer(spark, bank(bank_customers=first), out.path), "customer_id", "customer_key"))
     later = [{"customer_id": "C0"}, {"customer_id": "C5", "region": "South"}, {"customer_id": "C6", "region": None}]
     reloaded = star_dim_customer(spark, bank(bank_customers=first + later), out.path)
     assert rows_of(reloaded, "customer_id", "customer_key", "region")[1:] == [("C5", keys["C5"], "South")]
     refused = read(out / "refused_rows" / "star_dim_customer")
-    assert rows_of(refused, "customer_id", "reason") == [("C6", "not_null:region")]
+    assert rows_of(refused, "customer_id", "reason") == [(" ", "blank_id"), ("C6", "not_null:region")]
 
 
 def test_views_have_the_rows_of_their_reports_and_follow_the_stored_tables(spark, awkward_bank, out):
@@ -70,7 +70,7 @@ def test_failed_gate_leaves_the_previous_release_in_place(spark, bank, out):
     released = current_release(out)
 
     orphaned = bank(**SOUND | {"bank_accounts": [{"customer_id": "nobody"}]})
-    with pytest.raises(ChecksFailed, match="not released"):
+    with pytest.raises(ChecksFailed, match="^orphan_accounts: 1$"):
         deployment_checks(spark, orphaned, out.path, fail_on_checks=True)
     assert current_release(out) == released
     assert rows_of(read(released / "accounts"), "customer_id") == [("C1",)]
