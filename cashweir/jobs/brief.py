@@ -40,7 +40,10 @@ def top_risk_extract(book: DataFrame) -> DataFrame:
 
 @command
 def executive_risk_brief(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the highest-risk five percent in rank order, and their loans and exposure by region and band."""
+    """Export the highest-risk five percent in rank order, and their loans and exposure by region and band.
+
+    Both are CSV, for a spreadsheet. The cumulative columns show how concentrated the exposure is.
+    """
     out = output_folder(spark, output_dir)
     extract = materialize(top_risk_extract(scored_book(open_silver(spark, data_dir))))
     summary = extract.groupBy("region", "risk_band").agg(

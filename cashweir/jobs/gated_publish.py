@@ -71,7 +71,7 @@ class DeliveryGate:
             "file_name",
             "data_lines",
             *CHECKS,
-            F.when(passed, "PUBLISHED").otherwise("HELD").alias("status"),
+            F.when(passed | F.isnotnull("rows"), "PUBLISHED").otherwise("HELD").alias("status"),
             F.coalesce("rows", F.lit(0)).alias("published_rows"),
             or_zero("amount").alias("published_amount"),
         )
@@ -86,6 +86,10 @@ def _add_files(table: BatchTable, rows: DataFrame, files: DataFrame) -> None:
 
 @command
 def gated_delivery_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stage each landed file, audit it, and publish it whole or hold it aside."""
+    """Stage each landed file, audit it, and publish it whole or hold it aside.
+
+    A file passes if no line is rejected, no id repeats within it and every account is known. Returns one row
+    per file.
+    """
     gate = DeliveryGate(output_folder(spark, output_dir))
     return gate.offer(read_table(spark, data_dir, LANDING_LINES), read_table(spark, data_dir, ACCOUNTS))

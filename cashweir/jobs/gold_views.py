@@ -53,6 +53,9 @@ def define_views(stored: Silver, period: Period = REPORTING_YEAR) -> None:
 def gold_views_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = REPORTING_YEAR
 ) -> DataFrame:
-    """Store the cleaned tables, define the four views over them, and read each back by its name."""
+    """Store the cleaned tables, define the four views over them, and read each back by its name.
+
+    The views live in the Spark session. Returns each one's row count and control total.
+    """
     define_views(store_view_inputs(open_silver(spark, data_dir), output_folder(spark, output_dir), period), period)
     return stack("view_name", {view: control_totals(spark.table(view), control) for view, control in VIEWS.items()})

@@ -136,7 +136,11 @@ def judge_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @command
 def incremental_transaction_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the landed lines into the stored transactions, ignoring ids already seen."""
+    """Merge the landed lines into the stored transactions, ignoring ids already seen.
+
+    The first run starts the table from the cleaned transactions. Rejected lines are quarantined, and running
+    again with the same lines inserts nothing.
+    """
     starting = open_silver(spark, data_dir).transactions
     return load_transactions(output_folder(spark, output_dir), starting, [judge_landed_lines(spark, data_dir)])
 
@@ -145,7 +149,10 @@ def incremental_transaction_load(spark: SparkSession, data_dir: str, output_dir:
 def incremental_cashflow_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = OPEN_PERIOD
 ) -> DataFrame:
-    """Load the landed lines, and refresh the stored monthly cash-flow of the customers they touch."""
+    """Load the landed lines, and refresh the stored monthly cash-flow of the customers they touch.
+
+    ``change_kind`` says whether a row is as in the first version, or was inserted or updated since.
+    """
     out, silver = output_folder(spark, output_dir), open_silver(spark, data_dir)
     transactions, cashflow = TransactionStore(out), CashflowStore(out, period)
     ready = concurrently(

@@ -45,7 +45,10 @@ def write_quality_report(counters: DataFrame, folder: Location) -> DataFrame:
 
 @command
 def data_quality_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the quality report: rows received, kept, removed and repaired, and the headline findings."""
+    """Write the quality report: rows received, kept, removed and repaired, and the headline findings.
+
+    One JSON record, replacing the previous one. Its reconciliation counts reversed postings as movements.
+    """
     raw = read_raw(spark, data_dir)
     silver = with_stored_postings(clean(raw), "category_imputed")
     counters = quality_counters(raw, silver, reconcile(silver, count_reversed=True), scored_book(silver))

@@ -96,12 +96,18 @@ def merge_loads(table: CustomerDimension | BalanceHistory, loads: Iterable[DataF
 
 @command
 def customer_dimension_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Upsert a folder's customer deliveries into the stored dimension, keeping surrogate keys stable."""
+    """Upsert a folder's customer deliveries into the stored dimension, keeping surrogate keys stable.
+
+    A delivery replaces a stored record only if it arrived later. Customers that a load lacks are never deleted.
+    """
     return merge_loads(CustomerDimension(output_folder(spark, output_dir)), [read_table(spark, data_dir, CUSTOMERS)])
 
 
 @command
 def balance_snapshot_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge a folder's balance snapshots, late and restated ones included, into the stored history."""
+    """Merge a folder's balance snapshots, late and restated ones included, into the stored history.
+
+    ``restated`` marks the balances that now differ from what was first reported.
+    """
     history = BalanceHistory(output_folder(spark, output_dir))
     return merge_loads(history, [read_table(spark, data_dir, BALANCE_SNAPSHOTS)])

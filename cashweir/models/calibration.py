@@ -34,6 +34,9 @@ def score_calibration(
     period: Period = REPORTING_YEAR,
     horizon_days: int = HORIZON_DAYS,
 ) -> DataFrame:
-    """Learn and store a monotone mapping from the risk score to a probability of default."""
+    """Learn and store a monotone mapping from the risk score to a probability of default.
+
+    One row per score that occurs among the labelled cases.
+    """
     mapping = calibrate(open_cases(spark, data_dir, period, horizon_days))
     return store(mapping, output_folder(spark, output_dir) / "score_calibration")

@@ -91,7 +91,10 @@ def challenger_default_model(
     horizon_days: int = HORIZON_DAYS,
     last_training_month: str = LAST_TRAINING_MONTH,
 ) -> DataFrame:
-    """Train a challenger on earlier months, save it, and predict default for the period's last month."""
+    """Train a challenger on earlier months, save it, and predict default for the period's last month.
+
+    It is a logistic regression on the loan's behaviour alone; age, names and vulnerability play no part.
+    """
     cases = open_cases(spark, data_dir, period, horizon_days)
     model_file = output_folder(spark, output_dir) / "challenger_model.json"
     return challenge(cases, model_file, last_training_month, period.month_labels[-1])
@@ -106,7 +109,10 @@ def champion_challenger(
     horizon_days: int = HORIZON_DAYS,
     last_training_month: str = LAST_TRAINING_MONTH,
 ) -> DataFrame:
-    """Compare the hand-weighted score with the challenger, and store the result for model-risk approval."""
+    """Compare the hand-weighted score with the challenger, and store the result for model-risk approval.
+
+    One row, over the period's last month. The challenger wins only with a strictly higher AUC.
+    """
     out = output_folder(spark, output_dir)
     predictions = challenger_default_model(spark, data_dir, out.path, period, horizon_days, last_training_month)
     return store(compare_models(store(predictions, out / "challenger_predictions")), out / "champion_challenger")

@@ -49,5 +49,8 @@ def project(chain: DataFrame, months: int) -> DataFrame:
 def band_migration_forecast(
     spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR, months: int = 12
 ) -> DataFrame:
-    """Project the book's band mix ahead from the observed monthly migration rates."""
+    """Project the book's band mix ahead from the observed monthly migration rates.
+
+    One row per band and month ahead. It assumes that the rates hold and that no loan opens or closes.
+    """
     return project(fit_chain(monthly_scores(open_silver(spark, data_dir), period)), months)

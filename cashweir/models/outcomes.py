@@ -45,7 +45,11 @@ def outcome_counts(cases: DataFrame, *groups: str) -> DataFrame:
 def default_outcomes(
     spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR, horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:
-    """Label the monthly scores with later defaults: the cases for validating the score and training others."""
+    """Label the monthly scores with later defaults: the cases for validating the score and training others.
+
+    One row per loan and month before its first default. ``defaulted`` is 1 if that came within
+    ``horizon_days``.
+    """
     return open_cases(spark, data_dir, period, horizon_days).select(
         "loan_id",
         "year_month",

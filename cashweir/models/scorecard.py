@@ -91,7 +91,11 @@ def score_weight_refit(
     period: Period = REPORTING_YEAR,
     horizon_days: int = HORIZON_DAYS,
 ) -> DataFrame:
-    """Estimate the score's weights from observed defaults instead of by hand, and report convergence."""
+    """Estimate the score's weights from observed defaults instead of by hand, and report convergence.
+
+    Returns the intercept and four coefficients of a ridge logistic regression, or nothing unless both outcomes
+    occur.
+    """
     scorecard = fit_scorecard(open_cases(spark, data_dir, period, horizon_days), capped_factors())
     record = report(output_folder(spark, output_dir), "score_weight_refit", **asdict(scorecard))
     stored = spark.read.schema("coefficients map<string, double>").json(record.path)

@@ -102,7 +102,10 @@ def group_error_rates(cases: DataFrame) -> DataFrame:
 def score_backtest(
     spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR, horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:
-    """Back-test the bands: each one's default rate and defaulted exposure in each scoring month."""
+    """Back-test the bands: each one's default rate and defaulted exposure in each scoring month.
+
+    If the bands mean anything, the rate rises from Low to Critical in every month.
+    """
     return band_backtest(open_cases(spark, data_dir, period, horizon_days))
 
 
@@ -110,13 +113,19 @@ def score_backtest(
 def score_discrimination(
     spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR, horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:
-    """How well the score separates later defaults from other loans each month: AUC, Gini and KS."""
+    """How well the score separates later defaults from other loans each month: AUC, Gini and KS.
+
+    The figures are exact. An AUC of 0.5 is no better than chance.
+    """
     return discrimination(open_cases(spark, data_dir, period, horizon_days), "risk_score", "year_month")
 
 
 @command
 def score_stability(spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR) -> DataFrame:
-    """How far each segment's band mix has drifted from its first month."""
+    """How far each segment's band mix has drifted from its first month.
+
+    The population stability index is 0 without drift; above 0.25 is commonly taken as a material shift.
+    """
     return population_stability(monthly_scores(open_silver(spark, data_dir), period))
 
 
@@ -124,5 +133,9 @@ def score_stability(spark: SparkSession, data_dir: str, period: Period = REPORTI
 def score_fairness(
     spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR, horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:
-    """Compare high-risk flag rates and error rates across regions, segments and vulnerability."""
+    """Compare high-risk flag rates and error rates across regions, segments and vulnerability.
+
+    ``flag_rate_ratio`` sets a group against everyone. The error rates show whether its defaults justify the
+    difference.
+    """
     return group_error_rates(open_cases(spark, data_dir, period, horizon_days))

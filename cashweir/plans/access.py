@@ -48,7 +48,10 @@ def cards_per_user(model: ReportModel, region_access: DataFrame) -> DataFrame:
 
 @command
 def entitled_profile_rows(spark: SparkSession, data_dir: str, user: str = EXAMPLE_USER) -> DataFrame:
-    """The risk profile rows that one user may see. Ranks stay bank-wide."""
+    """The risk profile rows that one user may see. Ranks stay bank-wide.
+
+    The user's name is matched without regard to ASCII case. A user without grants gets no rows.
+    """
     book = scored_book(open_silver(spark, data_dir)).select(
         "loan_id", "customer_id", "region", "segment", "outstanding_balance", "risk_score", "risk_band"
     )
@@ -57,7 +60,10 @@ def entitled_profile_rows(spark: SparkSession, data_dir: str, user: str = EXAMPL
 
 @command
 def entitled_executive_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The executive cards as each report user would see them."""
+    """The executive cards as each report user would see them.
+
+    One row per user, so that the grants can be checked before a report is published.
+    """
     silver = open_silver(spark, data_dir)
     model = ReportModel(customers=silver.customers, profile=scored_book(silver))
     return cards_per_user(model, read_table(spark, data_dir, REGION_ACCESS))

@@ -29,7 +29,10 @@ def calendar(spark: SparkSession, period: Period = REPORTING_YEAR) -> DataFrame:
 def dim_date(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = REPORTING_YEAR
 ) -> DataFrame:
-    """Write the date dimension, and show how many transactions were posted on each of its days."""
+    """Write the date dimension, and show how many transactions were posted on each of its days.
+
+    The count is not stored. It is there to reveal days on which the transaction feed was silent.
+    """
     days = store(calendar(spark, period), output_folder(spark, output_dir) / "dim_date")
     posted = (
         open_silver(spark, data_dir)

@@ -222,19 +222,28 @@ def category_mix(silver: Silver, period: Period = REPORTING_YEAR) -> DataFrame:
 
 @command
 def customer_monthly_cashflow(spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR) -> DataFrame:
-    """Each customer's monthly inflows, outflows and net cash-flow, with three-row and six-row averages."""
+    """Each customer's monthly inflows, outflows and net cash-flow, with three-row and six-row averages.
+
+    One row per customer and month with a posting, over all their accounts. Reversed postings are left out.
+    """
     return monthly_cashflow(open_silver(spark, data_dir), period)
 
 
 @command
 def cashflow_insight(spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR) -> DataFrame:
-    """A supportive prompt for customers in the months when their outgoings rise faster than money in."""
+    """A supportive prompt for customers in the months when their outgoings rise faster than money in.
+
+    Only months that follow an active month are compared. The prompt offers help and decides nothing.
+    """
     return rising_outgoings(monthly_cashflow(open_silver(spark, data_dir), period))
 
 
 @command
 def customer_affordability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's total inflows and outflows, affordability ratio and savings rate."""
+    """Each customer's total inflows and outflows, affordability ratio and savings rate.
+
+    One row per customer. Every delivered posting counts, whatever its date and even if it was reversed.
+    """
     return affordability(open_silver(spark, data_dir)).select(
         "customer_id", "annual_inflows", "annual_outflows", "affordability_ratio", "savings_rate"
     )
@@ -242,13 +251,19 @@ def customer_affordability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @command
 def rolling_3m_cashflow(spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR) -> DataFrame:
-    """Each customer's net cash-flow over the last three calendar months, for silent months too."""
+    """Each customer's net cash-flow over the last three calendar months, for silent months too.
+
+    One row per customer and month of the period. A customer is ``improving`` while that sum is above 0.
+    """
     return rolling_months(open_silver(spark, data_dir), period).drop("region", "segment")
 
 
 @command
 def customers_improving(spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR) -> DataFrame:
-    """How many customers have a positive rolling three-month cash-flow, by month, region and segment."""
+    """How many customers have a positive rolling three-month cash-flow, by month, region and segment.
+
+    Customers without postings count in the base of the rate.
+    """
     return (
         rolling_months(open_silver(spark, data_dir), period)
         .groupBy("year_month", "region", "segment")
@@ -259,11 +274,17 @@ def customers_improving(spark: SparkSession, data_dir: str, period: Period = REP
 
 @command
 def daily_rolling_3m_cashflow(spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR) -> DataFrame:
-    """The rolling three-month net cash-flow as a daily trend line per region."""
+    """The rolling three-month net cash-flow as a daily trend line per region.
+
+    Every day has a row. At a month's end, the window is exactly the last three calendar months.
+    """
     return rolling_days(open_silver(spark, data_dir), period)
 
 
 @command
 def spend_category_mix(spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR) -> DataFrame:
-    """Each customer's spending split by category, with its share and rank."""
+    """Each customer's spending split by category, with its share and rank.
+
+    One row per customer and category. Categories that differ only in case stay apart.
+    """
     return category_mix(open_silver(spark, data_dir), period)

@@ -92,23 +92,37 @@ def band_ranges(standings: DataFrame) -> DataFrame:
 
 @command
 def customer_risk_ranking(spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR) -> DataFrame:
-    """Rank all customers by the score of their latest loan snapshot."""
+    """Rank all customers by the score of their latest loan snapshot.
+
+    One row per customer. Equal scores share a dense rank, but the twenty ventiles are cut evenly, the larger
+    balance first. The first ventile is the top five percent.
+    """
     return rank_customers(materialize(customer_standings(open_silver(spark, data_dir), period)))
 
 
 @command
 def top_50_risk(spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR) -> DataFrame:
-    """The fifty highest-ranked customers of the top five percent, to be looked over at each release."""
+    """The fifty highest-ranked customers of the top five percent, to be looked over at each release.
+
+    Ranks and ventiles are those of the whole ranking.
+    """
     return review_list(materialize(customer_standings(open_silver(spark, data_dir), period)))
 
 
 @command
 def executive_risk_summary(spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR) -> DataFrame:
-    """Customers, exposure, mean score and arrears by region and risk band."""
+    """Customers, exposure, mean score and arrears by region and risk band.
+
+    Each customer counts with one loan, that of their latest snapshot. ``report_tie_out`` shows what this leaves
+    out.
+    """
     return regional_summary(customer_standings(open_silver(spark, data_dir), period))
 
 
 @command
 def band_distribution(spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR) -> DataFrame:
-    """The customer count and observed score range of each risk band."""
+    """The customer count and observed score range of each risk band.
+
+    A quick check of the ranking: the ranges must not overlap, and no band should be surprisingly full or empty.
+    """
     return band_ranges(customer_standings(open_silver(spark, data_dir), period))

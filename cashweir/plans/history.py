@@ -153,24 +153,37 @@ def bucket_flows(snapshots: DataFrame, period: Period = REPORTING_YEAR) -> DataF
 def monthly_loan_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = REPORTING_YEAR
 ) -> DataFrame:
-    """Store the score history: every loan scored in every month from what was known by then."""
+    """Store the score history: every loan scored in every month from what was known by then.
+
+    One row per loan and month, from the month's last snapshot. Affordability covers the twelve months up to
+    then. The vulnerability flag has no history, so today's is used.
+    """
     scores = monthly_scores(open_silver(spark, data_dir), period).select(*MONTHLY_SCORE_COLUMNS)
     return store(scores, output_folder(spark, output_dir) / "monthly_loan_scores")
 
 
 @command
 def band_migration(spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR) -> DataFrame:
-    """The month-to-month risk-band migration matrix, with loans, exposure and transition rates."""
+    """The month-to-month risk-band migration matrix, with loans, exposure and transition rates.
+
+    Staying in a band is a move too. A loan that lacks a score in either month makes none.
+    """
     return migration_matrix(monthly_scores(open_silver(spark, data_dir), period))
 
 
 @command
 def exposure_trend(spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR) -> DataFrame:
-    """The monthly line of total exposure and exposure in arrears, by region and segment."""
+    """The monthly line of total exposure and exposure in arrears, by region and segment.
+
+    A loan counts once a month, with its last snapshot, whether or not it can be scored.
+    """
     return monthly_exposure(open_silver(spark, data_dir), period)
 
 
 @command
 def dpd_bucket_flows(spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR) -> DataFrame:
-    """Explain each month's change in exposure by loans rolling between arrears buckets, entering and leaving."""
+    """Explain each month's change in exposure by loans rolling between arrears buckets, entering and leaving.
+
+    A loan without a snapshot in a month is in the bucket ``absent``.
+    """
     return bucket_flows(open_silver(spark, data_dir).loan_snapshots, period)

@@ -111,7 +111,11 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 
 @command
 def landing_schema_enforcement(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Split landed lines into a typed table and a quarantine, and list every line with its verdict."""
+    """Split landed lines into a typed table and a quarantine, and list every line with its verdict.
+
+    A line is rejected for its first fault among ``bad_header``, ``bad_shape``, ``blank_id``, ``bad_date``,
+    ``bad_amount`` and ``bad_flag``. No line stops the job, and repeats are left for the load to settle.
+    """
     judged = materialize(judge_lines(read_table(spark, data_dir, LANDING_LINES)))
     store_all(
         output_folder(spark, output_dir),
@@ -123,5 +127,8 @@ def landing_schema_enforcement(spark: SparkSession, data_dir: str, output_dir: s
 
 @command
 def landing_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer each landed file's column types, to expose layout changes and polluted columns."""
+    """Infer each landed file's column types, to expose layout changes and polluted columns.
+
+    One row per file and header field. ``as_expected`` says whether the field has the name that belongs there.
+    """
     return infer_column_types(read_table(spark, data_dir, LANDING_LINES))

@@ -298,18 +298,30 @@ def measure_on_demand(
     where: Mapping[str, Sequence[Any]] | None = None,
     period: Period = REPORTING_YEAR,
 ) -> DataFrame:
-    """Evaluate any of the seventeen measures under your own groupings and filters."""
+    """Evaluate any of the seventeen measures under your own groupings and filters.
+
+    ``by`` and ``where`` take attributes of the customer (customer_id, region, segment, vulnerability_flag), the
+    account (account_type, account_status), the date (calendar_date, calendar_year, quarter_number,
+    month_number, month_name, year_month) and risk_band. ``where`` maps an attribute to the values that it may
+    have.
+    """
     silver = with_stored_postings(open_silver(spark, data_dir), "transaction_date")
     return evaluate(report_model(spark, silver, period), measures, Selection(by, where or {}))
 
 
 @command
 def risk_measures_by_slicer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nine customer and credit-risk measures under every combination of region and segment."""
+    """The nine customer and credit-risk measures under every combination of region and segment.
+
+    ``by_region`` and ``by_segment`` tell a total over all values from the row of a null value.
+    """
     return risk_slices(report_model(spark, open_silver(spark, data_dir)))
 
 
 @command
 def cashflow_measures_by_slicer(spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR) -> DataFrame:
-    """Inflows, outflows, net cash-flow and savings rate under every combination of month, region and segment."""
+    """Inflows, outflows, net cash-flow and savings rate under every combination of month, region and segment.
+
+    The ``by_`` flags tell a total over all values from the row of a null value. Reversed postings count.
+    """
     return cashflow_slices(open_silver(spark, data_dir), period)

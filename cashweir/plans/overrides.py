@@ -68,6 +68,9 @@ def override_review(spark: SparkSession, data_dir: str) -> DataFrame:
 def effective_risk_band(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = REPORTING_YEAR.last_day
 ) -> DataFrame:
-    """Apply approved overrides to the computed bands, keeping both. Defective overrides are written aside."""
+    """Apply approved overrides to the computed bands, keeping both. Defective overrides are written aside.
+
+    One row per scored loan. A customer's latest override in force on ``as_of`` applies to all their loans.
+    """
     store(override_review(spark, data_dir), output_folder(spark, output_dir) / "override_review")
     return effective_bands(open_silver(spark, data_dir), read_table(spark, data_dir, BAND_OVERRIDES), as_of)

@@ -82,17 +82,26 @@ def outcome_rates(book: DataFrame) -> DataFrame:
 
 @command
 def exposure_by_dpd(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exposure waterfall of the risk profile by days-past-due bucket."""
+    """The exposure waterfall of the risk profile by days-past-due bucket.
+
+    Always five rows. A customer with several loans may count in several buckets.
+    """
     return arrears_waterfall(scored_book(open_silver(spark, data_dir)))
 
 
 @command
 def risk_scatter_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The utilisation-versus-affordability scatter as grid cells, so that any number of loans can be drawn."""
+    """The utilisation-versus-affordability scatter as grid cells, so that any number of loans can be drawn.
+
+    A cell is named by its lower edges. Ratios of 2 and more share the last one.
+    """
     return scatter_cells(scored_book(open_silver(spark, data_dir)))
 
 
 @command
 def outcome_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How bands and recommended actions fall across regions and segments, compared with the whole book."""
+    """How bands and recommended actions fall across regions and segments, compared with the whole book.
+
+    A ``rate_ratio`` far from 1 means that a group gets a treatment much more or less often than others.
+    """
     return outcome_rates(scored_book(open_silver(spark, data_dir)))

@@ -128,7 +128,10 @@ def with_band_from_bounds(scores: DataFrame, bands: DataFrame) -> DataFrame:
 
 @command
 def loan_risk_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Score every current loan and show each factor's points. Loans that cannot be scored are written aside."""
+    """Score every current loan and show each factor's points. Loans that cannot be scored are written aside.
+
+    One row per loan. The points are unrounded, so anyone can check how a score came about.
+    """
     silver = open_silver(spark, data_dir)
     store(loans_without_score(silver), output_folder(spark, output_dir) / "unscored_loans")
     points = [f"{factor}_points" for factor in WEIGHTS]
@@ -138,20 +141,30 @@ def loan_risk_scores(spark: SparkSession, data_dir: str, output_dir: str | None
 
 @command
 def unscored_loans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current loans, and so the exposure, that every risk report misses, each with the reason."""
+    """The current loans, and so the exposure, that every risk report misses, each with the reason.
+
+    A loan cannot be scored if its customer is unknown or one of the score's inputs is null.
+    """
     return loans_without_score(open_silver(spark, data_dir))
 
 
 @command
 def customer_risk_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the ranked risk profile: each scored loan with its customer, band, action and top-5% flag."""
+    """Write the ranked risk profile: each scored loan with its customer, band, action and top-5% flag.
+
+    Loans are ranked by score, then by the larger balance, then by id, so no two share a rank. The top five
+    percent are rounded up to a whole loan.
+    """
     profile = risk_profile(open_silver(spark, data_dir))
     return store(profile, output_folder(spark, output_dir) / "customer_risk_profile")
 
 
 @command
 def risk_band_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Band the current scores by the band table, and show where it disagrees with the scoring policy."""
+    """Band the current scores by the band table, and show where it disagrees with the scoring policy.
+
+    One row per scored loan, even where the table's bounds overlap or leave gaps.
+    """
     book = scored_book(open_silver(spark, data_dir))
     scores = book.select("loan_id", "risk_score", F.col("risk_band").alias("policy_band"))
     return with_band_from_bounds(scores, read_table(spark, data_dir, RISK_BANDS)).select(

@@ -147,38 +147,57 @@ def tie_out(silver: Silver, period: Period = REPORTING_YEAR) -> DataFrame:
 
 @command
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Business keys that occur more than once in the extracts, telling plain copies from conflicts."""
+    """Business keys that occur more than once in the extracts, telling plain copies from conflicts.
+
+    One row per table and key. ``version_count`` is 1 if all deliveries say the same.
+    """
     raw = read_raw(spark, data_dir)
     return stack("source_table", {each.name: repeated_deliveries(raw[each.name], each) for each in EXTRACTS})
 
 
 @command
 def orphan_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts that resolve to no customer, with the postings that customer reports therefore miss."""
+    """Accounts that resolve to no customer, with the postings that customer reports therefore miss.
+
+    Only an account's current record is judged, so a corrected owner clears it.
+    """
     silver = open_silver(spark, data_dir)
     return with_movements(orphans(silver), silver.transactions).drop("excluded_count", "valid_movement")
 
 
 @command
 def referential_checks(spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR) -> DataFrame:
-    """Count, for every relation of the model, the raw rows that do not resolve to their dimension."""
+    """Count, for every relation of the model, the raw rows that do not resolve to their dimension.
+
+    Repeats count, as this looks at the extracts before cleaning. Dates must be days of the period.
+    """
     return unresolved_rows(read_raw(spark, data_dir), calendar(spark, period))
 
 
 @command
 def constraint_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the raw rows that would violate each of the warehouse's column constraints."""
+    """Count the raw rows that would violate each of the warehouse's column constraints.
+
+    One row per table, column and rule, also where nothing fails.
+    """
     raw = read_raw(spark, data_dir)
     return stack("source_table", {name: count_violations(raw[name], rules) for name, rules in CONSTRAINTS.items()})
 
 
 @command
 def delivery_monitor(spark: SparkSession, data_dir: str, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
-    """Each daily transaction load's volume, duplicates, repairs, unreadable dates and late arrivals."""
+    """Each daily transaction load's volume, duplicates, repairs, unreadable dates and late arrivals.
+
+    A load's rows are blank, new or duplicates, judged against all loads. The other findings are about the new
+    ones.
+    """
     return load_health(read_table(spark, data_dir, TRANSACTIONS), late_after_days)
 
 
 @command
 def report_tie_out(spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR) -> DataFrame:
-    """Tie customer counts and exposure of the loan extract and the reports back to the risk profile."""
+    """Tie customer counts and exposure of the loan extract and the reports back to the risk profile.
+
+    One row per source. A gap shows how much a source covers that the profile does not, or the other way round.
+    """
     return tie_out(open_silver(spark, data_dir), period)

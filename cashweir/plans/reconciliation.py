@@ -212,13 +212,20 @@ def balance_reconciliation(spark: SparkSession, data_dir: str, output_dir: str |
 
 @command
 def reconciliation_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The work list of accounts that do not reconcile, telling timing and reversals from real gaps."""
+    """The work list of accounts that do not reconcile, telling timing and reversals from real gaps.
+
+    ``later_movement`` was posted after the latest snapshot, and ``excluded_movement`` was reversed. Where
+    neither equals the difference, the cause is ``unexplained`` and someone has to look.
+    """
     return explained_failures(open_silver(spark, data_dir))
 
 
 @command
 def account_movement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's net movement with and without reversed postings: where the two rules disagree."""
+    """Each account's net movement with and without reversed postings: where the two rules disagree.
+
+    One row per account, with zeros for one that never moved.
+    """
     silver = open_silver(spark, data_dir)
     excluded = or_zero(F.col("gross_movement") - F.col("valid_movement"))
     accounts = with_movements(silver.accounts.select("account_id"), silver.transactions)
@@ -227,7 +234,10 @@ def account_movement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @command
 def latest_balance(spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR) -> DataFrame:
-    """Each account's latest reported balance and its age at the period's end, to find stale or missing ones."""
+    """Each account's latest reported balance and its age at the period's end, to find stale or missing ones.
+
+    One row per account. A snapshot that arrives late with an older date never replaces a newer one.
+    """
     silver = open_silver(spark, data_dir)
     return (
         silver.accounts.select("account_id")
@@ -239,11 +249,17 @@ def latest_balance(spark: SparkSession, data_dir: str, period: Period = REPORTIN
 
 @command
 def reconciliation_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile every reported balance, to find when each account first went out of balance."""
+    """Reconcile every reported balance, to find when each account first went out of balance.
+
+    One row per account and snapshot date. Only postings dated up to that day count, so undated ones never do.
+    """
     return reconcile_each_snapshot(open_silver(spark, data_dir))
 
 
 @command
 def running_balance_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find where an account's running balance jumps, which points to a missing or altered posting."""
+    """Find where an account's running balance jumps, which points to a missing or altered posting.
+
+    Postings follow each other by id, not by date. ``gap`` is the amount by which a reported balance is off.
+    """
     return balance_breaks(open_silver(spark, data_dir))

@@ -147,7 +147,10 @@ def store_silver(silver: Silver, names: Iterable[str], folder: Location) -> dict
 
 @command
 def clean_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write each customer's current record, and report how many rows had no id."""
+    """Write each customer's current record, and report how many rows had no id.
+
+    One row per id, taken whole from its latest delivery; ``deliveries`` says how many there were.
+    """
     out = output_folder(spark, output_dir)
     raw = read_raw(spark, data_dir)
     done = concurrently(
@@ -161,7 +164,11 @@ def clean_customers(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 @command
 def clean_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write each transaction's first delivery, typed and repaired, and report what was removed or imputed."""
+    """Write each transaction's first delivery, typed and repaired, and report what was removed or imputed.
+
+    One row per id. Reversed and undated postings, null amounts and unknown accounts all stay, so that each
+    report can apply its own rule to them.
+    """
     out = output_folder(spark, output_dir)
     raw = read_table(spark, data_dir, TRANSACTIONS)
     written = Observation()
@@ -184,7 +191,11 @@ def clean_transactions(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 @command
 def rejected_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Quarantine every raw row that cleaning drops, and list each with its reason and the row kept instead."""
+    """Quarantine every raw row that cleaning drops, and list each with its reason and the row kept instead.
+
+    The reason is ``blank_id``, ``duplicate`` (a later copy of a transaction) or ``superseded`` (an earlier
+    version of anything else). Kept and dropped rows add up to the raw rows.
+    """
     raw, quarantine = read_raw(spark, data_dir), output_folder(spark, output_dir) / "rejected_rows"
     stored = store_all(quarantine, **{each.name: dropped_rows(raw[each.name], each) for each in EXTRACTS})
     listed = {name: rows.select("row_id", "reason", "kept_row_id") for name, rows in stored.items()}

@@ -100,7 +100,11 @@ def column_profile(raw: DataFrame, extract: Extract) -> DataFrame:
 def approx_active_customers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = REPORTING_YEAR
 ) -> DataFrame:
-    """Store a sketch per month and region, and estimate distinct transacting customers from those alone."""
+    """Store a sketch per month and region, and estimate distinct transacting customers from those alone.
+
+    Distinct counts cannot be added up across months or regions, but sketches can be merged. Posting counts are
+    exact.
+    """
     sketches = activity_sketches(open_silver(spark, data_dir), period)
     return active_customer_slices(store(sketches, output_folder(spark, output_dir) / "activity_sketches"))
 
@@ -113,12 +117,18 @@ def approx_top_5pct_cutoff(spark: SparkSession, data_dir: str, period: Period =
 
 @command
 def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate payment sizes per segment and spending category, as budgeting benchmarks."""
+    """Estimate payment sizes per segment and spending category, as budgeting benchmarks.
+
+    The median, 90th and 99th percentile of the payments that were not reversed.
+    """
     return payment_quantiles(open_silver(spark, data_dir))
 
 
 @command
 def approx_extract_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the completeness and cardinality of every column of the five core extracts."""
+    """Profile the completeness and cardinality of every column of the five core extracts.
+
+    Row and blank counts are exact; distinct values are estimated, which saves a shuffle per column.
+    """
     raw = read_raw(spark, data_dir)
     return stack("source_table", {each.name: column_profile(raw[each.name], each) for each in CORE_EXTRACTS})

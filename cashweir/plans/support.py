@@ -109,17 +109,27 @@ def customer_records(silver: Silver, as_of: date) -> DataFrame:
 def emerging_affordability_stress(
     spark: SparkSession, data_dir: str, as_of: date = REPORTING_YEAR.last_day
 ) -> DataFrame:
-    """Early warning: borrowers not yet in arrears whose spending has newly outgrown their income."""
+    """Early warning: borrowers not yet in arrears whose spending has newly outgrown their income.
+
+    The three months up to ``as_of`` are compared with the three before, so help can come before a payment is
+    missed.
+    """
     return newly_stressed(open_silver(spark, data_dir), as_of)
 
 
 @command
 def vulnerable_support_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Regional contact lists of vulnerable high-risk customers, in the order in which to offer support."""
+    """Regional contact lists of vulnerable high-risk customers, in the order in which to offer support.
+
+    A customer stands in their region's list by their riskiest loan; ``exposure`` covers all their scored loans.
+    """
     return support_lists(scored_book(open_silver(spark, data_dir)))
 
 
 @command
 def customer_drillthrough(spark: SparkSession, data_dir: str, as_of: date = REPORTING_YEAR.last_day) -> DataFrame:
-    """One record per customer with their accounts, balances, cash-flow and riskiest loan."""
+    """One record per customer with their accounts, balances, cash-flow and riskiest loan.
+
+    Customers without a scored loan are there too, with null risk columns.
+    """
     return customer_records(open_silver(spark, data_dir), as_of)

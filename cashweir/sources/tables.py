@@ -1,7 +1,7 @@
 """Sets of named tables, and reading and writing them as Parquet."""
 
 from collections.abc import Callable, Iterable, Sequence
-from functools import partial
+from functools import lru_cache, partial
 from threading import Lock
 from typing import Self
 
@@ -43,12 +43,16 @@ class Tables:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, in its declared layout.
+    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
+    location = Location(spark, data_dir) / table.parquet_name
+    _require_columns(location, *table.layout)
+    return spark.read.schema(table.schema).parquet(location.path)
 
-    The columns are selected by name, so a missing one is an error. A reader's schema would fill it with nulls.
-    """
-    stored = spark.read.parquet((Location(spark, data_dir) / table.parquet_name).path)
-    return stored.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in table.layout.items()])
+
+@lru_cache(maxsize=128)
+def _require_columns(location: Location, *columns: str) -> None:
+    """Fail on a missing column, which a declared schema would fill with nulls. This takes a job, so it is done once."""
+    location.spark.read.parquet(location.path).select(*columns)
 
 
 def read_raw(spark: SparkSession, data_dir: str) -> Tables:

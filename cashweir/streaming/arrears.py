@@ -7,7 +7,7 @@ from cashweir.commands import command
 from cashweir.functions.columns import first_that_applies
 from cashweir.functions.scoring import in_arrears
 from cashweir.plans.silver import survivors
-from cashweir.sources.batches import KeyedTable
+from cashweir.sources.batches import BatchTable, KeyedTable
 from cashweir.sources.location import Location
 from cashweir.sources.schemas import LOAN_SNAPSHOTS
 from cashweir.streaming.job import StreamJob, arriving_rows
@@ -45,14 +45,15 @@ def alert_changes(due: DataFrame, standing: DataFrame) -> DataFrame:
 class ArrearsAlerts(StreamJob):
     """Re-examines the loans that a batch touches, and writes only what changed.
 
-    Each batch of the alert table is a feed for whoever acts on alerts: its rows are ``raised``,
-    ``amended`` or ``withdrawn``.
+    Each batch of ``alert_feed`` tells whoever acts on alerts which were ``raised``, ``amended`` or
+    ``withdrawn``. It is apart from the table of alerts, whose occasional full copy repeats old rows.
     """
 
     def __init__(self, folder: Location) -> None:
         super().__init__(folder)
         self.snapshots = KeyedTable(folder / "loan_states", KEY)
         self.alerts = KeyedTable(folder / "arrears_alerts", KEY)
+        self.feed = BatchTable(folder / "alert_feed")
 
     def source(self, inbox_dir: str) -> DataFrame:
         return arriving_rows(self.folder.spark, inbox_dir, LOAN_SNAPSHOTS)
@@ -63,7 +64,7 @@ class ArrearsAlerts(StreamJob):
         loans = self.snapshots.read([batch]).select("loan_id").distinct()
         due = entries_into_arrears(self.snapshots.current(among=loans))
         standing = self._standing(among=loans) if self.alerts.batches() else due.where(F.lit(False))
-        self.alerts.upsert(alert_changes(due, standing), batch)
+        self.alerts.upsert(self.feed.append(alert_changes(due, standing), batch), batch)
 
     def result(self) -> DataFrame:
         return self._standing()
@@ -74,5 +75,8 @@ class ArrearsAlerts(StreamJob):
 
 @command
 def stream_arrears_alerts(spark: SparkSession, inbox_dir: str, output_dir: str, follow: bool = False) -> DataFrame:
-    """Raise an alert when a loan reaches thirty days past due, and return the alerts that stand."""
+    """Raise an alert when a loan reaches thirty days past due, and return the alerts that stand.
+
+    A loan that recovers can alert again. Late and restated snapshots amend or withdraw earlier alerts.
+    """
     return ArrearsAlerts(Location(spark, output_dir)).run(inbox_dir, follow=follow)

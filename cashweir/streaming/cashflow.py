@@ -74,6 +74,10 @@ def stream_daily_cashflow(
     late_after_days: int = LATE_AFTER_DAYS,
     follow: bool = False,
 ) -> DataFrame:
-    """Keep daily inflows and outflows per region current. Customers and accounts are read once, at the start."""
+    """Keep daily inflows and outflows per region current. Customers and accounts are read once, at the start.
+
+    Postings loaded more than ``late_after_days`` after their date are counted apart and written to a side
+    table, so that figures already reported do not move.
+    """
     job = DailyCashflow(Location(spark, output_dir), open_silver(spark, data_dir), late_after_days)
     return job.run(inbox_dir, follow=follow)

@@ -10,6 +10,7 @@ months later and must still be recognised.
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cashweir.sources.location import Location
@@ -33,9 +34,13 @@ def arriving_rows(spark: SparkSession, inbox_dir: str, extract: Extract) -> Data
 
 
 def arriving_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The lines of the text files that are moved into a folder, ready for ``number_rows``."""
+    """The lines of the text files that are moved into a folder, ready for ``number_rows``.
+
+    A file whose name begins with a dot or an underscore counts as still being written, and is passed over.
+    """
     lines = spark.readStream.options(**SOURCE_OPTIONS).text(landing_dir)
-    return with_origin(lines).withColumnRenamed("value", "line_text")
+    landed_at = F.col("_metadata.file_modification_time").alias("landed_at")
+    return with_origin(lines.select(F.col("value").alias("line_text"), landed_at))
 
 
 class StreamJob(ABC):
@@ -58,8 +63,9 @@ class StreamJob(ABC):
 
     def start(self, inbox_dir: str, *, follow: bool = True) -> StreamingQuery:
         """Start or resume. Without ``follow``, the query ends once it has caught up."""
+        self._claim_folder()
         writer = self.source(inbox_dir).writeStream.foreachBatch(self._process_and_tidy)
-        writer = writer.option("checkpointLocation", (self.folder / "checkpoint").path)
+        writer = writer.option("checkpointLocation", (self.folder / "_checkpoint").path)
         return (writer if follow else writer.trigger(availableNow=True)).start()
 
     def run(self, inbox_dir: str, *, follow: bool = False) -> DataFrame:
@@ -67,6 +73,14 @@ class StreamJob(ABC):
         self.start(inbox_dir, follow=follow).awaitTermination()
         return self.result()
 
+    def _claim_folder(self) -> None:
+        """Another job's checkpoint and batch numbers would make this one skip rows without a word."""
+        claim, job = self.folder / "_job.json", type(self).__name__
+        if not claim.exists():
+            claim.write_json({"job": job})
+        elif (owner := claim.read_json()["job"]) != job:
+            raise ValueError(f"{self.folder.path} belongs to {owner}; give {job} a folder of its own")
+
     def _process_and_tidy(self, rows: DataFrame, batch: int) -> None:
         with working_space(self.folder.spark):
             self.process(rows, batch)

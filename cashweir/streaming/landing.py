@@ -11,6 +11,7 @@ from cashweir.session import concurrently
 from cashweir.sources.batches import BatchTable
 from cashweir.sources.location import Location
 from cashweir.sources.positions import number_rows
+from cashweir.sources.schemas import LANDING_LINES
 from cashweir.sources.scratch import materialize
 from cashweir.streaming.job import StreamJob, arriving_lines
 
@@ -18,12 +19,13 @@ from cashweir.streaming.job import StreamJob, arriving_lines
 class BronzeIngest(StreamJob):
     """Appends every line to Bronze unchanged. The checkpoint records which files have been taken.
 
-    ``row_id`` keeps rising from run to run, so Bronze can be passed to any job that takes landed lines.
+    Bronze is stored as the raw table ``landing_lines``, with a ``row_id`` that keeps rising from run to run,
+    so the job's folder serves as ``data_dir`` for the commands that take landed lines.
     """
 
     def __init__(self, folder: Location) -> None:
         super().__init__(folder)
-        self.bronze = BatchTable(folder / "landed_lines")
+        self.bronze = BatchTable(folder / LANDING_LINES.parquet_name)
 
     def source(self, inbox_dir: str) -> DataFrame:
         return arriving_lines(self.folder.spark, inbox_dir)
@@ -33,18 +35,13 @@ class BronzeIngest(StreamJob):
         if batch in published:
             return
         stored = self.bronze.notes(published[-1])["last_row_id"] if published else 0
-        lines = number_rows(rows).select(
-            (F.col("row_id") + stored).alias("row_id"),
-            "file_name",
-            "line_number",
-            "line_text",
-            F.current_timestamp().alias("ingested_at"),
-        )
+        stamps = {"row_id": F.col("row_id") + stored, "ingested_at": F.current_timestamp()}
+        lines = number_rows(rows).select(*LANDING_LINES.columns, "line_number").withColumns(stamps)
         staged = self.bronze.stage(lines)
         self.bronze.publish(staged, batch, last_row_id=stored + staged.rows.count())
 
     def result(self) -> DataFrame:
-        return self.bronze.read().drop("row_id")
+        return self.bronze.read().select("file_name", "line_number", "line_text", "ingested_at")
 
 
 class LandingValidator(StreamJob):
@@ -78,11 +75,17 @@ class LandingValidator(StreamJob):
 
 @command
 def bronze_ingest(spark: SparkSession, landing_dir: str, output_dir: str, follow: bool = False) -> DataFrame:
-    """Append the landed files that are new to the Bronze table, with line numbers and time of ingestion."""
+    """Append the landed files that are new to the Bronze table, with line numbers and time of ingestion.
+
+    Every line is kept as it came, headers and malformed ones too, so that later rules can be run on it again.
+    """
     return BronzeIngest(Location(spark, output_dir)).run(landing_dir, follow=follow)
 
 
 @command
 def stream_landing_ingest(spark: SparkSession, landing_dir: str, output_dir: str, follow: bool = False) -> DataFrame:
-    """Validate arriving CSV files, and count each file's accepted and rejected lines."""
+    """Validate arriving CSV files, and count each file's accepted and rejected lines.
+
+    The rules are those of ``landing_schema_enforcement``. Each data line ends up in exactly one of two tables.
+    """
     return LandingValidator(Location(spark, output_dir)).run(landing_dir, follow=follow)

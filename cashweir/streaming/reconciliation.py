@@ -63,6 +63,9 @@ class LiveReconciliation(StreamJob):
 def stream_reconciliation(
     spark: SparkSession, data_dir: str, inbox_dir: str, output_dir: str, follow: bool = False
 ) -> DataFrame:
-    """Keep every account's reconciliation status current. Accounts are read once, at the start."""
+    """Keep every account's reconciliation status current. Accounts are read once, at the start.
+
+    The rows are those of ``balance_reconciliation``, however the two streams interleave.
+    """
     job = LiveReconciliation(Location(spark, output_dir), open_silver(spark, data_dir).accounts)
     return job.run(inbox_dir, follow=follow)

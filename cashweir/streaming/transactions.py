@@ -51,5 +51,9 @@ class TransactionCleaner(StreamJob):
 
 @command
 def stream_clean_transactions(spark: SparkSession, inbox_dir: str, output_dir: str, follow: bool = False) -> DataFrame:
-    """Clean and deduplicate arriving transactions into Silver, exactly once across restarts."""
+    """Clean and deduplicate arriving transactions into Silver, exactly once across restarts.
+
+    The rows are those of ``clean_transactions``, however the deliveries are cut and however late a repeat
+    comes.
+    """
     return TransactionCleaner(Location(spark, output_dir)).run(inbox_dir, follow=follow)

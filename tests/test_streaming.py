@@ -6,7 +6,7 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 
-from cashweir.plans.landing import HEADER
+from cashweir.plans.landing import HEADER, landing_schema_enforcement
 from cashweir.sources.schemas import BALANCE_SNAPSHOTS, LOAN_SNAPSHOTS, TRANSACTIONS
 from cashweir.streaming.arrears import ArrearsAlerts, stream_arrears_alerts
 from cashweir.streaming.cashflow import stream_daily_cashflow
@@ -90,16 +90,18 @@ def test_alerts_are_raised_amended_and_withdrawn(spark, inbox, out):
     def state(loan, month, days):
         return {"loan_id": loan, "snapshot_date": date(2026, month, 28), "days_past_due": days}
 
-    run = partial(stream_arrears_alerts, spark, inbox.path, out.path)
+    job = ArrearsAlerts(out)
+    job.alerts.full_copy_every = job.snapshots.full_copy_every = 1
+    run = partial(job.run, inbox.path)
     inbox.deliver(LOAN_SNAPSHOTS, *[state(loan, 3, 45) for loan in ("steady", "restated", "earlier", "preceded")])
-    run()
+    assert stream_arrears_alerts(spark, inbox.path, out.path).count() == 4
     news = [state("steady", 4, 75), state("restated", 3, None), state("earlier", 2, 30), state("preceded", 2, 29)]
     inbox.deliver(LOAN_SNAPSHOTS, *news)
     with stopped_before_publishing("arrears_alerts"):
         run()
     standing = rows_of(run(), "loan_id", "days_past_due", "previous_days_past_due")
     assert standing == [("earlier", 30, None), ("preceded", 45, 29), ("steady", 45, None)]
-    assert rows_of(ArrearsAlerts(out).alerts.latest(), "loan_id", "change") == [
+    assert rows_of(job.feed.latest(), "loan_id", "change") == [
         ("earlier", "raised"),
         ("earlier", "withdrawn"),
         ("preceded", "amended"),
@@ -112,7 +114,7 @@ def test_bronze_takes_each_file_once_and_unchanged(spark, inbox, out):
     inbox.land("b é+.csv", "header", "", '"open', "")
     first = rows_of(run())
     inbox.land("a.csv", " padded ")
-    with stopped_before_publishing("landed_lines"):
+    with stopped_before_publishing("landing_lines.parquet"):
         run()
     assert rows_of(BronzeIngest(out).result()) == first
 
@@ -137,3 +139,13 @@ def test_every_landed_line_goes_to_exactly_one_table(spark, inbox, out):
         ("b.csv", "bad_header", 1, None),
     ]
     assert ("a.csv", 3, "") in rows_of(LandingValidator(out).quarantine.read(), "file_name", "line_number", "line_text")
+
+
+def test_bronze_feeds_the_batch_commands_and_keeps_other_streams_out_of_its_folder(spark, inbox, out):
+    for name in ("b.csv", "a.csv"):
+        inbox.land(name, HEADER, line(f"T of {name}"))
+        bronze_ingest(spark, inbox.path, out.path)
+    judged = landing_schema_enforcement(spark, out.path)
+    assert rows_of(judged, "row_id", "transaction_id") == [(2, "T of b.csv"), (4, "T of a.csv")]
+    with pytest.raises(ValueError, match="belongs to BronzeIngest"):
+        stream_landing_ingest(spark, inbox.path, out.path)
