@@ -1,4 +1,4 @@
-"""Rules for text. Ids and labels always compare exactly: nothing is trimmed or case-folded on the quiet."""
+"""Rules for text. Ids and labels always compare exactly: nothing is trimmed or case-folded implicitly."""
 
 import string
 

@@ -9,7 +9,7 @@ from cashweir.plans.cashflow import monthly_cashflow
 from cashweir.plans.executive import STANDING_COLUMNS, most_recent, rank_customers, regional_summary
 from cashweir.plans.history import MONTHLY_SCORE_COLUMNS, monthly_scores
 from cashweir.plans.reconciliation import reconcile
-from cashweir.plans.silver import Silver, open_silver, store_silver
+from cashweir.plans.silver import Silver, open_silver, read_silver, store_silver
 from cashweir.sources.location import Location
 from cashweir.sources.scratch import output_folder
 from cashweir.sources.tables import store
@@ -55,7 +55,18 @@ def gold_views_refresh(
 ) -> DataFrame:
     """Store the cleaned tables, define the four views over them, and read each back by its name.
 
-    The views live in the Spark session. Returns each one's row count and control total.
+    The views live in the Spark session; ``query_views`` opens them in a later one. Returns each view's row count
+    and control total.
     """
     define_views(store_view_inputs(open_silver(spark, data_dir), output_folder(spark, output_dir), period), period)
     return stack("view_name", {view: control_totals(spark.table(view), control) for view, control in VIEWS.items()})
+
+
+@command
+def query_views(spark: SparkSession, gold_dir: str, sql: str, period: Period = REPORTING_YEAR) -> DataFrame:
+    """Run Spark SQL over the four views.
+
+    ``gold_dir`` is the output folder of ``gold_views_refresh``, or a release of ``deployment_checks``.
+    """
+    define_views(read_silver(Location(spark, gold_dir)), period)
+    return spark.sql(sql)

@@ -1,6 +1,5 @@
 """Loading newly landed transactions, and carrying them through to the stored monthly cash-flow."""
 
-from collections.abc import Iterable
 from datetime import date
 from functools import partial
 
@@ -37,13 +36,14 @@ class TransactionStore:
         """All stored transactions."""
         return self.table.read().drop("month")
 
-    def seed(self, transactions: DataFrame) -> DataFrame:
-        """Start the table with cleaned transactions, unless it has been started. Returns the starting rows."""
-        starting = transactions.select(*FIELDS, F.lit(None).cast("string").alias("source_file"))
-        return self.table.append(_by_month(starting), batch=0)
+    def seed(self, silver: Silver) -> None:
+        """Start the table with the cleaned transactions, unless it has been started."""
+        if not self.table.batches():
+            starting = silver.transactions.select(*FIELDS, F.lit(None).cast("string").alias("source_file"))
+            self.table.append(_by_month(starting), batch=0)
 
-    def load(self, judged: DataFrame) -> DataFrame:
-        """Insert the first accepted line of each unseen id, quarantine rejected lines, and return the new rows.
+    def load(self, judged: DataFrame) -> None:
+        """Insert the first accepted line of each unseen id, and quarantine the rejected lines.
 
         Both tables take only what they lack, so a load can be replayed or resumed. The counts of rows
         inserted and ignored are kept in the batch's notes.
@@ -56,12 +56,12 @@ class TransactionStore:
         )
         done = concurrently(
             judged.sparkSession,
-            staged=partial(self.table.stage, _by_month(self.table.unseen(firsts, "transaction_id", offered))),
-            quarantined=partial(self.quarantine.append, self.quarantine.unseen(rejected_lines(judged), "row_id")),
+            staged=lambda: self.table.stage(_by_month(self.table.unseen(firsts, "transaction_id", offered))),
+            quarantined=lambda: self.quarantine.append(self.quarantine.unseen(rejected_lines(judged), "row_id")),
             offered=offered.count,
         )
         inserted = done["staged"].rows.count()
-        return self.table.publish(done["staged"], inserted=inserted, ignored=done["offered"] - inserted)
+        self.table.publish(done["staged"], inserted=inserted, ignored=done["offered"] - inserted)
 
 
 def _by_month(transactions: DataFrame) -> DataFrame:
@@ -84,9 +84,10 @@ class CashflowStore:
         """The current rows."""
         return self.table.current().select("customer_id", "year_month", *MONTHLY_FIGURES, "change_kind")
 
-    def seed(self, silver: Silver) -> None:
-        """Store the first version, unless there is one."""
-        first_version = with_rolling_averages(customer_months(silver, self.period))
+    def seed(self, silver: Silver, transactions: TransactionStore) -> None:
+        """Store the first version, over the transactions that their table started with, unless there is one."""
+        starting = silver.replace(transactions=transactions.table.read([0]))
+        first_version = with_rolling_averages(customer_months(starting, self.period))
         self.table.upsert(first_version.withColumn("change_kind", F.lit("unchanged")), batch=0, covers_batch=0)
 
     def catch_up(self, silver: Silver, transactions: TransactionStore) -> None:
@@ -120,18 +121,13 @@ def _differs_from_stored() -> Column:
     return differs
 
 
-def load_transactions(folder: Location, starting: DataFrame, batches: Iterable[DataFrame]) -> DataFrame:
-    """Start the stored table if need be, load batches of judged lines in turn, and return all its rows."""
-    store = TransactionStore(folder)
-    store.seed(starting)
-    for judged in batches:
-        store.load(judged)
-    return store.read()
-
-
-def judge_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A folder's landed lines with their verdicts, parsed once for the several steps of a load."""
-    return materialize(judge_lines(read_table(spark, data_dir, LANDING_LINES)))
+def prepare_load(spark: SparkSession, data_dir: str, store: TransactionStore) -> DataFrame:
+    """Start the store from a folder's transactions if need be, and return the folder's landed lines, judged."""
+    return concurrently(
+        spark,
+        seed=lambda: store.seed(open_silver(spark, data_dir)),
+        judged=lambda: materialize(judge_lines(read_table(spark, data_dir, LANDING_LINES))),
+    )["judged"]
 
 
 @command
@@ -141,8 +137,9 @@ def incremental_transaction_load(spark: SparkSession, data_dir: str, output_dir:
     The first run starts the table from the cleaned transactions. Rejected lines are quarantined, and running
     again with the same lines inserts nothing.
     """
-    starting = open_silver(spark, data_dir).transactions
-    return load_transactions(output_folder(spark, output_dir), starting, [judge_landed_lines(spark, data_dir)])
+    store = TransactionStore(output_folder(spark, output_dir))
+    store.load(prepare_load(spark, data_dir, store))
+    return store.read()
 
 
 @command
@@ -155,15 +152,7 @@ def incremental_cashflow_refresh(
     """
     out, silver = output_folder(spark, output_dir), open_silver(spark, data_dir)
     transactions, cashflow = TransactionStore(out), CashflowStore(out, period)
-    ready = concurrently(
-        spark,
-        starting=partial(transactions.seed, silver.transactions),
-        judged=partial(judge_landed_lines, spark, data_dir),
-    )
-    concurrently(
-        spark,
-        first_version=partial(cashflow.seed, silver.replace(transactions=ready["starting"])),
-        load=partial(transactions.load, ready["judged"]),
-    )
+    judged = prepare_load(spark, data_dir, transactions)
+    concurrently(spark, seed=partial(cashflow.seed, silver, transactions), load=partial(transactions.load, judged))
     cashflow.catch_up(silver, transactions)
     return cashflow.read()

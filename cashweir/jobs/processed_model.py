@@ -126,9 +126,9 @@ def processed_model_build(
     out = Location(spark, output_dir)
     raw = read_csv_extracts(spark, input_dir, stamped=stamped)
     silver = clean(raw)
-    # Several outputs read these, so they are parsed and deduplicated once.
+    # Several outputs read these, so the first to need one parses and deduplicates it for all.
     shared = {name: partial(materialize, silver[name]) for name in ("customers", "accounts", "loans", "transactions")}
-    silver = silver.replace(**concurrently(spark, **shared))
+    silver = silver.replace(**shared)
 
     def export(table: str, rows: DataFrame) -> DataFrame:
         return store_csv(rows.select(*PROCESSED[table].columns), out / table)

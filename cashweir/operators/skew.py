@@ -47,7 +47,11 @@ def salted_lookup(rows: DataFrame, table: DataFrame, on: str, *, spread_by: str,
     salt = F.when(F.isnull(on), F.hash(spread_by)).otherwise(F.pmod(F.hash(spread_by), slices))
     salted = rows.join(hot, on, "left").withColumn("_salt", F.coalesce(salt, F.lit(0)))
     copies = table.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return salted.drop("_slices").join(copies.drop("_slices"), [on, "_salt"], how).drop("_salt")
+    # Always a left join: an inner one would let Spark broadcast the rows whenever it underestimates them.
+    joined = salted.join(copies.withColumn("_found", F.col("_salt")), [on, "_salt"], "left")
+    if how == "inner":
+        joined = joined.where(F.isnotnull(on) & F.col("_found").eqNullSafe(F.col("_salt")))
+    return joined.drop("_slices", "_salt", "_found")
 
 
 def with_ordered_slices(rows: DataFrame, group: Sequence[str], order: Column, *, spread_by: ColumnOrName) -> DataFrame:
@@ -58,9 +62,9 @@ def with_ordered_slices(rows: DataFrame, group: Sequence[str], order: Column, *,
     """
     most_cuts = _slice_limit(rows.sparkSession) - 1
     probed = _probe(rows, spread_by, _rows_per_slice(rows.sparkSession))
-    # Probed rows draw lots and one row per lot becomes a cut, which bounds the cuts without a global sort.
-    drawn = probed.select(*group, order.alias("_cut"), F.hash(spread_by).alias("_draw"))
-    chosen = first_per_key(drawn, [F.pmod("_draw", F.lit(most_cuts))], "_draw", *group, "_cut")
+    # Each hash bucket contributes one probed row as a cut, which bounds their number without a global sort.
+    hashed = probed.select(*group, order.alias("_cut"), F.hash(spread_by).alias("_hash"))
+    chosen = first_per_key(hashed, [F.pmod("_hash", F.lit(most_cuts))], "_hash", *group, "_cut")
     cuts = chosen.groupBy(*group).agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
     sliced = null_safe_join(rows, F.broadcast(cuts), group, "left").withColumns({"_order": order, "slice": F.lit(0)})
     # A binary search for the number of cuts at or before the row, one bit per step.

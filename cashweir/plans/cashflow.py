@@ -54,8 +54,9 @@ def account_holders(silver: Silver) -> DataFrame:
 
 def customer_postings(silver: Silver, wanted: Column) -> DataFrame:
     """The ``wanted`` postings of known customers, each with the customer's id, region and segment."""
-    postings = silver.transactions.where(wanted)
-    return salted_lookup(postings, account_holders(silver), "account_id", spread_by="transaction_id")
+    # Spark learns a join's size only from a shuffle. If the holders are few, the postings then need none.
+    holders = account_holders(silver).hint("rebalance")
+    return salted_lookup(silver.transactions.where(wanted), holders, "account_id", spread_by="transaction_id")
 
 
 def account_months(transactions: DataFrame, period: Period) -> DataFrame:

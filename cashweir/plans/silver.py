@@ -98,7 +98,7 @@ def beaten_rows(raw: DataFrame, extract: Extract) -> DataFrame:
     repeated = keyed.groupBy("_key").agg(kept("row_id").alias("kept_row_id"), F.count("*").alias("_rows"))
     return (
         salted_lookup(keyed, repeated.where(F.col("_rows") > 1), "_key", spread_by="row_id")
-        .where(F.col("row_id") != F.col("kept_row_id"))
+        .where(~F.col("row_id").eqNullSafe(F.col("kept_row_id")))
         .select(*raw.columns, F.lit(reason).alias("reason"), "kept_row_id")
     )
 
@@ -123,9 +123,12 @@ def clean(raw: Tables) -> Silver:
 def open_silver(spark: SparkSession, data_dir: str) -> Silver:
     """Silver from a folder: as ``silver_snapshot`` stored it there, or else derived from its raw tables."""
     snapshot = Location(spark, data_dir) / SNAPSHOT_FOLDER
-    if snapshot.exists():
-        return Silver(**{name: partial(spark.read.parquet, (snapshot / name).path) for name in snapshot.children()})
-    return clean(read_raw(spark, data_dir))
+    return read_silver(snapshot) if snapshot.exists() else clean(read_raw(spark, data_dir))
+
+
+def read_silver(folder: Location) -> Silver:
+    """The tables that are stored in a folder, by name."""
+    return Silver(**{name: partial(folder.spark.read.parquet, (folder / name).path) for name in folder.children()})
 
 
 def with_stored_postings(silver: Silver, *columns: str) -> Silver:

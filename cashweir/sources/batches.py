@@ -22,6 +22,10 @@ PREFIX = "batch="
 NOTES_FILE = "_notes.json"
 
 
+class NothingPublished(FileNotFoundError):
+    """A table was read before its first batch."""
+
+
 @dataclass(frozen=True)
 class Staged:
     """Rows that are written and can be audited, but that no reader of the table sees yet."""
@@ -70,7 +74,8 @@ class BatchTable:
         if not self.batches():
             return rows
         seen = self.near(rows if drawn_from is None else drawn_from, key).select(key)
-        return rows.join(seen, key, "left_anti").select(*rows.columns)
+        # The stored keys grow with the table, so they are never broadcast.
+        return rows.join(seen.hint("merge"), key, "left_anti").select(*rows.columns)
 
     def stage(self, rows: DataFrame) -> Staged:
         """Write rows out of sight."""
@@ -96,7 +101,7 @@ class BatchTable:
 
     def _scan(self, batches: Sequence[int]) -> DataFrame:
         if not batches:
-            raise FileNotFoundError(f"nothing has been published to {self.location.path}")
+            raise NothingPublished(self.location.path)
         columns = {**self.notes(batches[-1])["columns"], "batch": "bigint"}
         reader = self.location.spark.read.schema(ddl(columns)).option("basePath", self.location.path)
         return reader.parquet(*[self._folder(batch).path for batch in batches]).select(*columns)

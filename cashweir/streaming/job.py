@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cashweir.sources.batches import NothingPublished
 from cashweir.sources.location import Location
 from cashweir.sources.positions import with_origin
 from cashweir.sources.schemas import Extract
 from cashweir.sources.scratch import working_space
 
-# By default, a file that is over a week older than the newest one is ignored without a word.
+# By default, a file that is over a week older than the newest one is silently ignored.
 SOURCE_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
 
 
@@ -71,10 +72,15 @@ class StreamJob(ABC):
     def run(self, inbox_dir: str, *, follow: bool = False) -> DataFrame:
         """Process what has arrived, or with ``follow`` go on until stopped, and return the result."""
         self.start(inbox_dir, follow=follow).awaitTermination()
-        return self.result()
+        try:
+            return self.result()
+        except NothingPublished:
+            # No file has arrived yet. An empty batch ahead of the first gives the tables their layout.
+            self._process_and_tidy(self.folder.spark.createDataFrame([], self.source(inbox_dir).schema), -1)
+            return self.result()
 
     def _claim_folder(self) -> None:
-        """Another job's checkpoint and batch numbers would make this one skip rows without a word."""
+        """Another job's checkpoint and batch numbers would make this one silently skip rows."""
         claim, job = self.folder / "_job.json", type(self).__name__
         if not claim.exists():
             claim.write_json({"job": job})

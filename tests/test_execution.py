@@ -18,7 +18,11 @@ from cashweir.plans.silver import open_silver
 from tests.comparing import assert_matches_sql
 from tests.frames import plan_of
 
-READ_ONLY = {name: each for name, each in all_commands().items() if "output_dir" not in signature(each).parameters}
+READ_ONLY = {
+    name: function
+    for name, function in all_commands().items()
+    if {"data_dir", "output_dir"} & set(signature(function).parameters) == {"data_dir"}
+}
 
 
 @pytest.mark.parametrize("name", READ_ONLY)

@@ -16,7 +16,7 @@ from cashweir.operators.ranking import descending, in_first_tile, rank_rows, til
 from cashweir.operators.skew import ROWS_PER_SLICE_SETTING, salted_lookup, with_ordered_slices
 from cashweir.operators.slicers import every_slice
 from tests.comparing import rows_of
-from tests.frames import frame, largest_share
+from tests.frames import frame, largest_share, plan_of
 
 
 def lopsided(spark):
@@ -34,6 +34,11 @@ def test_salted_lookup_is_a_join_without_a_hot_task(shuffling_spark, how):
     assert largest_share(salted) < 0.15 < 1 / 3 <= largest_share(plain)
 
 
+def test_salted_lookup_never_broadcasts_the_rows(spark):
+    few_rows, large_table = lopsided(spark), spark.range(10**9).toDF("key")
+    assert "SortMergeJoin" in plan_of(salted_lookup(few_rows, large_table, "key", spread_by="id"))
+
+
 def test_salted_lookup_refuses_joins_that_would_repeat_table_rows(spark):
     with pytest.raises(ValueError, match="inner or a left"):
         salted_lookup(spark.range(1), spark.range(1), "id", spread_by="id", how="full")

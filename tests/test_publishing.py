@@ -8,7 +8,7 @@ import pytest
 from cashweir.crosscheck import Statements
 from cashweir.errors import ChecksFailed
 from cashweir.jobs.brief import executive_risk_brief
-from cashweir.jobs.gold_views import VIEWS, gold_views_refresh
+from cashweir.jobs.gold_views import VIEWS, gold_views_refresh, query_views
 from cashweir.jobs.lakehouse import Lakehouse, lakehouse_refresh
 from cashweir.jobs.quality_report import data_quality_report
 from cashweir.jobs.release import current_release, deployment_checks
@@ -74,6 +74,8 @@ def test_failed_gate_leaves_the_previous_release_in_place(spark, bank, out):
         deployment_checks(spark, orphaned, out.path, fail_on_checks=True)
     assert current_release(out) == released
     assert rows_of(read(released / "accounts"), "customer_id") == [("C1",)]
+    summary = query_views(spark.newSession(), released.path, "SELECT region, customers FROM executive_risk_summary")
+    assert rows_of(summary) == [("North", 1)]
     assert rows_of(read(out / "deployment_checks").where("status = 'FAIL'")) == [("orphan_accounts", 1, "FAIL", False)]
     assert read(out / "top_50_risk").count() == read(out / "band_distribution").count() == 1
 

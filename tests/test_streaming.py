@@ -75,6 +75,7 @@ def test_daily_totals_count_each_posting_once_and_set_late_ones_aside(spark, ban
 
 def test_reconciliation_follows_both_streams(spark, bank, inbox, out):
     run = partial(stream_reconciliation, spark, bank(bank_accounts=[{}]), inbox.path, out.path)
+    assert run().isEmpty()
     inbox.deliver(BALANCE_SNAPSHOTS, {"closing_balance": 15})
     assert rows_of(run(), "difference", "status") == [(-15, "FAIL")]
 
