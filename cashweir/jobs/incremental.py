@@ -73,11 +73,13 @@ def _by_month(transactions: DataFrame) -> DataFrame:
 class CashflowStore:
     """The stored monthly cash-flow, with how each row was last changed.
 
-    Each version notes the last batch of transactions that it covers, so no batch is ever added twice.
+    Each version notes the last batch of transactions that it covers, so no batch is ever added twice. Every
+    period has a table of its own, because a covered batch may hold postings that another period would count.
     """
 
     def __init__(self, folder: Location, period: Period) -> None:
-        self.table = KeyedTable(folder / "monthly_cashflow", ["customer_id", "month"])
+        of_period = folder / f"{period.first_day}_{period.last_day}"
+        self.table = KeyedTable(of_period / "monthly_cashflow", ["customer_id", "month"])
         self.period = period
 
     def read(self) -> DataFrame:

@@ -14,8 +14,9 @@ from cashweir.operators.integrity import require_unique
 from cashweir.operators.stacking import control_totals, stack
 from cashweir.period import REPORTING_YEAR, Period
 from cashweir.plans.calendar import calendar
+from cashweir.plans.facts import ReportModel
 from cashweir.plans.landing import FIELD_TYPES
-from cashweir.plans.measures import ReportModel, evaluate
+from cashweir.plans.measures import evaluate
 from cashweir.plans.profile import risk_profile
 from cashweir.plans.reconciliation import reconcile
 from cashweir.plans.silver import clean
@@ -112,7 +113,7 @@ def import_model(folder: Location) -> ReportModel:
     tables = {name: read_processed(folder, table) for name, (table, _) in MODEL_TABLES.items()}
     checks = {name: partial(require_unique, tables[name], key) for name, (_, key) in MODEL_TABLES.items() if key}
     concurrently(folder.spark, **checks)
-    return ReportModel(**tables)
+    return ReportModel(**tables, book=tables["profile"])
 
 
 @command

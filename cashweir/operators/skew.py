@@ -23,7 +23,7 @@ PROBES_PER_SLICE = 25
 SLICES_PER_PARTITION = 16
 PARTITION_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
 
-# These bound the two broadcasts to a few megabytes. A key that is not among the hottest 10,000 holds
+# These bound the rows of the two broadcasts. A key that is not among the hottest 10,000 holds
 # less than a ten-thousandth of the rows; when the slices run out, they grow instead.
 MAX_HOT_KEYS = 10_000
 MAX_SLICES = 2**16
@@ -50,6 +50,7 @@ def salted_lookup(rows: DataFrame, table: DataFrame, on: str, *, spread_by: str,
     # Always a left join: an inner one would let Spark broadcast the rows whenever it underestimates them.
     joined = salted.join(copies.withColumn("_found", F.col("_salt")), [on, "_salt"], "left")
     if how == "inner":
+        # The optimizer would turn a plain null test of ``_found`` back into an inner join.
         joined = joined.where(F.isnotnull(on) & F.col("_found").eqNullSafe(F.col("_salt")))
     return joined.drop("_slices", "_salt", "_found")
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from cashweir.commands import command
 from cashweir.functions.columns import named
 from cashweir.functions.text import ascii_lower
-from cashweir.plans.measures import ReportModel, Selection, measure_cells, measure_columns, sums_behind
+from cashweir.plans.facts import ReportModel, Selection, report_model
+from cashweir.plans.measures import measure_cells, measure_columns, sums_behind
 from cashweir.plans.profile import ranked_profile, scored_book
 from cashweir.plans.silver import open_silver
 from cashweir.sources.schemas import REGION_ACCESS
@@ -64,6 +65,5 @@ def entitled_executive_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per user, so that the grants can be checked before a report is published.
     """
-    silver = open_silver(spark, data_dir)
-    model = ReportModel(customers=silver.customers, profile=scored_book(silver))
+    model = report_model(spark, open_silver(spark, data_dir))
     return cards_per_user(model, read_table(spark, data_dir, REGION_ACCESS))

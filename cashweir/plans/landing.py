@@ -21,7 +21,7 @@ FIELD_TYPES = {**TRANSACTIONS.columns, "transaction_date": "date"}
 FIELDS = list(FIELD_TYPES)
 HEADER = ",".join(FIELDS)
 
-# A cast alone would take 1e3 for an amount and round away a third decimal.
+# A cast alone would take 1e3 for an amount and silently lose a third decimal.
 AMOUNT = r"-?[0-9]{1,16}(?:\.[0-9]{1,2})?"
 INTEGER = "-?[0-9]+"
 NUMBER = r"-?[0-9]+(?:\.[0-9]+)?"

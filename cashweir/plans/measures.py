@@ -1,44 +1,25 @@
 """The seventeen report measures, under any groupings and filters.
 
-Every measure is a sum, or a formula over sums. Each sum belongs to one fact, and an attribute groups or
-filters only the facts that its dimension leads to::
-
-    customer -> loan (which also has the risk band)
-    customer -> account -> posting <- date
-                account -> reconciliation
-
-So a month narrows the cash-flow measures but not exposure, and a band narrows exposure but not the number
-of customers. A fact whose dimension row is missing counts in totals, and under null when grouped.
+Every measure is a sum, or a formula over sums, so it can be computed once at a fine grain and rolled up.
+Each sum belongs to one fact; :mod:`cashweir.plans.facts` says which attributes reach it.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashweir.commands import command
 from cashweir.functions.columns import count_total, named
-from cashweir.functions.dates import months_before, year_month
-from cashweir.functions.money import inflows, or_zero, outflows, ratio, total
-from cashweir.functions.scoring import in_arrears, is_high_risk
+from cashweir.functions.dates import year_month
+from cashweir.functions.money import or_zero, ratio, total
 from cashweir.operators.joins import null_safe_join
-from cashweir.operators.skew import salted_lookup
 from cashweir.operators.slicers import every_slice
 from cashweir.period import REPORTING_YEAR, Period
-from cashweir.plans.calendar import calendar
-from cashweir.plans.cashflow import ROLLING_MONTHS, account_holders, account_months
-from cashweir.plans.profile import risk_profile
-from cashweir.plans.reconciliation import reconcile
+from cashweir.plans.cashflow import account_holders, account_months
+from cashweir.plans.facts import FACTS, ReportModel, Selection, report_model
 from cashweir.plans.silver import Silver, open_silver, with_stored_postings
-from cashweir.sources.tables import Tables
-
-CUSTOMER_ATTRIBUTES = ("customer_id", "region", "segment", "vulnerability_flag")
-ACCOUNT_ATTRIBUTES = (*CUSTOMER_ATTRIBUTES, "account_type", "account_status")
-DATE_ATTRIBUTES = ("calendar_date", "calendar_year", "quarter_number", "month_number", "month_name", "year_month")
-LOAN_ATTRIBUTES = (*CUSTOMER_ATTRIBUTES, "risk_band")
-POSTING_ATTRIBUTES = (*ACCOUNT_ATTRIBUTES, *DATE_ATTRIBUTES)
 
 RISK_MEASURES = (
     "total_customers",
@@ -73,148 +54,6 @@ FORMULAS: dict[str, tuple[Callable[..., Column], tuple[str, ...]]] = {
     "model_status": (lambda failures: F.when(failures == 0, "PASS").otherwise("REVIEW"), ("reconciliation_failures",)),
 }
 
-
-class ReportModel(Tables):
-    """The dimensions, each unique on its key, and the facts that the measures read."""
-
-    customers: DataFrame
-    accounts: DataFrame
-    calendar: DataFrame
-    profile: DataFrame
-    transactions: DataFrame
-    reconciliation: DataFrame
-
-
-def report_model(spark: SparkSession, silver: Silver, period: Period = REPORTING_YEAR) -> ReportModel:
-    """The model straight from Silver. Facts that no requested measure reads are never built."""
-    return ReportModel(
-        customers=lambda: silver.customers,
-        accounts=lambda: silver.accounts,
-        calendar=lambda: calendar(spark, period),
-        profile=lambda: risk_profile(silver),
-        transactions=lambda: silver.transactions,
-        reconciliation=lambda: reconcile(silver, count_reversed=True),
-    )
-
-
-@dataclass(frozen=True)
-class Selection:
-    """The attributes to group ``by``, and the values that each attribute in ``where`` may have."""
-
-    by: Sequence[str] = ()
-    where: Mapping[str, Sequence[Any]] = field(default_factory=dict)
-
-    @property
-    def attributes(self) -> list[str]:
-        """Every attribute that is grouped or filtered on."""
-        return list(dict.fromkeys([*self.by, *self.where]))
-
-    def within(self, attributes: Sequence[str]) -> "Selection":
-        """The part of the selection that is about the given attributes."""
-        where = {name: values for name, values in self.where.items() if name in attributes}
-        return Selection([name for name in self.by if name in attributes], where)
-
-    def filter(self, rows: DataFrame) -> DataFrame:
-        """The rows that pass all filters; ``None`` among the values lets nulls through."""
-        for name, values in self.where.items():
-            rows = rows.where(F.col(name).isin(list(values)) | (F.isnull(name) & (None in values)))
-        return rows
-
-
-def _customer_rows(model: ReportModel, selection: Selection) -> DataFrame:
-    return selection.filter(model.customers).withColumn("total_customers", F.lit(1))
-
-
-def _borrower_rows(model: ReportModel, selection: Selection) -> DataFrame:
-    """Loans folded per customer, which turns the distinct counts of customers into sums."""
-    sums = {
-        "total_exposure": total("outstanding_balance"),
-        "exposure_30plus_dpd": total("outstanding_balance", in_arrears()),
-        "score_total": total("risk_score"),
-        "scored_loans": F.count("*"),
-        "high_risk_customers": F.bool_or(is_high_risk()).cast("int"),
-        "vulnerable_high_risk_customers": F.bool_or(is_high_risk() & (F.col("vulnerability_flag") == 1)).cast("int"),
-    }
-    if "top_5pct_flag" in model.profile.columns:
-        sums["top_5pct_exposure"] = total("outstanding_balance", F.col("top_5pct_flag") == 1)
-    grain = dict.fromkeys(["customer_id", *selection.by])
-    return selection.filter(model.profile).groupBy(*grain).agg(*named(sums))
-
-
-def _posting_rows(model: ReportModel, selection: Selection) -> DataFrame:
-    dates, owners = selection.within(DATE_ATTRIBUTES), selection.within(ACCOUNT_ATTRIBUTES)
-    postings = model.transactions
-    if dates.attributes:
-        days = model.calendar.select(F.col("calendar_date").alias("transaction_date"), *dates.attributes)
-        postings = dates.filter(postings.join(F.broadcast(days), "transaction_date", "left"))
-    grain = ["account_id", *dates.by] if owners.attributes else dates.by
-    flows = postings.groupBy(*grain).agg(inflows().alias("inflows"), outflows().alias("outflows"))
-    return _with_owners(flows, model, owners)
-
-
-def _rolling_rows(model: ReportModel, selection: Selection) -> DataFrame:
-    """Each customer's net over the three months up to the last selected day, whatever else dates select."""
-    dates, owners = selection.within(DATE_ATTRIBUTES), selection.within(ACCOUNT_ATTRIBUTES)
-    last_days = dates.filter(model.calendar).groupBy(*dates.by).agg(F.max("calendar_date").alias("last_day"))
-    window = F.sequence(F.date_add(months_before("last_day", ROLLING_MONTHS), 1), "last_day")
-    days = (
-        last_days.select(*dates.by, F.explode(window).alias("transaction_date"))
-        .join(model.calendar.select(F.col("calendar_date").alias("transaction_date")), "transaction_date")
-    )
-    net = "rolling_3m_net_cashflow"
-    per_account = (
-        model.transactions.join(F.broadcast(days), "transaction_date")
-        .groupBy("account_id", *dates.by)
-        .agg(total("amount").alias(net))
-    )
-    grain = list(dict.fromkeys(["customer_id", *selection.by]))
-    improving = (F.col(net) > 0) & F.isnotnull("customer_id")
-    return (
-        _with_owners(per_account, model, Selection(grain, owners.where).within(ACCOUNT_ATTRIBUTES))
-        .groupBy(*grain)
-        .agg(total(net).alias(net))
-        .withColumn("customers_improving", improving.cast("int"))
-    )
-
-
-def _reconciliation_rows(model: ReportModel, selection: Selection) -> DataFrame:
-    failure = (F.col("status") == "FAIL").cast("int").alias("reconciliation_failures")
-    return _with_owners(model.reconciliation.select("account_id", failure), model, selection)
-
-
-def _with_owners(per_account: DataFrame, model: ReportModel, owners: Selection) -> DataFrame:
-    """Add and filter the selected attributes of the account and its customer."""
-    if not owners.attributes:
-        return per_account
-    accounts = model.accounts.select(
-        "account_id", "account_type", F.col("status").alias("account_status"), F.col("customer_id").alias("owner")
-    )
-    customers = model.customers.select(F.col("customer_id").alias("owner"), *CUSTOMER_ATTRIBUTES)
-    described = salted_lookup(accounts, customers, "owner", spread_by="account_id", how="left")
-    return owners.filter(per_account.join(described.select("account_id", *owners.attributes), "account_id", "left"))
-
-
-class Fact(NamedTuple):
-    """How to get a fact's rows for a selection, which attributes reach it, and its counts and amounts."""
-
-    rows: Callable[[ReportModel, Selection], DataFrame]
-    attributes: Sequence[str]
-    counts: Sequence[str] = ()
-    amounts: Sequence[str] = ()
-
-
-FACTS = (
-    Fact(_customer_rows, CUSTOMER_ATTRIBUTES, counts=["total_customers"]),
-    Fact(
-        _borrower_rows,
-        LOAN_ATTRIBUTES,
-        counts=["scored_loans", "high_risk_customers", "vulnerable_high_risk_customers"],
-        amounts=["total_exposure", "exposure_30plus_dpd", "top_5pct_exposure", "score_total"],
-    ),
-    Fact(_posting_rows, POSTING_ATTRIBUTES, amounts=["inflows", "outflows"]),
-    Fact(_rolling_rows, POSTING_ATTRIBUTES, counts=["customers_improving"], amounts=["rolling_3m_net_cashflow"]),
-    Fact(_reconciliation_rows, ACCOUNT_ATTRIBUTES, counts=["reconciliation_failures"]),
-)
 COUNTS = {name for fact in FACTS for name in fact.counts}
 
 
@@ -232,13 +71,14 @@ def measure_columns(measures: Sequence[str]) -> list[Column]:
 
 def measure_cells(model: ReportModel, measures: Sequence[str], selection: Selection) -> DataFrame:
     """The sums behind some measures, for each combination of ``selection.by`` that occurs in their facts."""
-    _validate(measures, selection)
+    if not measures or set(measures) - set(MEASURES):
+        raise ValueError(f"choose measures from {MEASURES}, not {list(measures)}")
     sums = sums_behind(measures)
     parts = []
     for fact in FACTS:
         if wanted := {name: sums[name] for name in (*fact.counts, *fact.amounts) if name in sums}:
             reached = selection.within(fact.attributes)
-            parts.append((reached.by, fact.rows(model, reached).groupBy(*reached.by).agg(*named(wanted))))
+            parts.append((reached.by, fact.rows(model, reached, wanted).groupBy(*reached.by).agg(*named(wanted))))
     # Starting from the finest grain, a coarser fact's value repeats over the groups that cannot reach it.
     (finest, cells), *coarser = sorted(parts, key=lambda part: -len(part[0]))
     if len(finest) < len(selection.by):
@@ -257,15 +97,6 @@ def evaluate(model: ReportModel, measures: Sequence[str] = MEASURES, selection:
     return measure_cells(model, measures, selection).select(*selection.by, *measure_columns(measures))
 
 
-def _validate(measures: Sequence[str], selection: Selection) -> None:
-    if not measures or set(measures) - set(MEASURES):
-        raise ValueError(f"choose measures from {MEASURES}, not {list(measures)}")
-    if unknown := set(selection.attributes) - {*LOAN_ATTRIBUTES, *POSTING_ATTRIBUTES}:
-        raise ValueError(f"no dimension has the attributes {sorted(unknown)}")
-    if any(isinstance(values, str) for values in selection.where.values()):
-        raise ValueError("give each filter a list of values")
-
-
 def risk_slices(model: ReportModel, measures: Sequence[str] = RISK_MEASURES) -> DataFrame:
     """Customer and credit-risk measures under every combination of the region and segment slicers."""
     slicers = {"by_region": "region", "by_segment": "segment"}

@@ -14,7 +14,8 @@ from cashweir.operators.stacking import stack
 from cashweir.period import REPORTING_YEAR, Period
 from cashweir.plans.calendar import calendar
 from cashweir.plans.executive import customer_standings, regional_summary
-from cashweir.plans.measures import ReportModel, evaluate
+from cashweir.plans.facts import ReportModel
+from cashweir.plans.measures import evaluate
 from cashweir.plans.profile import scored_book
 from cashweir.plans.reconciliation import with_movements
 from cashweir.plans.silver import Silver, open_silver, original_transactions, with_id
@@ -127,7 +128,7 @@ def tie_out(silver: Silver, period: Period = REPORTING_YEAR) -> DataFrame:
         "risk_profile": book.agg(*of_loans),
         "loan_extract": silver.loans.agg(*of_loans),
         "report_cards": evaluate(
-            ReportModel(customers=silver.customers, profile=book), ["total_customers", "total_exposure"]
+            ReportModel(customers=silver.customers, book=book), ["total_customers", "total_exposure"]
         ),
         "executive_summary": summary.agg(count_total("customers"), total("exposure")),
     }

@@ -39,7 +39,8 @@ class Tables:
 
     def replace(self, **sources: Source) -> Self:
         """The same set with some tables swapped, usually for their stored copies."""
-        return type(self)(**{**self._sources, **sources})
+        shared = {name: partial(self.__getitem__, name) for name in self._sources}
+        return type(self)(**shared | sources)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:

@@ -57,7 +57,7 @@ def sample_bank() -> str:
 
 @pytest.fixture(scope="session")
 def larger_bank() -> str:
-    """Enough rows to judge estimates and models by."""
+    """Enough rows to measure the accuracy of estimates and models."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -12,6 +12,7 @@ from cashweir.jobs.incremental import (
     incremental_transaction_load,
 )
 from cashweir.jobs.upserts import BalanceHistory, CustomerDimension, balance_snapshot_upsert, customer_dimension_upsert
+from cashweir.period import Period
 from tests.banks import landed, line
 from tests.comparing import rows_of
 from tests.faults import stopped_before_publishing
@@ -62,6 +63,13 @@ def test_back_dated_posting_updates_later_averages_even_after_a_stop(spark, bank
     assert CashflowStore(out, OPEN_PERIOD).table.latest().count() == 4
 
 
+def test_longer_period_counts_postings_that_were_loaded_before_it_was_asked_for(spark, bank, out):
+    data = bank(bank_customers=[{}], bank_accounts=[{}], landing_lines=landed("a.csv", line("T1", "2026-08-01", 5)))
+    assert incremental_cashflow_refresh(spark, data, out.path).isEmpty()
+    longer = incremental_cashflow_refresh(spark, data, out.path, Period.parse("2025-07-01/2026-08-31"))
+    assert rows_of(longer, "year_month", "inflows") == [("2026-08", 5)]
+
+
 def test_held_file_blocks_no_other_and_is_published_once_it_passes(spark, bank, out):
     files = landed("good.csv", line("T1")) + landed("early.csv", line("T2"), line("T3", account_id="A2"))
     outcome = ["file_name", "status", "published_rows"]

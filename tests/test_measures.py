@@ -7,8 +7,7 @@ import pytest
 
 from cashweir.crosscheck import Statements
 from cashweir.period import REPORTING_YEAR, month_start
-from cashweir.plans.measures import MEASURES, Selection, evaluate, measure_on_demand, report_model
-from cashweir.plans.silver import open_silver
+from cashweir.plans.measures import MEASURES, measure_on_demand
 from tests.comparing import assert_same_rows, sql_rows
 
 CUSTOMER = ["customer_id", "region", "segment", "vulnerability_flag"]
@@ -118,20 +117,28 @@ def test_dimensions_filter_only_the_facts_they_lead_to(spark, awkward_bank, fact
     assert_same_rows(cells, [(*group, *by_hand(facts, each)) for group, each in zip(groups, in_group, strict=True)])
 
 
+def test_daily_rolling_measure_agrees_with_the_daily_trend_line(spark, awkward_bank):
+    name = "rolling_3m_net_cashflow"
+    line = sql_rows(Statements()["daily_rolling_3m_cashflow"], awkward_bank)
+    measured = dict(measure_on_demand(spark, awkward_bank, [name], ["calendar_date"], {"region": ["South"]}).collect())
+    expected = {row["calendar_date"]: row[name] for row in line if row["region"] == "South"}
+    assert dict.fromkeys(expected, 0) | measured == expected and any(expected.values())
+
+
 def test_measure_reads_only_its_own_fact(spark, sample_bank):
-    customers = evaluate(report_model(spark, open_silver(spark, sample_bank)), ["total_customers"])
+    customers = measure_on_demand(spark, sample_bank, ["total_customers"], by=[])
     assert [file.rpartition("/")[2] for file in customers.inputFiles()] == ["bank_customers.parquet"]
 
 
 @pytest.mark.parametrize(
-    ("measures", "selection", "complaint"),
+    ("measure", "by", "where", "complaint"),
     [
-        (["profit"], Selection(), "choose measures"),
-        (["inflows"], Selection(["colour"]), "no dimension"),
-        (["total_customers"], Selection(["year_month"]), "never linked"),
-        (["inflows"], Selection(where={"region": "North"}), "list of values"),
+        ("profit", [], {}, "choose measures"),
+        ("inflows", ["colour"], {}, "no dimension"),
+        ("total_customers", ["year_month"], {}, "never linked"),
+        ("inflows", [], {"region": "North"}, "list of values"),
     ],
 )
-def test_impossible_requests_are_explained(spark, empty_bank, measures, selection, complaint):
+def test_impossible_requests_are_explained(spark, empty_bank, measure, by, where, complaint):
     with pytest.raises(ValueError, match=complaint):
-        evaluate(report_model(spark, open_silver(spark, empty_bank)), measures, selection)
+        measure_on_demand(spark, empty_bank, [measure], by, where)

@@ -133,5 +133,5 @@ def test_table_that_others_wait_for_is_built_once(spark):
         return spark.range(1)
 
     tables = Tables(base=base, left=lambda: tables.base, right=lambda: tables.base, unused=base)
-    tables.build(spark, ["left", "right"])
+    tables.replace(extra=spark.range(2)).build(spark, ["base", "left", "right"])
     assert builds == ["base"]
