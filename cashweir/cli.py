@@ -36,6 +36,24 @@ OPTION_STYLES: dict[type, dict[str, Any]] = {
     Mapping: {"type": json.loads, "metavar": "JSON"},
 }
 
+# What the parameters mean that several commands share. The others are explained by their command.
+MEANINGS = {
+    "data_dir": "folder of raw Parquet tables",
+    "input_dir": "folder of CSV tables",
+    "landing_dir": "folder into which text files are moved",
+    "inbox_dir": "folder with a subfolder of Parquet deliveries per table",
+    "output_dir": "where the job keeps its tables; without it, they are discarded at the end",
+    "period": "the days to report on",
+    "as_of": "the day to report on",
+    "stamped": "whether the extracts have row_id and load_date",
+    "multiline": "whether values may hold line breaks, which keeps a file from being split",
+    "fail_on_checks": f"whether a failed check ends the command with code {CHECKS_FAILED}",
+    "follow": "whether to keep waiting for new files",
+    "late_after_days": "a posting loaded more than this many days after its date is late",
+    "horizon_days": "a default counts if it comes within this many days of a score",
+    "last_training_month": "as yyyy-MM",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit code."""
@@ -76,11 +94,11 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     kind = parameter.annotation
     if isinstance(kind, UnionType):
         kind, _ = get_args(kind)
-    if parameter.default is parameter.empty:
-        presence = {"required": True}
-    else:
-        presence = {"default": parameter.default, "help": f"default: {parameter.default}"}
-    parser.add_argument(f"--{parameter.name.replace('_', '-')}", **OPTION_STYLES[get_origin(kind) or kind], **presence)
+    required = parameter.default is parameter.empty
+    default = None if required else parameter.default
+    meaning = MEANINGS.get(parameter.name, "") + ("" if default is None else f" (default: {default})")
+    flag, style = f"--{parameter.name.replace('_', '-')}", OPTION_STYLES[get_origin(kind) or kind]
+    parser.add_argument(flag, required=required, default=default, help=meaning, **style)
 
 
 def _add_shared_options(parser: argparse.ArgumentParser) -> None:
@@ -88,8 +106,8 @@ def _add_shared_options(parser: argparse.ArgumentParser) -> None:
     shared.add_argument("--master", help="such as local[8]; leave it out under spark-submit")
     shared.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="for Spark")
     shared.add_argument("--save-to", metavar="FOLDER", help="write all rows of the result here")
-    shared.add_argument("--format", choices=WRITERS, default="parquet", help="of --save-to; default: parquet")
-    shared.add_argument("--show", type=int, default=20, metavar="N", help="rows of the result to print; default: 20")
+    shared.add_argument("--format", choices=WRITERS, default="parquet", help="of --save-to (default: parquet)")
+    shared.add_argument("--show", type=int, default=20, metavar="N", help="rows of the result to print (default: 20)")
 
 
 def _setting(text: str) -> tuple[str, str]:

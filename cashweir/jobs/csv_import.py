@@ -30,14 +30,20 @@ def policy_bands(spark: SparkSession) -> DataFrame:
 
 @command
 def import_extracts(
-    spark: SparkSession, input_dir: str, output_dir: str, stamped: bool = True, as_of: date = REPORTING_YEAR.last_day
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    *,
+    stamped: bool = True,
+    multiline: bool = True,
+    as_of: date = REPORTING_YEAR.last_day,
 ) -> DataFrame:
     """Store five CSV extracts, typed but not cleaned, as a folder that other commands take as ``data_dir``.
 
     The loan book has no date of its own, so it also becomes a loan history with one snapshot, dated
     ``as_of``. The band table comes from the scoring policy. Returns each stored table's row count.
     """
-    extracts = read_csv_extracts(spark, input_dir, stamped=stamped)
+    extracts = read_csv_extracts(spark, input_dir, stamped=stamped, multiline=multiline)
     raw = extracts.replace(
         loan_snapshots=extracts[LOANS.name].withColumn("snapshot_date", F.lit(as_of)).select(*LOAN_SNAPSHOTS.layout),
         risk_bands=policy_bands(spark),

@@ -118,14 +118,20 @@ def import_model(folder: Location) -> ReportModel:
 
 @command
 def processed_model_build(
-    spark: SparkSession, input_dir: str, output_dir: str, stamped: bool = True, period: Period = REPORTING_YEAR
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    *,
+    stamped: bool = True,
+    multiline: bool = True,
+    period: Period = REPORTING_YEAR,
 ) -> DataFrame:
     """Turn five CSV extracts into eight processed CSV tables and the quality report.
 
     Returns each table's row count and control total, measured on the written files.
     """
     out = Location(spark, output_dir)
-    raw = read_csv_extracts(spark, input_dir, stamped=stamped)
+    raw = read_csv_extracts(spark, input_dir, stamped=stamped, multiline=multiline)
     silver = clean(raw)
     # Several outputs read these, so the first to need one parses and deduplicates it for all.
     shared = {name: partial(materialize, silver[name]) for name in ("customers", "accounts", "loans", "transactions")}

@@ -19,7 +19,9 @@ def bronze_to_silver(
     input_dir: str,
     output_dir: str,
     expected_customers: int,
+    *,
     stamped: bool = True,
+    multiline: bool = True,
     fail_on_checks: bool = True,
 ) -> DataFrame:
     """Clean four CSV extracts, reconcile every account, write five Parquet tables and check them.
@@ -28,7 +30,7 @@ def bronze_to_silver(
     looked into. Returns the reconciliation, or raises ``ChecksFailed`` if ``fail_on_checks``.
     """
     out = Location(spark, output_dir)
-    cleaned = clean(read_csv_extracts(spark, input_dir, stamped=stamped))
+    cleaned = clean(read_csv_extracts(spark, input_dir, stamped=stamped, multiline=multiline))
     tables = store_all(
         out,
         dim_customer=cleaned.customers,

@@ -33,6 +33,16 @@ def test_unstamped_extract_is_numbered_in_file_order(spark, tmp_path):
     assert rows_of(rows, "row_id", "account_id", "closing_balance") == [(1, "A\n1", 1.5), (2, "A2", None)]
 
 
+def test_extract_without_line_breaks_is_read_by_many_tasks_and_keeps_its_order(spark, tmp_path):
+    lines = ["snapshot_date,account_id,closing_balance", *(f"2026-06-30,A{number},1" for number in range(1, 301))]
+    (tmp_path / "balance_snapshots.csv").write_text("\n".join(lines))
+    folder = Location(spark.newSession(), str(tmp_path))
+    folder.spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    rows = read_csv_extract(folder, BALANCE_SNAPSHOTS, stamped=False, multiline=False)
+    assert len(rows.inputFiles()) > 4
+    assert rows_of(rows, "row_id", "account_id") == [(number, f"A{number}") for number in range(1, 301)]
+
+
 @pytest.mark.parametrize(
     ("text", "complaint"),
     [
