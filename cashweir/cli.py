@@ -42,7 +42,7 @@ MEANINGS = {
     "input_dir": "folder of CSV tables",
     "landing_dir": "folder into which text files are moved",
     "inbox_dir": "folder with a subfolder of Parquet deliveries per table",
-    "output_dir": "where the job keeps its tables; without it, they are discarded at the end",
+    "output_dir": "where the job keeps its tables, quarantines and reports",
     "period": "the days to report on",
     "as_of": "the day to report on",
     "stamped": "whether the extracts have row_id and load_date",

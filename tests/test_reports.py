@@ -3,7 +3,10 @@
 from datetime import date
 from decimal import Decimal
 
-from cashweir.period import Period
+import pytest
+
+from cashweir.crosscheck import Statements
+from cashweir.period import REPORTING_YEAR, Period
 from cashweir.plans import (
     access,
     calendar,
@@ -19,7 +22,7 @@ from cashweir.plans import (
     support,
 )
 from tests.banks import landed, line
-from tests.comparing import rows_of
+from tests.comparing import assert_same_rows, rows_of, sql_rows
 
 ONE_CUSTOMER = {"bank_customers": [{}], "bank_accounts": [{}]}
 
@@ -142,6 +145,16 @@ def test_monthly_scores_look_back_twelve_months_and_never_ahead(spark, bank):
     assert scores == [("2025-07", 0.5), ("2025-08", 50), ("2025-09", 0.25)]
 
 
+@pytest.mark.parametrize("period", ["2023-01-01/2026-06-30", "2025-10-15/2025-10-31"])
+def test_score_of_a_month_does_not_depend_on_the_period_around_it(spark, awkward_bank, period):
+    period = Period.parse(period)
+    usual = sql_rows(Statements()["monthly_loan_scores"], awkward_bank)
+    expected = [tuple(row.values()) for row in usual if period.first_day <= row["snapshot_date"] <= period.last_day]
+    scores = history.monthly_loan_scores(spark, awkward_bank, period=period)
+    assert expected
+    assert_same_rows(scores.where(REPORTING_YEAR.contains("snapshot_date")).collect(), expected)
+
+
 def test_review_list_stops_at_fifty_even_among_ties(spark, bank):
     ids = [f"C{number:04d}" for number in range(1100)]
     data = bank(

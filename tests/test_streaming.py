@@ -56,6 +56,20 @@ def test_repeat_is_dropped_however_late_it_comes(spark, inbox, out):
     assert rows_of(TransactionCleaner(out).quarantine.read(), "amount") == [(5,)]
 
 
+def test_running_stream_picks_up_a_file_once_it_has_its_final_name(spark, inbox, out):
+    job = LandingValidator(out)
+    query = job.start(inbox.path)
+    try:
+        inbox.land("_a.csv", HEADER, line("T1"))
+        query.processAllAvailable()
+        assert not job.accepted.batches()
+        (inbox.folder / "_a.csv").rename(inbox.folder / "a.csv")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(job.result()) == [("a.csv", "accepted", 1, 10)]
+
+
 def test_daily_totals_count_each_posting_once_and_set_late_ones_aside(spark, bank, inbox, out):
     run = partial(stream_daily_cashflow, spark, bank(bank_customers=[{}], bank_accounts=[{}]), inbox.path, out.path)
     future = {"transaction_id": "T2", "account_id": "unknown", "amount": 1, "transaction_date": "2099-01-01"}
