@@ -26,6 +26,7 @@ from cashweir.sources.location import Location
 from cashweir.sources.schemas import ACCOUNTS, BALANCE_SNAPSHOTS, CUSTOMERS, LOANS, RATE, ddl
 from cashweir.sources.scratch import materialize
 from cashweir.sources.tables import store
+from cashweir.sources.warehouse import DIM_DATE
 
 
 class Layout(NamedTuple):
@@ -39,18 +40,7 @@ class Layout(NamedTuple):
 PROCESSED = {
     "dim_customer": Layout(CUSTOMERS.columns, "annual_income"),
     "dim_account": Layout(ACCOUNTS.columns, "opening_balance"),
-    "dim_date": Layout(
-        {
-            "date_key": "int",
-            "calendar_date": "date",
-            "calendar_year": "int",
-            "month_number": "int",
-            "month_name": "string",
-            "year_month": "string",
-            "quarter_number": "int",
-        },
-        "date_key",
-    ),
+    "dim_date": Layout(DIM_DATE.columns, "date_key"),
     "fact_loan_snapshot": Layout(LOANS.columns, "outstanding_balance"),
     "fact_transaction": Layout(FIELD_TYPES, "amount"),
     "fact_balance_snapshot": Layout({**BALANCE_SNAPSHOTS.columns, "row_id": "bigint"}, "closing_balance"),

@@ -12,8 +12,8 @@ WITH postings AS (
         sum(greatest(amount, 0))::DECIMAL(28, 2) AS inflows,
         sum(greatest(-amount, 0))::DECIMAL(28, 2) AS outflows,
         sum(amount)::DECIMAL(28, 2) AS net_cashflow,
-        avg(net_cashflow) OVER three AS rolling_3m_avg_net,
-        avg(outflows) OVER six AS rolling_6m_avg_outflows,
+        sum(net_cashflow) OVER three / count(*) OVER three AS rolling_3m_avg_net,
+        sum(outflows) OVER six / count(*) OVER six AS rolling_6m_avg_outflows,
         [inflows, outflows, sum(net_cashflow) OVER three * (60 // count(*) OVER three),
             sum(outflows) OVER six * (60 // count(*) OVER six)] AS exact_figures
     FROM postings

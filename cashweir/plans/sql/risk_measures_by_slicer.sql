@@ -9,7 +9,7 @@ SELECT
     high_risk_customers / nullif(total_customers, 0) AS high_risk_rate,
     coalesce(sum(outstanding_balance) FILTER (days_past_due >= 30), 0)::DECIMAL(28, 2) AS exposure_30plus_dpd,
     exposure_30plus_dpd / nullif(total_exposure, 0) AS exposure_30plus_dpd_pct,
-    avg(risk_score) AS average_risk_score,
+    sum(risk_score) / count(risk_score) AS average_risk_score,
     coalesce(sum(outstanding_balance) FILTER (top_5pct_flag = 1), 0)::DECIMAL(28, 2) AS top_5pct_exposure,
     count(DISTINCT customer_id) FILTER (risk_score >= 60 AND c.vulnerability_flag = 1)
         AS vulnerable_high_risk_customers

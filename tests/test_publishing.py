@@ -13,11 +13,13 @@ from cashweir.jobs.lakehouse import Lakehouse, lakehouse_refresh
 from cashweir.jobs.quality_report import data_quality_report
 from cashweir.jobs.release import current_release, deployment_checks
 from cashweir.jobs.snapshot import silver_snapshot
-from cashweir.jobs.star_load import STAR, star_dim_customer, star_schema_load
+from cashweir.jobs.star_load import load_summary, load_table, star_dim_customer, star_schema_load, star_tables
 from cashweir.models.validation import score_backtest
 from cashweir.plans.cashflow import customer_monthly_cashflow
+from cashweir.plans.star import customer_candidates
 from cashweir.sources.schemas import Extract
 from cashweir.sources.tables import read_raw, store
+from cashweir.sources.warehouse import DIM_CUSTOMER, STAR
 from tests.banks import STANDARD_BANDS
 from tests.comparing import assert_matches_sql, rows_of
 from tests.frames import plan_of
@@ -33,9 +35,10 @@ def read(location):
 def test_star_load_accounts_for_every_raw_row(spark, awkward_bank, out):
     star_schema_load(spark, awkward_bank, out.path)
     raw = read_raw(spark, awkward_bank)
-    for name, table in STAR.items():
+    for table in STAR:
+        assert read(out / table.name).dtypes == list(table.columns.items())
         if isinstance(table.source, Extract):
-            source = raw[table.source.name]
+            name, source = table.name, raw[table.source.name]
             quarantines = [out / "repeated_rows" / name, out / "refused_rows" / name]
             set_aside = [row for folder in quarantines for row in rows_of(read(folder), "reason", *source.columns)]
             raw_rows = set(rows_of(source))
@@ -43,6 +46,20 @@ def test_star_load_accounts_for_every_raw_row(spark, awkward_bank, out):
             assert len({row[1] for row in set_aside}) == len(set_aside) == len(raw_rows) - read(out / name).count()
 
 
+def test_star_summary_finds_keys_that_their_dimension_lacks(spark, bank, out):
+    raw = read_raw(spark, bank(**SOUND, bank_transactions=[{"amount": 1}, {"amount": 2}]))
+    tables = star_tables(raw, out)
+    summary = load_summary(raw, tables.replace(star_dim_account=tables.star_dim_account.limit(0)))
+    assert rows_of(summary.where("dangling_keys > 0"), "table_name", "dangling_keys") == [("star_fact_transaction", 2)]
+
+
+def test_repeated_surrogate_key_is_never_loaded(spark, bank, out):
+    raw = read_raw(spark, bank(bank_customers=[{"row_id": 1}, {"row_id": 1, "customer_id": "C2"}]))
+    with pytest.raises(ChecksFailed, match="customer_key is not a key"):
+        load_table(DIM_CUSTOMER, customer_candidates(raw.bank_customers), raw, out)
+    assert not (out / DIM_CUSTOMER.name).exists()
+
+
 def test_surrogate_key_outlives_a_reload_with_newer_records(spark, bank, out):
     first = [{"customer_id": "C5"}, {"customer_id": "C6"}, {"customer_id": " "}]
     keys = dict(rows_of(star_dim_customer(spark, bank(bank_customers=first), out.path), "customer_id", "customer_key"))
