@@ -11,11 +11,13 @@ from cashweir.jobs.brief import executive_risk_brief
 from cashweir.jobs.gold_views import VIEWS, gold_views_refresh, query_views
 from cashweir.jobs.lakehouse import Lakehouse, lakehouse_refresh
 from cashweir.jobs.quality_report import data_quality_report
-from cashweir.jobs.release import current_release, deployment_checks
+from cashweir.jobs.release import current_release, deployment_checks, release_gates
 from cashweir.jobs.snapshot import silver_snapshot
 from cashweir.jobs.star_load import load_summary, load_table, star_dim_customer, star_schema_load, star_tables
 from cashweir.models.validation import score_backtest
 from cashweir.plans.cashflow import customer_monthly_cashflow
+from cashweir.plans.executive import customer_standings
+from cashweir.plans.silver import clean
 from cashweir.plans.star import customer_candidates
 from cashweir.sources.schemas import Extract
 from cashweir.sources.tables import read_raw, store
@@ -81,6 +83,15 @@ def test_views_have_the_rows_of_their_reports_and_follow_the_stored_tables(spark
     assert rows_of(session.table("customer_risk_ranking"), "customer_id", "risk_rank_dense") == [("C0", 1)]
 
 
+def test_every_gate_can_fail(spark, bank):
+    faults = {"bank_transactions": [{}], "balance_snapshots": [{"closing_balance": 1}], "risk_bands": []}
+    raw = read_raw(spark, bank(**SOUND | faults | {"bank_accounts": [{"customer_id": None}]}))
+    silver = clean(raw)
+    doubled = silver.replace(transactions=silver.transactions.unionByName(silver.transactions))
+    gates = release_gates(doubled, customer_standings(silver), raw.risk_bands)
+    assert rows_of(gates, "failures", "status", "released") == [(1, "FAIL", False)] * 4
+
+
 def test_failed_gate_leaves_the_previous_release_in_place(spark, bank, out):
     assert current_release(out) is None
     assert all(row.released for row in deployment_checks(spark, bank(**SOUND), out.path).collect())
