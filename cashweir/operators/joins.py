@@ -1,10 +1,21 @@
-"""Joins in which null is a key value like any other, as it is in a ``groupBy``."""
+"""Joins in which null is a key value like any other, and broadcasts behind a check of their size."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Some hundred megabytes as a hash table, for rows of a few keys.
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(keys: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """Count narrow rows, and have them broadcast if there are at most ``limit``. More are joined by a shuffle.
+
+    Spark's own check may come too late: by then the large side of the join has been shuffled.
+    """
+    return F.broadcast(keys) if keys.count() <= limit else keys
+
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Like ``left.join(right, on, how)``, but a null key matches a null key. It stays an equi-join."""

@@ -31,6 +31,11 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def qualified(self) -> str:
+        """The full path, with the file system that it is on."""
+        system, path = self._hadoop()
+        return system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         system, path = self._hadoop()
@@ -87,7 +92,10 @@ class Location:
 
     def write_json(self, record: Mapping[str, Any]) -> None:
         """Write one small record as this file, replacing the previous one."""
-        content = json.dumps(record, default=str).encode() + b"\n"
+        self.write_bytes(json.dumps(record, default=str).encode() + b"\n")
+
+    def write_bytes(self, content: bytes) -> None:
+        """Write a small file, replacing the previous one."""
         system, path = self._hadoop()
         stream = system.create(path, True)
         try:

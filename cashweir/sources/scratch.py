@@ -21,13 +21,13 @@ _local_folder_lock = Lock()
 
 def new_scratch(spark: SparkSession) -> Location:
     """A folder that no other run uses."""
-    return Location(spark, _open_space.get() or _shared_folder(spark)) / f"cashweir-{uuid.uuid4().hex}"
+    return Location(spark, _open_space.get() or shared_folder(spark)) / f"cashweir-{uuid.uuid4().hex}"
 
 
 @contextmanager
 def working_space(spark: SparkSession) -> Iterator[None]:
     """Give back all scratch space taken inside the block when it ends. Use its DataFrames before then."""
-    with Location(spark, _shared_folder(spark)).temporary_folder() as space:
+    with Location(spark, shared_folder(spark)).temporary_folder() as space:
         token = _open_space.set(space.path)
         try:
             yield
@@ -45,7 +45,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     return create(rows, new_scratch(rows.sparkSession))
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors reach. Only a session on one machine may leave it unset."""
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
