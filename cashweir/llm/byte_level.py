@@ -78,7 +78,8 @@ class ByteLevelVocabulary:
         present = sorted((token for token in self.special if token in data), key=len, reverse=True)
         pattern = re.compile(b"|".join(map(re.escape, present)))
         bounds = pairwise(offsets.tolist()) if present else ()
-        return np.array([match.span() for text in bounds for match in pattern.finditer(data, *text)], int).reshape(-1, 2)
+        spans = [match.span() for start, end in bounds for match in pattern.finditer(data, start, end)]
+        return np.array(spans, int).reshape(-1, 2)
 
     def _kinds(self, characters: np.ndarray) -> np.ndarray:
         kinds = self._kind_of.take(characters)
@@ -124,6 +125,7 @@ def _cuts(characters: np.ndarray, kinds: np.ndarray, walls: np.ndarray) -> np.nd
 
 def _require_plain_scheme(specification: dict, path: str) -> None:
     model, splitter = specification["model"], specification["pre_tokenizer"] or {}
+    added = specification["added_tokens"]
     plain = (
         model.get("type", "BPE") == "BPE"
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")))
@@ -131,7 +133,7 @@ def _require_plain_scheme(specification: dict, path: str) -> None:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(token[flag] for token in specification["added_tokens"] for flag in ("single_word", "lstrip", "rstrip"))
+        and not any(token[flag] for token in added for flag in ("single_word", "lstrip", "rstrip"))
     )
     if not plain:
         raise ValueError(f"{path} is not a plain byte-level BPE vocabulary")

@@ -63,7 +63,8 @@ def format_chats(
         ordered = sectioned.repartition("conv_id", "section")
         ordered = ordered.sortWithinPartitions("conv_id", "section", F.asc_nulls_last("turn"), "role", "text")
         write = partial(_render_parts, template, trained_roles, turns_per_part)
-        return map_batches(ordered.select("conv_id", "section", "role", "text"), write, PARTS).withColumn("whole", F.lit(whole))
+        parts = map_batches(ordered.select("conv_id", "section", "role", "text"), write, PARTS)
+        return parts.withColumn("whole", F.lit(whole))
 
     rows = rows.withColumn("section", F.lit(0))
     if long_ids.isEmpty():
@@ -75,7 +76,7 @@ def format_chats(
 
 
 def read_back(parts: DataFrame, template: ChatTemplate) -> DataFrame:
-    """Audit the output of :func:`format_chats` from its text and spans alone: one row of ``READ_BACK`` per conversation.
+    """Audit the output of :func:`format_chats` from its text and spans alone, with one row per conversation.
 
     ``turns_sha256`` digests role, line feed, text and line feed of every parsed turn. ``loss_chars`` and
     ``loss_sha256`` describe the unescaped text under the mask. A digest is sequential, so the parts of a long

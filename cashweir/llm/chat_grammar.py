@@ -14,6 +14,7 @@ from functools import cached_property
 from typing import NamedTuple
 
 ESCAPE = re.compile(r"\\u\{((?:10|[0-9a-f])?[0-9a-f]{1,4})\}")
+USUAL_LABELS = {"system": "System", "user": "User", "assistant": "Assistant"}
 
 
 class MalformedChat(ValueError):
@@ -41,7 +42,7 @@ class ChatTemplate:
     opening: str = "### "
     separator: str = ": "
     closing: str = "</turn>"
-    labels: Mapping[str, str] = field(default_factory=lambda: {role: role.title() for role in ("system", "user", "assistant")})
+    labels: Mapping[str, str] = field(default_factory=USUAL_LABELS.copy)
 
     def render(self, turns: Sequence[Turn]) -> tuple[str, Parsed]:
         """A text that parses to exactly these turns, and that parse. Only turns that conflict are escaped."""

@@ -53,8 +53,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
 
     hits = scanned.select("row", F.inline("fingerprints")).join(of_items.select("hash").distinct(), "hash", "left_semi")
     item_windows = _extend(of_items).select("window", "item_id").distinct()
-    found = _extend(hits).join(item_windows, "window").groupBy("row")
-    found = found.agg(F.collect_set(F.struct("start", "width")).alias("windows"), F.collect_set("item_id").alias("items"))
+    found = (
+        _extend(hits)
+        .join(item_windows, "window")
+        .groupBy("row")
+        .agg(F.collect_set(F.struct("start", "width")).alias("windows"), F.collect_set("item_id").alias("items"))
+    )
     covered = F.transform("windows", lambda each: F.sequence(each.start, each.start + each.width - 1))
     found = found.select("row", "items", F.sort_array(F.array_distinct(F.flatten(covered))).alias("hit"))
 

@@ -42,7 +42,8 @@ class ShiftedCurves:
         self._projections = np.linalg.qr(rotations).Q
         projected = points @ self._projections
         self._spreads = np.maximum(projected.std(axis=1), 1e-9)
-        self._centres = projected.mean(axis=1) + self._spreads * random.uniform(-MAX_SHIFT, MAX_SHIFT, self._spreads.shape)
+        shifts = random.uniform(-MAX_SHIFT, MAX_SHIFT, self._spreads.shape)
+        self._centres = projected.mean(axis=1) + self._spreads * shifts
 
     def keys(self, vectors: np.ndarray, as_queries: bool) -> np.ndarray:
         """One row of keys per curve. A point outside the grid counts as on its edge."""

@@ -97,7 +97,8 @@ def drop_near_duplicates(docs: DataFrame, words_per_shingle: int = 5, threshold:
 
 def _representatives(candidates: DataFrame) -> DataFrame:
     same_in_all = [F.first(name).alias(name) for name in ("n_shingles", "n_shared", "tokens", "homes")]
-    return candidates.groupBy("identity").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *same_in_all)
+    equal_sets = candidates.groupBy("identity")
+    return equal_sets.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *same_in_all)
 
 
 def _or_zero(name: str) -> Column:
@@ -119,8 +120,8 @@ class _Tiling:
 
     def components(self) -> DataFrame:
         """``identity`` and ``component`` of each set."""
-        homes = self._members.groupBy("home").agg(self._chunks(F.sum("load")).alias("chunks"), F.count("*").alias("sets"))
-        homes = materialize(homes.where(F.col("sets") > 1).drop("sets"))
+        homes = self._members.groupBy("home").agg(F.sum("load").alias("load"), F.count("*").alias("sets"))
+        homes = materialize(homes.where(F.col("sets") > 1).select("home", self._chunks(F.col("load")).alias("chunks")))
         roots = self._connect(self._single_chunks(self._members.join(homes, "home")))
         labels = _relabel(self._labels, roots)
 

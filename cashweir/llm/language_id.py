@@ -68,7 +68,7 @@ def learn_dictionaries(labelled: DataFrame, sample_texts: int = 2_000, passages:
 
 
 def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.01) -> DataFrame:
-    """Compress each whole ``text``, in lower case, with every dictionary. Add ``lang_pred``, ``score`` and ``rejected``.
+    """Compress each whole ``text``, in lower case, with every dictionary, and add the verdict in three columns.
 
     ``lang_pred`` is the language with the smallest result; of equals, the first by name. ``score`` is its margin: the
     share of the runner-up's bytes that it saves. Coding without any dictionary also competes for runner-up, so a
@@ -98,7 +98,8 @@ class _Coders:
         """Compressed bytes, with one row per compressor and one column per text."""
         encoded = (text.lower().encode() for text in texts)
         framed = [[text[start : start + FRAME_BYTES] for start in range(0, len(text), FRAME_BYTES)] for text in encoded]
-        return np.array([[sum(map(len, map(each.compress, frames))) for frames in framed] for each in self._compressors])
+        coders = [compressor.compress for compressor in self._compressors]
+        return np.array([[sum(len(code(frame)) for frame in frames) for frames in framed] for code in coders])
 
     @cached_property
     def _compressors(self) -> list[zstandard.ZstdCompressor]:

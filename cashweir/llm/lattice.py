@@ -36,11 +36,12 @@ class PieceVocabulary:
         model = SentencePieceProcessor(model_file=path)
         reserved = (model.is_unknown, model.is_control, model.is_unused, model.is_byte)
         ordinary = (piece for piece in range(len(model)) if not any(test(piece) for test in reserved))
-        return cls({model.id_to_piece(each).replace(WORD_MARK, " ").encode(): model.get_score(each) for each in ordinary})
+        scores = {model.id_to_piece(piece): model.get_score(piece) for piece in ordinary}
+        return cls({piece.replace(WORD_MARK, " ").encode(): score for piece, score in scores.items()})
 
     @cached_property
     def trie(self) -> tuple[pd.Index, np.ndarray]:
-        """The branches, and each node's piece or -1. Entry ``i``, ``node * ALPHABET + byte``, leads to node ``i + 1``."""
+        """The branches, and each node's piece or -1. Branch i, ``node * ALPHABET + byte``, leads to node i + 1."""
         beginnings = sorted({piece[:end] for piece in self.pieces for end in range(len(piece) + 1)})
         node_of = {beginning: node for node, beginning in enumerate(beginnings)}
         piece_at = np.full(len(beginnings), -1)

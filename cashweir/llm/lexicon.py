@@ -99,5 +99,5 @@ def _sum_common_terms(split: Splitter, shared_common: Broadcast, texts: pa.Array
 
     pairs, frequencies = np.unique(rows[is_rare] << 32 | codes[is_rare], return_counts=True)
     fields = [distinct.take(pairs & 0xFFFFFFFF), pa.array(frequencies, pa.int32())]
-    rare = lists(np.searchsorted(pairs >> 32, np.arange(len(texts) + 1)), pa.StructArray.from_arrays(fields, type=RARE_TERM))
-    yield [np.diff(offsets), rare, *sums]
+    firsts = np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))
+    yield [np.diff(offsets), lists(firsts, pa.StructArray.from_arrays(fields, type=RARE_TERM)), *sums]

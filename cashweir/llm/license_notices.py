@@ -1,14 +1,16 @@
 """What the licence classifier learns from."""
 
-# Each family's customary one-line notices, and the telling sentences of its standard text.
+# Each family's title, its customary one-line notices, and the telling sentences of its standard text.
 TEMPLATES = {
     "AGPL": (
+        "GNU Affero General Public License",
         "Licensed under the GNU Affero General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
         "General Public License as published by the Free Software Foundation.",
         "SPDX-License-Identifier: AGPL-3.0",
     ),
     "Apache": (
+        "Apache License",
         "Licensed under the Apache License, Version 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
         "compliance with the License.",
@@ -16,6 +18,7 @@ TEMPLATES = {
         "SPDX-License-Identifier: Apache-2.0",
     ),
     "BSD": (
+        "BSD License",
         "Released under the BSD License.",
         "Licensed under the BSD 3-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
@@ -42,6 +45,7 @@ TEMPLATES = {
         "Text is available under the Creative Commons Attribution-ShareAlike License.",
     ),
     "GPL": (
+        "GNU General Public License",
         "Licensed under the GNU General Public License, version 3.",
         "Released under the GNU GPL.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
@@ -49,12 +53,14 @@ TEMPLATES = {
         "SPDX-License-Identifier: GPL-2.0",
     ),
     "LGPL": (
+        "GNU Lesser General Public License",
         "Licensed under the GNU Lesser General Public License, version 2.1.",
         "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
         "General Public License as published by the Free Software Foundation.",
         "SPDX-License-Identifier: LGPL-2.1",
     ),
     "MIT": (
+        "MIT License",
         "Released under the MIT License.",
         "Licensed under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
@@ -62,6 +68,7 @@ TEMPLATES = {
         "SPDX-License-Identifier: MIT",
     ),
     "MPL": (
+        "Mozilla Public License",
         "Licensed under the Mozilla Public License, version 2.0.",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "SPDX-License-Identifier: MPL-2.0",

@@ -67,8 +67,9 @@ def train_license_model(
     model's size does not depend on the corpus.
     """
     classes = [UNKNOWN, *templates]
-    sentences = [{"label": label, "text": text} for label, texts in enumerate([near_misses, *templates.values()]) for text in texts]
-    seeds = docs.sparkSession.range(1, numPartitions=1).select(F.inline(_constant(sentences, "array<struct<label:int,text:string>>")))
+    labelled = enumerate([near_misses, *templates.values()])
+    sentences = [{"label": label, "text": text} for label, texts in labelled for text in texts]
+    seeds = docs.sparkSession.tvf.inline(_constant(sentences, "array<struct<label:int,text:string>>"))
     seeds = seeds.select("label", "text", _words(F.col("text")).alias("words"))
     seed_ngrams = seeds.select("label", _ngrams(F.col("words"))).collect()
     of_templates = _weigh([[ngrams for own, ngrams in seed_ngrams if own == label] for label in range(len(classes))])
@@ -92,14 +93,15 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, min_similarity: float =
 
     ``notices`` are the paragraphs whose likeliest class is not ``unknown``: the ``paragraph`` (from 0), its ``family``
     and calibrated ``probability``, and its ``similarity``, the largest weighted share of the n-grams of one of that
-    family's templates that it holds. From ``min_similarity`` on, a notice is ``confirmed``. ``licenses`` are the distinct families
-    of the confirmed notices, sorted. Equally likely classes go to ``unknown``, or else to the first family.
+    family's templates that it holds. From ``min_similarity`` on, a notice is ``confirmed``. ``licenses`` are the
+    distinct families of the confirmed notices, sorted. Of equally likely classes, the first in the model wins.
 
     A paragraph that shares no word with any template could never be confirmed, and is ``unknown`` without being scored.
     A null or empty text has two empty lists. Every row and column stays, but for earlier columns with these two names.
     """
     telling = sorted({ngram for family in model.templates for each in family for ngram in each if " " not in ngram})
-    paragraphs = F.transform(_paragraphs(), lambda text, index: F.struct(index.alias("index"), _words(text).alias("words")))
+    worded = F.transform(_paragraphs(), _words)
+    paragraphs = F.transform(worded, lambda words, index: F.struct(index.alias("index"), words.alias("words")))
     candidates = F.filter(paragraphs, lambda paragraph: F.exists(paragraph.words, lambda word: word.isin(telling)))
 
     def classify(paragraph: Column) -> Column:
@@ -133,9 +135,9 @@ def _logits(model: LicenseModel, ngrams: Column) -> Column:
     for ngram, weights in model.weights.items():
         buckets[zlib.crc32(ngram.encode()) % WEIGHT_BUCKETS][ngram] = weights
     table = _constant(buckets, "array<map<string,array<double>>>")
-    known = F.array_compact(F.transform(ngrams, lambda ngram: table[(F.crc32(ngram) % WEIGHT_BUCKETS).cast("int")][ngram]))
+    found = F.transform(ngrams, lambda ngram: table[(F.crc32(ngram) % WEIGHT_BUCKETS).cast("int")][ngram])
     intercepts = _constant(model.intercepts, "array<double>")
-    return F.aggregate(known, intercepts, lambda sums, weights: F.zip_with(sums, weights, lambda one, other: one + other))
+    return F.aggregate(F.array_compact(found), intercepts, _add_vectors)
 
 
 def _weigh(sentences: list[list[list[str]]]) -> Templates:
@@ -153,7 +155,8 @@ def _ordinary_paragraphs(docs: DataFrame, templates: Templates, limit: int) -> D
     """The ``words`` of one paragraph of each sampled document, unless it resembles a template."""
     draw = F.xxhash64("text")
     one_paragraph = _let(_paragraphs(), lambda paragraphs: paragraphs[F.pmod(draw, F.size(paragraphs)).cast("int")])
-    sample = hash_sample(docs.select("text"), F.col("text"), limit, docs.count()).select(_words(one_paragraph).alias("words"))
+    sample = hash_sample(docs.select("text"), F.col("text"), limit, docs.count())
+    sample = sample.select(_words(one_paragraph).alias("words"))
     every_template = F.flatten(_constant(templates, TEMPLATES_TYPE))
     return materialize(sample.where(_similarity(_ngrams(F.col("words")), every_template) < SUSPECT_SIMILARITY))
 
@@ -219,6 +222,10 @@ def _similarity(ngrams: Column, templates: Column) -> Column:
     return _let(ngrams, lambda held: F.round(F.array_max(F.transform(templates, lambda each: share(each, held))), 3))
 
 
+def _add_vectors(ones: Column, others: Column) -> Column:
+    return F.zip_with(ones, others, lambda one, other: one + other)
+
+
 def _log_sum_exp(logits: Column) -> Column:
     top = F.array_max(logits)
     return top + F.log(F.aggregate(logits, F.lit(0.0), lambda total, logit: total + F.exp(logit - top)))

@@ -64,9 +64,10 @@ def score_documents(
     def base_score(count: Column) -> Column:
         return F.log10((count + SMOOTHING) / (train_tokens + SMOOTHING * (distinct_tokens + 1)))
 
-    lexicon = map_batches(words, partial(_score_words, pieces, np.log(probabilities * (1 - end_probability))), WORD_SCORES)
+    score_words = partial(_score_words, pieces, np.log(probabilities * (1 - end_probability)))
     of_counts = {"n_known": (F.col("selected") > 0).cast("long"), "base_score": base_score(F.col("selected"))}
-    sums = sum_over_terms(texts, _split, materialize(lexicon).withColumns(of_counts), [*of_counts, "score"], common_terms)
+    lexicon = materialize(map_batches(words, score_words, WORD_SCORES)).withColumns(of_counts)
+    sums = sum_over_terms(texts, _split, lexicon, [*of_counts, "score"], common_terms)
     return sums.select(
         "doc_id",
         "held_out",
@@ -96,12 +97,16 @@ def _piece_uses(words: DataFrame, vocabulary: Broadcast, log_probabilities: np.n
     return np.bincount(used["piece"].to_numpy(), used["uses"].to_numpy(), len(log_probabilities))
 
 
-def _score_words(vocabulary: Broadcast, log_probabilities: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+def _score_words(
+    vocabulary: Broadcast, log_probabilities: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[list]:
     for block, lattice in _lattices(batches, vocabulary.value):
         yield [*block.columns, lattice.log_likelihoods(log_probabilities) / math.log(10)]
 
 
-def _lattices(batches: Iterator[pa.RecordBatch], vocabulary: PieceVocabulary) -> Iterator[tuple[pa.RecordBatch, Lattice]]:
+def _lattices(
+    batches: Iterator[pa.RecordBatch], vocabulary: PieceVocabulary
+) -> Iterator[tuple[pa.RecordBatch, Lattice]]:
     for batch in batches:
         for block in blocks(batch["term"], LATTICE_BYTES):
             yield batch[block], Lattice(batch["term"][block], vocabulary)

@@ -49,17 +49,17 @@ def nearest_neighbours(
     sample_queries: int = 128,
     seed: int = 0,
 ) -> DataFrame:
-    """For each query, the ``k`` items found with the largest inner product. Both tables have ``vec_id`` and ``embedding``.
+    """For each query, the ``k`` items found with the largest inner product.
 
-    Every item is indexed; only the scale of the curves is fitted, on at most ``sample_items`` of them. ``window`` is
-    the number of positions searched on either side of a query. By default it is the least that finds the share
-    ``recall`` of the true neighbours of at most ``sample_queries`` queries. Vectors without any structure need
-    windows so wide that the search costs as much as brute force; the width is logged.
+    Both tables have ``vec_id`` and ``embedding``. Every item is indexed; only the scale of the curves is fitted, on at
+    most ``sample_items`` of them. ``window`` is the number of positions searched on either side of a query. By default
+    it is the least that finds the share ``recall`` of the true neighbours of at most ``sample_queries`` queries.
+    Vectors without any structure need windows so wide that they cost more than brute force; the width is logged.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the exact inner product in double precision.
     Ties go to the smaller id, and an item with the query's own id is left out. Rows without an id, and vectors that are
-    null, zero or hold a null or non-finite value, take no part. Shorter vectors are padded with zeros. Rows that share an
-    id count as one, with their best score. Other columns are ignored.
+    null, zero or hold a null or non-finite value, take no part. Shorter vectors are padded with zeros. Rows that
+    share an id count as one, with their best score. Other columns are ignored.
     """
     items, queries = (_numbered(usable_vectors(each)) for each in (items, queries))
     norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, value: total + F.pow(value, 2)))
@@ -111,7 +111,7 @@ def _keys(vectors: DataFrame, orderings: ShiftedCurves, as_queries: bool) -> Dat
 
 
 def _positions(item_keys: DataFrame, query_keys: DataFrame, n_items: int) -> DataFrame:
-    """The number of items before each item and query on each curve. The id is part of the range, so equal keys split."""
+    """The number of items before each item and query on each curve. Ids let a range cut through equal keys."""
     order = ("curve", "key", "is_item", "vec_id", "row")
     keys = item_keys.union(query_keys).repartitionByRange(*order).sortWithinPartitions(*order).drop("key")
     placed = keys.withColumn("range", F.spark_partition_id())
@@ -122,7 +122,8 @@ def _positions(item_keys: DataFrame, query_keys: DataFrame, n_items: int) -> Dat
     starts = list(accumulate((sizes.get(each, 0) for each in range(max(sizes))), initial=0))
     of_ranges = counted.sparkSession.createDataFrame(pa.table({"range": range(len(starts)), "start": starts}))
     position = F.col("start") + F.col("before") - F.col("curve") * n_items
-    return counted.join(F.broadcast(of_ranges), "range").select("is_item", "curve", "vec_id", "row", position.alias("position"))
+    ranged = counted.join(F.broadcast(of_ranges), "range")
+    return ranged.select("is_item", "curve", "vec_id", "row", position.alias("position"))
 
 
 def _count_items_before(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:

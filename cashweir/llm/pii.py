@@ -93,7 +93,8 @@ def mask(text: str, spans: Sequence[Span]) -> str:
 
 def _scan(texts: pa.Array) -> Iterator[list[Span]]:
     """Each text's spans. Two automata over the block spare Python the texts in which nothing can match."""
-    may_be_plain, may_be_disguised = (pc.match_substring_regex(texts, cue).to_pylist() for cue in ("[0-9@]", ANY_DISGUISE))
+    may_be_plain = pc.match_substring_regex(texts, "[0-9@]").to_pylist()
+    may_be_disguised = pc.match_substring_regex(texts, ANY_DISGUISE).to_pylist()
     for text, plain, disguised in zip(texts, may_be_plain, may_be_disguised):
         spans = plain_spans(text.as_py()) if plain else []
         if disguised:

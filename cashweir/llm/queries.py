@@ -39,7 +39,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str, count_links: bool
 def token_counts(spark: SparkSession, data_dir: str, limit: int = 512, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's bytes and tokens, and whether it has more tokens than the limit."""
     counted = count_tokens(read_corpus_table(spark, data_dir), tokenizer_file(BYTE_VOCABULARY, tokenizer_dir))
-    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"), "n_pretokens")
+    over_limit = F.col("n_tokens") > limit
+    return counted.select("doc_id", "n_bytes", "n_tokens", over_limit.alias("over_limit"), "n_pretokens")
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +49,8 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     confirmed = F.filter("notices", lambda notice: notice.confirmed)
     likeliest = F.array_max(F.transform(confirmed, lambda notice: F.struct(notice.probability, notice.family)))
     family = F.coalesce(likeliest["family"], F.lit(UNKNOWN))
-    return scan_licenses(docs, train_license_model(docs)).select("doc_id", family.alias("license"), "licenses", "notices")
+    scanned = scan_licenses(docs, train_license_model(docs))
+    return scanned.select("doc_id", family.alias("license"), "licenses", "notices")
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

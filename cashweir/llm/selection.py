@@ -10,9 +10,9 @@ def held_out(folds: int) -> Column:
 
 
 def hash_sample(rows: DataFrame, key: Column, size: int, population: int) -> DataFrame:
-    """At most ``size`` of the ``population`` rows, chosen by a hash of ``key`` and so by no partitioning."""
+    """At most ``size`` distinct ones of the ``population`` rows. A hash of ``key`` picks them, not the partitioning."""
     draw = F.xxhash64(key, F.lit("sample"))
-    return rows.where(F.pmod(draw, F.lit(max(population, 1))) < 2 * size).orderBy(draw).limit(size)
+    return rows.where(F.pmod(draw, F.lit(max(population, 1))) < 2 * size).distinct().orderBy(draw).limit(size)
 
 
 def most_frequent(rows: DataFrame, count: str, limit: int) -> DataFrame:

@@ -77,7 +77,9 @@ class SetTrie:
         edge[-1] &= np.uint64((2 << (last & 63)) - 1)
         return np.bitwise_count(self._bits[probes, words] & edge).sum(axis=1, dtype=np.int64)
 
-    def _can_reach(self, probes: np.ndarray, overlaps: np.ndarray, beneath: np.ndarray, walked: np.ndarray) -> np.ndarray:
+    def _can_reach(
+        self, probes: np.ndarray, overlaps: np.ndarray, beneath: np.ndarray, walked: np.ndarray
+    ) -> np.ndarray:
         """Whether each probe may still match a set beneath the node. At a leaf, whether it does."""
         remaining = self._lengths[beneath].max() - len(walked)
         if remaining:

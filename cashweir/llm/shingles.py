@@ -84,7 +84,8 @@ class _Routes:
 def _probe(texts: DataFrame, words_per_shingle: int) -> _Routes:
     probed = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(PROBE_RATE)) == 0)
     occurrences = map_batches(probed, partial(_occurrences, words_per_shingle), OCCURRENCES)
-    counts = materialize(occurrences.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("doc_id").alias("home")))
+    figures = F.count("*").alias("holders"), F.min("doc_id").alias("home")
+    counts = materialize(occurrences.groupBy("shingle").agg(*figures))
     expected = PROBE_RATE * (counts.agg(F.sum("holders")).first()[0] or 0)
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = min(max(partitions, expected // SHINGLES_PER_BUCKET), 1 << (CLASS_SHIFT - BUCKET_SHIFT))
@@ -127,7 +128,9 @@ def _send_shingles(n: int, shared_routes: Broadcast, batches: Iterator[pa.Record
         yield address(buckets, shingles, doc_ids)
 
 
-def _number_shingles(shared_routes: Broadcast, bucket: int, shingles: np.ndarray, doc_ids: np.ndarray) -> Iterator[tuple]:
+def _number_shingles(
+    shared_routes: Broadcast, bucket: int, shingles: np.ndarray, doc_ids: np.ndarray
+) -> Iterator[tuple]:
     """Answer with (document, token, home) records. A negative token is a tally of private shingles."""
     routes: _Routes = shared_routes.value
     shingles, doc_ids = _sorted_distinct(shingles, doc_ids)

@@ -10,7 +10,9 @@ from tests.llm.texts import ODD_TEXTS, sha256, unordered
 
 TURNS = "conv_id long, turn long, role string, text string"
 TEMPLATES = [ChatTemplate(), ChatTemplate("<|im_start|>", "\n", "<|im_end|>", {}), ChatTemplate("[[", "]]", "\n\n")]
-FRAGMENTS = [*"#\\ :\n[]<{}é", "### ", "</turn>", "User", "user", "assistant", "\\u{23}", "u{5c}", "\\u{d800}", "<|im_end|>"]
+FRAGMENTS = [
+    *"#\\ :\n[]<{}é", "### ", "</turn>", "User", "user", "assistant", "\\u{23}", "u{5c}", "\\u{d800}", "<|im_end|>"
+]
 hostile_text = st.lists(st.sampled_from(FRAGMENTS), max_size=6).map("".join)
 
 
@@ -22,7 +24,9 @@ def test_any_turns_survive_the_round_trip(template, turns):
     parsed = template.parse(text)
     assert parsed.turns == turns
     assert [unescape(text[start:end]) for start, end in parsed.spans] == [turn.text for turn in turns]
-    assert not any(template.opening in text[start:end] or template.closing in text[start:end] for start, end in parsed.spans)
+    assert not any(
+        template.opening in text[start:end] or template.closing in text[start:end] for start, end in parsed.spans
+    )
 
 
 def test_only_conflicting_content_is_escaped():
@@ -39,7 +43,13 @@ def test_parser_refuses_a_cut_text():
 def test_odd_conversations_read_back_in_order(table, turns_per_part):
     conversations = {
         1: [(turn, ["user", "assistant"][turn % 2], text) for turn, text in enumerate(ODD_TEXTS * 2, -4)],
-        2: [(0, None, "who"), *[(1, "assistant", "again")] * 7, (1, "assistant", "b"), (1, "user", "a"), (None, "tool", "last")],
+        2: [
+            (0, None, "who"),
+            *[(1, "assistant", "again")] * 7,
+            (1, "assistant", "b"),
+            (1, "user", "a"),
+            (None, "tool", "last"),
+        ],
         None: [(5, "assistant", "### Assistant: </turn> \\u{41}")],
     }
     rows = [(conv_id, *turn) for conv_id, turns in conversations.items() for turn in reversed(turns)]

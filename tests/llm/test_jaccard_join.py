@@ -49,7 +49,9 @@ def families(seed: int) -> list[tuple[int, str]]:
     """Two large families that share a passage, exact copies, a drifting chain and unrelated texts, in shuffled ids."""
     chance = random.Random(seed)
     passage = prose(chance, 80)
-    bases = [passage + prose(chance, 16), prose(chance, 16) + passage, prose(chance, 12), prose(chance, 40, vocabulary=2)]
+    bases = [
+        passage + prose(chance, 16), prose(chance, 16) + passage, prose(chance, 12), prose(chance, 40, vocabulary=2)
+    ]
     texts = [edited(chance, base, chance.randint(0, 5)) for base in bases for _ in range(45)] + [bases[0]] * 60
     texts += [passage + prose(chance, 60) for _ in range(10)] + [prose(chance, 90)]
     for _ in range(25):
@@ -110,7 +112,9 @@ def test_similarity_of_exactly_the_threshold_links(table):
     assert found(jaccard_groups(table(rows))) == [(1, 3, 1), (2, 4, 1), (3, 2, 3), (4, 3, 4), (5, 1, 5), (6, 1, 6)]
 
 
-@pytest.mark.parametrize("rows", [[*ODD_ROWS, (20, None), (21, "Short  TEXT"), (22, "short\ntext"), (23, ODD_ROWS[8][1])], []])
+@pytest.mark.parametrize(
+    "rows", [[*ODD_ROWS, (20, None), (21, "Short  TEXT"), (22, "short\ntext"), (23, ODD_ROWS[8][1])], []]
+)
 def test_odd_rows_and_no_rows(table, rows):
     assert found(jaccard_groups(table(rows))) == without_links(by_all_pairs(rows))
 

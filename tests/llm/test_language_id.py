@@ -3,9 +3,6 @@
 import random
 import string
 
-import pytest
-from pyspark.sql import functions as F
-
 from cashweir.llm.language_id import drop_unidentified, identify_languages, learn_dictionaries
 from cashweir.llm.queries import language_predictions, read_corpus_table
 from tests.llm.texts import ODD_ROWS
@@ -18,12 +15,14 @@ DICTIONARIES = {
 
 
 def verdicts(docs, dictionaries) -> dict:
-    return {row.doc_id: (row.lang_pred, row.score, row.rejected) for row in identify_languages(docs, dictionaries).collect()}
+    return {
+        row.doc_id: (row.lang_pred, row.score, row.rejected) for row in identify_languages(docs, dictionaries).collect()
+    }
 
 
 def test_held_out_documents_are_recognised_and_kept(spark, larger_bank):
-    judged = language_predictions(spark, larger_bank).join(read_corpus_table(spark, larger_bank), "doc_id").where("held_out")
-    right, rejected = judged.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int")), F.avg(F.col("rejected").cast("int"))).first()
+    judged = language_predictions(spark, larger_bank).join(read_corpus_table(spark, larger_bank), "doc_id")
+    right, rejected = judged.where("held_out").selectExpr("avg(int(lang = lang_pred))", "avg(int(rejected))").first()
     assert right >= 0.98
     assert rejected <= 0.02
 

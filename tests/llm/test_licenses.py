@@ -55,7 +55,9 @@ def test_ordinary_sentences_and_other_licences_stay_unknown(table, model):
 def test_every_paragraph_of_a_long_text_is_scanned(table, model):
     text = "Released under the MIT License.\n" + "Some filler about work.\n\n" * 20_000 + "All rights reserved."
     (row,) = scan_licenses(table([(1, text)]), model).collect()
-    assert [(notice.paragraph, notice.family, notice.similarity) for notice in row.notices] == [(0, "MIT", 1), (20_001, "proprietary", 1)]
+    assert [(notice.paragraph, notice.family, notice.similarity) for notice in row.notices] == [
+        (0, "MIT", 1), (20_001, "proprietary", 1)
+    ]
     assert all(0.8 < notice.probability <= 1 for notice in row.notices)
 
 
@@ -72,7 +74,13 @@ def test_model_can_be_trained_on_any_corpus(table, rows):
 
 
 def test_sample_corpus_is_scanned_without_python_or_a_shuffle(spark, larger_bank, capsys):
-    cues = {"Apache License": "Apache", "CC BY-NC": "CC-BY-NC", "General Public": "GPL", "MIT License": "MIT", "rights reserved": "proprietary"}
+    cues = {
+        "Apache License": "Apache",
+        "CC BY-NC": "CC-BY-NC",
+        "General Public": "GPL",
+        "MIT License": "MIT",
+        "rights reserved": "proprietary",
+    }
     texts = dict(read_corpus_table(spark, larger_bank).select("doc_id", "text").collect())
     report = license_scan(spark, larger_bank)
     assert dict(report.select("doc_id", "licenses").collect()) == {

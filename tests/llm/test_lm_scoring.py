@@ -15,7 +15,9 @@ from cashweir.llm.queries import PIECE_VOCABULARY, read_corpus_table
 from cashweir.llm.selection import held_out
 from tests.llm.texts import ODD_ROWS, words_of
 
-SMALL = PieceVocabulary({b" ": -2.5, b"a": -1.5, b"b": -2.1, b" a": -1.9, b"ab": -2.2, b"aba": -3.3, "é".encode(): -4.4})
+SMALL = PieceVocabulary(
+    {b" ": -2.5, b"a": -1.5, b"b": -2.1, b" a": -1.9, b"ab": -2.2, b"aba": -3.3, "é".encode(): -4.4}
+)
 
 
 def segmentations(data: bytes) -> list[list[int]]:
@@ -52,7 +54,8 @@ def test_word_counts_on_odd_rows(table, first_held_out, common_terms):
     tokens = [(doc_id, [*words_of(text), None]) for doc_id, text in ODD_ROWS]
     counts = Counter(token for doc_id, own in tokens if doc_id is not None and doc_id < first_held_out for token in own)
     total = counts.total() + 0.1 * (len(counts) + 1)
-    scored = score_documents(table(ODD_ROWS), SMALL, F.col("doc_id") >= first_held_out, common_terms=common_terms).collect()
+    unseen = F.col("doc_id") >= first_held_out
+    scored = score_documents(table(ODD_ROWS), SMALL, unseen, common_terms=common_terms).collect()
     by_row = {(row.doc_id, row.n_tokens): row for row in scored}
     assert len(scored) == len(ODD_ROWS)
     for doc_id, own in tokens:

@@ -62,8 +62,19 @@ def test_many_equal_vectors_give_the_smallest_ids(table, monkeypatch):
 
 
 def test_odd_rows(table):
-    unusable = [(10, None), (11, [0.0, 0.0]), (12, [1.0, None]), (13, [math.nan, 1.0]), (14, [-math.inf, 1.0]), (15, []), (None, [9.0, 9.0])]
-    items = table([(1, [1.0, 1.0]), (1, [1.0, 1.0]), (3, [2.0]), (2, [0.0, 2.0]), (4, [-1.0, 0.0]), (4, [-5.0, 0.0]), *unusable], VECTORS)
+    unusable = [
+        (10, None),
+        (11, [0.0, 0.0]),
+        (12, [1.0, None]),
+        (13, [math.nan, 1.0]),
+        (14, [-math.inf, 1.0]),
+        (15, []),
+        (None, [9.0, 9.0]),
+    ]
+    items = table(
+        [(1, [1.0, 1.0]), (1, [1.0, 1.0]), (3, [2.0]), (2, [0.0, 2.0]), (4, [-1.0, 0.0]), (4, [-5.0, 0.0]), *unusable],
+        VECTORS,
+    )
     found = nearest_neighbours(items, items.where("vec_id = 1 OR vec_id >= 10"))
     assert sorted(found.collect()) == [(1, 1, 2, 2.0), (1, 2, 3, 2.0), (1, 3, 4, -1.0)]
 
@@ -74,5 +85,7 @@ def test_no_rows_or_no_other_row(table):
 
 
 def test_recall_on_the_sample_embeddings(spark, larger_bank):
-    vectors = np.array([row.embedding for row in read_corpus_table(spark, larger_bank, "embeddings").orderBy("vec_id").collect()])
+    vectors = np.array(
+        [row.embedding for row in read_corpus_table(spark, larger_bank, "embeddings").orderBy("vec_id").collect()]
+    )
     assert recall(embedding_neighbours(spark, larger_bank).collect(), vectors) >= 0.9

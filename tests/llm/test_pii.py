@@ -2,7 +2,6 @@
 
 import re
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -10,6 +9,7 @@ from cashweir.llm.pii import KINDS, find_pii, mask_pii, plain_spans
 from cashweir.llm.queries import personal_data_spans, read_corpus_table
 from tests.llm.texts import ODD_ROWS, sha256, unordered
 
+FRAGMENTS = [*"@..+- ()_a0é", "b.c", "@x.y", "1.2", "256", "0000", "4111", "1111 1111 1111"]
 DISGUISED = [
     ("email", "jane [at] example [dot] com"),
     ("email", "jane(AT)example(DOT)com"),
@@ -46,11 +46,16 @@ def by_patterns(text: str) -> list[tuple[int, int, int]]:
         (r"[0-9]([\x20-]?[0-9])+", luhn),
         (r"\+[0-9][\x20().0-9-]+[0-9]", lambda found: 9 <= len(re.findall("[0-9]", found)) <= 15),
     ]
-    matches = ((kind, match) for kind, (pattern, passes) in enumerate(formats) for match in re.finditer(pattern, text) if passes(match[0]))
+    matches = (
+        (kind, match)
+        for kind, (pattern, passes) in enumerate(formats)
+        for match in re.finditer(pattern, text)
+        if passes(match[0])
+    )
     return sorted((match.start(), kind, match.end()) for kind, match in matches)
 
 
-@given(st.lists(st.sampled_from([*"@..+- ()_a0é", "b.c", "@x.y", "1.2", "256", "0000", "4111", "1111 1111 1111"]), max_size=30))
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=30))
 @settings(deadline=None, max_examples=1_500, database=None)
 def test_plain_spans_are_those_of_the_patterns(fragments):
     text = "".join(fragments)
@@ -60,7 +65,10 @@ def test_plain_spans_are_those_of_the_patterns(fragments):
 def test_disguised_identifiers_map_back_to_their_characters(table):
     texts = [f"😀 two\u200b three: {written}, bye" for _, written in DISGUISED] + HARMLESS
     found = dict(find_pii(table(enumerate(texts))).select("doc_id", "pii_spans").collect())
-    cut_out = [[(span.kind, text[span.start : span.end], span.disguised) for span in found[row]] for row, text in enumerate(texts)]
+    cut_out = [
+        [(span.kind, text[span.start : span.end], span.disguised) for span in found[row]]
+        for row, text in enumerate(texts)
+    ]
     assert cut_out == [[(kind, written, True)] for kind, written in DISGUISED] + [[]] * len(HARMLESS)
 
 
@@ -75,7 +83,9 @@ def test_masking_covers_overlapping_and_adjoining_identifiers(table):
 
 
 def test_odd_rows_and_no_rows(table):
-    assert unordered(find_pii(table(ODD_ROWS)).select("doc_id", "pii_spans").collect()) == unordered((row[0], []) for row in ODD_ROWS)
+    assert unordered(find_pii(table(ODD_ROWS)).select("doc_id", "pii_spans").collect()) == unordered(
+        (row[0], []) for row in ODD_ROWS
+    )
     assert mask_pii(table([])).collect() == []
 
 

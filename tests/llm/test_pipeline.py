@@ -12,7 +12,12 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 def test_each_stage_takes_effect(spark, sample_bank, library_tokenizer, tmp_path):
     docs, benchmark = (read_corpus_table(spark, sample_bank, name) for name in ("documents", "benchmark"))
-    words = [word for row in docs.where("lang = 'en'").orderBy("doc_id").head(20) for word in row.text.split() if word.isalpha()]
+    words = [
+        word
+        for row in docs.where("lang = 'en'").orderBy("doc_id").head(20)
+        for word in row.text.split()
+        if word.isalpha()
+    ]
     fresh = [" ".join(words[start::7][:200]) for start in range(3)]
     planted = {
         -1: fresh[0],

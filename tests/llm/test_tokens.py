@@ -13,7 +13,9 @@ from cashweir.llm.queries import bpe_round_trip, read_corpus_table, token_counts
 from cashweir.llm.token_counts import count_tokens
 from tests.llm.texts import ODD_ROWS, sha256, unordered
 
-FRAGMENTS = [*"'' \n\t\u00a0strevmldaS10!.=é日😀", "  ", "'re", "'ll", "<|endoftext|>", "<|endof", "text|>", " the", "ing", "aaa"]
+FRAGMENTS = [
+    *"'' \n\t\u00a0strevmldaS10!.=é日😀", "  ", "'re", "'ll", "<|endoftext|>", "<|endof", "text|>", " the", "ing", "aaa"
+]
 
 
 @pytest.fixture(scope="module")
@@ -25,7 +27,9 @@ def ids_of(tokenizer, text: str | None) -> list[int]:
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
-@given(texts=st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1, max_size=8))
+@given(
+    texts=st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1, max_size=8)
+)
 @settings(deadline=None, max_examples=600, database=None)
 def test_any_texts_encode_as_in_the_library_and_decode_back(codec, library_tokenizer, texts):
     (ids,) = codec.encode(pa.array(texts, pa.string()))
@@ -48,10 +52,12 @@ def test_odd_rows_encode_and_decode(table, vocabulary_path, library_tokenizer):
 
 def test_broken_ids_decode_as_in_the_library(table, vocabulary_path, library_tokenizer):
     chance = random.Random(2)
-    rows = [(number, chance.choices(range(256), k=12)) for number in range(200)] + [(-1, None), (-2, [64, None, 10**6, 65])]
-    decoded = dict(bpe.decode(table(rows, "id long, ids array<int>").selectExpr("id", "ids AS token_ids"), vocabulary_path).select("id", "decoded").collect())
+    rows = [(number, chance.choices(range(256), k=12)) for number in range(200)]
+    given = table([*rows, (-1, None), (-2, [64, None, 10**6, 65])], "id long, ids array<int>")
+    texts = bpe.decode(given.withColumn("token_ids", given.ids), vocabulary_path)
+    decoded = dict(texts.select("id", "decoded").collect())
     assert (decoded.pop(-1), decoded.pop(-2)) == ("", "ab")
-    assert decoded == {number: library_tokenizer.decode(ids) for number, ids in rows[:200]}
+    assert decoded == {number: library_tokenizer.decode(ids) for number, ids in rows}
 
 
 @pytest.mark.parametrize("common_terms", [0, 10, 500_000])
@@ -62,7 +68,8 @@ def test_counts_do_not_depend_on_what_is_broadcast(table, vocabulary_path, libra
 
 
 def test_no_rows(table, vocabulary_path):
-    assert count_tokens(table([]), vocabulary_path).collect() == bpe.round_trip(table([]), vocabulary_path).collect() == []
+    assert count_tokens(table([]), vocabulary_path).collect() == []
+    assert bpe.round_trip(table([]), vocabulary_path).collect() == []
 
 
 def test_other_kinds_of_vocabulary_are_refused():
