@@ -27,7 +27,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of exact and near copies. A repeated row stays once; rows without an id stay."""
+    """Keep the smallest id of each group of exact and near copies.
+
+    A repeated row stays once. Rows without an id or without words are in no group, and stay.
+    """
     return drop_near_duplicates(docs)
 
 
@@ -49,7 +52,8 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Each row's ``token_ids``, and whether they are ``lossless``: decode to its text. A null text is empty."""
     coded = bpe.round_trip(docs.select("doc_id", "text"), tokenizer_file(BYTE_VOCABULARY))
     lossless = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return coded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", lossless.alias("lossless"))
+    n_tokens = F.size("token_ids").cast("long")
+    return coded.select("doc_id", n_tokens.alias("n_tokens"), "token_ids", lossless.alias("lossless"))
 
 
 STAGES = [
