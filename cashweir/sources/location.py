@@ -2,13 +2,15 @@
 
 import json
 import logging
+import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from typing import Any
+from typing import Any, NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 log = logging.getLogger(__name__)
@@ -18,6 +20,14 @@ STAGING = "_staging"
 REPLACED = "_replaced"
 
 
+class Status(NamedTuple):
+    """What a listing says about a file or folder."""
+
+    is_folder: bool
+    size: int
+    modified_at: datetime
+
+
 @dataclass(frozen=True)
 class Location:
     """A file or folder, handled through the session's Hadoop configuration.
@@ -31,6 +41,21 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self._hadoop()[1].getName()
+
+    @property
+    def parent(self) -> "Location":
+        """The folder that this is in."""
+        return Location(self.spark, self._hadoop()[1].getParent().toString() or ".")
+
+    @property
+    def pattern(self) -> str:
+        """The path for Spark's readers, which would take some of its characters for wildcards."""
+        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+
     def qualified(self) -> str:
         """The full path, with the file system that it is on."""
         system, path = self._hadoop()
@@ -41,6 +66,13 @@ class Location:
         system, path = self._hadoop()
         return system.exists(path)
 
+    def status(self) -> Status:
+        """The kind, size and age of what is here."""
+        system, path = self._hadoop()
+        found = system.getFileStatus(path)
+        modified_at = datetime.fromtimestamp(found.getModificationTime() / 1000, UTC)
+        return Status(found.isDirectory(), found.getLen(), modified_at)
+
     def children(self) -> list[str]:
         """The names in this folder, sorted; none if it does not exist."""
         system, path = self._hadoop()
@@ -55,14 +87,19 @@ class Location:
 
     def move_to(self, target: "Location") -> None:
         """Rename to a place that must still be free. This is atomic where folders are real, as on HDFS."""
-        system, path = self._hadoop()
-        _, destination = target._hadoop()
+        _, path = self._hadoop()
+        system, destination = target._hadoop()
         if system.exists(destination):
             raise FileExistsError(target.path)
         system.mkdirs(destination.getParent())
         if not system.rename(path, destination):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def copy_to(self, target: "Location") -> None:
+        """Copy this file, byte for byte, to a place that must still be free."""
+        copy = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
+        copy(*self._hadoop(), *target._hadoop(), False, False, self.spark._jsc.hadoopConfiguration())
+
     @contextmanager
     def new_version(self) -> Iterator["Location"]:
         """A free place to write this folder's next contents. They are here once the block has succeeded.
@@ -70,14 +107,25 @@ class Location:
         Spark's overwrite mode deletes before it writes, so a failed job would leave no table at all. Here
         the previous version stays in place until the new one is complete, and is then kept in ``_replaced``.
         """
-        _, path = self._hadoop()
-        parent = Location(self.spark, path.getParent().toString() or ".")
-        version = f"{path.getName()}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        staged = parent / STAGING / version
+        version = f"{self.name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        staged = self.parent / STAGING / version
         yield staged
-        if self.exists():
-            self.move_to(parent / REPLACED / version)
-        staged.move_to(self)
+        if self.settled().exists():
+            self.move_to(self.parent / REPLACED / version)
+        self._take(staged)
+
+    def settled(self) -> "Location":
+        """This place, after finishing a :meth:`new_version` of it that was stopped between its two renames."""
+        if not self.exists():
+            self.parent.settle_contents()
+        return self
+
+    def settle_contents(self) -> None:
+        """Put in place each staged version in this folder whose predecessor has already been moved away."""
+        for version in set((self / REPLACED).children()) & set((self / STAGING).children()):
+            target = self / version.rsplit("-", 2)[0]
+            if not target.exists():
+                target._take(self / STAGING / version)
 
     @contextmanager
     def temporary_folder(self) -> Iterator["Location"]:
@@ -105,16 +153,32 @@ class Location:
 
     def read_json(self) -> dict[str, Any]:
         """Read a record of :meth:`write_json`."""
+        return json.loads(self.read_bytes())
+
+    def read_bytes(self, limit: int = 2**31 - 1) -> bytes:
+        """The content of a small file, or the first bytes of any."""
         system, path = self._hadoop()
         stream = system.open(path)
         try:
-            return json.loads(stream.readAllBytes())
+            return bytes(stream.readNBytes(limit))
         finally:
             stream.close()
 
+    def _take(self, staged: "Location") -> None:
+        try:
+            staged.move_to(self)
+        except (OSError, Py4JJavaError):
+            # A reader may have finished the move at the same moment as the writer.
+            if staged.exists() or not self.exists():
+                raise
+
     def _hadoop(self) -> tuple[Any, Any]:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        system = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        # The local file system cannot name the checksum file of a name with a colon.
+        if ":" in self.path.rpartition("/")[2] and system.getUri().getScheme() == "file":
+            system = system.getRawFileSystem()
+        return system, path
 
 
 def report(folder: Location, name: str, **figures: Any) -> Location:

@@ -6,13 +6,17 @@ from threading import Lock
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cashweir.session import concurrently
-from cashweir.sources.location import Location
+from cashweir.sources.location import Location, Status
 from cashweir.sources.schemas import RAW_TABLES, Table
+from cashweir.sources.views import refresh_views
 
 Source = DataFrame | Callable[[], DataFrame]
 
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Tables:
     """Named DataFrames. One given as a function is built once, on first use, whichever thread asks for it."""
@@ -45,14 +49,14 @@ class Tables:
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    location = Location(spark, data_dir) / table.parquet_name
-    _require_columns(location, *table.layout)
+    location = (Location(spark, data_dir) / table.parquet_name).settled()
+    _require_columns(location, location.status() if location.exists() else None, *table.layout)
     return spark.read.schema(table.schema).parquet(location.path)
 
 
 @lru_cache(maxsize=128)
-def _require_columns(location: Location, *columns: str) -> None:
-    """Fail on a missing column, which a declared schema would fill with nulls. This takes a job, so it is done once."""
+def _require_columns(location: Location, _version: Status | None, *columns: str) -> None:
+    """Fail on a missing column, which a declared schema would fill with nulls. It takes a job, so once per version."""
     location.spark.read.parquet(location.path).select(*columns)
 
 
@@ -67,10 +71,28 @@ def create(rows: DataFrame, location: Location, partition_by: Sequence[str] = ()
     return location.spark.read.schema(rows.schema).parquet(location.path)
 
 
-def store(rows: DataFrame, location: Location) -> DataFrame:
-    """Write a Parquet table in place of its previous version, if any, and return it as stored."""
+def create_sifted(
+    rows: DataFrame, aside: str, location: Location, remainder: Location, partition_by: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """Part rows in one write: a new table of those whose struct ``aside`` is null, and that struct of the others.
+
+    The others stay in ``remainder``, a free place on the same file system. Returns both as stored.
+    """
+    sorted_out = rows.withColumn("kept", F.isnull(aside))
+    sorted_out.write.parquet(remainder.path, partitionBy=["kept", *partition_by])
+    for part in (remainder / "kept=true", remainder / "kept=false"):
+        if not part.exists():
+            _write(rows.where(F.lit(False)), part, partition_by)
+    (remainder / "kept=true").move_to(location)
+    kept = location.spark.read.schema(rows.drop(aside).schema).parquet(location.path)
+    return kept, location.spark.read.schema(rows.schema).parquet((remainder / "kept=false").path).select(f"{aside}.*")
+
+
+def store(rows: DataFrame, location: Location, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write a Parquet table in place of its previous version, if any, and return it as stored. Views follow."""
     with location.new_version() as version:
-        rows.write.parquet(version.path)
+        _write(rows, version, partition_by)
+    refresh_views(location)
     return location.spark.read.schema(rows.schema).parquet(location.path)
 
 
@@ -78,3 +100,11 @@ def store_all(folder: Location, **tables: DataFrame) -> dict[str, DataFrame]:
     """Store independent tables side by side, each under its name."""
     writes = {name: partial(store, rows, folder / name) for name, rows in tables.items()}
     return concurrently(folder.spark, **writes)
+
+
+def _write(rows: DataFrame, location: Location, partition_by: Sequence[str]) -> None:
+    rows.write.parquet(location.path, partitionBy=list(partition_by))
+    if partition_by and not any(name.startswith(f"{partition_by[0]}=") for name in location.children()):
+        # Without any file, a reader could not tell the table's columns.
+        partition = "/".join(f"{name}={NULL_PARTITION}" for name in partition_by)
+        rows.drop(*partition_by).where(F.lit(False)).write.parquet((location / partition).path)

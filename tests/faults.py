@@ -7,6 +7,7 @@ from unittest.mock import patch
 import pytest
 
 from cashweir.sources.batches import BatchTable
+from cashweir.sources.location import Location
 
 
 @contextmanager
@@ -21,3 +22,17 @@ def stopped_before_publishing(table_name: str) -> Iterator[None]:
 
     with patch.object(BatchTable, "publish", publish_or_stop), pytest.raises(Exception, match="planned stop"):
         yield
+
+
+@contextmanager
+def stopped_between_renames(name: str) -> Iterator[None]:
+    """Expect the block to fail when it has moved a folder's old version away, and not yet the new one in."""
+    move_to = Location.move_to
+
+    def move_or_stop(source: Location, target: Location) -> None:
+        if target.name == name:
+            raise KeyboardInterrupt
+        move_to(source, target)
+
+    with patch.object(Location, "move_to", move_or_stop), pytest.raises(KeyboardInterrupt):
+        yield
