@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from types import UnionType
 from typing import Any, get_args, get_origin
@@ -46,7 +46,8 @@ MEANINGS = {
     "period": "the days to report on",
     "as_of": "the day to report on",
     "stamped": "whether the extracts have row_id and load_date",
-    "multiline": "whether values may hold line breaks, which keeps a file from being split",
+    "unfinished": "a pattern, such as _*, for names of files that are still being written; they are reported and wait",
+    "user": "the report user whose regions may be seen",
     "fail_on_checks": f"whether a failed check ends the command with code {CHECKS_FAILED}",
     "follow": "whether to keep waiting for new files",
     "late_after_days": "a posting loaded more than this many days after its date is late",
@@ -55,9 +56,9 @@ MEANINGS = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit code."""
-    options = build_parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, commands: Mapping[str, Callable] | None = None) -> int:
+    """Run one of the ``commands``, by default the library's, and return the exit code."""
+    options = build_parser(commands).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     spark = build_session(options.master, dict(options.conf))
@@ -74,11 +75,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(commands: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     """A parser with one subcommand per command."""
     parser = argparse.ArgumentParser(prog="cashweir", description="Retail-banking data jobs and reports on Spark.")
     subcommands = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
-    for name, function in all_commands().items():
+    for name, function in (commands or all_commands()).items():
         description = inspect.getdoc(function)
         summary = description.splitlines()[0].replace("%", "%%")
         subcommand = subcommands.add_parser(name, help=summary, description=description)

@@ -1,18 +1,21 @@
 """Numbering rows as they stand in their files, while large files are still read in parallel."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cashweir.sources.scratch import materialize
 
 
+def from_uri(path: Column) -> Column:
+    """A path as the file system spells it. Spark gives it as in a URI, where a plus sign is itself and not a space."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def with_origin(rows: DataFrame) -> DataFrame:
     """Add ``file_name`` and the block each row was read from. Apply it directly to a file scan or stream."""
-    # Spark gives the name as in a URI, where a plus sign is itself and not a space.
-    file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     return rows.select(
         "*",
-        file_name.alias("file_name"),
+        from_uri(F.col("_metadata.file_name")).alias("file_name"),
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
     )

@@ -10,18 +10,18 @@ months later and must still be recognised.
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cashweir.sources.batches import NothingPublished
 from cashweir.sources.location import Location
-from cashweir.sources.positions import with_origin
 from cashweir.sources.schemas import Extract
 from cashweir.sources.scratch import working_space
 
 # By default, a file that is over a week older than the newest one is silently ignored.
 SOURCE_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
 
+POLL_SECONDS = 5
+
 
 def arriving_rows(spark: SparkSession, inbox_dir: str, extract: Extract) -> DataFrame:
     """The Parquet deliveries of an extract under ``<inbox_dir>/<name>``.
@@ -34,16 +34,6 @@ def arriving_rows(spark: SparkSession, inbox_dir: str, extract: Extract) -> Data
     return spark.readStream.schema(extract.schema).options(**SOURCE_OPTIONS).parquet(folder.path)
 
 
-def arriving_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The lines of the text files that are moved into a folder, ready for ``number_rows``.
-
-    A file whose name begins with a dot or an underscore counts as still being written, and is passed over.
-    """
-    lines = spark.readStream.options(**SOURCE_OPTIONS).text(landing_dir)
-    landed_at = F.col("_metadata.file_modification_time").alias("landed_at")
-    return with_origin(lines.select(F.col("value").alias("line_text"), landed_at))
-
-
 class StreamJob(ABC):
     """A job that keeps tables under ``folder`` current. Its checkpoint is there too; keep them together."""
 
@@ -62,16 +52,28 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job's tables say now."""
 
+    def notice_arrivals(self, inbox_dir: str) -> None:
+        """Tell the source what has arrived, if it does not watch the inbox by itself."""
+
     def start(self, inbox_dir: str, *, follow: bool = True) -> StreamingQuery:
         """Start or resume. Without ``follow``, the query ends once it has caught up."""
         self._claim_folder()
+        self.notice_arrivals(inbox_dir)
         writer = self.source(inbox_dir).writeStream.foreachBatch(self._process_and_tidy)
         writer = writer.option("checkpointLocation", (self.folder / "_checkpoint").path)
         return (writer if follow else writer.trigger(availableNow=True)).start()
 
+    def catch_up(self, query: StreamingQuery, inbox_dir: str) -> None:
+        """Wait until a started query has processed all that has arrived."""
+        self.notice_arrivals(inbox_dir)
+        query.processAllAvailable()
+
     def run(self, inbox_dir: str, *, follow: bool = False) -> DataFrame:
         """Process what has arrived, or with ``follow`` go on until stopped, and return the result."""
-        self.start(inbox_dir, follow=follow).awaitTermination()
+        query = self.start(inbox_dir, follow=follow)
+        while not query.awaitTermination(POLL_SECONDS):
+            if follow:
+                self.notice_arrivals(inbox_dir)
         try:
             return self.result()
         except NothingPublished:

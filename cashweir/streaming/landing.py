@@ -1,5 +1,6 @@
 """Taking in the text files of a landing folder, each exactly once. The files themselves are left alone."""
 
+from abc import abstractmethod
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,56 +10,70 @@ from cashweir.commands import command
 from cashweir.plans.landing import accepted_lines, judge_lines, rejected_lines
 from cashweir.session import concurrently
 from cashweir.sources.batches import BatchTable
+from cashweir.sources.landed_files import FileRegister, read_landed_lines
 from cashweir.sources.location import Location
-from cashweir.sources.positions import number_rows
 from cashweir.sources.schemas import LANDING_LINES
 from cashweir.sources.scratch import materialize
-from cashweir.streaming.job import StreamJob, arriving_lines
+from cashweir.streaming.job import StreamJob
 
 
-class BronzeIngest(StreamJob):
-    """Appends every line to Bronze unchanged. The checkpoint records which files have been taken.
+class LandingJob(StreamJob):
+    """A job over the lines of landed files. Its stream is the register of those files."""
+
+    def __init__(self, folder: Location, unfinished: str | None = None) -> None:
+        super().__init__(folder)
+        self.register = FileRegister(folder, unfinished)
+
+    @abstractmethod
+    def take(self, lines: DataFrame, batch: int) -> None:
+        """Apply the numbered lines of one micro-batch of files. Applying them again must change nothing."""
+
+    def notice_arrivals(self, inbox_dir: str) -> None:
+        self.register.enter_new_files(Location(self.folder.spark, inbox_dir))
+
+    def source(self, inbox_dir: str) -> DataFrame:
+        return self.register.entries()
+
+    def process(self, rows: DataFrame, batch: int) -> None:
+        self.take(read_landed_lines(rows), batch)
+
+
+class BronzeIngest(LandingJob):
+    """Appends every line to Bronze unchanged.
 
     Bronze is stored as the raw table ``landing_lines``, with a ``row_id`` that keeps rising from run to run,
     so the job's folder serves as ``data_dir`` for the commands that take landed lines.
     """
 
-    def __init__(self, folder: Location) -> None:
-        super().__init__(folder)
+    def __init__(self, folder: Location, unfinished: str | None = None) -> None:
+        super().__init__(folder, unfinished)
         self.bronze = BatchTable(folder / LANDING_LINES.parquet_name)
 
-    def source(self, inbox_dir: str) -> DataFrame:
-        return arriving_lines(self.folder.spark, inbox_dir)
-
-    def process(self, rows: DataFrame, batch: int) -> None:
+    def take(self, lines: DataFrame, batch: int) -> None:
         published = self.bronze.batches()
         if batch in published:
             return
         stored = self.bronze.notes(published[-1])["last_row_id"] if published else 0
         stamps = {"row_id": F.col("row_id") + stored, "ingested_at": F.current_timestamp()}
-        lines = number_rows(rows).select(*LANDING_LINES.columns, "line_number").withColumns(stamps)
-        staged = self.bronze.stage(lines)
+        staged = self.bronze.stage(lines.withColumns(stamps))
         self.bronze.publish(staged, batch, last_row_id=stored + staged.rows.count())
 
     def result(self) -> DataFrame:
         return self.bronze.read().select("file_name", "line_number", "line_text", "ingested_at")
 
 
-class LandingValidator(StreamJob):
+class LandingValidator(LandingJob):
     """Routes each data line of arriving CSV files to the accepted table or to the quarantine."""
 
-    def __init__(self, folder: Location) -> None:
-        super().__init__(folder)
+    def __init__(self, folder: Location, unfinished: str | None = None) -> None:
+        super().__init__(folder, unfinished)
         self.accepted = BatchTable(folder / "accepted_lines")
         self.quarantine = BatchTable(folder / "rejected_lines")
 
-    def source(self, inbox_dir: str) -> DataFrame:
-        return arriving_lines(self.folder.spark, inbox_dir)
-
-    def process(self, rows: DataFrame, batch: int) -> None:
-        judged = materialize(judge_lines(number_rows(rows)).drop("row_id"))
+    def take(self, lines: DataFrame, batch: int) -> None:
+        judged = materialize(judge_lines(lines).drop("row_id"))
         concurrently(
-            rows.sparkSession,
+            lines.sparkSession,
             accepted=partial(self.accepted.append, accepted_lines(judged), batch),
             rejected=partial(self.quarantine.append, rejected_lines(judged), batch),
         )
@@ -74,18 +89,22 @@ class LandingValidator(StreamJob):
 
 
 @command
-def bronze_ingest(spark: SparkSession, landing_dir: str, output_dir: str, follow: bool = False) -> DataFrame:
+def bronze_ingest(
+    spark: SparkSession, landing_dir: str, output_dir: str, follow: bool = False, unfinished: str | None = None
+) -> DataFrame:
     """Append the landed files that are new to the Bronze table, with line numbers and time of ingestion.
 
     Every line is kept as it came, headers and malformed ones too, so that later rules can be run on it again.
     """
-    return BronzeIngest(Location(spark, output_dir)).run(landing_dir, follow=follow)
+    return BronzeIngest(Location(spark, output_dir), unfinished).run(landing_dir, follow=follow)
 
 
 @command
-def stream_landing_ingest(spark: SparkSession, landing_dir: str, output_dir: str, follow: bool = False) -> DataFrame:
+def stream_landing_ingest(
+    spark: SparkSession, landing_dir: str, output_dir: str, follow: bool = False, unfinished: str | None = None
+) -> DataFrame:
     """Validate arriving CSV files, and count each file's accepted and rejected lines.
 
     The rules are those of ``landing_schema_enforcement``. Each data line ends up in exactly one of two tables.
     """
-    return LandingValidator(Location(spark, output_dir)).run(landing_dir, follow=follow)
+    return LandingValidator(Location(spark, output_dir), unfinished).run(landing_dir, follow=follow)
