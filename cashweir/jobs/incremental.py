@@ -24,6 +24,8 @@ from cashweir.sources.tables import read_table
 # The reporting year plus the month that is now landing.
 OPEN_PERIOD = Period(REPORTING_YEAR.first_day, date(2026, 7, 31))
 
+EXACT_FIGURES = ["inflows", "outflows", *(f"{name}_{part}" for name in ROLLING_AVERAGES for part in ("sum", "rows"))]
+
 
 class TransactionStore:
     """The stored transactions. A load only adds files, so months without new rows stay as they are."""
@@ -71,7 +73,7 @@ def _by_month(transactions: DataFrame) -> DataFrame:
 
 
 class CashflowStore:
-    """The stored monthly cash-flow, with how each row was last changed.
+    """The stored monthly cash-flow. Each row also keeps its figures of the first version, if it was in that.
 
     Each version notes the last batch of transactions that it covers, so no batch is ever added twice. Every
     period has a table of its own, because a covered batch may hold postings that another period would count.
@@ -84,13 +86,14 @@ class CashflowStore:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self.table.current().select("customer_id", "year_month", *MONTHLY_FIGURES, "change_kind")
+        kind = F.when(F.isnull("first"), "inserted").when(_differs_from("first"), "updated").otherwise("unchanged")
+        return self.table.current().select("customer_id", "year_month", *MONTHLY_FIGURES, kind.alias("change_kind"))
 
     def seed(self, silver: Silver, transactions: TransactionStore) -> None:
         """Store the first version, over the transactions that their table started with, unless there is one."""
         starting = silver.replace(transactions=transactions.table.read([0]))
         first_version = with_rolling_averages(customer_months(starting, self.period))
-        self.table.upsert(first_version.withColumn("change_kind", F.lit("unchanged")), batch=0, covers_batch=0)
+        self.table.upsert(first_version.withColumn("first", F.struct(*EXACT_FIGURES)), batch=0, covers_batch=0)
 
     def catch_up(self, silver: Silver, transactions: TransactionStore) -> None:
         """Apply every batch of transactions stored since the last refresh, also those of a stopped run."""
@@ -108,14 +111,13 @@ class CashflowStore:
         stored = self.table.current(among=added.select("customer_id"))
         months = added.join(stored.select(*self.table.key, F.struct("*").alias("stored")), self.table.key, "full")
         flows = {name: or_zero(or_zero(name) + or_zero(f"stored.{name}")) for name in ("inflows", "outflows")}
-        kind = F.when(F.isnull("stored"), "inserted").when(_differs_from_stored(), "updated")
-        fresh = with_rolling_averages(months.withColumns(flows)).withColumn("change_kind", kind)
-        return fresh.dropna(subset="change_kind").drop("stored")
+        fresh = with_rolling_averages(months.withColumns(flows)).withColumn("first", F.col("stored.first"))
+        return fresh.where(F.isnull("stored") | _differs_from("stored")).drop("stored")
 
 
-def _differs_from_stored() -> Column:
+def _differs_from(version: str) -> Column:
     """Averages are compared as exact fractions: as doubles, 0.30 / 3 and 0.20 / 2 would differ."""
-    stored = F.col("stored")
+    stored = F.col(version)
     differs = (F.col("inflows") != stored["inflows"]) | (F.col("outflows") != stored["outflows"])
     for average in ROLLING_AVERAGES:
         amount, rows = f"{average}_sum", f"{average}_rows"

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashweir.commands import command
+from cashweir.errors import ChecksFailed
 from cashweir.functions.columns import first_that_applies
 from cashweir.functions.text import is_blank
+from cashweir.operators.stacking import union_all
 from cashweir.plans.silver import current_records
 from cashweir.session import concurrently
 from cashweir.sources.batches import BatchTable, KeyedTable
@@ -30,6 +32,10 @@ class CustomerDimension:
     def merge(self, delivery: DataFrame) -> None:
         """Apply a load. How many rows it inserted, updated and rejected is kept in the batch's notes."""
         source = [*CUSTOMERS.columns, "row_id"]
+        if self.table.batches():
+            versions = self.table.read()
+            keys = versions.select(F.col("customer_key").alias("row_id"), "customer_id")
+            require_own_positions(delivery, keys, versions.select(*source))
         incoming = current_records(delivery, CUSTOMERS).select(
             F.col("first_row_id").alias("customer_key"), *source, "first_load_date", "last_load_date"
         )
@@ -43,9 +49,9 @@ class CustomerDimension:
         }
         changes = materialize(self.table.changes(incoming, merged))
         counts = changes.agg(
-            F.count_if("is_new").alias("inserted"), F.count_if(~F.col("is_new")).alias("updated")
+            F.count_if(F.isnull("stored")).alias("inserted"), F.count("stored").alias("updated")
         ).withColumn("rejected", delivery.agg(F.count_if(is_blank("customer_id"))).scalar())
-        self.table.upsert(changes.drop("is_new"), **counts.first().asDict())
+        self.table.upsert(changes.drop("stored"), **counts.first().asDict())
 
 
 class BalanceHistory:
@@ -55,7 +61,7 @@ class BalanceHistory:
     """
 
     def __init__(self, folder: Location) -> None:
-        self.table = KeyedTable(folder / "balance_history", BALANCE_SNAPSHOTS.key)
+        self.table = KeyedTable(folder / "balance_history", BALANCE_SNAPSHOTS.key, partition_by=["snapshot_date"])
         self.quarantine = BatchTable(folder / "rejected_balances")
 
     def read(self) -> DataFrame:
@@ -72,6 +78,9 @@ class BalanceHistory:
 
     def merge(self, delivery: DataFrame) -> None:
         """Apply a load, and quarantine its rows that have no account or no date."""
+        if self.table.batches() and self.quarantine.batches():
+            reports = [self.table.read().select(*self.table.key, f"{end}.*") for end in ("first", "last")]
+            require_own_positions(delivery, *reports, self.quarantine.read().drop("reason"))
         faults = {"blank_id": is_blank("account_id"), "no_date": F.isnull("snapshot_date")}
         judged = delivery.withColumn("reason", first_that_applies(faults))
         concurrently(
@@ -84,7 +93,23 @@ class BalanceHistory:
         report = F.struct("row_id", "closing_balance", "load_date")
         incoming = snapshots.groupBy(*self.table.key).agg(F.min(report).alias("first"), F.max(report).alias("last"))
         merged = {"first": F.least("first", "stored.first"), "last": F.greatest("last", "stored.last")}
-        return self.table.changes(incoming, merged).drop("is_new")
+        return self.table.changes(incoming, merged).drop("stored")
+
+
+def require_own_positions(delivery: DataFrame, *stored: DataFrame) -> None:
+    """Refuse a load in which a stored ``row_id`` stands for another row, as when the numbering has started again.
+
+    A replayed load passes. Positions rise from load to load, so the stored files are mostly skipped.
+    """
+    lowest, highest = delivery.agg(F.min("row_id"), F.max("row_id")).first()
+
+    def clashes(earlier: DataFrame) -> DataFrame:
+        content = F.struct(*(name for name in earlier.columns if name != "load_date"))
+        taken = earlier.where(F.col("row_id").between(lowest, highest)).select("row_id", content.alias("stored"))
+        return delivery.join(taken, "row_id").where(content != F.col("stored")).select("row_id")
+
+    if reused := union_all(map(clashes, stored)).distinct().count():
+        raise ChecksFailed(f"{reused} row ids of this load belong to other stored rows; number loads consecutively")
 
 
 def merge_loads(table: CustomerDimension | BalanceHistory, loads: Iterable[DataFrame]) -> DataFrame:

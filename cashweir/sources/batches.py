@@ -12,6 +12,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cashweir.operators.joins import BROADCAST_ROWS
 from cashweir.operators.survivors import first_per_key
 from cashweir.sources.location import STAGING, Location
 from cashweir.sources.schemas import ddl
@@ -69,13 +70,15 @@ class BatchTable:
     def unseen(self, rows: DataFrame, key: str, drawn_from: DataFrame | None = None) -> DataFrame:
         """The rows whose ``key``, which is unique on both sides, is not stored yet.
 
-        The rows are read twice. If that is costly, pass the rows they are ``drawn_from`` for the first reading.
+        The rows' keys are read first. If that is costly, pass the rows that they are ``drawn_from``.
         """
         if not self.batches():
             return rows
-        seen = self.near(rows if drawn_from is None else drawn_from, key).select(key)
-        # The stored keys grow with the table, so they are never broadcast.
-        return rows.join(seen.hint("merge"), key, "left_anti").select(*rows.columns)
+        offered = (rows if drawn_from is None else drawn_from).select(key)
+        stored, few = _narrowed(self.read().select(key), offered)
+        # Few keys have few matches, so neither side is shuffled. All the stored keys are never broadcast.
+        seen = F.broadcast(stored.join(F.broadcast(offered), key, "left_semi")) if few else stored.hint("merge")
+        return rows.join(seen, key, "left_anti").select(*rows.columns)
 
     def stage(self, rows: DataFrame) -> Staged:
         """Write rows out of sight."""
@@ -111,26 +114,45 @@ class KeyedTable(BatchTable):
     """A table of upserts: a batch holds only changed rows, and a key's newest row is its current one.
 
     Keys must not be null. So that reads do not slow down for ever, every ``full_copy_every``-th batch holds
-    all current rows, and the batches before it are no longer read.
+    all current rows, and the batches before it are no longer read. With ``as_of``, later batches are ignored.
     """
 
-    def __init__(self, location: Location, key: Sequence[str], full_copy_every: int = 32) -> None:
-        super().__init__(location)
+    def __init__(
+        self,
+        location: Location,
+        key: Sequence[str],
+        full_copy_every: int = 32,
+        partition_by: Sequence[str] = (),
+        as_of: int | None = None,
+    ) -> None:
+        super().__init__(location, partition_by)
         self.key = list(key)
         self.full_copy_every = full_copy_every
+        self.as_of = as_of
+
+    def batches(self) -> list[int]:
+        return [batch for batch in super().batches() if self.as_of is None or batch <= self.as_of]
+
+    def versions(self) -> DataFrame:
+        """The current rows among some outdated ones, which takes no shuffle."""
+        return self.read(self._live_batches())
 
     def current(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that match ``among``, whose columns are all or part of the key."""
         live = self._live_batches()
         rows = self._scan(live)
         if among is not None:
-            rows = rows.join(among, among.columns, "left_semi").select(*rows.columns)
+            for name in set(self.partition_by) & set(among.columns):
+                partitions = among.select(F.col(name).cast("string")).distinct().collect()
+                rows = rows.where(F.col(name).isin([_constant(value, rows, name) for (value,) in partitions]))
+            rows, few = _narrowed(rows, among)
+            rows = rows.join(F.broadcast(among) if few else among, among.columns, "left_semi").select(*rows.columns)
         if len(live) > 1:
             rows = first_per_key(rows, self.key, F.desc("batch"))
         return rows.drop("batch")
 
     def changes(self, incoming: DataFrame, merged: Mapping[str, Column]) -> DataFrame:
-        """The rows that a ``MERGE`` of one incoming row per key would insert or alter, told apart by ``is_new``.
+        """The rows that a ``MERGE`` of one incoming row per key would insert or alter, each with what was ``stored``.
 
         ``merged`` computes columns from the incoming row and the struct ``stored``, which is null for a new key.
         """
@@ -143,7 +165,7 @@ class KeyedTable(BatchTable):
         else:
             paired = incoming.withColumn("stored", F.lit(None).cast(incoming.schema))
         changed = paired.withColumns(dict(merged)).where(~row.eqNullSafe(F.col("stored")))
-        return changed.select(*incoming.columns, F.isnull("stored").alias("is_new"))
+        return changed.select(*incoming.columns, "stored")
 
     def upsert(self, changed: DataFrame, batch: int | None = None, **notes: Any) -> None:
         """Insert or replace one row per key."""
@@ -156,3 +178,17 @@ class KeyedTable(BatchTable):
     def _live_batches(self) -> list[int]:
         batches = self.batches()
         return [*self.notes(batches[-1])["builds_on"], batches[-1]] if batches else []
+
+
+def _narrowed(stored: DataFrame, keys: DataFrame) -> tuple[DataFrame, bool]:
+    """The stored rows within the range of each column of ``keys``, and whether the keys are few enough to broadcast."""
+    ranges = [F.array(F.min(name), F.max(name)).cast("array<string>") for name in keys.columns]
+    count, *bounds = keys.agg(F.count("*"), *ranges).first()
+    for name, ends in zip(keys.columns, bounds, strict=True):
+        stored = stored.where(F.col(name).between(*(_constant(end, stored, name) for end in ends)))
+    return stored, count <= BROADCAST_ROWS
+
+
+def _constant(text: str | None, rows: DataFrame, column: str) -> Column:
+    """A value of the column's type. It comes as text, because not every date survives a trip through Python."""
+    return F.lit(text).cast(rows.schema[column].dataType)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cashweir.commands import command
 from cashweir.functions.columns import named
 from cashweir.functions.money import moved_balance, or_zero, total
-from cashweir.plans.reconciliation import balance_check, reported_balance
+from cashweir.plans.reconciliation import balance_check, reconciled, reported_balance
 from cashweir.plans.silver import open_silver
 from cashweir.sources.batches import BatchTable, KeyedTable
 from cashweir.sources.location import Location
@@ -20,7 +20,8 @@ class LiveReconciliation(StreamJob):
     """Upserts the accounts that a batch touches.
 
     An account's state is a sum and a maximum, so it does not matter how the two streams interleave. They
-    are read by one query, which keeps a single writer on the table.
+    are read by one query, which keeps a single writer on the table. Positions are kept for every account id, so
+    what arrives before its account is known counts as soon as it is.
     """
 
     def __init__(self, folder: Location, accounts: DataFrame) -> None:
@@ -49,14 +50,17 @@ class LiveReconciliation(StreamJob):
             "reported": F.greatest("reported", "stored.reported"),
         }
         positions = (
-            self.positions.changes(arrived, state)
-            .join(self.accounts, "account_id")
+            self.positions.changes(arrived.dropna(subset="account_id"), state)
+            .join(self.accounts, "account_id", "left")
             .withColumn("closing_balance", F.col("reported.closing_balance"))
         )
         self.positions.upsert(positions.select("account_id", "opening_balance", *state, *named(balance_check())), batch)
 
     def result(self) -> DataFrame:
-        return self.positions.current().where(F.isnotnull("reported")).drop("reported")
+        """A stored status is as of the account's last change. This one follows the accounts as now known."""
+        reported = self.positions.current().where(F.isnotnull("reported"))
+        positions = reported.select("account_id", "net_movement", "reported.closing_balance")
+        return reconciled(positions.join(self.accounts, "account_id"))
 
 
 @command

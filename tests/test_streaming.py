@@ -7,13 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from cashweir.plans.landing import HEADER, landing_schema_enforcement
+from cashweir.sources import landed_files
 from cashweir.sources.schemas import BALANCE_SNAPSHOTS, LOAN_SNAPSHOTS, TRANSACTIONS
 from cashweir.streaming.arrears import ArrearsAlerts, stream_arrears_alerts
 from cashweir.streaming.cashflow import stream_daily_cashflow
 from cashweir.streaming.landing import BronzeIngest, LandingValidator, bronze_ingest, stream_landing_ingest
 from cashweir.streaming.reconciliation import stream_reconciliation
 from cashweir.streaming.transactions import TransactionCleaner, stream_clean_transactions
-from tests.banks import arrow_table, line
+from tests.banks import arrow_table, landed, line
 from tests.comparing import rows_of
 from tests.faults import stopped_before_publishing
 
@@ -57,14 +58,15 @@ def test_repeat_is_dropped_however_late_it_comes(spark, inbox, out):
 
 
 def test_running_stream_picks_up_a_file_once_it_has_its_final_name(spark, inbox, out):
-    job = LandingValidator(out)
+    job = LandingValidator(out, unfinished="_*")
     query = job.start(inbox.path)
     try:
         inbox.land("_a.csv", HEADER, line("T1"))
-        query.processAllAvailable()
+        job.catch_up(query, inbox.path)
         assert not job.accepted.batches()
+        assert (out / "unfinished_files.json").read_json() == {"files": ["_a.csv"]}
         (inbox.folder / "_a.csv").rename(inbox.folder / "a.csv")
-        query.processAllAvailable()
+        job.catch_up(query, inbox.path)
     finally:
         query.stop()
     assert rows_of(job.result()) == [("a.csv", "accepted", 1, 10)]
@@ -164,3 +166,37 @@ def test_bronze_feeds_the_batch_commands_and_keeps_other_streams_out_of_its_fold
     assert rows_of(judged, "row_id", "transaction_id") == [(2, "T of b.csv"), (4, "T of a.csv")]
     with pytest.raises(ValueError, match="belongs to BronzeIngest"):
         stream_landing_ingest(spark, inbox.path, out.path)
+
+
+def test_every_file_is_taken_unchanged_whatever_its_name(spark, bank, inbox, out):
+    names = [
+        "_b.csv", ".c.csv", "tx_2026-07-11T02:00.csv", "d[1]*{x}?.csv", "e 5%#.csv", "f._COPYING_", "not packed.gz"
+    ]
+    files = {name: [HEADER, line(f"T{number}")] for number, name in enumerate(names)}
+    files |= {name: [f"\ufeff{HEADER}", f"\ufeff{line('T')}"] for name in ("marked.csv", "_marked.csv")}
+    for name, lines in files.items():
+        inbox.land(name, *lines)
+
+    bronze = bronze_ingest(spark, inbox.path, (out / "bronze").path).drop("ingested_at")
+    assert rows_of(bronze) == sorted((name, *each) for name, lines in files.items() for each in enumerate(lines, 1))
+
+    as_table = [row for name, (header, *lines) in files.items() for row in landed(name, *lines, header=header)]
+    in_batch = landing_schema_enforcement(spark, bank(landing_lines=as_table)).fillna("accepted", "reject_reason")
+    streamed = stream_landing_ingest(spark, inbox.path, (out / "validated").path)
+    assert rows_of(streamed, "file_name", "outcome") == rows_of(in_batch, "file_name", "reject_reason")
+
+
+def test_backlog_is_worked_off_in_bounded_batches(spark, inbox, out, monkeypatch):
+    monkeypatch.setattr(landed_files, "FILES_PER_PAGE", 2)
+    for number in range(5):
+        inbox.land(f"{number}.csv", str(number))
+    assert rows_of(bronze_ingest(spark, inbox.path, out.path), "line_text") == [(str(number),) for number in range(5)]
+    assert BronzeIngest(out).bronze.batches() == [0, 1, 2]
+
+
+def test_posting_counts_that_came_before_its_account_was_known(spark, bank, inbox, out):
+    inbox.deliver(TRANSACTIONS, {"amount": 10})
+    inbox.deliver(BALANCE_SNAPSHOTS, {"closing_balance": 10})
+    assert stream_reconciliation(spark, bank(), inbox.path, out.path).isEmpty()
+    known = stream_reconciliation(spark, bank(bank_accounts=[{}]), inbox.path, out.path)
+    assert rows_of(known, "net_movement", "status") == [(10, "PASS")]
