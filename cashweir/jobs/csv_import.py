@@ -2,20 +2,25 @@
 
 from datetime import date
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashweir.commands import command
+from cashweir.functions.columns import count_total, named
+from cashweir.functions.money import total
 from cashweir.functions.scoring import BANDS, MAX_SCORE
 from cashweir.operators.stacking import stack
 from cashweir.period import REPORTING_YEAR
-from cashweir.sources.csv_files import read_csv_extracts
+from cashweir.session import concurrently
+from cashweir.sources.csv_extracts import CsvExtract, load_csv_extract
 from cashweir.sources.location import Location
-from cashweir.sources.schemas import CORE_EXTRACTS, LOAN_SNAPSHOTS, LOANS, RISK_BANDS
-from cashweir.sources.tables import store_all
+from cashweir.sources.schemas import CORE_EXTRACTS, LOAN_SNAPSHOTS, LOANS, RISK_BANDS, Extract
+from cashweir.sources.tables import read_table, store
 
 SCORE_STEP = Decimal("0.1")
+ROW_ID_MARKS = "_last_row_ids"
 
 
 def policy_bands(spark: SparkSession) -> DataFrame:
@@ -28,6 +33,49 @@ def policy_bands(spark: SparkSession) -> DataFrame:
     return spark.tvf.inline(F.array(*rows))
 
 
+def load_extracts(folder: Location, out: Location, numbered_after: Location | None) -> dict[str, CsvExtract]:
+    """Store the five extracts of a folder as raw tables, and their bad records beside them.
+
+    Extracts without ``row_id`` are numbered on from the last import into ``numbered_after``.
+    """
+
+    def load(extract: Extract) -> CsvExtract:
+        table, mark = out / extract.parquet_name, f"{ROW_ID_MARKS}/{extract.name}.json"
+        marks = [place / mark for place in (numbered_after, out) if place and (place / mark).exists()]
+        last_row_id = max((each.read_json()["last_row_id"] for each in marks), default=0)
+        with table.new_version() as version:
+            loaded = load_csv_extract(folder, extract, version, out, last_row_id if numbered_after else None)
+            # The mark moves first, so a stop can leave a gap in the numbers but never hand one out twice.
+            highest = loaded.accepted.agg(F.max("row_id")).first()[0] or 0
+            (out / mark).write_json({"last_row_id": max(last_row_id, highest)})
+        return loaded._replace(accepted=read_table(out.spark, out.path, extract))
+
+    return concurrently(out.spark, **{extract.name: partial(load, extract) for extract in CORE_EXTRACTS})
+
+
+def outcome_summary(loaded: CsvExtract, extract: Extract) -> DataFrame:
+    """Records per outcome and bad column. Accepted ones also sum their first amount and the length of their text."""
+    amount = next(name for name, kind in extract.columns.items() if kind.startswith("decimal"))
+    lengths = [F.coalesce(F.length(name), F.lit(0)) for name, kind in extract.columns.items() if kind == "string"]
+    accepted = loaded.accepted.select(F.lit("accepted").alias("outcome"), amount, sum(lengths).alias("characters"))
+    refused = loaded.quarantined.select(F.col("reason").alias("outcome"), "bad_column")
+    figures = {"record_count": F.count("*"), "control_total": total(amount), "text_length": count_total("characters")}
+    return accepted.unionByName(refused, allowMissingColumns=True).groupBy("outcome", "bad_column").agg(*named(figures))
+
+
+@command
+def extract_quarantine_load(spark: SparkSession, input_dir: str, output_dir: str, *, stamped: bool = True) -> DataFrame:
+    """Load five CSV extracts under their declared types, set bad records aside, and summarise both.
+
+    A record with broken quoting or the wrong number of fields is a ``bad_shape``, and one with a value that does not
+    fit its column's type a ``bad_value``. Each is kept in ``bad_records`` with its file, text and reason, and none
+    stops the load. A rerun replaces all outputs.
+    """
+    out = Location(spark, output_dir)
+    loaded = load_extracts(Location(spark, input_dir), out, None if stamped else out)
+    return stack("source_table", {each.name: outcome_summary(loaded[each.name], each) for each in CORE_EXTRACTS})
+
+
 @command
 def import_extracts(
     spark: SparkSession,
@@ -35,20 +83,24 @@ def import_extracts(
     output_dir: str,
     *,
     stamped: bool = True,
-    multiline: bool = True,
+    continue_from: str | None = None,
     as_of: date = REPORTING_YEAR.last_day,
 ) -> DataFrame:
     """Store five CSV extracts, typed but not cleaned, as a folder that other commands take as ``data_dir``.
 
     The loan book has no date of its own, so it also becomes a loan history with one snapshot, dated
     ``as_of``. The band table comes from the scoring policy. Returns each stored table's row count.
+
+    Unstamped rows are numbered on from the last import into ``output_dir``, so that imports can be merged in turn.
+    If the last one went to another folder, name that as ``continue_from``.
     """
-    extracts = read_csv_extracts(spark, input_dir, stamped=stamped, multiline=multiline)
-    raw = extracts.replace(
-        loan_snapshots=extracts[LOANS.name].withColumn("snapshot_date", F.lit(as_of)).select(*LOAN_SNAPSHOTS.layout),
-        risk_bands=policy_bands(spark),
+    out = Location(spark, output_dir)
+    numbered_after = None if stamped else Location(spark, continue_from or output_dir)
+    loaded = load_extracts(Location(spark, input_dir), out, numbered_after)
+    history = loaded[LOANS.name].accepted.withColumn("snapshot_date", F.lit(as_of)).select(*LOAN_SNAPSHOTS.layout)
+    stored = {name: extract.accepted for name, extract in loaded.items()} | concurrently(
+        spark,
+        loan_snapshots=partial(store, history, out / LOAN_SNAPSHOTS.parquet_name),
+        risk_bands=partial(store, policy_bands(spark), out / RISK_BANDS.parquet_name),
     )
-    tables = [*CORE_EXTRACTS, LOAN_SNAPSHOTS, RISK_BANDS]
-    stored = store_all(Location(spark, output_dir), **{table.parquet_name: raw[table.name] for table in tables})
-    counts = {table.name: stored[table.parquet_name].agg(F.count("*").alias("row_count")) for table in tables}
-    return stack("table_name", counts)
+    return stack("table_name", {name: rows.agg(F.count("*").alias("row_count")) for name, rows in stored.items()})

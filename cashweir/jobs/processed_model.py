@@ -5,6 +5,7 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cashweir.commands import command
 from cashweir.functions.money import MONEY, MONEY_TOTAL
@@ -21,7 +22,8 @@ from cashweir.plans.profile import risk_profile
 from cashweir.plans.reconciliation import reconcile
 from cashweir.plans.silver import clean
 from cashweir.session import concurrently
-from cashweir.sources.csv_files import read_csv, read_csv_extracts, store_csv
+from cashweir.sources.csv_extracts import read_csv_extracts
+from cashweir.sources.csv_files import read_csv, store_csv
 from cashweir.sources.location import Location
 from cashweir.sources.schemas import ACCOUNTS, BALANCE_SNAPSHOTS, CUSTOMERS, LOANS, RATE, ddl
 from cashweir.sources.scratch import materialize
@@ -90,6 +92,8 @@ MODEL_TABLES = {
     "profile": ("customer_risk_profile", None),
     "transactions": ("fact_transaction", None),
     "reconciliation": ("balance_reconciliation", None),
+    "balance_snapshots": ("fact_balance_snapshot", None),
+    "loan_snapshots": ("fact_loan_snapshot", None),
 }
 
 
@@ -103,7 +107,10 @@ def import_model(folder: Location) -> ReportModel:
     tables = {name: read_processed(folder, table) for name, (table, _) in MODEL_TABLES.items()}
     checks = {name: partial(require_unique, tables[name], key) for name, (_, key) in MODEL_TABLES.items() if key}
     concurrently(folder.spark, **checks)
-    return ReportModel(**tables, book=tables["profile"])
+    # The processed loan fact is the book on one day, the calendar's last.
+    stamps = {"snapshot_date": tables["calendar"].agg(F.max("calendar_date")).scalar(), "row_id": F.lit(0)}
+    dated_loans = tables["loan_snapshots"].withColumns(stamps)
+    return ReportModel(**tables | {"book": tables["profile"], "loan_snapshots": dated_loans})
 
 
 @command
@@ -113,19 +120,19 @@ def processed_model_build(
     output_dir: str,
     *,
     stamped: bool = True,
-    multiline: bool = True,
     period: Period = REPORTING_YEAR,
 ) -> DataFrame:
     """Turn five CSV extracts into eight processed CSV tables and the quality report.
 
-    Returns each table's row count and control total, measured on the written files.
+    Returns each table's row count and control total, measured on the written files. Unreadable records go to
+    ``bad_records``.
     """
     out = Location(spark, output_dir)
-    raw = read_csv_extracts(spark, input_dir, stamped=stamped, multiline=multiline)
-    silver = clean(raw)
-    # Several outputs read these, so the first to need one parses and deduplicates it for all.
-    shared = {name: partial(materialize, silver[name]) for name in ("customers", "accounts", "loans", "transactions")}
-    silver = silver.replace(**shared)
+    raw = read_csv_extracts(Location(spark, input_dir), out, stamped=stamped)
+    cleaned = clean(raw)
+    # Several outputs read these, so the first to need one deduplicates it for all.
+    shared = ("customers", "accounts", "loans", "transactions")
+    silver = cleaned.replace(**{name: lambda name=name: materialize(cleaned[name]) for name in shared})
 
     def export(table: str, rows: DataFrame) -> DataFrame:
         return store_csv(rows.select(*PROCESSED[table].columns), out / table)

@@ -8,8 +8,9 @@ from cashweir.operators.integrity import repeated_keys
 from cashweir.plans.reconciliation import failed, reconcile
 from cashweir.plans.silver import TRANSACTION_COLUMNS, Silver, clean
 from cashweir.session import concurrently
-from cashweir.sources.csv_files import read_csv_extracts
+from cashweir.sources.csv_extracts import read_csv_extracts
 from cashweir.sources.location import Location, report
+from cashweir.sources.schemas import ACCOUNTS, BALANCE_SNAPSHOTS, CUSTOMERS, TRANSACTIONS
 from cashweir.sources.tables import store, store_all
 
 
@@ -21,16 +22,18 @@ def bronze_to_silver(
     expected_customers: int,
     *,
     stamped: bool = True,
-    multiline: bool = True,
     fail_on_checks: bool = True,
 ) -> DataFrame:
     """Clean four CSV extracts, reconcile every account, write five Parquet tables and check them.
 
     The tables and ``silver_checks.json`` are written whatever the checks find, so that failures can be
-    looked into. Returns the reconciliation, or raises ``ChecksFailed`` if ``fail_on_checks``.
+    looked into. Unreadable records go to ``bad_records``. Returns the reconciliation, or raises
+    ``ChecksFailed`` if ``fail_on_checks``.
     """
     out = Location(spark, output_dir)
-    cleaned = clean(read_csv_extracts(spark, input_dir, stamped=stamped, multiline=multiline))
+    raw = read_csv_extracts(Location(spark, input_dir), out, stamped=stamped)
+    raw.build(spark, [extract.name for extract in (CUSTOMERS, ACCOUNTS, TRANSACTIONS, BALANCE_SNAPSHOTS)])
+    cleaned = clean(raw)
     tables = store_all(
         out,
         dim_customer=cleaned.customers,

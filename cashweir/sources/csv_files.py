@@ -1,14 +1,9 @@
 """Headed UTF-8 CSV in which quotes, commas, backslashes, line breaks and padding survive."""
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from cashweir.sources.location import Location
-from cashweir.sources.positions import number_rows, with_origin
-from cashweir.sources.schemas import EXTRACTS, Extract, ddl
-from cashweir.sources.tables import Tables
+from cashweir.sources.schemas import ddl
 
 # RFC 4180. Spark's defaults would escape with a backslash and trim values on writing.
 DIALECT = {
@@ -23,13 +18,10 @@ DIALECT = {
 MAX_ROWS_PER_FILE = 1_000_000
 
 
-def read_csv(location: Location, schema: str, *, multiline: bool = True) -> DataFrame:
-    """Read a file or a folder of files. A wrong header or a value of the wrong type fails the job.
-
-    Turn ``multiline`` off if no value holds a line break: a large file is then read by many tasks.
-    """
+def read_csv(location: Location, schema: str) -> DataFrame:
+    """Read what :func:`store_csv` wrote, one task per file. A wrong header or type fails the job."""
     reader = location.spark.read.schema(schema).options(**DIALECT)
-    return reader.csv(location.path, multiLine=multiline, enforceSchema=False, mode="FAILFAST")
+    return reader.csv(location.settled().path, multiLine=True, enforceSchema=False, mode="FAILFAST")
 
 
 def store_csv(rows: DataFrame, location: Location, rows_per_file: int = MAX_ROWS_PER_FILE) -> DataFrame:
@@ -37,21 +29,3 @@ def store_csv(rows: DataFrame, location: Location, rows_per_file: int = MAX_ROWS
     with location.new_version() as version:
         rows.write.options(**DIALECT, maxRecordsPerFile=rows_per_file).csv(version.path)
     return read_csv(location, ddl(dict(rows.dtypes)))
-
-
-def read_csv_extract(folder: Location, extract: Extract, *, stamped: bool = True, multiline: bool = True) -> DataFrame:
-    """Read an extract's CSV file, or folder of files, from ``folder``.
-
-    A ``stamped`` extract carries the loader's ``row_id`` and ``load_date``. One that comes straight from
-    the source system gets them here, from the order of its rows and today's date.
-    """
-    rows = read_csv(folder / extract.csv_name, ddl(extract.layout if stamped else extract.columns), multiline=multiline)
-    if stamped:
-        return rows
-    return number_rows(with_origin(rows)).select("row_id", *extract.columns, F.current_date().alias("load_date"))
-
-
-def read_csv_extracts(spark: SparkSession, input_dir: str, *, stamped: bool = True, multiline: bool = True) -> Tables:
-    """The CSV extracts of a folder, by name."""
-    read = partial(read_csv_extract, Location(spark, input_dir), stamped=stamped, multiline=multiline)
-    return Tables(**{extract.name: partial(read, extract) for extract in EXTRACTS})

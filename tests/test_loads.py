@@ -3,6 +3,10 @@
 from datetime import date
 from pathlib import Path
 
+import pytest
+
+from cashweir.errors import ChecksFailed
+from cashweir.jobs.csv_import import import_extracts
 from cashweir.jobs.gated_publish import DeliveryGate, gated_delivery_publish
 from cashweir.jobs.incremental import (
     OPEN_PERIOD,
@@ -13,7 +17,7 @@ from cashweir.jobs.incremental import (
 )
 from cashweir.jobs.upserts import BalanceHistory, CustomerDimension, balance_snapshot_upsert, customer_dimension_upsert
 from cashweir.period import Period
-from tests.banks import landed, line
+from tests.banks import landed, line, write_csv_extracts
 from tests.comparing import rows_of
 from tests.faults import stopped_before_publishing
 
@@ -114,3 +118,41 @@ def test_balance_history_takes_loads_in_any_order_and_twice(spark, bank, out):
         history = balance_snapshot_upsert(spark, load, out.path)
     assert rows_of(history, "closing_balance", "first_reported_balance", "restated", "row_id") == [(7, None, True, 3)]
     assert rows_of(BalanceHistory(out).quarantine.read(), "row_id", "reason") == [(2, "no_date")]
+
+
+def test_change_kind_compares_with_the_first_version_after_any_number_of_refreshes(spark, bank, out):
+    tables = {"bank_customers": [{}], "bank_accounts": [{}], "bank_transactions": [{"amount": 30}]}
+    for number in (1, 2):
+        refreshed = incremental_cashflow_refresh(
+            spark, bank(**tables, landing_lines=landed("a", line(f"N{number}"))), out.path
+        )
+    assert rows_of(refreshed, "year_month", "inflows", "change_kind") == [
+        ("2026-01", 30, "unchanged"),
+        ("2026-07", 20, "inserted"),
+    ]
+
+
+def test_unstamped_imports_can_be_merged_in_turn(spark, tmp_path, out):
+    deliveries = [[{}, {"customer_id": "C2"}], [{"customer_id": "C3"}, {"customer_id": "C2", "region": "South"}]]
+    for customers in deliveries:
+        import_extracts(
+            spark, write_csv_extracts(tmp_path, bank_customers=customers), (out / "raw").path, stamped=False
+        )
+        merged = customer_dimension_upsert(spark, (out / "raw").path, out.path)
+    assert rows_of(merged, "customer_key", "customer_id", "region") == [
+        (1, "C1", "North"), (2, "C2", "South"), (3, "C3", "North")
+    ]
+
+
+@pytest.mark.parametrize(
+    ("upsert", "table", "other_row"),
+    [
+        (customer_dimension_upsert, "bank_customers", {"customer_id": "C3"}),
+        (customer_dimension_upsert, "bank_customers", {"region": None}),
+        (balance_snapshot_upsert, "balance_snapshots", {"closing_balance": 7}),
+    ],
+)
+def test_load_whose_numbering_started_again_is_refused(spark, bank, out, upsert, table, other_row):
+    upsert(spark, bank(**{table: [{}]}), out.path)
+    with pytest.raises(ChecksFailed, match="1 row ids of this load belong to other stored rows"):
+        upsert(spark, bank(**{table: [other_row]}), out.path)

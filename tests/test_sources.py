@@ -1,5 +1,6 @@
 """Files and stored tables: what goes in comes out, and a failed write harms nothing. All text is made up."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,9 +8,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from cashweir.errors import ChecksFailed
 from cashweir.session import concurrently
+from cashweir.sources import batches
 from cashweir.sources.batches import BatchTable, KeyedTable
-from cashweir.sources.csv_files import read_csv_extract, store_csv
+from cashweir.sources.csv_extracts import CsvExtract, load_csv_extract
+from cashweir.sources.csv_files import store_csv
 from cashweir.sources.location import REPLACED, Location
 from cashweir.sources.positions import number_rows, with_origin
 from cashweir.sources.schemas import BALANCE_SNAPSHOTS
@@ -19,45 +23,67 @@ from tests.banks import ODD_TEXT
 from tests.comparing import rows_of
 from tests.frames import frame, plan_of
 
+HEADER = "snapshot_date,account_id,closing_balance"
+
 
 def test_awkward_text_survives_csv(spark, out):
     values = list(enumerate([*(text for text in ODD_TEXT if text != ""), "lone\rreturn", '""', "tail "]))
     assert rows_of(store_csv(frame(spark, "place int, text string", values), out / "texts")) == values
 
 
+def load_balances(spark, folder: Path, *lines: str, header: str = HEADER, stamped: bool = False) -> CsvExtract:
+    """Load one CSV file, which is cut into many blocks."""
+    (folder / "balance_snapshots.csv").write_bytes("\n".join([header, *lines]).encode())
+    place = Location(spark.newSession(), str(folder))
+    place.spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    return load_csv_extract(place, BALANCE_SNAPSHOTS, place / "table", place, None if stamped else 0)
+
+
 def test_unstamped_extract_is_numbered_in_file_order(spark, tmp_path):
-    (tmp_path / "balance_snapshots.csv").write_bytes(
-        b'snapshot_date,account_id,closing_balance\r\n2026-06-30,"A\n1",1.5\r\n2026-05-31,A2,\r\n'
-    )
-    rows = read_csv_extract(Location(spark, str(tmp_path)), BALANCE_SNAPSHOTS, stamped=False)
-    assert rows_of(rows, "row_id", "account_id", "closing_balance") == [(1, "A\n1", 1.5), (2, "A2", None)]
-
-
-def test_extract_without_line_breaks_is_read_by_many_tasks_and_keeps_its_order(spark, tmp_path):
-    lines = ["snapshot_date,account_id,closing_balance", *(f"2026-06-30,A{number},1" for number in range(1, 301))]
-    (tmp_path / "balance_snapshots.csv").write_text("\n".join(lines))
-    folder = Location(spark.newSession(), str(tmp_path))
-    folder.spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    rows = read_csv_extract(folder, BALANCE_SNAPSHOTS, stamped=False, multiline=False)
-    assert len(rows.inputFiles()) > 4
-    assert rows_of(rows, "row_id", "account_id") == [(number, f"A{number}") for number in range(1, 301)]
+    loaded = load_balances(spark, tmp_path, "2026-05-31,A2,\r", '2026-06-30,"A\n1",1.5\r\n', header=f"\ufeff{HEADER}\r")
+    assert rows_of(loaded.accepted, "row_id", "account_id", "closing_balance") == [(1, "A2", None), (2, "A\n1", 1.5)]
 
 
-@pytest.mark.parametrize(
-    ("text", "complaint"),
-    [
-        ("snapshot_date,closing_balance,account_id\n2026-06-30,1,1\n", "header does not conform"),
-        ("snapshot_date,account_id,closing_balance\n2026-06-30,A1,n/a\n", "Malformed records"),
-    ],
-)
-def test_extract_that_does_not_fit_its_schema_fails(spark, tmp_path, text, complaint):
-    (tmp_path / "balance_snapshots.csv").write_text(text)
-    with pytest.raises(Exception, match=complaint):
-        read_csv_extract(Location(spark, str(tmp_path)), BALANCE_SNAPSHOTS, stamped=False).collect()
+def test_extract_is_read_by_many_tasks_and_keeps_its_order(spark, tmp_path):
+    rows = load_balances(spark, tmp_path, *(f"2026-06-30,A{number},1" for number in range(1, 301))).accepted
+    assert len(rows.inputFiles()) > 4
+    assert rows_of(rows, "row_id", "account_id") == [(number, f"A{number}") for number in range(1, 301)]
 
 
-def test_missing_column_is_an_error_and_not_a_column_of_nulls(spark, out):
-    spark.range(1).toDF("row_id").write.parquet((out / BALANCE_SNAPSHOTS.parquet_name).path)
+def test_line_breaks_in_values_survive_across_blocks(spark, tmp_path):
+    texts = ["plain", "\n", ",\r\n,", 'a "b"\n\n"c', "x\n7,2026-06-30,looks like a record,1,2026-07-01\ny", "z\n" * 700]
+    values = list(enumerate(texts * 5))
+    lines = ['{},2026-06-30,"{}",1,2026-07-01'.format(number, text.replace('"', '""')) for number, text in values]
+    loaded = load_balances(spark, tmp_path, *lines, header=f"row_id,{HEADER},load_date", stamped=True)
+    assert rows_of(loaded.accepted, "row_id", "account_id") == values
+    assert loaded.quarantined.isEmpty()
+
+
+def test_bad_records_are_set_aside_and_spoil_no_other(spark, tmp_path):
+    bad = {
+        "2026-06-30,A,n/a": ("bad_value", "closing_balance"),
+        "2026-06-30,A,1.005": ("bad_value", "closing_balance"),
+        "2026-02-30,A,1e3": ("bad_value", "snapshot_date"),
+        HEADER: ("bad_value", "snapshot_date"),
+        "2026-06-30,A": ("bad_shape", None),
+        "2026-06-30,A,1,2": ("bad_shape", None),
+        "": ("bad_shape", None),
+        '2026-06-30,"never closed,1': ("bad_shape", None),
+    }
+    loaded = load_balances(spark, tmp_path, *bad, "2026-06-30,good,-1.500", '2026-06-30,"two\nlines",2')
+    assert rows_of(loaded.accepted, "account_id", "closing_balance") == [("good", -1.5), ("two\nlines", 2)]
+    assert rows_of(loaded.quarantined) == sorted(("balance_snapshots.csv", text, *why) for text, why in bad.items())
+
+
+def test_extract_with_another_header_fails(spark, tmp_path):
+    with pytest.raises(ChecksFailed, match="header does not conform"):
+        load_balances(spark, tmp_path, "2026-06-30,1,1", HEADER, header="snapshot_date,closing_balance,account_id")
+
+
+def test_missing_column_is_an_error_and_not_a_column_of_nulls(spark, empty_bank, out):
+    store(read_table(spark, empty_bank, BALANCE_SNAPSHOTS), out / BALANCE_SNAPSHOTS.parquet_name)
+    read_table(spark, out.path, BALANCE_SNAPSHOTS)
+    store(spark.range(1).toDF("row_id"), out / BALANCE_SNAPSHOTS.parquet_name)
     with pytest.raises(PySparkException, match="snapshot_date"):
         read_table(spark, out.path, BALANCE_SNAPSHOTS)
 
@@ -109,6 +135,24 @@ def test_unseen_rows_are_found_without_reading_older_keys(spark, out):
     assert rows_of(unseen) == [(100,), (101,)]
 
 
+@pytest.mark.parametrize(("limit", "shuffles"), [(3, 0), (2, 2)])
+def test_small_batch_with_a_very_old_repeat_shuffles_no_history(shuffling_spark, out, monkeypatch, limit, shuffles):
+    monkeypatch.setattr(batches, "BROADCAST_ROWS", limit)
+    table = BatchTable(Location(shuffling_spark, out.path))
+    table.append(shuffling_spark.range(100_000))
+    unseen = table.unseen(frame(shuffling_spark, "id bigint", [(0,), (99_999,), (100_000,)]), "id")
+    assert plan_of(unseen).count("Exchange hashpartitioning") == shuffles
+    assert rows_of(unseen) == [(100_000,)]
+
+
+def test_keyed_lookup_reads_only_the_partitions_of_its_keys(spark, out):
+    table = KeyedTable(out, ["id", "part"], partition_by=["part"])
+    table.upsert(spark.range(9).withColumn("part", F.col("id")))
+    found = table.current(among=frame(spark, "id bigint, part bigint", [(0, 0), (8, 8)]))
+    assert re.search(r"PartitionFilters: .*part#\w+ IN \((0,8|8,0)\)", plan_of(found))
+    assert rows_of(found) == [(0, 0), (8, 8)]
+
+
 def test_upserts_give_the_newest_row_across_full_copies(spark, out):
     table, expected = KeyedTable(out, ["key"], full_copy_every=2), {}
     for version, keys in enumerate([["a", "d"], ["b"], ["d"], ["a", "c"]]):
