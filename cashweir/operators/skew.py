@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashweir.functions.columns import ColumnOrName
-from cashweir.operators.joins import null_safe_join
+from cashweir.operators.joins import BROADCAST_ROWS, null_safe_join
 from cashweir.operators.survivors import first_per_key
 
 ROWS_PER_SLICE_SETTING = "spark.cashweir.rowsPerSlice"
@@ -55,6 +55,13 @@ def salted_lookup(rows: DataFrame, table: DataFrame, on: str, *, spread_by: str,
     return joined.drop("_slices", "_salt", "_found")
 
 
+def sized_lookup(rows: DataFrame, table: DataFrame, on: str, *, spread_by: str, how: str = "inner") -> DataFrame:
+    """A :func:`salted_lookup` in a stored, narrow table. If a count finds that small, ``rows`` are not shuffled."""
+    if table.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), on, how)
+    return salted_lookup(rows, table, on, spread_by=spread_by, how=how)
+
+
 def with_ordered_slices(rows: DataFrame, group: Sequence[str], order: Column, *, spread_by: ColumnOrName) -> DataFrame:
     """Add ``slice``, which cuts each large group into consecutive runs of the ascending, non-null ``order``.
 

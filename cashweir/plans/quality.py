@@ -1,5 +1,7 @@
 """What is wrong with the raw extracts, and whether the reports agree with each other."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,8 +20,9 @@ from cashweir.plans.facts import ReportModel
 from cashweir.plans.measures import evaluate
 from cashweir.plans.profile import scored_book
 from cashweir.plans.reconciliation import with_movements
-from cashweir.plans.silver import Silver, open_silver, original_transactions, with_id
+from cashweir.plans.silver import Silver, open_silver, original_transactions, with_kept_row
 from cashweir.plans.star import CONSTRAINTS
+from cashweir.session import concurrently
 from cashweir.sources.schemas import (
     ACCOUNTS,
     BALANCE_SNAPSHOTS,
@@ -48,20 +51,16 @@ RAW_RELATIONS = {
 def repeated_deliveries(raw: DataFrame, extract: Extract) -> DataFrame:
     """The keys that were delivered more than once. A ``version_count`` above 1 means the copies conflict."""
     versions = (
-        with_id(raw, extract)
+        with_kept_row(raw, extract, "inner")
         .groupBy(*extract.columns)
         .agg(F.count("*").alias("copies"), F.min("row_id").alias("first"), F.max("row_id").alias("last"))
     )
     day = F.col("snapshot_date") if "snapshot_date" in extract.key else F.lit(None).cast("date")
-    return (
-        versions.groupBy(F.col(extract.id).alias("key_id"), day.alias("snapshot_date"))
-        .agg(
-            F.sum("copies").alias("duplicate_count"),
-            F.count("*").alias("version_count"),
-            F.min("first").alias("first_row_id"),
-            F.max("last").alias("last_row_id"),
-        )
-        .where(F.col("duplicate_count") > 1)
+    return versions.groupBy(F.col(extract.id).alias("key_id"), day.alias("snapshot_date")).agg(
+        F.sum("copies").alias("duplicate_count"),
+        F.count("*").alias("version_count"),
+        F.min("first").alias("first_row_id"),
+        F.max("last").alias("last_row_id"),
     )
 
 
@@ -153,7 +152,8 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per table and key. ``version_count`` is 1 if all deliveries say the same.
     """
     raw = read_raw(spark, data_dir)
-    return stack("source_table", {each.name: repeated_deliveries(raw[each.name], each) for each in EXTRACTS})
+    searches = {each.name: partial(repeated_deliveries, raw[each.name], each) for each in EXTRACTS}
+    return stack("source_table", concurrently(spark, **searches))
 
 
 @command

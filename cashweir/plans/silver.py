@@ -3,16 +3,17 @@
 from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cashweir.commands import command
-from cashweir.functions.columns import named
+from cashweir.functions.columns import first_that_applies, named
 from cashweir.functions.dates import month_of, strict_date
 from cashweir.functions.text import clean_category, is_blank
-from cashweir.operators.skew import salted_lookup
+from cashweir.operators.skew import sized_lookup
 from cashweir.operators.stacking import stack
 from cashweir.operators.survivors import first_per_key
+from cashweir.period import Period
 from cashweir.session import concurrently
 from cashweir.sources.location import Location, report
 from cashweir.sources.schemas import (
@@ -26,12 +27,15 @@ from cashweir.sources.schemas import (
     Extract,
 )
 from cashweir.sources.scratch import materialize, output_folder
-from cashweir.sources.tables import Tables, read_raw, read_table, store, store_all
+from cashweir.sources.tables import Tables, read_raw, read_table, store
 
 CUSTOMER_COLUMNS = [*CUSTOMERS.columns, "row_id", "deliveries"]
 TRANSACTION_COLUMNS = [*TRANSACTIONS.columns, "row_id", "load_date"]
 SNAPSHOT_FOLDER = "silver_snapshot"
 
+# The partition column of stored transactions.
+POSTING_MONTH = "posting_month"
+
 
 class Silver(Tables):
     """The cleaned tables that every report starts from, whether stored or derived on the fly.
@@ -89,18 +93,29 @@ def blank_id_rows(raw: DataFrame, extract: Extract) -> DataFrame:
     return raw.where(is_blank(extract.id)).withColumn("reason", F.lit("blank_id"))
 
 
+def with_kept_row(raw: DataFrame, extract: Extract, how: str = "left") -> DataFrame:
+    """Add ``kept_row_id``, the delivery that counts, to the rows of repeated keys. An inner join gives only those.
+
+    Repeats are found on the key alone. They are rare, so the rows themselves are usually not shuffled.
+    """
+    # Inside a struct, null dates equal each other in a join.
+    keyed = raw.withColumn("_key", F.struct(*extract.key) if len(extract.key) > 1 else F.col(extract.id))
+    kept = F.min("row_id") if extract.first_wins else F.max("row_id")
+    keys = with_id(keyed, extract).groupBy("_key").agg(kept.alias("kept_row_id"), F.count("*").alias("_rows"))
+    repeated = materialize(keys.where(F.col("_rows") > 1).drop("_rows"))
+    return sized_lookup(keyed, repeated, "_key", spread_by="row_id", how=how).select(*raw.columns, "kept_row_id")
+
+
+def reason_to_drop(extract: Extract) -> Column:
+    """Why cleaning drops a row of :func:`with_kept_row`; null for a row that it keeps."""
+    beaten = "duplicate" if extract.first_wins else "superseded"
+    return first_that_applies({"blank_id": is_blank(extract.id), beaten: F.col("row_id") != F.col("kept_row_id")})
+
+
 def beaten_rows(raw: DataFrame, extract: Extract) -> DataFrame:
     """The raw rows that lose to another delivery of their key, with a ``reason`` and the ``kept_row_id``."""
-    # Inside a struct, null dates equal each other in a join.
-    key = F.struct(*extract.key) if len(extract.key) > 1 else F.col(extract.id)
-    keyed = with_id(raw, extract).withColumn("_key", key)
-    kept, reason = (F.min, "duplicate") if extract.first_wins else (F.max, "superseded")
-    repeated = keyed.groupBy("_key").agg(kept("row_id").alias("kept_row_id"), F.count("*").alias("_rows"))
-    return (
-        salted_lookup(keyed, repeated.where(F.col("_rows") > 1), "_key", spread_by="row_id")
-        .where(~F.col("row_id").eqNullSafe(F.col("kept_row_id")))
-        .select(*raw.columns, F.lit(reason).alias("reason"), "kept_row_id")
-    )
+    rivals = with_kept_row(raw, extract, "inner")
+    return rivals.select(*raw.columns, reason_to_drop(extract).alias("reason"), "kept_row_id").dropna(subset="reason")
 
 
 def dropped_rows(raw: DataFrame, extract: Extract) -> DataFrame:
@@ -122,30 +137,48 @@ def clean(raw: Tables) -> Silver:
 
 def open_silver(spark: SparkSession, data_dir: str) -> Silver:
     """Silver from a folder: as ``silver_snapshot`` stored it there, or else derived from its raw tables."""
-    snapshot = Location(spark, data_dir) / SNAPSHOT_FOLDER
+    snapshot = (Location(spark, data_dir) / SNAPSHOT_FOLDER).settled()
     return read_silver(snapshot) if snapshot.exists() else clean(read_raw(spark, data_dir))
 
 
 def read_silver(folder: Location) -> Silver:
     """The tables that are stored in a folder, by name."""
+    folder.settle_contents()
     return Silver(**{name: partial(folder.spark.read.parquet, (folder / name).path) for name in folder.children()})
 
 
 def with_stored_postings(silver: Silver, *columns: str) -> Silver:
-    """Silver for a job that sums postings several times: they are deduplicated once, and kept narrow."""
-    needed = ["account_id", "amount", "is_reversed", *columns]
-    return silver.replace(transactions=lambda: materialize(silver.transactions.select(*needed)))
+    """Silver for a job that sums postings several times: unless stored already, they are deduplicated once."""
+
+    def postings() -> DataFrame:
+        if POSTING_MONTH in silver.transactions.columns:
+            return silver.transactions
+        return materialize(silver.transactions.select("account_id", "amount", "is_reversed", *columns))
+
+    return silver.replace(transactions=postings)
+
+
+def posted_within(transactions: DataFrame, period: Period) -> DataFrame:
+    """The postings dated in a period. Of a stored table, only those months' partitions are read."""
+    if POSTING_MONTH in transactions.columns:
+        transactions = transactions.where(F.col(POSTING_MONTH).between(period.months[0], period.last_day))
+    return transactions.where(period.contains("transaction_date"))
 
 
 def store_silver(silver: Silver, names: Iterable[str], folder: Location) -> dict[str, DataFrame]:
-    """Store some of the tables for repeated reading.
+    """Store some of the tables for repeated reading, the transactions partitioned by month.
 
     Deduplication scatters the postings of an account and month over all tasks. They are stored together
     again, so that every reader can sum them up before its first shuffle. Rebalancing splits hot ones.
     """
-    by_month = silver.transactions.withColumn("month", month_of("transaction_date"))
-    clustered = silver.replace(transactions=by_month.hint("rebalance", "account_id", "month").drop("month"))
-    return store_all(folder, **{name: clustered[name] for name in names})
+
+    def write(name: str) -> DataFrame:
+        if name != "transactions":
+            return store(silver[name], folder / name)
+        by_month = silver.transactions.withColumn(POSTING_MONTH, month_of("transaction_date"))
+        return store(by_month.hint("rebalance", "account_id", POSTING_MONTH), folder / name, [POSTING_MONTH])
+
+    return concurrently(folder.spark, **{name: partial(write, name) for name in names})
 
 
 @command
@@ -200,6 +233,10 @@ def rejected_rows(spark: SparkSession, data_dir: str, output_dir: str | None = N
     version of anything else). Kept and dropped rows add up to the raw rows.
     """
     raw, quarantine = read_raw(spark, data_dir), output_folder(spark, output_dir) / "rejected_rows"
-    stored = store_all(quarantine, **{each.name: dropped_rows(raw[each.name], each) for each in EXTRACTS})
+
+    def set_aside(extract: Extract) -> DataFrame:
+        return store(dropped_rows(raw[extract.name], extract), quarantine / extract.name)
+
+    stored = concurrently(spark, **{each.name: partial(set_aside, each) for each in EXTRACTS})
     listed = {name: rows.select("row_id", "reason", "kept_row_id") for name, rows in stored.items()}
     return stack("source_table", listed)
