@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cashweir.commands import command
 from cashweir.functions.columns import count_total, named
 from cashweir.functions.dates import month_of, year_month
-from cashweir.functions.money import moved_balance
+from cashweir.functions.money import MONEY, moved_balance
 from cashweir.functions.text import is_blank
 from cashweir.operators.slicers import every_slice
 from cashweir.operators.stacking import stack
@@ -23,8 +23,8 @@ from cashweir.sources.tables import read_raw, store
 # 2**14 HyperLogLog registers take 8 KB and give a standard error of 0.8 percent.
 SKETCH_BITS = 14
 
-# A quantile's rank is off by at most the group's size divided by this.
-QUANTILE_ACCURACY = 4000
+# A KLL sketch of this size is exact for as many values. Beyond, a rank is typically off by 0.01 percent of the group.
+QUANTILE_SKETCH_SIZE = 12_000
 
 SCORE_QUANTILES = {"median_score": Decimal("0.5"), "cutoff_score": Decimal("0.95")}
 PAYMENT_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -68,13 +68,18 @@ def score_cutoffs(scores: DataFrame) -> DataFrame:
 
 
 def payment_quantiles(silver: Silver) -> DataFrame:
-    """The typical and the unusually large payment of each segment and category."""
-    quantiles = F.percentile_approx(-F.col("amount"), list(PAYMENT_QUANTILES.values()), QUANTILE_ACCURACY)
+    """The typical and the unusually large payment of each segment and category.
+
+    The sketch holds whole cents, which a double could not, so each estimate is a real payment of its group.
+    """
+    sketch = F.kll_sketch_agg_bigint((F.col("amount") * -100).cast("long"), QUANTILE_SKETCH_SIZE)
+    quantiles = F.kll_sketch_get_quantile_bigint(sketch, F.lit(list(PAYMENT_QUANTILES.values())))
+    in_money = F.transform("quantiles", lambda cents: (cents * Decimal("0.01")).cast(MONEY))
     return (
         customer_postings(silver, (F.col("amount") < 0) & moved_balance())
         .groupBy("segment", "category")
         .agg(F.count("*").alias("payment_count"), quantiles.alias("quantiles"))
-        .withColumns({name: F.col("quantiles")[index] for index, name in enumerate(PAYMENT_QUANTILES)})
+        .withColumns({name: in_money[index] for index, name in enumerate(PAYMENT_QUANTILES)})
         .drop("quantiles")
     )
 

@@ -1,6 +1,7 @@
 """The estimates against the exact figures."""
 
 from bisect import bisect_left, bisect_right
+from decimal import Decimal
 
 import pytest
 
@@ -49,3 +50,12 @@ def test_quantiles_are_payments_close_to_their_rank(spark, data):
             slack = 0.001 * len(payments) + 1
             assert first <= last and first - slack <= share * len(payments) <= last + slack
     assert not groups
+
+
+def test_largest_payments_come_back_to_the_cent(spark, bank):
+    amounts = ["0.01", "1234567890123456.78", "9999999999999999.99"]
+    postings = [{"category": amount, "amount": f"-{amount}"} for amount in amounts]
+    found = sketches.approx_spend_quantiles(
+        spark, bank(bank_customers=[{}], bank_accounts=[{}], bank_transactions=postings)
+    )
+    assert rows_of(found, "p50", "p90", "p99") == [(Decimal(amount),) * 3 for amount in amounts]
