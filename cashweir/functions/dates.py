@@ -32,6 +32,12 @@ def date_key(day: ColumnOrName) -> Column:
     return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
+def day_of(key: ColumnOrName) -> Column:
+    """The day that a :func:`date_key` stands for."""
+    key = as_column(key)
+    return F.make_date((key / 10000).cast("int"), (key / 100).cast("int") % 100, key % 100)
+
+
 def months_before(day: ColumnOrName, months: int) -> Column:
     """The same day some months earlier. A month end maps to a month end, so windows cover whole months."""
     earlier = F.add_months(day, -months)

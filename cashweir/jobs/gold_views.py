@@ -1,9 +1,14 @@
-"""The four Gold views, over stored Silver tables."""
+"""The four Gold views, over stored Silver tables or over the stored star."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cashweir.commands import command
+from cashweir.functions.dates import day_of
+from cashweir.jobs.star_load import read_star
+from cashweir.operators.joins import broadcast_if_small
 from cashweir.operators.stacking import control_totals, stack
+from cashweir.operators.survivors import first_per_key
 from cashweir.period import REPORTING_YEAR, Period
 from cashweir.plans.cashflow import monthly_cashflow
 from cashweir.plans.executive import STANDING_COLUMNS, most_recent, rank_customers, regional_summary
@@ -12,7 +17,9 @@ from cashweir.plans.reconciliation import reconcile
 from cashweir.plans.silver import Silver, open_silver, read_silver, store_silver
 from cashweir.sources.location import Location
 from cashweir.sources.scratch import output_folder
-from cashweir.sources.tables import store
+from cashweir.sources.tables import Tables, store
+from cashweir.sources.views import define_view
+from cashweir.sources.warehouse import FACT_TRANSACTION
 
 # Each view with the column of its control total.
 VIEWS = {
@@ -36,17 +43,43 @@ def stored_standings(stored: Silver) -> DataFrame:
     return most_recent(stored["monthly_scores"]).join(customers, "customer_id").select(*STANDING_COLUMNS)
 
 
-def define_views(stored: Silver, period: Period = REPORTING_YEAR) -> None:
-    """Create or replace the session's views over the tables of :func:`store_view_inputs`.
+def star_as_silver(stored: Tables) -> Silver:
+    """A stored star in the shape that the cash-flow and reconciliation plans take."""
+    dated = {"snapshot_date": day_of("snapshot_date_key"), "row_id": F.col("balance_snapshot_key")}
+    return Silver(
+        customers=stored.star_dim_customer,
+        accounts=stored.star_dim_account,
+        transactions=stored.star_fact_transaction.withColumn("transaction_date", day_of("date_key")),
+        balance_snapshots=stored.star_fact_balance_snapshot.withColumns(dated),
+    )
 
-    A view holds no rows: each query reads the stored tables. As for any Parquet source, Spark remembers
-    the file listing, so run ``REFRESH TABLE <view>`` after something else has rewritten a table.
+
+def star_standings(stored: Tables) -> DataFrame:
+    """Each customer's latest loan fact with its stored score and band. If that has no band, the customer is absent."""
+    newest_first = F.desc("snapshot_date_key"), F.desc("loan_snapshot_key")
+    latest = first_per_key(stored.star_fact_loan_snapshot, ["customer_key"], *newest_first)
+    customers = stored.star_dim_customer.select("customer_key", "region", "segment")
+    bands = broadcast_if_small(stored.star_dim_risk_band.select("risk_band_key", "risk_band"))
+    return latest.join(customers, "customer_key").join(bands, "risk_band_key").select(*STANDING_COLUMNS)
+
+
+def define_views(folder: Location, period: Period = REPORTING_YEAR) -> Silver:
+    """Create or replace the session's views over a stored star, or over the tables of :func:`store_view_inputs`.
+
+    A view holds no rows: each query reads the stored tables, also after this process has replaced one.
+    Returns those tables.
     """
-    standings = stored_standings(stored)
-    monthly_cashflow(stored, period).createOrReplaceTempView("customer_monthly_cashflow")
-    rank_customers(standings).createOrReplaceTempView("customer_risk_ranking")
-    regional_summary(standings).createOrReplaceTempView("executive_risk_summary")
-    reconcile(stored).createOrReplaceTempView("balance_reconciliation")
+    if (folder.settled() / FACT_TRANSACTION.name).exists():
+        tables = read_star(folder)
+        stored, standings = star_as_silver(tables), star_standings(tables)
+    else:
+        stored = read_silver(folder)
+        standings = stored_standings(stored)
+    define_view("customer_monthly_cashflow", monthly_cashflow(stored, period), folder)
+    define_view("customer_risk_ranking", rank_customers(standings), folder)
+    define_view("executive_risk_summary", regional_summary(standings), folder)
+    define_view("balance_reconciliation", reconcile(stored), folder)
+    return stored
 
 
 @command
@@ -58,7 +91,9 @@ def gold_views_refresh(
     The views live in the Spark session; ``query_views`` opens them in a later one. Returns each view's row count
     and control total.
     """
-    define_views(store_view_inputs(open_silver(spark, data_dir), output_folder(spark, output_dir), period), period)
+    out = output_folder(spark, output_dir)
+    store_view_inputs(open_silver(spark, data_dir), out, period)
+    define_views(out, period)
     return stack("view_name", {view: control_totals(spark.table(view), control) for view, control in VIEWS.items()})
 
 
@@ -66,7 +101,7 @@ def gold_views_refresh(
 def query_views(spark: SparkSession, gold_dir: str, sql: str, period: Period = REPORTING_YEAR) -> DataFrame:
     """Run Spark SQL over the four views.
 
-    ``gold_dir`` is the output folder of ``gold_views_refresh``, or a release of ``deployment_checks``.
+    ``gold_dir`` is the output folder of ``gold_views_refresh``, a stored star, or a release.
     """
-    define_views(read_silver(Location(spark, gold_dir)), period)
+    define_views(Location(spark, gold_dir), period)
     return spark.sql(sql)

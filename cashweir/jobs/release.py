@@ -1,6 +1,7 @@
 """Releasing the reporting tables: stage, check, and publish only what passed."""
 
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,18 +9,30 @@ from pyspark.sql import functions as F
 from cashweir.commands import command
 from cashweir.errors import signal_failures
 from cashweir.functions.columns import count_total, pass_or_fail
-from cashweir.jobs.gold_views import store_view_inputs, stored_standings
+from cashweir.jobs.gold_views import VIEWS, define_views, store_view_inputs, stored_standings
+from cashweir.jobs.star_load import STAR_FOLDER, load_star
 from cashweir.operators.integrity import repeated_keys
-from cashweir.operators.stacking import stack
+from cashweir.operators.stacking import control_totals, stack
 from cashweir.period import REPORTING_YEAR, Period
-from cashweir.plans.executive import band_ranges, review_list
+from cashweir.plans.executive import STANDING_COLUMNS, band_ranges, review_list
 from cashweir.plans.quality import orphans
 from cashweir.plans.reconciliation import failed, reconcile
 from cashweir.plans.silver import Silver, open_silver
+from cashweir.session import concurrently
 from cashweir.sources.location import STAGING, Location
 from cashweir.sources.schemas import RISK_BANDS
 from cashweir.sources.scratch import materialize, output_folder
-from cashweir.sources.tables import read_table, store_all
+from cashweir.sources.tables import read_raw, read_table, store, store_all
+
+# Each check of a star with the column of its control total. The first three are gates, and must find no rows.
+STAR_CHECKS = {
+    "duplicate_transaction_ids": None,
+    "orphan_accounts": None,
+    "failed_reconciliations": "difference",
+    "band_distribution": "customers",
+    "top_50_risk": "outstanding_balance",
+}
+STAR_GATES = list(STAR_CHECKS)[:3]
 
 
 def release_gates(staged: Silver, standings: DataFrame, bands: DataFrame) -> DataFrame:
@@ -51,6 +64,10 @@ def _release_numbers(folder: Location) -> list[int]:
     return [int(name) for name in (folder / "releases").children() if name.isdecimal()]
 
 
+def _release(candidate: Location, folder: Location) -> None:
+    candidate.move_to(folder / "releases" / str(max(_release_numbers(folder), default=0) + 1))
+
+
 @command
 def deployment_checks(
     spark: SparkSession,
@@ -76,6 +93,51 @@ def deployment_checks(
     )["deployment_checks"]
     failures = dict(results.select("check_name", "failures").collect())
     if not any(failures.values()):
-        staging.move_to(out / "releases" / str(max(_release_numbers(out), default=0) + 1))
+        _release(staging, out)
+    signal_failures(failures, insist=fail_on_checks)
+    return results
+
+
+@command
+def star_reporting_release(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    period: Period = REPORTING_YEAR,
+    fail_on_checks: bool = False,
+) -> DataFrame:
+    """Load a star, run the four views and five checks on it, and release it whole if the gates pass.
+
+    Everything reads the stored star, so a refused customer is in no view. The rows that each check finds are kept in
+    ``checks``. If no transaction id repeats, no account is an orphan and all accounts reconcile, one rename makes the
+    star ``releases/<next number>``. Otherwise it stays in ``candidate``, and the views go back to the last release.
+    Returns the row count and control total of each view and check.
+    """
+    out = output_folder(spark, output_dir)
+    load_star(read_raw(spark, data_dir), out / "candidate", period=period)
+    candidate = out / "candidate" / STAR_FOLDER
+    stored = define_views(candidate, period)
+
+    views = {name: spark.table(name) for name in VIEWS}
+    reread = ("customer_risk_ranking", "balance_reconciliation")
+    views |= concurrently(spark, **{name: partial(materialize, views[name]) for name in reread})
+    standings = views["customer_risk_ranking"].select(*STANDING_COLUMNS)
+    found = views | store_all(
+        out / "checks",
+        duplicate_transaction_ids=repeated_keys(stored.transactions, "transaction_id"),
+        orphan_accounts=orphans(stored),
+        failed_reconciliations=failed(views["balance_reconciliation"]),
+        band_distribution=band_ranges(standings),
+        top_50_risk=review_list(standings),
+    )
+    failures = {gate: found[gate].count() for gate in STAR_GATES}
+    passed = not any(failures.values())
+    totals = {name: control_totals(found[name], control or F.lit(0)) for name, control in (VIEWS | STAR_CHECKS).items()}
+    results = store(stack("result_name", totals).withColumn("released", F.lit(passed)), out / "release_results")
+
+    if passed:
+        _release(candidate, out)
+    if release := current_release(out):
+        define_views(release, period)
     signal_failures(failures, insist=fail_on_checks)
     return results

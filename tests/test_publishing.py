@@ -11,19 +11,28 @@ from cashweir.jobs.brief import executive_risk_brief
 from cashweir.jobs.gold_views import VIEWS, gold_views_refresh, query_views
 from cashweir.jobs.lakehouse import Lakehouse, lakehouse_refresh
 from cashweir.jobs.quality_report import data_quality_report
-from cashweir.jobs.release import current_release, deployment_checks, release_gates
+from cashweir.jobs.release import current_release, deployment_checks, release_gates, star_reporting_release
 from cashweir.jobs.snapshot import silver_snapshot
-from cashweir.jobs.star_load import load_summary, load_table, star_dim_customer, star_schema_load, star_tables
+from cashweir.jobs.star_load import (
+    STAR_FOLDER,
+    dangling_keys,
+    load_star,
+    read_star,
+    star_dim_customer,
+    star_fact_transaction,
+    star_schema_load,
+    verify_keys,
+)
 from cashweir.models.validation import score_backtest
 from cashweir.plans.cashflow import customer_monthly_cashflow
 from cashweir.plans.executive import customer_standings
 from cashweir.plans.silver import clean
-from cashweir.plans.star import customer_candidates
 from cashweir.sources.schemas import Extract
 from cashweir.sources.tables import read_raw, store
-from cashweir.sources.warehouse import DIM_CUSTOMER, STAR
+from cashweir.sources.warehouse import FACT_TRANSACTION, STAR
 from tests.banks import STANDARD_BANDS
 from tests.comparing import assert_matches_sql, rows_of
+from tests.faults import stopped_between_renames
 from tests.frames import plan_of
 
 SQL = Statements()
@@ -36,9 +45,9 @@ def read(location):
 
 def test_star_load_accounts_for_every_raw_row(spark, awkward_bank, out):
     star_schema_load(spark, awkward_bank, out.path)
-    raw = read_raw(spark, awkward_bank)
+    raw, out = read_raw(spark, awkward_bank), out / STAR_FOLDER
     for table in STAR:
-        assert read(out / table.name).dtypes == list(table.columns.items())
+        assert read(out / table.name).drop("refused", "month_key").dtypes == list(table.columns.items())
         if isinstance(table.source, Extract):
             name, source = table.name, raw[table.source.name]
             quarantines = [out / "repeated_rows" / name, out / "refused_rows" / name]
@@ -48,18 +57,49 @@ def test_star_load_accounts_for_every_raw_row(spark, awkward_bank, out):
             assert len({row[1] for row in set_aside}) == len(set_aside) == len(raw_rows) - read(out / name).count()
 
 
-def test_star_summary_finds_keys_that_their_dimension_lacks(spark, bank, out):
+def test_keys_that_their_dimension_lacks_stop_a_load(spark, bank, out):
     raw = read_raw(spark, bank(**SOUND, bank_transactions=[{"amount": 1}, {"amount": 2}]))
-    tables = star_tables(raw, out)
-    summary = load_summary(raw, tables.replace(star_dim_account=tables.star_dim_account.limit(0)))
-    assert rows_of(summary.where("dangling_keys > 0"), "table_name", "dangling_keys") == [("star_fact_transaction", 2)]
+    tables = load_star(raw, out, [FACT_TRANSACTION])
+    with pytest.raises(ChecksFailed, match="^dangling keys in star_fact_transaction: 2$"):
+        verify_keys(tables.replace(star_dim_account=tables.star_dim_account.limit(0)), [FACT_TRANSACTION])
 
 
 def test_repeated_surrogate_key_is_never_loaded(spark, bank, out):
-    raw = read_raw(spark, bank(bank_customers=[{"row_id": 1}, {"row_id": 1, "customer_id": "C2"}]))
     with pytest.raises(ChecksFailed, match="customer_key is not a key"):
-        load_table(DIM_CUSTOMER, customer_candidates(raw.bank_customers), raw, out)
-    assert not (out / DIM_CUSTOMER.name).exists()
+        star_dim_customer(spark, bank(bank_customers=[{"row_id": 1}, {"row_id": 1, "customer_id": "C2"}]), out.path)
+    assert not (out / STAR_FOLDER).exists()
+
+
+def test_star_is_replaced_whole_even_if_stopped_between_the_renames(spark, bank, out):
+    postings = [{"amount": 1}, {"amount": 2, "transaction_date": "2026-02-01"}]
+    star_fact_transaction(spark, bank(**SOUND, bank_transactions=postings), out.path)
+    february = read_star(out / STAR_FOLDER).star_fact_transaction.where("month_key = 202602")
+    assert "PartitionFilters: [isnotnull(month_key" in plan_of(february) and rows_of(february, "amount") == [(2,)]
+
+    refused = bank(**SOUND | {"bank_customers": [{"region": None}, {"customer_id": "C2"}]}, bank_transactions=postings)
+    with stopped_between_renames(STAR_FOLDER):
+        star_dim_customer(spark, refused, out.path)
+    stored = read_star(out / STAR_FOLDER)
+    assert rows_of(stored.star_dim_customer, "customer_id") == [("C2",)] and stored.star_dim_account.isEmpty()
+    assert rows_of(dangling_keys(stored, [FACT_TRANSACTION])) == [("star_fact_transaction", 0)]
+
+
+def test_star_is_released_without_refused_customers_and_only_if_it_reconciles(spark, bank, out):
+    two = [{}, {"customer_id": "C2", "account_id": "A2", "loan_id": "L2", "full_name": None}]
+    tables = dict.fromkeys(["bank_customers", "bank_accounts", "loan_snapshots"], two)
+    tables |= {"risk_bands": STANDARD_BANDS, "bank_transactions": [{**owner, "amount": 5} for owner in two]}
+    session = spark.newSession()
+    results = star_reporting_release(session, bank(**tables, balance_snapshots=[{"closing_balance": 5}]), out.path)
+    assert rows_of(results.select("released").distinct()) == [(True,)]
+    released = current_release(out)
+
+    with pytest.raises(ChecksFailed, match="^failed_reconciliations: 1$"):
+        star_reporting_release(session, bank(**tables, balance_snapshots=[{}]), out.path, fail_on_checks=True)
+    assert current_release(out) == released
+    assert rows_of(read(out / "checks" / "failed_reconciliations"), "account_id") == [("A1",)]
+    assert rows_of(session.table("balance_reconciliation"), "status") == [("PASS",)]
+    for view in ("customer_monthly_cashflow", "customer_risk_ranking"):
+        assert rows_of(session.table(view), "customer_id") == [("C1",)]
 
 
 def test_surrogate_key_outlives_a_reload_with_newer_records(spark, bank, out):
@@ -68,7 +108,7 @@ def test_surrogate_key_outlives_a_reload_with_newer_records(spark, bank, out):
     later = [{"customer_id": "C0"}, {"customer_id": "C5", "region": "South"}, {"customer_id": "C6", "region": None}]
     reloaded = star_dim_customer(spark, bank(bank_customers=first + later), out.path)
     assert rows_of(reloaded, "customer_id", "customer_key", "region")[1:] == [("C5", keys["C5"], "South")]
-    refused = read(out / "refused_rows" / "star_dim_customer")
+    refused = read(out / STAR_FOLDER / "refused_rows" / "star_dim_customer")
     assert rows_of(refused, "customer_id", "reason") == [(" ", "blank_id"), ("C6", "not_null:region")]
 
 
@@ -79,8 +119,9 @@ def test_views_have_the_rows_of_their_reports_and_follow_the_stored_tables(spark
         assert_matches_sql(session.sql(f"SELECT * FROM {view}"), SQL[view], awkward_bank)
 
     store(read(out / "customers").where("customer_id = 'C0'"), out / "customers")
-    session.sql("REFRESH TABLE customer_risk_ranking")
     assert rows_of(session.table("customer_risk_ranking"), "customer_id", "risk_rank_dense") == [("C0", 1)]
+    store(read(out / "accounts").limit(0), out / "accounts")
+    assert session.table("balance_reconciliation").isEmpty()
 
 
 def test_every_gate_can_fail(spark, bank):
