@@ -1,6 +1,7 @@
 """Totals under every combination of a report's slicers."""
 
 from collections.abc import Mapping
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,3 +22,20 @@ def every_slice(cells: DataFrame, slicers: Mapping[str, str], measures: Mapping[
     cube = padded.cube(*slicers.values()).agg(*named({**flags, **measures, "_occurs": F.bool_or("_occurs")}))
     unsliced = ~F.array_contains(F.array(*flags), True)
     return cube.where(F.col("_occurs") | unsliced).select(*flags, *slicers.values(), *measures)
+
+
+def in_every_slice(rows: DataFrame, slicers: Mapping[str, str]) -> DataFrame:
+    """Each row once per subset of the slicers, with its flags set and its unsliced columns null.
+
+    This is for figures that cannot be rolled up from a finer slice, such as a count of customers above a threshold.
+    """
+    subsets = product([False, True], repeat=len(slicers))
+    flags = [F.struct(*named(dict(zip(slicers, map(F.lit, subset), strict=True)))) for subset in subsets]
+    sliced = {column: F.when(F.col(flag), F.col(column)) for flag, column in slicers.items()}
+    return rows.select("*", F.inline(F.array(*flags))).withColumns(sliced)
+
+
+def with_unsliced_row(rows: DataFrame, slicers: Mapping[str, str]) -> DataFrame:
+    """Add a row of nulls that keeps the unsliced group alive when there are no others."""
+    unsliced = rows.sparkSession.range(1, numPartitions=1).select(*named(dict.fromkeys(slicers, F.lit(False))))
+    return rows.unionByName(unsliced, allowMissingColumns=True)

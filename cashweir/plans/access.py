@@ -5,12 +5,23 @@ from pyspark.sql import functions as F
 
 from cashweir.commands import command
 from cashweir.functions.columns import named
-from cashweir.functions.text import ascii_lower
+from cashweir.functions.dates import month_of
+from cashweir.functions.money import total
+from cashweir.period import REPORTING_YEAR, Period
 from cashweir.plans.facts import ReportModel, Selection, report_model
-from cashweir.plans.measures import measure_cells, measure_columns, sums_behind
+from cashweir.plans.grants import grants, visible_to
+from cashweir.plans.measures import (
+    CASHFLOW_MEASURES,
+    MEASURES,
+    RISK_MEASURES,
+    measure_cells,
+    measure_columns,
+    sums_behind,
+)
 from cashweir.plans.profile import ranked_profile, scored_book
-from cashweir.plans.silver import open_silver
+from cashweir.plans.silver import Silver, open_silver
 from cashweir.sources.schemas import REGION_ACCESS
+from cashweir.sources.scratch import materialize
 from cashweir.sources.tables import read_table
 
 EXAMPLE_USER = "analyst01@bank.example"
@@ -24,17 +35,6 @@ CARD_MEASURES = (
 )
 
 
-def grants(region_access: DataFrame) -> DataFrame:
-    """Each user's regions, once each, with user names in lower case."""
-    return region_access.select(ascii_lower("user_principal").alias("user_principal"), "region").distinct()
-
-
-def visible_to(rows: DataFrame, region_access: DataFrame, user: str) -> DataFrame:
-    """The rows, of any table with a ``region``, that a user may see."""
-    regions = grants(region_access).where(F.col("user_principal") == ascii_lower(F.lit(user)))
-    return rows.join(regions, "region", "left_semi").select(*rows.columns)
-
-
 def cards_per_user(model: ReportModel, region_access: DataFrame) -> DataFrame:
     """The executive cards of every user. Grants meet one row of sums per region, not the customers."""
     regions = measure_cells(model, CARD_MEASURES, Selection(["region"]))
@@ -47,6 +47,33 @@ def cards_per_user(model: ReportModel, region_access: DataFrame) -> DataFrame:
     )
 
 
+def measures_per_user(model: ReportModel, region_access: DataFrame, period: Period) -> DataFrame:
+    """All measures per user: for each month, and under a null month without any date filter."""
+    every_month = F.explode(F.array(*map(F.lit, [None, *period.month_labels])))
+    by_month = Selection(["region", "year_month"], {"year_month": period.month_labels})
+    flows = measure_cells(model, CASHFLOW_MEASURES, by_month).unionByName(
+        measure_cells(model, CASHFLOW_MEASURES, Selection(["region"])), allowMissingColumns=True
+    )
+    standing = grants(region_access).join(measure_cells(model, RISK_MEASURES, Selection(["region"])), "region", "left")
+    failures = measure_cells(model, ["reconciliation_failures"], Selection()).scalar()
+    return (
+        standing.withColumn("year_month", every_month)
+        .unionByName(grants(region_access).join(flows, "region"), allowMissingColumns=True)
+        .groupBy("user_principal", "year_month")
+        .agg(*named(sums_behind(RISK_MEASURES + CASHFLOW_MEASURES)))
+        .withColumn("reconciliation_failures", failures)
+        .select("user_principal", "year_month", *measure_columns(MEASURES))
+    )
+
+
+def with_monthly_postings(silver: Silver, period: Period) -> Silver:
+    """Silver with one posting in and one out per account and month, which is all that monthly measures need."""
+    day = F.when(period.contains("transaction_date"), F.greatest(month_of("transaction_date"), F.lit(period.first_day)))
+    grain = ["account_id", day.alias("transaction_date"), "is_reversed", (F.col("amount") > 0).alias("is_inflow")]
+    postings = silver.transactions.groupBy(*grain).agg(total("amount").alias("amount"))
+    return silver.replace(transactions=materialize(postings))
+
+
 @command
 def entitled_profile_rows(spark: SparkSession, data_dir: str, user: str = EXAMPLE_USER) -> DataFrame:
     """The risk profile rows that one user may see. Ranks stay bank-wide.
@@ -67,3 +94,14 @@ def entitled_executive_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     model = report_model(spark, open_silver(spark, data_dir))
     return cards_per_user(model, read_table(spark, data_dir, REGION_ACCESS))
+
+
+@command
+def entitled_model_measures(spark: SparkSession, data_dir: str, period: Period = REPORTING_YEAR) -> DataFrame:
+    """All seventeen measures as each report user sees them, for every month and without a month.
+
+    A month narrows only the cash-flow measures. Scores, the top five percent and the reconciliation stay bank-wide.
+    A user who sees nothing keeps all rows. ``measure_on_demand`` evaluates other groupings for one user.
+    """
+    model = report_model(spark, with_monthly_postings(open_silver(spark, data_dir), period), period)
+    return measures_per_user(model, read_table(spark, data_dir, REGION_ACCESS), period)

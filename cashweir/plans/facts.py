@@ -3,11 +3,13 @@
 An attribute reaches only the facts that its dimension leads to::
 
     customer -> loan (which also has the risk band)
-    customer -> account -> posting <- date
+    customer -> loan snapshot <- date
+    customer -> account -> posting (which also has category and channel) <- date
+                account -> balance snapshot <- date
                 account -> reconciliation
 
-So a month narrows the cash-flow measures but not exposure, and a band narrows exposure but not the number
-of customers. A fact whose dimension row is missing counts in totals, and under null when grouped.
+So a month narrows the cash-flow measures but not today's exposure, and a band narrows exposure but not the
+number of customers. A fact whose dimension row is missing counts in totals, and under null when grouped.
 """
 
 from collections.abc import Callable, Collection, Mapping, Sequence
@@ -21,19 +23,22 @@ from cashweir.functions.dates import months_before
 from cashweir.functions.money import inflows, outflows, total
 from cashweir.functions.scoring import in_arrears, is_high_risk
 from cashweir.operators.skew import salted_lookup
+from cashweir.operators.survivors import first_per_key
 from cashweir.period import REPORTING_YEAR, Period
 from cashweir.plans.calendar import calendar
 from cashweir.plans.cashflow import ROLLING_MONTHS
 from cashweir.plans.profile import risk_profile, scored_book
 from cashweir.plans.reconciliation import reconcile
-from cashweir.plans.silver import Silver
+from cashweir.plans.silver import Silver, posted_within, with_id
+from cashweir.sources.schemas import BALANCE_SNAPSHOTS, LOAN_SNAPSHOTS, Extract
 from cashweir.sources.tables import Tables
 
 CUSTOMER_ATTRIBUTES = ("customer_id", "region", "segment", "vulnerability_flag")
 ACCOUNT_ATTRIBUTES = (*CUSTOMER_ATTRIBUTES, "account_type", "account_status")
 DATE_ATTRIBUTES = ("calendar_date", "calendar_year", "quarter_number", "month_number", "month_name", "year_month")
 LOAN_ATTRIBUTES = (*CUSTOMER_ATTRIBUTES, "risk_band")
-POSTING_ATTRIBUTES = (*ACCOUNT_ATTRIBUTES, *DATE_ATTRIBUTES)
+OWN_POSTING_ATTRIBUTES = ("category", "channel")
+POSTING_ATTRIBUTES = (*ACCOUNT_ATTRIBUTES, *DATE_ATTRIBUTES, *OWN_POSTING_ATTRIBUTES)
 
 
 class ReportModel(Tables):
@@ -46,6 +51,8 @@ class ReportModel(Tables):
     profile: DataFrame
     transactions: DataFrame
     reconciliation: DataFrame
+    balance_snapshots: DataFrame
+    loan_snapshots: DataFrame
 
 
 def report_model(spark: SparkSession, silver: Silver, period: Period = REPORTING_YEAR) -> ReportModel:
@@ -58,15 +65,21 @@ def report_model(spark: SparkSession, silver: Silver, period: Period = REPORTING
         profile=lambda: risk_profile(silver),
         transactions=lambda: silver.transactions,
         reconciliation=lambda: reconcile(silver, count_reversed=True),
+        balance_snapshots=lambda: silver.balance_snapshots,
+        loan_snapshots=lambda: silver.loan_snapshots,
     )
 
 
 @dataclass(frozen=True)
 class Selection:
-    """The attributes to group ``by``, and the values that each attribute in ``where`` may have."""
+    """The attributes to group ``by``, and the values that each attribute in ``where`` may have.
+
+    ``granted`` are the only regions that may be seen, whatever else is selected; ``None`` is the whole bank.
+    """
 
     by: Sequence[str] = ()
     where: Mapping[str, Sequence[Any]] = field(default_factory=dict)
+    granted: Sequence[str] | None = None
 
     def __post_init__(self) -> None:
         if unknown := set(self.attributes) - {*LOAN_ATTRIBUTES, *POSTING_ATTRIBUTES}:
@@ -84,6 +97,13 @@ class Selection:
         where = {name: values for name, values in self.where.items() if name in attributes}
         return Selection([name for name in self.by if name in attributes], where)
 
+    def limited_to(self, regions: Sequence[str] | None) -> "Selection":
+        """The same selection, with a filter that lets no other regions through."""
+        if regions is None:
+            return self
+        allowed = [region for region in self.where.get("region", regions) if region in regions]
+        return Selection(self.by, {**self.where, "region": allowed})
+
     def per_customer(self) -> "Selection":
         """The same selection, grouped by customer as well."""
         return Selection(list(dict.fromkeys(["customer_id", *self.by])), self.where)
@@ -116,12 +136,22 @@ def _borrower_rows(model: ReportModel, selection: Selection, wanted: Collection[
 
 def _posting_rows(model: ReportModel, selection: Selection, _: Collection[str]) -> DataFrame:
     dates, owners = selection.within(DATE_ATTRIBUTES), selection.within(ACCOUNT_ATTRIBUTES)
-    postings = model.transactions
+    own = selection.within(OWN_POSTING_ATTRIBUTES)
+    postings = own.filter(model.transactions)
+    # A filter that lets nulls through also selects the postings outside the calendar.
+    if any(None not in values for values in dates.where.values()):
+        postings = _on_days(postings, dates.filter(model.calendar).select("calendar_date"))
     if dates.attributes:
         days = model.calendar.select(F.col("calendar_date").alias("transaction_date"), *dates.attributes)
         postings = dates.filter(postings.join(F.broadcast(days), "transaction_date", "left"))
     flows = [inflows().alias("inflows"), outflows().alias("outflows")]
-    return _with_owners(postings.groupBy(*_account_key(owners), *dates.by).agg(*flows), model, owners)
+    return _with_owners(postings.groupBy(*_account_key(owners), *dates.by, *own.by).agg(*flows), model, owners)
+
+
+def _on_days(postings: DataFrame, days: DataFrame) -> DataFrame:
+    """The postings from the first to the last of some days, by a constant filter that can reach the scan."""
+    first, last = days.agg(F.min(days.columns[0]), F.max(days.columns[0])).first()
+    return posted_within(postings, Period(first, last)) if first else postings.where(F.lit(False))
 
 
 def _rolling_rows(model: ReportModel, selection: Selection, wanted: Collection[str]) -> DataFrame:
@@ -131,12 +161,13 @@ def _rolling_rows(model: ReportModel, selection: Selection, wanted: Collection[s
     """
     if "customers_improving" in wanted:
         selection = selection.per_customer()
-    owners = selection.within(ACCOUNT_ATTRIBUTES)
+    owners, own = selection.within(ACCOUNT_ATTRIBUTES), selection.within(OWN_POSTING_ATTRIBUTES)
     windows = _trailing_windows(model.calendar, selection.within(DATE_ATTRIBUTES))
     stretch_of_day = windows.select("transaction_date", "stretch").distinct()
     per_account = (
-        model.transactions.join(F.broadcast(stretch_of_day), "transaction_date")
-        .groupBy(*_account_key(owners), "stretch")
+        _on_days(own.filter(model.transactions), windows.select("transaction_date"))
+        .join(F.broadcast(stretch_of_day), "transaction_date")
+        .groupBy(*_account_key(owners), *own.by, "stretch")
         .agg(total("amount").alias("amount"))
     )
     nets = (
@@ -167,6 +198,38 @@ def _reconciliation_rows(model: ReportModel, selection: Selection, _: Collection
     return _with_owners(model.reconciliation.select("account_id", failure), model, selection)
 
 
+def _balance_rows(model: ReportModel, selection: Selection, _: Collection[str]) -> DataFrame:
+    latest = _latest_selected(model.balance_snapshots, BALANCE_SNAPSHOTS, model, selection)
+    figures = {"reported_accounts": F.lit(1), "total_balance": F.col("closing_balance")}
+    return _with_owners(latest.withColumns(figures), model, selection.within(ACCOUNT_ATTRIBUTES))
+
+
+def _loan_snapshot_rows(model: ReportModel, selection: Selection, _: Collection[str]) -> DataFrame:
+    figures = {
+        "reported_loans": F.lit(1),
+        "reported_exposure": F.col("outstanding_balance"),
+        "reported_exposure_30plus_dpd": F.when(in_arrears(), F.col("outstanding_balance")),
+    }
+    latest = _latest_selected(model.loan_snapshots, LOAN_SNAPSHOTS, model, selection).withColumns(figures)
+    borrowers = selection.within(CUSTOMER_ATTRIBUTES)
+    return borrowers.filter(_with_customers(latest, model, "loan_id")) if borrowers.attributes else latest
+
+
+def _latest_selected(snapshots: DataFrame, extract: Extract, model: ReportModel, selection: Selection) -> DataFrame:
+    """A balance does not add up over time, so each group of days counts only the last snapshot of an id."""
+    dates = selection.within(DATE_ATTRIBUTES)
+    days = dates.filter(model.calendar).select(F.col("calendar_date").alias("snapshot_date"), *dates.by)
+    dated = with_id(snapshots, extract).join(F.broadcast(days), "snapshot_date")
+    return first_per_key(dated, [extract.id, *dates.by], F.desc("snapshot_date"), F.desc("row_id"))
+
+
+def _with_customers(rows: DataFrame, model: ReportModel, spread_by: str) -> DataFrame:
+    """Add the attributes of each row's customer. If that is unknown they are null, ``customer_id`` too."""
+    customers = model.customers.select(F.col("customer_id").alias("owner"), *CUSTOMER_ATTRIBUTES)
+    owned = rows.withColumnRenamed("customer_id", "owner")
+    return salted_lookup(owned, customers, "owner", spread_by=spread_by, how="left")
+
+
 def _account_key(owners: Selection) -> list[str]:
     """Postings are summed per account only if something about their account is asked for."""
     return ["account_id"] if owners.attributes else []
@@ -176,25 +239,27 @@ def _with_owners(per_account: DataFrame, model: ReportModel, owners: Selection)
     """Add and filter the selected attributes of the account and its customer."""
     if not owners.attributes:
         return per_account
-    accounts = model.accounts.select(
-        "account_id", "account_type", F.col("status").alias("account_status"), F.col("customer_id").alias("owner")
-    )
-    customers = model.customers.select(F.col("customer_id").alias("owner"), *CUSTOMER_ATTRIBUTES)
-    described = salted_lookup(accounts, customers, "owner", spread_by="account_id", how="left")
+    accounts = model.accounts.select("account_id", "account_type", "status", "customer_id")
+    described = _with_customers(accounts.withColumnRenamed("status", "account_status"), model, "account_id")
     return owners.filter(per_account.join(described.select("account_id", *owners.attributes), "account_id", "left"))
 
 
 class Fact(NamedTuple):
-    """How to get rows with the wanted sums for a selection, which attributes reach them, and those sums."""
+    """How to get rows with the wanted sums for a selection, which attributes reach them, and those sums.
+
+    The unsliced total of a ``public`` fact is bank-wide for every user.
+    """
 
     rows: Callable[[ReportModel, Selection, Collection[str]], DataFrame]
     attributes: Sequence[str]
     counts: Sequence[str] = ()
     amounts: Sequence[str] = ()
+    public: bool = False
+    reads_postings: bool = True
 
 
 FACTS = (
-    Fact(_customer_rows, CUSTOMER_ATTRIBUTES, counts=["total_customers"]),
+    Fact(_customer_rows, CUSTOMER_ATTRIBUTES, counts=["total_customers"], reads_postings=False),
     Fact(
         _borrower_rows,
         LOAN_ATTRIBUTES,
@@ -203,5 +268,19 @@ FACTS = (
     ),
     Fact(_posting_rows, POSTING_ATTRIBUTES, amounts=["inflows", "outflows"]),
     Fact(_rolling_rows, POSTING_ATTRIBUTES, counts=["customers_improving"], amounts=["rolling_3m_net_cashflow"]),
-    Fact(_reconciliation_rows, ACCOUNT_ATTRIBUTES, counts=["reconciliation_failures"]),
+    Fact(_reconciliation_rows, ACCOUNT_ATTRIBUTES, counts=["reconciliation_failures"], public=True),
+    Fact(
+        _balance_rows,
+        (*ACCOUNT_ATTRIBUTES, *DATE_ATTRIBUTES),
+        counts=["reported_accounts"],
+        amounts=["total_balance"],
+        reads_postings=False,
+    ),
+    Fact(
+        _loan_snapshot_rows,
+        (*CUSTOMER_ATTRIBUTES, *DATE_ATTRIBUTES),
+        counts=["reported_loans"],
+        amounts=["reported_exposure", "reported_exposure_30plus_dpd"],
+        reads_postings=False,
+    ),
 )

@@ -33,10 +33,10 @@ MONTHLY_SCORE_COLUMNS = [
 ]
 
 
-def month_end_snapshots(snapshots: DataFrame, period: Period) -> DataFrame:
-    """Each loan's last word in each ``month`` of the period: the latest date, then the latest delivery."""
+def month_end_snapshots(snapshots: DataFrame, period: Period, key: str = "loan_id") -> DataFrame:
+    """Each id's last word in each ``month`` of the period: the latest date, then the latest delivery."""
     dated = snapshots.where(period.contains("snapshot_date")).withColumn("month", month_of("snapshot_date"))
-    return first_per_key(dated, ["loan_id", "month"], F.desc("snapshot_date"), F.desc("row_id"))
+    return first_per_key(dated, [key, "month"], F.desc("snapshot_date"), F.desc("row_id"))
 
 
 def with_trailing_ratios(customers: DataFrame, silver: Silver, period: Period) -> DataFrame:

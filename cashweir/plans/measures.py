@@ -1,4 +1,4 @@
-"""The seventeen report measures, under any groupings and filters.
+"""The seventeen report measures and five measures of the snapshots, under any groupings and filters.
 
 Every measure is a sum, or a formula over sums, so it can be computed once at a fine grain and rolled up.
 Each sum belongs to one fact; :mod:`cashweir.plans.facts` says which attributes reach it.
@@ -18,8 +18,11 @@ from cashweir.operators.joins import null_safe_join
 from cashweir.operators.slicers import every_slice
 from cashweir.period import REPORTING_YEAR, Period
 from cashweir.plans.cashflow import account_holders, account_months
-from cashweir.plans.facts import FACTS, ReportModel, Selection, report_model
+from cashweir.plans.facts import FACTS, OWN_POSTING_ATTRIBUTES, Fact, ReportModel, Selection, report_model
+from cashweir.plans.grants import granted_regions
 from cashweir.plans.silver import Silver, open_silver, with_stored_postings
+from cashweir.sources.schemas import REGION_ACCESS
+from cashweir.sources.tables import read_table
 
 RISK_MEASURES = (
     "total_customers",
@@ -32,16 +35,23 @@ RISK_MEASURES = (
     "top_5pct_exposure",
     "vulnerable_high_risk_customers",
 )
-MEASURES = (
-    *RISK_MEASURES,
+CASHFLOW_MEASURES = (
     "net_cashflow",
     "inflows",
     "outflows",
     "savings_rate",
     "rolling_3m_net_cashflow",
     "customers_improving",
-    "reconciliation_failures",
-    "model_status",
+)
+MEASURES = (*RISK_MEASURES, *CASHFLOW_MEASURES, "reconciliation_failures", "model_status")
+
+# These are as of the last snapshot within the selected days.
+SNAPSHOT_MEASURES = (
+    "reported_accounts",
+    "total_balance",
+    "reported_loans",
+    "reported_exposure",
+    "reported_exposure_30plus_dpd",
 )
 
 # The measures that are not plain sums: a formula and the sums it takes.
@@ -69,20 +79,32 @@ def measure_columns(measures: Sequence[str]) -> list[Column]:
     return [formulas.get(measure, F.col(measure)).alias(measure) for measure in measures]
 
 
+def facts_behind(measures: Sequence[str], selection: Selection) -> list[tuple[Fact, list[str]]]:
+    """The facts to read, each with its sums. If none has all of ``selection.by``, one more supplies the groups."""
+    if not measures or set(measures) - {*MEASURES, *SNAPSHOT_MEASURES}:
+        raise ValueError(f"choose measures from {MEASURES + SNAPSHOT_MEASURES}, not {list(measures)}")
+    complete = [fact for fact in FACTS if set(selection.by) <= set(fact.attributes)]
+    if not complete:
+        raise ValueError(f"no fact has all of {list(selection.by)}, and facts are never linked")
+    sums = sums_behind(measures)
+    needed = [(fact, [name for name in (*fact.counts, *fact.amounts) if name in sums]) for fact in FACTS]
+    needed = [(fact, names) for fact, names in needed if names]
+    if not any(fact in complete for fact, _ in needed):
+        needed.append((complete[0], [*complete[0].counts, *complete[0].amounts][:1]))
+    return needed
+
+
 def measure_cells(model: ReportModel, measures: Sequence[str], selection: Selection) -> DataFrame:
     """The sums behind some measures, for each combination of ``selection.by`` that occurs in their facts."""
-    if not measures or set(measures) - set(MEASURES):
-        raise ValueError(f"choose measures from {MEASURES}, not {list(measures)}")
-    sums = sums_behind(measures)
-    parts = []
-    for fact in FACTS:
-        if wanted := {name: sums[name] for name in (*fact.counts, *fact.amounts) if name in sums}:
-            reached = selection.within(fact.attributes)
-            parts.append((reached.by, fact.rows(model, reached, wanted).groupBy(*reached.by).agg(*named(wanted))))
+    sums, parts = sums_behind(measures), []
+    for fact, names in facts_behind(measures, selection):
+        reached = selection.within(fact.attributes)
+        if reached.attributes or not fact.public:
+            reached = reached.limited_to(selection.granted)
+        groups = fact.rows(model, reached, names).groupBy(*reached.by)
+        parts.append((reached.by, groups.agg(*named(sums_behind(names)))))
     # Starting from the finest grain, a coarser fact's value repeats over the groups that cannot reach it.
     (finest, cells), *coarser = sorted(parts, key=lambda part: -len(part[0]))
-    if len(finest) < len(selection.by):
-        raise ValueError(f"no fact behind {list(measures)} has all of {list(selection.by)}, and facts are never linked")
     for keys, part in coarser:
         if keys:
             cells = null_safe_join(cells, part, keys, "full")
@@ -128,16 +150,24 @@ def measure_on_demand(
     by: Sequence[str] = ("region", "year_month"),
     where: Mapping[str, Sequence[Any]] | None = None,
     period: Period = REPORTING_YEAR,
+    user: str | None = None,
 ) -> DataFrame:
-    """Evaluate any of the seventeen measures under your own groupings and filters.
+    """Evaluate any of the measures under your own groupings and filters, for the whole bank or as one user.
 
     ``by`` and ``where`` take attributes of the customer (customer_id, region, segment, vulnerability_flag), the
     account (account_type, account_status), the date (calendar_date, calendar_year, quarter_number,
-    month_number, month_name, year_month) and risk_band. ``where`` maps an attribute to the values that it may
-    have.
+    month_number, month_name, year_month), the posting (category, channel) and risk_band. ``where`` maps an
+    attribute to the values that it may have. A measure repeats over the groups that do not reach its fact.
+
+    Beside the seventeen default measures there are reported_accounts, total_balance, reported_loans,
+    reported_exposure and reported_exposure_30plus_dpd, which are as of the last snapshot in the selected days.
+    A ``user`` sees only the customers of their regions, and the bank's total of reconciliation failures.
     """
-    silver = with_stored_postings(open_silver(spark, data_dir), "transaction_date")
-    return evaluate(report_model(spark, silver, period), measures, Selection(by, where or {}))
+    granted = None if user is None else granted_regions(read_table(spark, data_dir, REGION_ACCESS), user)
+    selection, silver = Selection(by, where or {}, granted), open_silver(spark, data_dir)
+    if sum(fact.reads_postings for fact, _ in facts_behind(measures, selection)) > 1:
+        silver = with_stored_postings(silver, "transaction_date", *selection.within(OWN_POSTING_ATTRIBUTES).attributes)
+    return evaluate(report_model(spark, silver, period), measures, selection)
 
 
 @command

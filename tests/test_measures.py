@@ -2,13 +2,18 @@
 
 from collections import Counter
 from datetime import date, timedelta
+from decimal import Decimal
+from functools import partial
 
 import pytest
 
 from cashweir.crosscheck import Statements
+from cashweir.jobs.snapshot import silver_snapshot
 from cashweir.period import REPORTING_YEAR, month_start
-from cashweir.plans.measures import MEASURES, measure_on_demand
-from tests.comparing import assert_same_rows, sql_rows
+from cashweir.plans.measures import MEASURES, SNAPSHOT_MEASURES, measure_on_demand
+from tests.comparing import assert_same_rows, rows_of, sql_rows
+from tests.frames import plan_of
+from tests.test_worked_examples import TABLES
 
 CUSTOMER = ["customer_id", "region", "segment", "vulnerability_flag"]
 DAYS = [
@@ -39,7 +44,10 @@ def facts(awkward_bank):
         "customers": list(customers.values()),
         "loans": rows("customer_risk_profile"),
         "postings": [
-            owner(row) | pick(days.get(row["transaction_date"], {}), *DAYS[0]) | {"amount": row["amount"] or 0}
+            owner(row)
+            | pick(days.get(row["transaction_date"], {}), *DAYS[0])
+            | pick(row, "category", "channel")
+            | {"amount": row["amount"] or 0}
             for row in rows("clean_transactions")
         ],
         "failures": [owner(row) for row in rows("gross_reconciliation") if row["status"] == "FAIL"],
@@ -101,6 +109,7 @@ def by_hand(facts, filters):
         (["region", "year_month"], {}),
         (["risk_band", "segment"], {"region": ["North", None], "quarter_number": [4]}),
         (["account_type"], {"vulnerability_flag": [1], "risk_band": ["Low", "Critical"]}),
+        (["category", "quarter_number"], {"channel": ["App", None]}),
     ],
 )
 def test_dimensions_filter_only_the_facts_they_lead_to(spark, awkward_bank, facts, by, where):
@@ -135,10 +144,42 @@ def test_measure_reads_only_its_own_fact(spark, sample_bank):
     [
         ("profit", [], {}, "choose measures"),
         ("inflows", ["colour"], {}, "no dimension"),
-        ("total_customers", ["year_month"], {}, "never linked"),
+        ("total_customers", ["year_month", "risk_band"], {}, "never linked"),
         ("inflows", [], {"region": "North"}, "list of values"),
     ],
 )
 def test_impossible_requests_are_explained(spark, empty_bank, measure, by, where, complaint):
     with pytest.raises(ValueError, match=complaint):
         measure_on_demand(spark, empty_bank, [measure], by, where)
+
+
+def test_measure_does_not_depend_on_its_neighbours(spark, bank):
+    by_month = partial(measure_on_demand, spark, bank(**TABLES), by=["year_month"])
+    assert rows_of(by_month(["total_customers"])) == [(None, 4), ("2026-05", 4), ("2026-06", 4)]
+    assert rows_of(by_month(["total_customers", "inflows"]).drop("inflows")) == rows_of(by_month(["total_customers"]))
+
+
+def test_snapshot_measures_are_as_of_the_last_selected_snapshot(spark, bank):
+    measure = partial(measure_on_demand, spark, bank(**TABLES), SNAPSHOT_MEASURES)
+    assert rows_of(measure(["year_month"], {"region": ["North"]})) == [
+        ("2026-05", 1, Decimal("1000.01"), 2, 1400, 0),
+        ("2026-06", 2, Decimal("999.98"), 2, 1200, 900),
+    ]
+    assert rows_of(measure(["quarter_number"])) == [(2, 3, Decimal("1019.98"), 3, 1200, 900)]
+
+
+def test_no_grouping_or_filter_widens_what_a_user_sees(spark, bank):
+    names = ["total_customers", "total_exposure", "inflows", "reported_loans", "reconciliation_failures"]
+    measure = partial(measure_on_demand, spark, bank(**TABLES), names)
+    assert rows_of(measure(["region"], {"region": ["North", "South", None]}, user="ANN@x")) == [
+        ("North", 2, 1500, 2050, 2, 2)
+    ]
+    assert rows_of(measure([], user="stranger@x")) == [(0, 0, 0, 0, 3)]
+
+
+def test_one_month_of_a_snapshot_is_read_from_its_partition_without_a_copy(spark, bank, out):
+    silver_snapshot(spark, bank(**TABLES), out.path)
+    may = measure_on_demand(spark, out.path, ["outflows"], ["category"], {"year_month": ["2026-05"]})
+    assert all("/silver_snapshot/transactions/" in file for file in may.inputFiles())
+    assert "PartitionFilters: [isnotnull(posting_month" in plan_of(may)
+    assert rows_of(may) == [("Rent", 100), ("Salary", 0)]
