@@ -127,7 +127,7 @@ class _TrieWalker:
         for piece, token in tokens.items():
             self._lengths[token] = len(piece)
         self._ranks = {left * self._size + right: rank for rank, (left, right, _) in enumerate(merges)}
-        self._verdicts: dict[int, bool] = {}
+        self._known_pairs: dict[int, bool] = {}
 
         # The rank and parts of the merge that makes each token. One whose parts never lie side by side is never made.
         self._origins = {tokens[bytes([byte])]: (-1, -1, -1) for byte in range(256)}
@@ -148,7 +148,7 @@ class _TrieWalker:
 
     def walk(self, words: Iterable[bytes]) -> pa.Array:
         """One list of ids per word."""
-        endings, lengths, verdicts, size = self._endings, self._lengths, self._verdicts, self._size
+        endings, lengths, known_pairs, size = self._endings, self._lengths, self._known_pairs, self._size
         ids, offsets = array("i"), array("i", [0])
         # Per depth of the path: its last token, and where the longest suffix starts that may grow into a token.
         path, last_tokens, open_from = b"", [-1], [0]
@@ -157,8 +157,8 @@ class _TrieWalker:
                 ids.append(self._special[word])
                 offsets.append(len(ids))
                 continue
-            if len(verdicts) > REMEMBERED_PAIRS:
-                verdicts.clear()
+            if len(known_pairs) > REMEMBERED_PAIRS:
+                known_pairs.clear()
             depth = 0
             for own, other in zip(word, path):
                 if own != other:
@@ -175,8 +175,8 @@ class _TrieWalker:
                     if previous < 0:
                         break
                     pair = previous * size + token
-                    if (apart := verdicts.get(pair)) is None:
-                        apart = verdicts[pair] = self._stay_apart(previous, token, len(self._ranks))
+                    if (apart := known_pairs.get(pair)) is None:
+                        apart = known_pairs[pair] = self._stay_apart(previous, token, len(self._ranks))
                     if apart:
                         break
                 last_tokens.append(token)

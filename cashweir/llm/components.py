@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cashweir.operators.skew import salted_lookup
 from cashweir.sources.scratch import materialize
 
 
@@ -10,12 +11,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node that it can reach, for every node that is not itself a root.
 
     ``edges`` has two integer columns. The number of steps grows with the logarithm of a component's size. Each is
-    an aggregate and a join, so no task holds a node's neighbours, and each result is written to the shared folder.
+    an aggregate and a salted join, so no task gets all neighbours of a hub, and each is written to the shared folder.
     """
     ends = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root"))
     edges = materialize(ends.where(F.col("node") != F.col("root")).distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize(_small_star(materialize(_large_star(edges))))
     return edges
 
 
@@ -26,13 +27,14 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours to its lowest one."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("node", "root")
-    return edges.join(lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
+    joined = salted_lookup(edges, lowest, "root", spread_by="node", how="left")
+    return joined.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node and its smaller neighbours to the lowest of them."""
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    joined = edges.join(_lowest_neighbours(edges), "node")
+    joined = salted_lookup(edges, _lowest_neighbours(edges), "node", spread_by="root")
     return joined.select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
 
 

@@ -19,6 +19,7 @@ from cashweir.llm.arrays import offsets_of, ranges, runs
 from cashweir.llm.words import ASCII_NON_ALPHANUMERIC, Words, ngram_hashes
 from cashweir.llm.workers import with_text_results
 from cashweir.operators.joins import broadcast_if_small
+from cashweir.operators.skew import salted_lookup
 from cashweir.sources.scratch import materialize
 
 # Words of 64 bits in the Bloom filter that keeps most document fingerprints out of the shuffle: 8 MB.
@@ -51,11 +52,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     scanned = with_text_results(texts, partial(_winnow_documents, widths, gram, known), FINGERPRINTED)
     scanned = materialize(scanned.drop("text").withColumn("row", F.monotonically_increasing_id()))
 
-    hits = scanned.select("row", F.inline("fingerprints")).join(of_items.select("hash").distinct(), "hash", "left_semi")
+    # One passage may be in a large share of the documents, so both joins are salted.
+    of_docs = scanned.select("row", F.inline("fingerprints"))
+    hits = salted_lookup(of_docs, of_items.select("hash").distinct(), "hash", spread_by="row")
     item_windows = _extend(of_items).select("window", "item_id").distinct()
     found = (
-        _extend(hits)
-        .join(item_windows, "window")
+        salted_lookup(_extend(hits), item_windows, "window", spread_by="row")
         .groupBy("row")
         .agg(F.collect_set(F.struct("start", "width")).alias("windows"), F.collect_set("item_id").alias("items"))
     )

@@ -26,6 +26,7 @@ from cashweir.llm.set_trie import SetTrie
 from cashweir.llm.shingles import ordered_sets
 from cashweir.llm.workers import as_columns, as_rows, map_batches
 from cashweir.operators.joins import broadcast_if_small
+from cashweir.operators.skew import salted_lookup
 from cashweir.sources.scratch import materialize
 
 # A set counts as at least so many tokens, which bounds the number of sets in a chunk as well.
@@ -66,7 +67,7 @@ def jaccard_groups(
 
     tiling = _Tiling(distinct_sets, share, tokens_per_chunk)
     solved = tiling.components_and_links() if count_links else tiling.components()
-    of_candidates = candidates.select("doc_id", "identity").join(solved, "identity").drop("identity")
+    of_candidates = salted_lookup(candidates.select("doc_id", "identity"), solved, "identity", spread_by="doc_id")
 
     ids = docs.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.count("*").alias("n_rows")).dropna()
     joined = ids.join(sets.select("doc_id", "n_shingles"), "doc_id", "left").join(of_candidates, "doc_id", "left")
@@ -122,14 +123,15 @@ class _Tiling:
         """``identity`` and ``component`` of each set."""
         homes = self._members.groupBy("home").agg(F.sum("load").alias("load"), F.count("*").alias("sets"))
         homes = materialize(homes.where(F.col("sets") > 1).select("home", self._chunks(F.col("load")).alias("chunks")))
-        roots = self._connect(self._single_chunks(self._members.join(homes, "home")))
-        labels = _relabel(self._labels, roots)
+        roots = self._connect(self._single_chunks(_at_homes(self._members, homes)))
 
         cut_homes = homes.where(F.col("chunks") > 1)
         if cut_homes.isEmpty():
-            return labels
-        unsettled = materialize(_relabel(self._members.join(cut_homes, "home", "left_semi"), roots))
-        return _relabel(labels, self._connect(self._chunk_pairs(unsettled)))
+            return _relabel(self._labels, roots)
+        unsettled = materialize(_relabel(_at_homes(self._members, cut_homes), roots))
+        mergers = self._connect(self._chunk_pairs(unsettled))
+        moved = salted_lookup(roots, mergers.toDF("root", "new_root"), "root", spread_by="node", how="left")
+        return _relabel(self._labels, mergers.union(moved.select("node", F.coalesce("new_root", "root"))))
 
     def components_and_links(self) -> DataFrame:
         """``identity``, ``component`` and ``n_links`` of each set."""
@@ -162,7 +164,7 @@ class _Tiling:
         in_largest = F.col("component") == F.col("largest")
         chunk = F.when(in_largest, others + F.pmod(draw, "largest_chunks")).otherwise(F.pmod(draw, others))
         met = F.when(in_largest, others).otherwise(others + F.col("largest_chunks"))
-        placed = members.join(homes.where(others > 0), "home").withColumn("chunk", chunk)
+        placed = _at_homes(members, homes.where(others > 0)).withColumn("chunk", chunk)
         paired = placed.withColumn("met", F.explode(F.sequence(F.lit(0), met - 1)))
         return paired.withColumns({"low_chunk": F.least("chunk", "met"), "high_chunk": F.greatest("chunk", "met")})
 
@@ -176,7 +178,13 @@ class _Tiling:
         return map_batches(in_order, partial(_join_tiles, self._threshold, count_links), FINDINGS)
 
 
+def _at_homes(members: DataFrame, homes: DataFrame) -> DataFrame:
+    """The members of some homes, with those homes' columns. One home may hold a whole family of near copies."""
+    return salted_lookup(members, homes, "home", spread_by="doc_id")
+
+
 def _relabel(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """Give sets that are still their own ``component`` that of their root."""
     joined = rows.join(roots.withColumnRenamed("node", "component"), "component", "left")
     return joined.withColumn("component", F.coalesce("root", "component")).drop("root")
 

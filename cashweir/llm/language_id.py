@@ -35,7 +35,7 @@ CODING = {
     "write_content_size": False,
 }
 
-VERDICTS = pa.schema({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
+PREDICTIONS = pa.schema({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
 
 
 def learn_dictionaries(labelled: DataFrame, sample_texts: int = 2_000, passages: int = 640) -> dict[str, bytes]:
@@ -68,7 +68,7 @@ def learn_dictionaries(labelled: DataFrame, sample_texts: int = 2_000, passages:
 
 
 def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.01) -> DataFrame:
-    """Compress each whole ``text``, in lower case, with every dictionary, and add the verdict in three columns.
+    """Compress each whole ``text``, in lower case, with every dictionary, and add the outcome in three columns.
 
     ``lang_pred`` is the language with the smallest result; of equals, the first by name. ``score`` is its margin: the
     share of the runner-up's bytes that it saves. Coding without any dictionary also competes for runner-up, so a
@@ -78,7 +78,7 @@ def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_m
     Every row and column stays, but for earlier columns with the three new names.
     """
     coders = docs.sparkSession.sparkContext.broadcast(_Coders(dictionaries))
-    return with_text_results(docs, partial(_classify, coders, min_margin), VERDICTS)
+    return with_text_results(docs, partial(_classify, coders, min_margin), PREDICTIONS)
 
 
 def drop_unidentified(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.01) -> DataFrame:

@@ -105,7 +105,7 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, min_similarity: float =
     candidates = F.filter(paragraphs, lambda paragraph: F.exists(paragraph.words, lambda word: word.isin(telling)))
 
     def classify(paragraph: Column) -> Column:
-        return _let(_ngrams(paragraph.words), lambda ngrams: _verdict(model, paragraph["index"], ngrams))
+        return _let(_ngrams(paragraph.words), lambda ngrams: _notice(model, paragraph["index"], ngrams))
 
     def confirm(notice: Column) -> Column:
         return notice.withField("confirmed", notice.similarity >= min_similarity)
@@ -115,7 +115,7 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, min_similarity: float =
     return docs.withColumn("notices", notices).withColumn("licenses", F.sort_array(F.array_distinct(families)))
 
 
-def _verdict(model: LicenseModel, index: Column, ngrams: Column) -> Column:
+def _notice(model: LicenseModel, index: Column, ngrams: Column) -> Column:
     def of_logits(logits: Column) -> Column:
         winner = (F.array_position(logits, F.array_max(logits)) - 1).cast("int")
         templates = _constant(model.templates, TEMPLATES_TYPE)[winner]

@@ -5,7 +5,9 @@ import zlib
 import duckdb
 import pytest
 
+from cashweir.cli import main
 from cashweir.crosscheck import Statements
+from cashweir.llm.__main__ import COMMANDS
 from cashweir.llm.queries import (
     benchmark_contamination,
     chat_round_trip,
@@ -31,3 +33,9 @@ def test_report_matches_its_statement(spark, larger_bank, name):
         database.create_function("crc32", lambda text: zlib.crc32(text.encode()), ["VARCHAR"], "BIGINT")
         stated = database.sql(Statements()[name])
         assert_same_rows(REPORTS[name](spark, larger_bank).select(*stated.columns).collect(), stated.fetchall())
+
+
+def test_command_line_runs_a_report(spark, sample_bank, out):
+    assert main(["formatted_chats", "--data-dir", sample_bank, "--save-to", out.path, "--show", "0"], COMMANDS) == 0
+    conversations = read_corpus_table(spark, sample_bank, "conversations").select("conv_id").distinct()
+    assert spark.read.parquet(out.path).count() == conversations.count()

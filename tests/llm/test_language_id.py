@@ -14,7 +14,7 @@ DICTIONARIES = {
 }
 
 
-def verdicts(docs, dictionaries) -> dict:
+def predictions(docs, dictionaries) -> dict:
     return {
         row.doc_id: (row.lang_pred, row.score, row.rejected) for row in identify_languages(docs, dictionaries).collect()
     }
@@ -36,16 +36,16 @@ def test_unlearned_scripts_and_noise_are_rejected(spark, larger_bank, table):
 
 def test_the_end_of_a_long_text_counts(table):
     text = "0 " * 200_000 + DICTIONARIES["en"].decode()
-    assert verdicts(table([(1, text)]), DICTIONARIES)[1][0] == "en"
+    assert predictions(table([(1, text)]), DICTIONARIES)[1][0] == "en"
 
 
 def test_tie_goes_to_the_first_name_and_is_rejected(table):
     twins = dict.fromkeys(["zz", "aa"], DICTIONARIES["en"])
-    assert verdicts(table([(1, "the dog and the cat are sleeping")]), twins) == {1: ("aa", 0.0, True)}
+    assert predictions(table([(1, "the dog and the cat are sleeping")]), twins) == {1: ("aa", 0.0, True)}
 
 
 def test_odd_rows(table):
-    found = verdicts(table([*ODD_ROWS, (20, "12 + 34 = ½ 😀")]), DICTIONARIES)
+    found = predictions(table([*ODD_ROWS, (20, "12 + 34 = ½ 😀")]), DICTIONARIES)
     assert [found.pop(doc_id) for doc_id in (0, 1, 2, 20)] == [("und", 0.0, True)] * 4
     assert all(language in DICTIONARIES and 0 <= score <= 1 for language, score, _ in found.values())
 
@@ -61,6 +61,6 @@ def test_only_distinct_labelled_texts_with_letters_teach(table):
 
 
 def test_nothing_to_learn_from_or_to_judge(table):
-    assert verdicts(table([(1, "text")]), learn_dictionaries(table([], LABELLED))) == {1: ("und", 0.0, True)}
-    assert verdicts(table([(1, "text")]), {"en": b"a"})[1][0] == "en"
-    assert verdicts(table([]), DICTIONARIES) == {}
+    assert predictions(table([(1, "text")]), learn_dictionaries(table([], LABELLED))) == {1: ("und", 0.0, True)}
+    assert predictions(table([(1, "text")]), {"en": b"a"})[1][0] == "en"
+    assert predictions(table([]), DICTIONARIES) == {}
