@@ -100,17 +100,22 @@ class Lakehouse:
         return table.publish(staged, run_id=run_id, attempt=attempt, published_at=datetime.now(UTC))
 
     def _publications(self, name: str, run_id: str) -> dict[int, int]:
-        """The versions of a table that a run published, with the attempt that did."""
-        table = self.table(name)
-        notes = {version: table.notes(version) for version in table.batches()}
+        """The versions of a table that a run published, with the attempt that did. Older versions are not opened."""
+        table, start = self.table(name), self._attempts(run_id) / "1.json"
+        earlier = start.read_json().get("earlier_versions", {}).get(name, -1) if start.exists() else -1
+        notes = {version: table.notes(version) for version in table.batches() if version > earlier}
         return {version: note["attempt"] for version, note in notes.items() if note["run_id"] == run_id}
 
     def _begin_attempt(self, run_id: str) -> int:
-        attempts = self.folder / "attempts" / f"run={quote(run_id, safe='')}"
-        attempt = len(attempts.children()) + 1
-        (attempts / f"{attempt}.json").write_json({"started_at": datetime.now(UTC)})
+        attempt = len(self._attempts(run_id).children()) + 1
+        newest = {name: max(self.table(name).batches(), default=-1) for name in STAGE_OF}
+        start = {"started_at": datetime.now(UTC), "earlier_versions": newest}
+        (self._attempts(run_id) / f"{attempt}.json").write_json(start)
         return attempt
 
+    def _attempts(self, run_id: str) -> Location:
+        return self.folder / "attempts" / f"run={quote(run_id, safe='')}"
+
 
 @command
 def lakehouse_refresh(

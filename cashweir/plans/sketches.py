@@ -13,9 +13,9 @@ from cashweir.functions.text import is_blank
 from cashweir.operators.slicers import every_slice
 from cashweir.operators.stacking import stack
 from cashweir.period import REPORTING_YEAR, Period
-from cashweir.plans.cashflow import customer_postings
+from cashweir.plans.cashflow import account_holders, customer_postings
 from cashweir.plans.history import monthly_scores
-from cashweir.plans.silver import Silver, open_silver
+from cashweir.plans.silver import Silver, open_silver, posted_within
 from cashweir.sources.schemas import CORE_EXTRACTS, Extract
 from cashweir.sources.scratch import output_folder
 from cashweir.sources.tables import read_raw, store
@@ -31,11 +31,17 @@ PAYMENT_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def activity_sketches(silver: Silver, period: Period = REPORTING_YEAR) -> DataFrame:
-    """Per month and region, the number of postings and a mergeable sketch of the customers who made them."""
+    """Per month and region, the number of postings and a mergeable sketch of the customers who made them.
+
+    Postings are counted per account and month first, so no account is hot in the join.
+    """
     return (
-        customer_postings(silver, period.contains("transaction_date"))
-        .groupBy(month_of("transaction_date").alias("month"), "region")
-        .agg(F.count("*").alias("posting_count"), F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("sketch"))
+        posted_within(silver.transactions, period)
+        .groupBy("account_id", month_of("transaction_date").alias("month"))
+        .count()
+        .join(account_holders(silver), "account_id")
+        .groupBy("month", "region")
+        .agg(F.sum("count").alias("posting_count"), F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("sketch"))
         .select(year_month("month").alias("year_month"), "region", "posting_count", "sketch")
     )
 

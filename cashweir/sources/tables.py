@@ -80,9 +80,9 @@ def create_sifted(
     """
     sorted_out = rows.withColumn("kept", F.isnull(aside))
     sorted_out.write.parquet(remainder.path, partitionBy=["kept", *partition_by])
-    for part in (remainder / "kept=true", remainder / "kept=false"):
-        if not part.exists():
-            _write(rows.where(F.lit(False)), part, partition_by)
+    if not (remainder / "kept=true").exists():
+        _write(rows.where(F.lit(False)), remainder / "kept=true", partition_by)
+    (remainder / "kept=false").create_folder()
     (remainder / "kept=true").move_to(location)
     kept = location.spark.read.schema(rows.drop(aside).schema).parquet(location.path)
     return kept, location.spark.read.schema(rows.schema).parquet((remainder / "kept=false").path).select(f"{aside}.*")
