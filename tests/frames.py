@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -30,3 +31,8 @@ def largest_share(rows: DataFrame) -> float:
     tasks = rows.select(F.spark_partition_id().alias("task"))
     sizes = [size for _, size in tasks.groupBy("task").count().collect()]
     return max(sizes) / sum(sizes)
+
+
+def assert_native_plan(rows: DataFrame) -> None:
+    """No Python on the executors, and no join of all pairs."""
+    assert not re.search("EvalPython|InPandas|InArrow|CartesianProduct|NestedLoopJoin", plan_of(rows))

@@ -1,12 +1,18 @@
-"""Every command that has an SQL statement returns what DuckDB makes of that statement."""
+"""Every command that has an SQL statement returns what DuckDB makes of that statement.
+
+On the way, the plan of every table that a command writes, working copies included, is checked as well.
+"""
 
 from concurrent.futures import ThreadPoolExecutor
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from cashweir.commands import all_commands
 from cashweir.crosscheck import Statements
 from tests.comparing import assert_matches_sql
+from tests.frames import assert_native_plan
 
 COMMANDS = all_commands()
 STATEMENTS = Statements()
@@ -19,8 +25,12 @@ def comparisons(spark, request):
     def compare(name: str, data_dir: str) -> None:
         assert_matches_sql(COMMANDS[name](spark.newSession(), data_dir), STATEMENTS[name], data_dir)
 
+    def checked_writer(rows: DataFrame, writer_of=DataFrame.write.fget):
+        assert_native_plan(rows)
+        return writer_of(rows)
+
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(max_workers=5) as pool:
+    with patch.object(DataFrame, "write", property(checked_writer)), ThreadPoolExecutor(max_workers=5) as pool:
         return {
             (case["name"], case["tables"]): pool.submit(compare, case["name"], request.getfixturevalue(case["tables"]))
             for case in selected

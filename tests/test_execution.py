@@ -16,7 +16,7 @@ from cashweir.plans.profile import risk_profile
 from cashweir.plans.reconciliation import balance_breaks
 from cashweir.plans.silver import open_silver
 from tests.comparing import assert_matches_sql
-from tests.frames import plan_of
+from tests.frames import assert_native_plan, plan_of
 
 READ_ONLY = {
     name: function
@@ -27,8 +27,7 @@ READ_ONLY = {
 
 @pytest.mark.parametrize("name", READ_ONLY)
 def test_report_needs_no_python_and_no_join_of_all_pairs(shuffling_spark, empty_bank, name):
-    plan = plan_of(READ_ONLY[name](shuffling_spark, empty_bank))
-    assert not re.search("EvalPython|InPandas|CartesianProduct|NestedLoopJoin", plan)
+    assert_native_plan(READ_ONLY[name](shuffling_spark, empty_bank))
 
 
 def test_transactions_are_read_narrowly_and_deduplicated_before_the_shuffle(shuffling_spark, sample_bank):
