@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cashweir.errors import ChecksFailed
@@ -101,42 +101,54 @@ def _inspect(lines: DataFrame, columns: Sequence[str]) -> tuple[int, list[str]]:
 
 
 def _stitched_records(lines: DataFrame, width: int) -> DataFrame:
-    """The records after the header, with the ``row_id`` of their first line.
+    """The records after the header, with the ``row_id`` of their first line."""
+    numbered = number_rows(lines).where(F.col("line_number") > 1)
+    long = materialize(_without_overlaps(_quoted_spans(numbered, width)).select("row_id", "file_name", "text", "last"))
+    used = long.select(F.explode(F.sequence("row_id", "last")).alias("row_id"))
+    single = numbered.join(used, "row_id", "left_anti").select("row_id", "file_name", "text")
+    return single.union(long.drop("last")).withColumn("row_id", F.col("row_id") - 1)
+
 
-    A line that opens a quoted value is joined up with the lines to the one that closes it, but only if that gives a
-    record of the right width. So a stray quote spoils its own line and no other.
+def _quoted_spans(numbered: DataFrame, width: int) -> DataFrame:
+    """Each line that opens a quoted value, joined up with the lines to the ``last``, which closes it.
+
+    If the result has the wrong width, and a line inside has the right one, the quote was a stray and joins nothing.
     """
-    numbered = number_rows(lines).where(F.col("line_number") > 1)
-    in_file = Window.partitionBy("file_start").orderBy("row_id")
     odd = numbered.where(_has_odd_quotes()).select(
         "row_id",
         (F.col("row_id") - F.col("line_number")).alias("file_start"),
         matches("text", OPENS_A_VALUE).alias("opens"),
         matches("text", CLOSES_A_VALUE).alias("closes"),
     )
-    spans = odd.withColumn("last", F.lead(F.when(F.col("closes"), F.col("row_id"))).over(in_file))
+    spans = odd.withColumn("last", F.lead(F.when(F.col("closes"), F.col("row_id"))).over(_in_file()))
     spans = spans.where(F.col("opens") & (F.col("last") - F.col("row_id") < MAX_LINES_PER_RECORD))
     spanned = F.explode(F.sequence("row_id", "last"))
-    parts = spans.select("file_start", F.col("row_id").alias("first"), spanned.alias("row_id"))
+    parts = spans.select("file_start", F.col("row_id").alias("first"), "last", spanned.alias("row_id"))
+
+    fits = F.array_size(split_fields(_without_line_end())) == width
     text = F.array_join(F.sort_array(F.collect_list(F.struct("row_id", "text")))["text"], "\n")
-    joined = (
+    return (
         parts.join(numbered, "row_id")
-        .groupBy("file_start", "file_name", F.col("first").alias("row_id"))
-        .agg(text.alias("text"), F.count("*").cast("int").alias("lines"))
-        .where(F.array_size(split_fields(_without_line_end())) == width)
+        .groupBy("file_start", "file_name", F.col("first").alias("row_id"), "last")
+        .agg(text.alias("text"), F.count_if(fits).alias("records_inside"))
+        .withColumn("fits", fits)
+        .where(F.col("fits") | (~F.col("fits") & (F.col("records_inside") == 0)))
     )
 
-    # A line may both close one such record and open the next. Of a chain of those, every second record stands.
-    last = F.col("row_id") + F.col("lines") - 1
-    chained = joined.withColumn("fresh", ~F.lag(last).over(in_file).eqNullSafe(F.col("row_id")))
-    chained = chained.withColumn("chain", F.count_if("fresh").over(in_file))
+
+def _without_overlaps(spans: DataFrame) -> DataFrame:
+    """A line may close one span and open the next. One of the right width wins; of a chain of equals, every second."""
+    follows = F.lag("last").over(_in_file()).eqNullSafe(F.col("row_id"))
+    precedes = F.lead("row_id").over(_in_file()).eqNullSafe(F.col("last"))
+    beaten = (follows & F.lag("fits").over(_in_file())) | (precedes & F.lead("fits").over(_in_file()))
+    standing = spans.withColumn("stands", F.col("fits") | ~beaten).where("stands")
+    chained = standing.withColumn("fresh", ~follows).withColumn("chain", F.count_if("fresh").over(_in_file()))
     link = F.row_number().over(Window.partitionBy("file_start", "chain").orderBy("row_id"))
-    whole = chained.withColumn("link", link).where(F.col("link") % 2 == 1)
-    whole = materialize(whole.select("row_id", "file_name", "text", "lines"))
+    return chained.withColumn("link", link).where(F.col("link") % 2 == 1)
+
 
-    single = numbered.join(whole.select(F.explode(F.sequence("row_id", last)).alias("row_id")), "row_id", "left_anti")
-    records = single.select("row_id", "file_name", "text").union(whole.drop("lines"))
-    return records.withColumn("row_id", F.col("row_id") - 1)
+def _in_file() -> WindowSpec:
+    return Window.partitionBy("file_start").orderBy("row_id")
 
 
 def _judge(records: DataFrame, layout: Mapping[str, str]) -> DataFrame:

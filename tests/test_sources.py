@@ -68,6 +68,7 @@ def test_bad_records_are_set_aside_and_spoil_no_other(spark, tmp_path):
         "2026-06-30,A": ("bad_shape", None),
         "2026-06-30,A,1,2": ("bad_shape", None),
         "": ("bad_shape", None),
+        '2026-06-30,"too\nshort"': ("bad_shape", None),
         '2026-06-30,"never closed,1': ("bad_shape", None),
     }
     loaded = load_balances(spark, tmp_path, *bad, "2026-06-30,good,-1.500", '2026-06-30,"two\nlines",2')
