@@ -33,7 +33,7 @@ class CustomerDimension:
         """Apply a load. How many rows it inserted, updated and rejected is kept in the batch's notes."""
         source = [*CUSTOMERS.columns, "row_id"]
         if self.table.batches():
-            versions = self.table.read()
+            versions = self.table.versions()
             keys = versions.select(F.col("customer_key").alias("row_id"), "customer_id")
             require_own_positions(delivery, keys, versions.select(*source))
         incoming = current_records(delivery, CUSTOMERS).select(
@@ -79,7 +79,7 @@ class BalanceHistory:
     def merge(self, delivery: DataFrame) -> None:
         """Apply a load, and quarantine its rows that have no account or no date."""
         if self.table.batches() and self.quarantine.batches():
-            reports = [self.table.read().select(*self.table.key, f"{end}.*") for end in ("first", "last")]
+            reports = [self.table.versions().select(*self.table.key, f"{end}.*") for end in ("first", "last")]
             require_own_positions(delivery, *reports, self.quarantine.read().drop("reason"))
         faults = {"blank_id": is_blank("account_id"), "no_date": F.isnull("snapshot_date")}
         judged = delivery.withColumn("reason", first_that_applies(faults))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashweir.functions.columns import ColumnOrName
+from cashweir.operators.bloom import with_possible_match
 from cashweir.operators.joins import BROADCAST_ROWS, null_safe_join
 from cashweir.operators.survivors import first_per_key
 
@@ -56,10 +57,17 @@ def salted_lookup(rows: DataFrame, table: DataFrame, on: str, *, spread_by: str,
 
 
 def sized_lookup(rows: DataFrame, table: DataFrame, on: str, *, spread_by: str, how: str = "inner") -> DataFrame:
-    """A :func:`salted_lookup` in a stored, narrow table. If a count finds that small, ``rows`` are not shuffled."""
+    """A :func:`salted_lookup` in a stored, narrow table that few of the ``rows`` match.
+
+    If a count finds the table small, no row is shuffled. Otherwise only those that pass a Bloom filter are.
+    """
     if table.count() <= BROADCAST_ROWS:
         return rows.join(F.broadcast(table), on, how)
-    return salted_lookup(rows, table, on, spread_by=spread_by, how=how)
+    flagged = with_possible_match(rows, table.select(on), "_possible")
+    joined = salted_lookup(flagged.where("_possible"), table, on, spread_by=spread_by, how=how)
+    if how == "left":
+        joined = joined.unionByName(flagged.where("NOT _possible"), allowMissingColumns=True)
+    return joined.drop("_possible")
 
 
 def with_ordered_slices(rows: DataFrame, group: Sequence[str], order: Column, *, spread_by: ColumnOrName) -> DataFrame:

@@ -12,6 +12,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cashweir.operators.bloom import possible_matches
 from cashweir.operators.joins import BROADCAST_ROWS
 from cashweir.operators.survivors import first_per_key
 from cashweir.sources.location import STAGING, Location
@@ -76,8 +77,11 @@ class BatchTable:
             return rows
         offered = (rows if drawn_from is None else drawn_from).select(key)
         stored, few = _narrowed(self.read().select(key), offered)
-        # Few keys have few matches, so neither side is shuffled. All the stored keys are never broadcast.
-        seen = F.broadcast(stored.join(F.broadcast(offered), key, "left_semi")) if few else stored.hint("merge")
+        if few:
+            # Few keys have few matches, so neither side is shuffled.
+            seen = F.broadcast(stored.join(F.broadcast(offered), key, "left_semi"))
+        else:
+            seen = possible_matches(stored, offered).hint("merge")
         return rows.join(seen, key, "left_anti").select(*rows.columns)
 
     def stage(self, rows: DataFrame) -> Staged:
@@ -146,7 +150,8 @@ class KeyedTable(BatchTable):
                 partitions = among.select(F.col(name).cast("string")).distinct().collect()
                 rows = rows.where(F.col(name).isin([_constant(value, rows, name) for (value,) in partitions]))
             rows, few = _narrowed(rows, among)
-            rows = rows.join(F.broadcast(among) if few else among, among.columns, "left_semi").select(*rows.columns)
+            rows, among = (rows, F.broadcast(among)) if few else (possible_matches(rows, among), among)
+            rows = rows.join(among, among.columns, "left_semi").select(*rows.columns)
         if len(live) > 1:
             rows = first_per_key(rows, self.key, F.desc("batch"))
         return rows.drop("batch")

@@ -24,9 +24,9 @@ def define_view(name: str, rows: DataFrame, folder: Location) -> None:
 
 def refresh_views(published: Location) -> None:
     """Have the views over a table or folder that was just replaced show its new contents."""
-    with _lock:
-        views = [(spark, name, folder) for spark, folders in _folders.items() for name, folder in folders.items()]
     path = f"{published.qualified()}/"
-    for spark, name, folder in views:
-        if path.startswith(f"{folder}/") and spark.catalog.tableExists(name):
-            spark.catalog.refreshTable(name)
+    with _lock:
+        for spark, folders in _folders.items():
+            for name, folder in folders.items():
+                if path.startswith(f"{folder}/") and spark.catalog.tableExists(name):
+                    spark.catalog.refreshTable(name)

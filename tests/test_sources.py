@@ -136,16 +136,22 @@ def test_unseen_rows_are_found_without_reading_older_keys(spark, out):
     assert rows_of(unseen) == [(100,), (101,)]
 
 
-@pytest.mark.parametrize(("limit", "shuffles"), [(3, 0), (2, 2)])
-def test_small_batch_with_a_very_old_repeat_shuffles_no_history(shuffling_spark, out, monkeypatch, limit, shuffles):
-    monkeypatch.setattr(batches, "BROADCAST_ROWS", limit)
+def test_small_batch_with_a_very_old_repeat_shuffles_no_history(shuffling_spark, out):
     table = BatchTable(Location(shuffling_spark, out.path))
     table.append(shuffling_spark.range(100_000))
     unseen = table.unseen(frame(shuffling_spark, "id bigint", [(0,), (99_999,), (100_000,)]), "id")
-    assert plan_of(unseen).count("Exchange hashpartitioning") == shuffles
+    assert "Exchange hashpartitioning" not in plan_of(unseen)
     assert rows_of(unseen) == [(100_000,)]
 
 
+def test_batch_that_is_too_large_to_broadcast_gives_the_same_rows(spark, out, monkeypatch):
+    monkeypatch.setattr(batches, "BROADCAST_ROWS", 2)
+    table, offered = KeyedTable(out, ["id"]), frame(spark, "id bigint", [(0,), (999,), (1_000,)])
+    table.upsert(spark.range(1_000))
+    assert rows_of(table.unseen(offered, "id")) == [(1_000,)]
+    assert rows_of(table.current(among=offered)) == [(0,), (999,)]
+
+
 def test_keyed_lookup_reads_only_the_partitions_of_its_keys(spark, out):
     table = KeyedTable(out, ["id", "part"], partition_by=["part"])
     table.upsert(spark.range(9).withColumn("part", F.col("id")))
