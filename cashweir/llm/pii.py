@@ -2,14 +2,14 @@
 
 import re
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from cashweir.llm.deobfuscation import ANY_DISGUISE, Normalised
+from cashweir.llm.deobfuscation import ANY_DISGUISE, DIGITS, Normalised
 from cashweir.llm.workers import with_text_results
 
 KINDS = ("email", "ip", "card", "phone")
@@ -69,16 +69,21 @@ def plain_spans(text: str) -> list[Span]:
     return [Span(start, kind, end) for kind, places in enumerate(found) for start, end in places]
 
 
-def revealed_spans(text: str) -> Iterator[Span]:
-    """The identifiers in the normalised text, at their places in the original. None if nothing was normalised."""
+def disguised_spans(text: str, plain: Collection[Span]) -> Iterator[Span]:
+    """The identifiers that normalising adds to the ``plain`` ones, at their places in the original."""
     normalised = Normalised(text)
     if normalised.text == text:
         return
     for start, kind, end, _ in plain_spans(normalised.text):
         # Without this, "3 @ 4.50" would be an address.
-        if KINDS[kind] != "email" or normalised.text[end - 2 : end].isalpha():
-            start, end = normalised.source_span(start, end)
-            yield Span(start, kind, end)
+        if KINDS[kind] == "email" and not normalised.text[end - 2 : end].isalpha():
+            continue
+        start, end = normalised.source_span(start, end)
+        # "One" or "un" after a number that is complete without it is just the next word.
+        number, _, last_word = text[start:end].rpartition(" ")
+        ends = [end, start + len(number)] if last_word.lower() in DIGITS else [end]
+        if not any(Span(start, kind, each) in plain for each in ends):
+            yield Span(start, kind, end, disguised=True)
 
 
 def mask(text: str, spans: Sequence[Span]) -> str:
@@ -98,7 +103,7 @@ def _scan(texts: pa.Array) -> Iterator[list[Span]]:
     for text, plain, disguised in zip(texts, may_be_plain, may_be_disguised):
         spans = plain_spans(text.as_py()) if plain else []
         if disguised:
-            spans += [span._replace(disguised=True) for span in set(revealed_spans(text.as_py())) - set(spans)]
+            spans += disguised_spans(text.as_py(), set(spans))
         yield sorted(spans)
 
 

@@ -77,6 +77,7 @@ def test_masking_covers_overlapping_and_adjoining_identifiers(table):
         "to j\u0430ne.doe@example.com.": "to [EMAIL].",
         "root@192.0.2.1 or 192.0.2.1": "[EMAIL] or [IP]",
         "+1 (555) 010-9999 4111111111111111 4111111111111111 192.0.2.1": "[PHONE] [CARD] [CARD] [IP]",
+        "call +1 555 010 9999 one day": "call [PHONE] one day",
         "nothing here": None,
     }
     assert dict(mask_pii(table(enumerate(expected))).select("text", "masked").collect()) == expected
