@@ -1,13 +1,15 @@
 """Working space that outlives any executor, in the shared folder named by ``spark.checkpoint.dir``."""
 
+import atexit
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager, suppress
 from contextvars import ContextVar
 from functools import cache
 from tempfile import TemporaryDirectory
 from threading import Lock
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from cashweir.sources.location import Location
@@ -16,12 +18,26 @@ from cashweir.sources.tables import create
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _open_space: ContextVar[str | None] = ContextVar("open_space", default=None)
-_local_folder_lock = Lock()
+_process_spaces: dict[str, str] = {}
+_lock = Lock()
 
 
 def new_scratch(spark: SparkSession) -> Location:
-    """A folder that no other run uses."""
-    return Location(spark, _open_space.get() or shared_folder(spark)) / f"cashweir-{uuid.uuid4().hex}"
+    """A folder that no other run uses. It goes with the open :func:`working_space`, or else with the process."""
+    return Location(spark, _open_space.get() or process_space(spark).path) / f"cashweir-{uuid.uuid4().hex}"
+
+
+def process_space(spark: SparkSession) -> Location:
+    """A folder that this process makes in the shared one, and gives back when it ends."""
+    shared = shared_folder(spark)
+    with _lock:
+        if shared not in _process_spaces:
+            until_exit = ExitStack()
+            # By then the JVM may have ended.
+            until_exit.enter_context(suppress(Py4JError, OSError))
+            _process_spaces[shared] = until_exit.enter_context(Location(spark, shared).temporary_folder()).path
+            atexit.register(until_exit.close)
+    return Location(spark, _process_spaces[shared])
 
 
 @contextmanager
@@ -52,7 +68,7 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    with _local_folder_lock:
+    with _lock:
         return _local_folder().name
 
 
