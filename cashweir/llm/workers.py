@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 import cashweir
-from cashweir.sources.location import Location
-from cashweir.sources.scratch import shared_folder
+from cashweir.sources.scratch import process_space
 
 # Numpy's working arrays take some twenty times the bytes of the text that they describe.
 BLOCK_BYTES = 2 << 20
@@ -122,7 +121,7 @@ def ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
             for module in package.rglob("*.py"):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        target = Location(spark, shared_folder(spark)) / f"cashweir-{uuid.uuid4().hex}.zip"
+        target = process_space(spark) / f"cashweir-{uuid.uuid4().hex}.zip"
         target.write_bytes(content.getvalue())
         spark.sparkContext.addPyFile(target.qualified())
         shipped.append(target.path)
