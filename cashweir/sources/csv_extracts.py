@@ -1,8 +1,8 @@
 """Reading delivered CSV extracts with many tasks per file, typed, and with bad records set aside.
 
 Spark's CSV reader gives a whole file to one task if any value may hold a line break. Here files are read as lines,
-which can be split anywhere. A quick first pass finds the files that have a line with an odd number of quotes, and only
-in those are lines numbered and put together again.
+which can be split anywhere. A quick first pass finds the files that have a line with an odd number of quotes. Of those,
+a small one is read whole, and in a large one the lines are numbered and put together again.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,9 +13,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cashweir.errors import ChecksFailed
-from cashweir.functions.columns import count_total, first_that_applies, named
+from cashweir.functions.columns import count_total, first_that_applies
 from cashweir.functions.delimited import FIELD, field_value, split_fields
 from cashweir.functions.text import matches
+from cashweir.operators.skew import sized_lookup
+from cashweir.operators.stacking import union_all
+from cashweir.session import concurrently
 from cashweir.sources.location import Location, report
 from cashweir.sources.positions import number_rows, with_origin
 from cashweir.sources.schemas import EXTRACTS, Extract
@@ -24,7 +27,10 @@ from cashweir.sources.tables import Tables, create_sifted, store
 
 BAD_RECORDS = "bad_records"
 
-# A quote that is not closed within so many lines counts as stray, and those lines are judged one by one.
+# One task can cut a file of this size into records on its own.
+SMALL_FILE_BYTES = 16 << 20
+
+# In a larger file, a quote that is not closed within so many lines is a stray, and they are judged one by one.
 MAX_LINES_PER_RECORD = 100_000
 
 IN_QUOTES = '[^"]*+(?:""[^"]*+)*+'
@@ -50,25 +56,30 @@ def load_csv_extract(
     """
     stamped = last_row_id is None
     layout = extract.layout if stamped else extract.columns
-    lines = with_origin(folder.spark.read.text((folder / extract.csv_name).settled().pattern, lineSep="\n"))
-    lines = lines.withColumnRenamed("value", "text")
-    delivered, tangled = _inspect(lines, list(layout))
-
-    if not stamped:
-        stamps = {"row_id": F.col("row_id") + last_row_id, "load_date": F.current_date()}
-        records = _stitched_records(lines, len(layout)).withColumns(stamps)
+    read = partial(folder.spark.read.text, (folder / extract.csv_name).settled().pattern)
+    lines = with_origin(read(lineSep="\n", wholetext=False)).withColumnRenamed("value", "text")
+    delivered, small, large = _inspect(lines, list(layout))
+    tangled = small + large
+
+    if stamped:
+        parts = [lines.where(~F.col("_file").isin(tangled) & ~_is_header(list(layout)))]
+        if small:
+            parts.append(_cut_records(with_origin(read(wholetext=True)).where(F.col("_file").isin(small)), len(layout)))
+        if large:
+            parts.append(_stitched_records(_data_lines(lines.where(F.col("_file").isin(large))), len(layout)))
+        records = union_all(part.select("file_name", "text") for part in parts)
     else:
-        plain = lines.where(~F.col("_file").isin(tangled) & ~_is_header(list(layout)))
-        records = plain.select("file_name", "text")
-        if tangled:
-            stitched = _stitched_records(lines.where(F.col("_file").isin(tangled)), len(layout))
-            records = records.union(stitched.select(*records.columns))
+        records = _stitched_records(_data_lines(lines), len(layout)) if tangled else _data_lines(lines)
+        records = records.withColumns({"row_id": F.col("row_id") - 1 + last_row_id, "load_date": F.current_date()})
 
     judged = _judge(records, layout).select(*extract.layout, "bad_record")
     accepted, bad = create_sifted(judged, "bad_record", target, target.parent / f"{target.name}-bad")
-    quarantined = store(bad, out / BAD_RECORDS / extract.name)
-    _account_for(delivered, accepted, quarantined, bool(tangled), out / BAD_RECORDS, extract)
-    return CsvExtract(accepted, quarantined)
+    done = concurrently(
+        folder.spark,
+        quarantined=partial(store, bad, out / BAD_RECORDS / extract.name),
+        verified=partial(_account_for, delivered, accepted, bad, bool(tangled), out / BAD_RECORDS, extract),
+    )
+    return CsvExtract(accepted, done["quarantined"])
 
 
 def read_csv_extracts(folder: Location, out: Location, *, stamped: bool = True) -> Tables:
@@ -81,32 +92,47 @@ def read_csv_extracts(folder: Location, out: Location, *, stamped: bool = True)
     return Tables(**{extract.name: partial(read, extract) for extract in EXTRACTS})
 
 
-def _inspect(lines: DataFrame, columns: Sequence[str]) -> tuple[int, list[str]]:
-    """Check the headers. Returns the number of other lines, and the files in which a line's place matters."""
+def _inspect(lines: DataFrame, columns: Sequence[str]) -> tuple[int, list[str], list[str]]:
+    """Check the headers. Returns the number of other lines, and the small and large files where their place matters."""
     # One task reads a block in order, so the lowest of these ids in a file's first block is its first line.
     placed = lines.select("*", F.monotonically_increasing_id().alias("place"), _is_header(columns).alias("is_header"))
     files = placed.groupBy("_file").agg(
         F.count("*").alias("lines"),
+        (F.sum(F.octet_length("text") + 1) <= SMALL_FILE_BYTES).alias("small"),
         F.min_by("is_header", F.when(F.col("_block") == 0, F.col("place"))).alias("headed"),
         (F.bool_or(_has_odd_quotes()) | (F.count_if("is_header") > 1)).alias("tangled"),
     )
-    delivered, tangled, unheaded = files.agg(
+    delivered, small, large, unheaded = files.agg(
         count_total(F.col("lines") - 1),
-        F.collect_list(F.when(F.col("tangled"), F.col("_file"))),
+        F.collect_list(F.when(F.col("tangled") & F.col("small"), F.col("_file"))),
+        F.collect_list(F.when(F.col("tangled") & ~F.col("small"), F.col("_file"))),
         F.min(F.when(~F.col("headed"), F.col("_file"))),
     ).first()
     if unheaded:
         raise ChecksFailed(f"the header does not conform to {','.join(columns)} in {unheaded}")
-    return delivered, tangled
+    return delivered, small, large
+
+
+def _cut_records(files: DataFrame, width: int) -> DataFrame:
+    """The records after the header of files that are one ``value`` each, by the rules of :func:`_stitched_records`."""
+    field, end = rf'(?:"{IN_QUOTES}"|[^",\n]*+)', r"\r?(?=\n|\z)"
+    fitting = f"{field}(?:,{field}){{{width - 1}}}{end}"
+    harmless = rf'(?:"(?:[^"\n]++|""|\n(?!{fitting}))*+"|[^",\n]*+)'
+    record = rf'(?!\z)([^"\n]*+{end}|{fitting}|{harmless}(?:,{harmless})*+{end}|[^\n]*+)\n?'
+    records = F.posexplode(F.regexp_extract_all("value", F.lit(record)))
+    return files.select("file_name", records.alias("place", "text")).where(F.col("place") > 0)
 
 
-def _stitched_records(lines: DataFrame, width: int) -> DataFrame:
-    """The records after the header, with the ``row_id`` of their first line."""
-    numbered = number_rows(lines).where(F.col("line_number") > 1)
+def _data_lines(lines: DataFrame) -> DataFrame:
+    return number_rows(lines).where(F.col("line_number") > 1)
+
+
+def _stitched_records(numbered: DataFrame, width: int) -> DataFrame:
+    """Numbered lines as records, each with the ``row_id`` of its first line."""
     long = materialize(_without_overlaps(_quoted_spans(numbered, width)).select("row_id", "file_name", "text", "last"))
-    used = long.select(F.explode(F.sequence("row_id", "last")).alias("row_id"))
-    single = numbered.join(used, "row_id", "left_anti").select("row_id", "file_name", "text")
-    return single.union(long.drop("last")).withColumn("row_id", F.col("row_id") - 1)
+    used = long.select(F.explode(F.sequence("row_id", "last")).alias("row_id"), "last")
+    single = sized_lookup(numbered, used, "row_id", spread_by="row_id", how="left").where(F.isnull("last"))
+    return single.select(*long.columns).union(long).drop("last")
 
 
 def _quoted_spans(numbered: DataFrame, width: int) -> DataFrame:
@@ -128,7 +154,7 @@ def _quoted_spans(numbered: DataFrame, width: int) -> DataFrame:
     fits = F.array_size(split_fields(_without_line_end())) == width
     text = F.array_join(F.sort_array(F.collect_list(F.struct("row_id", "text")))["text"], "\n")
     return (
-        parts.join(numbered, "row_id")
+        sized_lookup(numbered, materialize(parts), "row_id", spread_by="row_id")
         .groupBy("file_start", "file_name", F.col("first").alias("row_id"), "last")
         .agg(text.alias("text"), F.count_if(fits).alias("records_inside"))
         .withColumn("fits", fits)
@@ -153,17 +179,22 @@ def _in_file() -> WindowSpec:
 
 def _judge(records: DataFrame, layout: Mapping[str, str]) -> DataFrame:
     """Add the typed columns, and ``bad_record``, which is null if the width is right and all values fit."""
-    # A generator keeps the optimizer from repeating the split for each column.
-    split = records.withColumn("fields", F.explode(F.array(split_fields(_without_line_end()))))
-    values = split.withColumns({name: field_value(F.get("fields", index)) for index, name in enumerate(layout)})
+    # Quotes come off in one step for all fields. Done per column, the generated code grows too large to be compiled.
+    fields = split_fields(_without_line_end())
+    values = F.when(F.col("text").contains('"'), F.transform(fields, field_value)).otherwise(fields)
+    texts = {name: F.nullif(F.get("values", index), F.lit("")) for index, name in enumerate(layout)}
     typed = {f"typed_{name}": _typed(name, kind) for name, kind in layout.items() if kind != "string"}
     misfits = {name: F.isnotnull(name) & F.isnull(f"typed_{name}") for name in layout if f"typed_{name}" in typed}
-    well_shaped = F.array_size("fields").eqNullSafe(len(layout))
-    bad_column = F.when(well_shaped, first_that_applies(misfits))
-    reason = first_that_applies({"bad_shape": ~well_shaped, "bad_value": bad_column.isNotNull()})
-    details = F.struct("file_name", "text", *named({"reason": reason, "bad_column": bad_column}))
-    judged = values.withColumns(typed).withColumn("bad_record", F.when(reason.isNotNull(), details))
-    return judged.withColumns({name: F.col(f"typed_{name}") for name in misfits})
+    well_shaped = F.array_size("values").eqNullSafe(len(layout))
+    return (
+        records.withColumn("values", values)
+        .withColumns(texts)
+        .withColumns(typed)
+        .withColumn("bad_column", F.when(well_shaped, first_that_applies(misfits)))
+        .withColumn("reason", first_that_applies({"bad_shape": ~well_shaped, "bad_value": F.isnotnull("bad_column")}))
+        .withColumn("bad_record", F.when(F.isnotnull("reason"), F.struct("file_name", "text", "reason", "bad_column")))
+        .withColumns({name: F.col(f"typed_{name}") for name in misfits})
+    )
 
 
 def _typed(name: str, kind: str) -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cashweir.operators.joins import broadcast_if_small
 from cashweir.sources.scratch import materialize
 
 
@@ -36,4 +37,5 @@ def number_rows(rows: DataFrame) -> DataFrame:
         (F.sum("_rows").over(Window.orderBy("_file", "_block")) - F.col("_last")).alias("row_id"),
     )
     numbers = {name: F.col(name) + F.col("_counter") for name in ("line_number", "row_id")}
-    return counted.join(offsets, ["_file", "_block"]).withColumns(numbers).drop("_file", "_block", "_counter")
+    placed = counted.join(broadcast_if_small(materialize(offsets)), ["_file", "_block"])
+    return placed.withColumns(numbers).drop("_file", "_block", "_counter")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cashweir.errors import ChecksFailed
 from cashweir.session import concurrently
-from cashweir.sources import batches
+from cashweir.sources import batches, csv_extracts
 from cashweir.sources.batches import BatchTable, KeyedTable
 from cashweir.sources.csv_extracts import CsvExtract, load_csv_extract
 from cashweir.sources.csv_files import store_csv
@@ -50,7 +50,21 @@ def test_extract_is_read_by_many_tasks_and_keeps_its_order(spark, tmp_path):
     assert rows_of(rows, "row_id", "account_id") == [(number, f"A{number}") for number in range(1, 301)]
 
 
-def test_line_breaks_in_values_survive_across_blocks(spark, tmp_path):
+@pytest.fixture(params=[0, csv_extracts.SMALL_FILE_BYTES], ids=["as a large file", "as a small file"])
+def either_size(request, monkeypatch):
+    monkeypatch.setattr(csv_extracts, "SMALL_FILE_BYTES", request.param)
+
+
+def test_stray_quotes_swallow_no_good_record(spark, tmp_path, either_size):
+    good = {1: "1,,between,,", 2: '2,,"\nopens like an end",,', 3: "3,,last,,"}
+    bad = ['9,,"stray', 'ends in a quote"', '9,,"stray again', '9,,"too\nshort"', ""]
+    lines = [bad[0], good[1], bad[1], bad[2], good[2], bad[3], bad[4], good[3]]
+    loaded = load_balances(spark, tmp_path, *lines, header=f"\ufeffrow_id,{HEADER},load_date", stamped=True)
+    assert rows_of(loaded.accepted, "row_id") == [(row_id,) for row_id in good]
+    assert rows_of(loaded.quarantined, "text") == sorted((text,) for text in bad)
+
+
+def test_line_breaks_in_values_survive_across_blocks(spark, tmp_path, either_size):
     texts = ["plain", "\n", ",\r\n,", 'a "b"\n\n"c', "x\n7,2026-06-30,looks like a record,1,2026-07-01\ny", "z\n" * 700]
     values = list(enumerate(texts * 5))
     lines = ['{},2026-06-30,"{}",1,2026-07-01'.format(number, text.replace('"', '""')) for number, text in values]
