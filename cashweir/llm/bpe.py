@@ -27,7 +27,7 @@ from cashweir.llm.workers import blocks, ship_library, slices_by_size, with_text
 TRIE_BYTES = 16 << 20
 STEP_BYTES = 1 << 20
 
-REMEMBERED_PAIRS = 500_000
+REMEMBERED_PAIRS = 340_000
 IDS_AT_ONCE = 1 << 19
 
 ENCODED = pa.schema({"token_ids": pa.list_(pa.int32())})
@@ -89,12 +89,14 @@ class Codec:
 
     def encode(self, texts: pa.Array) -> Iterator[pa.Array]:
         """One list of ids per text, in consecutive runs."""
-        words, offsets = zip(*(self._vocabulary.split(texts[step]) for step in blocks(texts, STEP_BYTES)))
-        encoded = pa.concat_arrays(words).dictionary_encode()
-        order = pc.sort_indices(encoded.dictionary).to_numpy()
-        encodings = self._walker.walk(encoded.dictionary.take(order).to_pylist()).take(np.argsort(order))
-        for (start, stop), firsts in zip(pairwise(offsets_of([len(each) for each in words])), offsets):
-            in_text = encodings.take(encoded.indices[start:stop])
+        distinct, codes, offsets = zip(*(self._split(texts[step]) for step in blocks(texts, STEP_BYTES)))
+        merged = pa.concat_arrays(distinct).dictionary_encode()
+        order = pc.sort_indices(merged.dictionary).to_numpy()
+        in_order = merged.dictionary.take(order)
+        words = (word for run in blocks(in_order, STEP_BYTES // 16) for word in in_order[run].to_pylist())
+        encodings = self._walker.walk(words).take(np.argsort(order))
+        for start, in_step, firsts in zip(offsets_of([len(each) for each in distinct]), codes, offsets):
+            in_text = encodings.take(merged.indices[start:].take(in_step))
             yield lists(offsets_of(_lengths(in_text))[firsts], in_text.flatten())
 
     def decode(self, ids: pa.Array) -> pa.Array:
@@ -105,6 +107,12 @@ class Codec:
         bounds = pairwise(offsets[offsets_of(_lengths(ids))].tolist())
         return pa.array([data[start:end].decode(errors="replace") for start, end in bounds], pa.string())
 
+    def _split(self, texts: pa.Array) -> tuple[pa.Array, pa.Array, np.ndarray]:
+        """The distinct words of some texts, each word's place among those, and the offset of each text's first word."""
+        words, offsets = self._vocabulary.split(texts)
+        encoded = words.dictionary_encode()
+        return encoded.dictionary, encoded.indices, offsets
+
     @cached_property
     def _walker(self) -> "_TrieWalker":
         return _TrieWalker(*self._vocabulary.tokens_and_merges(), self._vocabulary.special)

@@ -45,6 +45,7 @@ def with_text_results(
             for block in blocks(texts, block_bytes):
                 for columns in compute(texts[block]):
                     yield pa.record_batch(list(columns), schema=schema).to_struct_array()
+                    _return_memory()
 
     ship_library(rows.sparkSession)
     # Catalyst would run a deterministic function a second time for a filter on its result.
@@ -66,6 +67,7 @@ def map_batches(
     def results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in compute(batches):
             yield pa.record_batch(list(columns), schema=schema)
+            _return_memory()
 
     ship_library(rows.sparkSession)
     return rows.mapInArrow(results, from_arrow_schema(schema))
@@ -127,6 +129,11 @@ def ship_library(spark: SparkSession) -> None:
         shipped.append(target.path)
 
 
+def _return_memory() -> None:
+    """Arrow's allocator keeps what was freed, and numpy cannot reuse that."""
+    pa.default_memory_pool().release_unused()
+
+
 @cache
 def _shipped_archives(application: SparkContext) -> list[str]:
     return []
