@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from cashweir.llm.arrays import flat_bytes, lists, offsets_of
 from cashweir.llm.byte_level import ByteLevelVocabulary
-from cashweir.llm.workers import blocks, ship_library, slices_by_size, with_text_results
+from cashweir.llm.workers import blocks, prepare_session, slices_by_size, with_text_results
 
-# Text whose distinct words make one trie, and the part of it that is split or assembled at a time.
+# The most text whose distinct words make one trie, and the part of it that is split or assembled at a time.
 TRIE_BYTES = 16 << 20
 STEP_BYTES = 1 << 20
 
@@ -56,7 +56,7 @@ def decode(rows: DataFrame, vocabulary_path: str) -> DataFrame:
             for block in slices_by_size(_lengths(ids), IDS_AT_ONCE):
                 yield codec.value.decode(ids[block])
 
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     return rows.withColumn("decoded", F.arrow_udf(texts, "string")("token_ids"))
 
 

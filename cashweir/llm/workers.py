@@ -22,6 +22,9 @@ from cashweir.sources.scratch import process_space
 # Numpy's working arrays take some twenty times the bytes of the text that they describe.
 BLOCK_BYTES = 2 << 20
 
+# Spark's own batches can be tens of megabytes of text, of which the JVM and Python each hold several copies.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 << 20
+
 _shipping_lock = Lock()
 
 
@@ -47,7 +50,7 @@ def with_text_results(
                     yield pa.record_batch(list(columns), schema=schema).to_struct_array()
                     _return_memory()
 
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     # Catalyst would run a deterministic function a second time for a filter on its result.
     function = F.arrow_udf(results, from_arrow_schema(schema)).asNondeterministic()
     return with_fields(rows, function(whole_text()), schema.names)
@@ -69,7 +72,7 @@ def map_batches(
             yield pa.record_batch(list(columns), schema=schema)
             _return_memory()
 
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     return rows.mapInArrow(results, from_arrow_schema(schema))
 
 
@@ -111,7 +114,14 @@ def as_columns(rows: Iterable[tuple], at_once: int = 1024) -> Iterator[list[list
         yield [list(column) for column in zip(*waiting)]
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Ship this package, and bound the batches that go to Python unless the session has a bound of its own."""
+    _ship_library(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Let the executors import this package, from one archive per application in the shared folder."""
     package = Path(cashweir.__file__).parent
     with _shipping_lock:
