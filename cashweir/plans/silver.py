@@ -77,10 +77,11 @@ def current_records(raw: DataFrame, extract: Extract) -> DataFrame:
     return with_id(raw, extract).groupBy(*extract.key).agg(*named({**latest, **history}))
 
 
-def standardised_transactions(raw: DataFrame) -> DataFrame:
-    """Every delivery with its date typed (null if unreadable) and its category repaired. It also takes streams."""
+def standardised_transactions(raw: DataFrame, *carried: str) -> DataFrame:
+    """Every delivery with its date typed (null if unreadable), its category repaired, and any ``carried`` columns."""
     repaired = {"transaction_date": strict_date("transaction_date"), "category": clean_category("category")}
-    return raw.select(*TRANSACTION_COLUMNS, is_blank("category").alias("category_imputed")).withColumns(repaired)
+    imputed = is_blank("category").alias("category_imputed")
+    return raw.select(*TRANSACTION_COLUMNS, imputed, *carried).withColumns(repaired)
 
 
 def original_transactions(raw: DataFrame) -> DataFrame:

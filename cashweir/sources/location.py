@@ -73,6 +73,11 @@ class Location:
         modified_at = datetime.fromtimestamp(found.getModificationTime() / 1000, UTC)
         return Status(found.isDirectory(), found.getLen(), modified_at)
 
+    def total_bytes(self) -> int:
+        """The size of this file, or of all files beneath this folder."""
+        system, path = self._hadoop()
+        return system.getContentSummary(path).getLength()
+
     def children(self) -> list[str]:
         """The names in this folder, sorted; none if it does not exist."""
         system, path = self._hadoop()

@@ -59,10 +59,12 @@ class ArrearsAlerts(StreamJob):
         return arriving_rows(self.folder.spark, inbox_dir, LOAN_SNAPSHOTS)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        arrived = survivors(rows.dropna(subset="snapshot_date"), LOAN_SNAPSHOTS)
-        self.snapshots.upsert(arrived.select(*KEY, *LOAN_DETAILS), batch)
+        arrived = survivors(rows.dropna(subset="snapshot_date"), LOAN_SNAPSHOTS).select(*KEY, *LOAN_DETAILS, "row_id")
+        # In a backlog, a restatement may be read before the row that it replaces.
+        newer = F.isnull("stored") | (F.col("row_id") > F.col("stored.row_id"))
+        self.snapshots.upsert(self.snapshots.changes(arrived, {}).where(newer).drop("stored"), batch)
         loans = self.snapshots.read([batch]).select("loan_id").distinct()
-        due = entries_into_arrears(self.snapshots.current(among=loans))
+        due = entries_into_arrears(self.snapshots.current(among=loans).drop("row_id"))
         standing = self._standing(among=loans) if self.alerts.batches() else due.where(F.lit(False))
         self.alerts.upsert(self.feed.append(alert_changes(due, standing), batch), batch)
 

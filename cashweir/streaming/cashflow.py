@@ -42,7 +42,7 @@ class DailyCashflow(StreamJob):
         return arriving_postings(self.folder.spark, inbox_dir, *POSTING_COLUMNS)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        new = admit_first_arrivals(self.seen, rows, batch)
+        new = admit_first_arrivals(self.seen, rows, batch, self.inbox_dir)
         postings = new.where(moved_balance()).dropna(subset=["transaction_date", "amount"])
         late = F.datediff("load_date", "transaction_date") > self.late_after_days
         counts = {"posting_count": F.count_if(~late), "late_count": F.count_if(late)}

@@ -10,6 +10,7 @@ months later and must still be recognised.
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cashweir.sources.batches import NothingPublished
@@ -20,18 +21,40 @@ from cashweir.sources.scratch import working_space
 # By default, a file that is over a week older than the newest one is silently ignored.
 SOURCE_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
 
+# A backlog is worked off in micro-batches of at most this size, or of one larger file.
+BYTES_PER_TRIGGER = 64 << 30
+
+WRITTEN_AT, FILE_TIME = "written_at", "_metadata.file_modification_time"
+
 POLL_SECONDS = 5
 
 
 def arriving_rows(spark: SparkSession, inbox_dir: str, extract: Extract) -> DataFrame:
-    """The Parquet deliveries of an extract under ``<inbox_dir>/<name>``.
+    """The Parquet deliveries of an extract under ``<inbox_dir>/<name>``, with the time their file was ``written_at``.
 
     A delivery is a file or a folder. It must be moved in whole, and deliveries must come in ``row_id`` order.
+    Spark cuts a backlog by the age of its files, so a micro-batch may overtake earlier rows: see :func:`overtaken`.
     """
     folder = Location(spark, inbox_dir) / extract.name
     # Spark will not watch a folder that is missing, as it is until the extract's first delivery.
     folder.create_folder()
-    return spark.readStream.schema(extract.schema).options(**SOURCE_OPTIONS).parquet(folder.path)
+    reader = spark.readStream.schema(extract.schema).options(**SOURCE_OPTIONS, maxBytesPerTrigger=BYTES_PER_TRIGGER)
+    return reader.parquet(folder.path).withColumn(WRITTEN_AT, F.col(FILE_TIME))
+
+
+def overtaken(rows: DataFrame, inbox_dir: str, extract: Extract) -> DataFrame | None:
+    """All rows that still wait although they came before one of a micro-batch, among some that do not wait.
+
+    Files are taken oldest first, so only those as new as the batch's newest are opened. None if nothing can be waiting.
+    """
+    folder = Location(rows.sparkSession, inbox_dir) / extract.name
+    if folder.total_bytes() <= BYTES_PER_TRIGGER:
+        return None
+    newest, last_row_id = rows.agg(F.unix_micros(F.max(WRITTEN_AT)), F.max("row_id")).first()
+    if newest is None:
+        return None
+    delivered = folder.spark.read.schema(extract.schema).parquet(folder.path, recursiveFileLookup=True)
+    return delivered.where((F.col(FILE_TIME) >= F.timestamp_micros(F.lit(newest))) & (F.col("row_id") < last_row_id))
 
 
 class StreamJob(ABC):
@@ -39,6 +62,7 @@ class StreamJob(ABC):
 
     def __init__(self, folder: Location) -> None:
         self.folder = folder
+        self.inbox_dir: str | None = None
 
     @abstractmethod
     def source(self, inbox_dir: str) -> DataFrame:
@@ -58,6 +82,7 @@ class StreamJob(ABC):
     def start(self, inbox_dir: str, *, follow: bool = True) -> StreamingQuery:
         """Start or resume. Without ``follow``, the query ends once it has caught up."""
         self._claim_folder()
+        self.inbox_dir = inbox_dir
         self.notice_arrivals(inbox_dir)
         writer = self.source(inbox_dir).writeStream.foreachBatch(self._process_and_tidy)
         writer = writer.option("checkpointLocation", (self.folder / "_checkpoint").path)

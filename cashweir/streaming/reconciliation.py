@@ -12,7 +12,7 @@ from cashweir.sources.batches import BatchTable, KeyedTable
 from cashweir.sources.location import Location
 from cashweir.sources.schemas import BALANCE_SNAPSHOTS
 from cashweir.sources.scratch import materialize
-from cashweir.streaming.job import StreamJob, arriving_rows
+from cashweir.streaming.job import WRITTEN_AT, StreamJob, arriving_rows
 from cashweir.streaming.transactions import admit_first_arrivals, arriving_postings
 
 
@@ -37,8 +37,8 @@ class LiveReconciliation(StreamJob):
         return postings.unionByName(reports, allowMissingColumns=True)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        postings = admit_first_arrivals(self.seen, rows.where(F.isnull("reported")), batch)
-        reports = rows.where(F.isnotnull("reported"))
+        postings = admit_first_arrivals(self.seen, rows.where(F.isnull("reported")), batch, self.inbox_dir)
+        reports = rows.where(F.isnotnull("reported")).drop(WRITTEN_AT)
         arrived = (
             postings.where(moved_balance())
             .unionByName(reports)

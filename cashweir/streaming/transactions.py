@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cashweir.commands import command
 from cashweir.functions.text import is_blank
@@ -11,18 +12,25 @@ from cashweir.session import concurrently
 from cashweir.sources.batches import BatchTable
 from cashweir.sources.location import Location
 from cashweir.sources.schemas import TRANSACTIONS
-from cashweir.streaming.job import StreamJob, arriving_rows
+from cashweir.streaming.job import WRITTEN_AT, StreamJob, arriving_rows, overtaken
 
 
 def arriving_postings(spark: SparkSession, inbox_dir: str, *columns: str) -> DataFrame:
     """Standardised transaction deliveries, cut down in the stream: a micro-batch can no longer prune its scan."""
-    deliveries = standardised_transactions(arriving_rows(spark, inbox_dir, TRANSACTIONS))
-    return deliveries.select("row_id", "transaction_id", *columns)
+    deliveries = standardised_transactions(arriving_rows(spark, inbox_dir, TRANSACTIONS), WRITTEN_AT)
+    return deliveries.select("row_id", "transaction_id", WRITTEN_AT, *columns)
 
 
-def admit_first_arrivals(table: BatchTable, deliveries: DataFrame, batch: int) -> DataFrame:
-    """Append the first delivery of each transaction that the table has never seen, and return them as stored."""
-    firsts = survivors(deliveries, TRANSACTIONS)
+def admit_first_arrivals(table: BatchTable, deliveries: DataFrame, batch: int, inbox_dir: str) -> DataFrame:
+    """Append the first delivery of each transaction that the table has never seen, and return them as stored.
+
+    A repeat that has overtaken its original is dropped, and the original is admitted when its turn comes.
+    """
+    firsts = survivors(deliveries.drop(WRITTEN_AT), TRANSACTIONS)
+    if (waiting := overtaken(deliveries, inbox_dir, TRANSACTIONS)) is not None:
+        originals = waiting.groupBy(F.col(TRANSACTIONS.id).alias("original")).agg(F.min("row_id").alias("first_row_id"))
+        repeats = (F.col(TRANSACTIONS.id) == F.col("original")) & (F.col("row_id") > F.col("first_row_id"))
+        firsts = firsts.join(originals, repeats, "left_anti")
     return table.append(table.unseen(firsts, TRANSACTIONS.id, drawn_from=with_id(deliveries, TRANSACTIONS)), batch)
 
 
@@ -38,11 +46,11 @@ class TransactionCleaner(StreamJob):
         return arriving_rows(self.folder.spark, inbox_dir, TRANSACTIONS)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        deliveries = standardised_transactions(rows).select(*TRANSACTION_COLUMNS)
+        deliveries = standardised_transactions(rows, WRITTEN_AT).select(*TRANSACTION_COLUMNS, WRITTEN_AT)
         concurrently(
             rows.sparkSession,
-            silver=partial(admit_first_arrivals, self.silver, deliveries, batch),
-            quarantine=partial(self.quarantine.append, rows.where(is_blank("transaction_id")), batch),
+            silver=partial(admit_first_arrivals, self.silver, deliveries, batch, self.inbox_dir),
+            quarantine=partial(self.quarantine.append, rows.where(is_blank("transaction_id")).drop(WRITTEN_AT), batch),
         )
 
     def result(self) -> DataFrame:

@@ -1,5 +1,6 @@
 """The streaming jobs, each stopped between two writes of a micro-batch and restarted. All rows are made up."""
 
+import os
 from datetime import date
 from functools import partial
 
@@ -32,6 +33,11 @@ class Inbox:
         (self.folder / extract.name).mkdir(exist_ok=True)
         pq.write_table(arrow_table(extract, stamped), self.folder / extract.name / f"{self.arrived}.parquet")
 
+    def reverse_ages(self, extract):
+        """Make the last delivery the oldest file, which Spark then takes first."""
+        for file in (self.folder / extract.name).iterdir():
+            os.utime(file, (0, 1_780_000_000 - int(file.stem)))
+
     def land(self, name, *lines):
         (self.folder / name).write_text("".join(f"{text}\n" for text in lines), encoding="utf-8")
 
@@ -194,6 +200,29 @@ def test_backlog_is_worked_off_in_bounded_batches(spark, inbox, out, monkeypatch
     assert BronzeIngest(out).bronze.batches() == [0, 1, 2]
 
 
+def test_repeat_that_overtakes_its_original_in_a_backlog_is_dropped(spark, bank, inbox, out, monkeypatch):
+    monkeypatch.setattr("cashweir.streaming.job.BYTES_PER_TRIGGER", 1)
+    inbox.deliver(TRANSACTIONS, {"transaction_id": "T1", "amount": 1})
+    inbox.deliver(TRANSACTIONS, {"transaction_id": "T1", "amount": 20}, {"transaction_id": "T2", "amount": 300})
+    inbox.deliver(BALANCE_SNAPSHOTS, {"closing_balance": 301})
+    inbox.reverse_ages(TRANSACTIONS)
+
+    cleaner = TransactionCleaner(out / "cleaned")
+    assert rows_of(cleaner.run(inbox.path), "transaction_id", "amount") == [("T1", 1), ("T2", 300)]
+    assert [rows_of(cleaner.silver.read([batch]), "amount") for batch in cleaner.silver.batches()] == [[(300,)], [(1,)]]
+    reconciled = stream_reconciliation(spark, bank(bank_accounts=[{}]), inbox.path, (out / "reconciled").path)
+    assert rows_of(reconciled, "net_movement", "status") == [(301, "PASS")]
+
+
+def test_restatement_that_overtakes_its_snapshot_in_a_backlog_stands(spark, inbox, out, monkeypatch):
+    monkeypatch.setattr("cashweir.streaming.job.BYTES_PER_TRIGGER", 1)
+    for days in ({"cured": 45, "fallen": 0}, {"cured": 0, "fallen": 60}):
+        inbox.deliver(LOAN_SNAPSHOTS, *[{"loan_id": loan, "days_past_due": late} for loan, late in days.items()])
+    inbox.reverse_ages(LOAN_SNAPSHOTS)
+    assert rows_of(stream_arrears_alerts(spark, inbox.path, out.path), "loan_id", "days_past_due") == [("fallen", 60)]
+    assert ArrearsAlerts(out).feed.batches() == [0, 1]
+
+
 def test_posting_counts_that_came_before_its_account_was_known(spark, bank, inbox, out):
     inbox.deliver(TRANSACTIONS, {"amount": 10})
     inbox.deliver(BALANCE_SNAPSHOTS, {"closing_balance": 10})
