@@ -25,6 +25,10 @@ CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 UNSEEN, LETTER, NUMBER, OTHER, SPACE = range(5)
 
 
+class NotByteLevel(ValueError):
+    """A vocabulary has options that change the plain byte-level scheme."""
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary in ``folder``, which defaults to the environment's ``TOKENIZER_DIR``."""
     folder = folder or os.environ.get(TOKENIZER_DIR_VARIABLE)
@@ -36,7 +40,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class ByteLevelVocabulary:
     """A vocabulary file, read once where the job starts and then broadcast, so executors need no copy of it.
 
-    Raises ``ValueError`` for a file with options that change the plain byte-level scheme, such as a normaliser.
+    Raises :class:`NotByteLevel` for a file of another scheme, such as one with a normaliser.
     """
 
     def __init__(self, path: str) -> None:
@@ -136,4 +140,4 @@ def _require_plain_scheme(specification: dict, path: str) -> None:
         and not any(token[flag] for token in added for flag in ("single_word", "lstrip", "rstrip"))
     )
     if not plain:
-        raise ValueError(f"{path} is not a plain byte-level BPE vocabulary")
+        raise NotByteLevel(f"{path} is not a plain byte-level BPE vocabulary")

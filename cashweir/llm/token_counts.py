@@ -1,18 +1,16 @@
 """Token counts per document, without ever holding a document's token ids."""
 
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-from tokenizers.models import Model
 
-from cashweir.llm.byte_level import SPELLING, ByteLevelVocabulary
 from cashweir.llm.lexicon import COMMON_TERMS, count_terms, sum_over_terms
+from cashweir.llm.piece_counters import read_piece_counter
 from cashweir.llm.workers import map_batches
 from cashweir.sources.scratch import materialize
 
@@ -20,16 +18,16 @@ PIECE_COUNTS = pa.schema({"term": pa.binary(), "occurrences": pa.int64(), "n_tok
 
 
 def count_tokens(docs: DataFrame, vocabulary_path: str, common_terms: int = COMMON_TERMS) -> DataFrame:
-    """Count the tokens that a byte-level BPE vocabulary makes of each whole text.
+    """Count the tokens that a ``tokenizers`` JSON file or a SentencePiece ``.model`` makes of each whole text.
 
     The pieces of each distinct pre-token of the corpus are counted once, joined to the documents' pre-token
-    frequencies, and summed. A special token written in a text counts as one, and none is added. ``common_terms``
-    bounds the broadcast half of the join and changes no result.
+    frequencies, and summed. No special token is added, and one written in a text counts as the file's library
+    counts it. ``common_terms`` bounds the broadcast half of the join and changes no result.
 
     Returns one row per input row, repeated or without an id as it may be: ``doc_id``, ``n_bytes`` (UTF-8),
     ``n_pretokens`` and ``n_tokens``. A null text is empty and counts zero. Other columns are ignored.
     """
-    vocabulary = docs.sparkSession.sparkContext.broadcast(ByteLevelVocabulary(vocabulary_path))
+    vocabulary = docs.sparkSession.sparkContext.broadcast(read_piece_counter(vocabulary_path))
     split = partial(_split, vocabulary)
     pretokens = count_terms(docs, split).select("term", "occurrences")
     lexicon = materialize(map_batches(pretokens, partial(_count_pieces, vocabulary), PIECE_COUNTS))
@@ -45,13 +43,5 @@ def _split(vocabulary: Broadcast, texts: pa.Array) -> tuple[pa.Array, np.ndarray
 
 
 def _count_pieces(vocabulary: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    special, merge = vocabulary.value.special, _merge_model(vocabulary.value.definition).tokenize
     for batch in batches:
-        terms = batch["term"].to_pylist()
-        pieces = [1 if term in special else len(merge(term.decode("latin-1").translate(SPELLING))) for term in terms]
-        yield [*batch.columns, pieces]
-
-
-@lru_cache(maxsize=1)
-def _merge_model(definition: str) -> Model:
-    return Tokenizer.from_str(definition).model
+        yield [*batch.columns, list(map(vocabulary.value.count, batch["term"].to_pylist()))]

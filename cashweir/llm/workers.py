@@ -34,9 +34,10 @@ def whole_text() -> Column:
 
 
 def with_text_results(
-    rows: DataFrame, compute: Callable[
-        [pa.Array], Iterable[Sequence]
-    ], schema: pa.Schema, block_bytes: int = BLOCK_BYTES
+    rows: DataFrame,
+    compute: Callable[[pa.Array], Iterable[Sequence]],
+    schema: pa.Schema,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Add the columns of ``schema``, in place of any of the same name. Only the text travels to Python.
 

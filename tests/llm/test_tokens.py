@@ -1,14 +1,19 @@
 """Pre-tokens, token counts and the trie encoder against the tokenizers library."""
 
 import random
+from collections.abc import Callable
+from functools import cache
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from cashweir.llm import bpe
 from cashweir.llm.byte_level import ByteLevelVocabulary, tokenizer_file
+from cashweir.llm.piece_counters import PieceCounter, read_piece_counter
 from cashweir.llm.queries import bpe_round_trip, read_corpus_table, token_counts
 from cashweir.llm.token_counts import count_tokens
 from tests.llm.texts import ODD_ROWS, sha256, unordered
@@ -16,6 +21,8 @@ from tests.llm.texts import ODD_ROWS, sha256, unordered
 FRAGMENTS = [
     *"'' \n\t\u00a0strevmldaS10!.=é日😀", "  ", "'re", "'ll", "<|endoftext|>", "<|endof", "text|>", " the", "ing", "aaa"
 ]
+NORMALISED_FRAGMENTS = [*FRAGMENTS, "<|startoftext|>", "<|STARTofTEXT|>", "<|ENDofTEXT|>", "<s>", "\u2581", "e\u0301"]
+OTHER_VOCABULARIES = ["word_bpe_49k.json", "piece_bpe_32k.model"]
 
 
 @pytest.fixture(scope="module")
@@ -27,6 +34,15 @@ def ids_of(tokenizer, text: str | None) -> list[int]:
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+@cache
+def counter_and_library(name: str) -> tuple[PieceCounter, Callable[[str], list[int]]]:
+    path = tokenizer_file(name)
+    if name.endswith(".model"):
+        return read_piece_counter(path), SentencePieceProcessor(model_file=path).encode
+    tokenizer = Tokenizer.from_file(path)
+    return read_piece_counter(path), lambda text: ids_of(tokenizer, text)
+
+
 @given(
     texts=st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1, max_size=8)
 )
@@ -67,12 +83,28 @@ def test_counts_do_not_depend_on_what_is_broadcast(table, vocabulary_path, libra
     assert unordered(counted.collect()) == unordered(expected)
 
 
+@pytest.mark.parametrize("name", OTHER_VOCABULARIES)
+@given(text=st.text() | st.lists(st.sampled_from(NORMALISED_FRAGMENTS), max_size=25).map("".join))
+@settings(deadline=None, max_examples=600, database=None)
+def test_pieces_of_the_pretokens_add_up_to_those_of_any_text(name, text):
+    counter, encode = counter_and_library(name)
+    pretokens, _ = counter.split(pa.array([text]))
+    assert sum(map(counter.count, pretokens.to_pylist())) == len(encode(text))
+
+
+@pytest.mark.parametrize("name", OTHER_VOCABULARIES)
+def test_odd_rows_are_counted_with_other_kinds_of_vocabulary(table, name):
+    _, encode = counter_and_library(name)
+    counted = count_tokens(table(ODD_ROWS), tokenizer_file(name), common_terms=10).select("doc_id", "n_tokens")
+    assert unordered(counted.collect()) == unordered((doc_id, len(encode(text or ""))) for doc_id, text in ODD_ROWS)
+
+
 def test_no_rows(table, vocabulary_path):
     assert count_tokens(table([]), vocabulary_path).collect() == []
     assert bpe.round_trip(table([]), vocabulary_path).collect() == []
 
 
-def test_other_kinds_of_vocabulary_are_refused():
+def test_encoder_refuses_other_kinds_of_vocabulary():
     with pytest.raises(ValueError, match="not a plain byte-level"):
         ByteLevelVocabulary(tokenizer_file("word_bpe_49k.json"))
 
