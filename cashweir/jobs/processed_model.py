@@ -20,7 +20,7 @@ from cashweir.plans.landing import FIELD_TYPES
 from cashweir.plans.measures import evaluate
 from cashweir.plans.profile import risk_profile
 from cashweir.plans.reconciliation import reconcile
-from cashweir.plans.silver import clean
+from cashweir.plans.silver import clean_for_storing
 from cashweir.session import concurrently
 from cashweir.sources.csv_extracts import read_csv_extracts
 from cashweir.sources.csv_files import read_csv, store_csv
@@ -121,21 +121,22 @@ def processed_model_build(
     *,
     stamped: bool = True,
     period: Period = REPORTING_YEAR,
+    compressed: bool = True,
 ) -> DataFrame:
     """Turn five CSV extracts into eight processed CSV tables and the quality report.
 
     Returns each table's row count and control total, measured on the written files. Unreadable records go to
-    ``bad_records``.
+    ``bad_records``. The files are gzipped; turn ``compressed`` off for a tool that reads only plain CSV.
     """
     out = Location(spark, output_dir)
     raw = read_csv_extracts(Location(spark, input_dir), out, stamped=stamped)
-    cleaned = clean(raw)
-    # Several outputs read these, so the first to need one deduplicates it for all.
-    shared = ("customers", "accounts", "loans", "transactions")
+    cleaned = clean_for_storing(raw)
+    # Several outputs read these, so the first to need one deduplicates it for all. The transactions need no copy.
+    shared = ("customers", "accounts", "loans")
     silver = cleaned.replace(**{name: lambda name=name: materialize(cleaned[name]) for name in shared})
 
     def export(table: str, rows: DataFrame) -> DataFrame:
-        return store_csv(rows.select(*PROCESSED[table].columns), out / table)
+        return store_csv(rows.select(*PROCESSED[table].columns), out / table, compressed=compressed)
 
     written = concurrently(
         spark,

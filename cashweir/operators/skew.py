@@ -1,12 +1,13 @@
-"""Joins and ordered windows that stay balanced when one key holds a large share of the rows.
+"""Joins, searches for repeats and ordered windows that stay balanced when one key holds a large share of the rows.
 
-Both operators probe the input by hash to see where the rows pile up, and cut those keys into slices of
+The operators probe the input by hash to see where the rows pile up, and cut those keys into slices of
 about ``spark.cashweir.rowsPerSlice`` rows. The probe only decides which task gets a row; every row is
 processed, and the result is the same for any slice size. It is deterministic, so a retried task sends
 its rows to the same place.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,9 @@ PARTITION_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coales
 MAX_HOT_KEYS = 10_000
 MAX_SLICES = 2**16
 
+# About a hundred megabytes of hash tables, for rows of a few keys.
+KEYS_PER_TASK = 500_000
+
 
 def salted_lookup(
     rows: DataFrame, table: DataFrame, on: str, *, spread_by: str, how: str = "inner", large: bool = False
@@ -73,6 +77,35 @@ def sized_lookup(rows: DataFrame, table: DataFrame, on: str, *, spread_by: str,
     return joined.drop("_possible")
 
 
+def dealt_by(rows: DataFrame, *key: str, count: int | None = None) -> DataFrame:
+    """Stored rows, shuffled for grouping by a nearly unique key into as many tasks as their ``count`` calls for.
+
+    Grouped as they are read, they would fill a hash table with every key of an input split and save no shuffle.
+    """
+    count = rows.count() if count is None else count
+    busy_cores = min(count // DEFAULT_ROWS_PER_SLICE + 1, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(max(min(ceil(count / KEYS_PER_TASK), MAX_SLICES), busy_cores), *key)
+
+
+def rare_repeats(rows: DataFrame, key: str, position: str, extreme: Callable[[str], Column]) -> DataFrame:
+    """The keys that several stored rows share, with the ``extreme`` (``min`` or ``max``) of those rows' ``position``.
+
+    The copies of a hot key are spread by their position, and reduced to one row per slice before they meet.
+    """
+    hot = F.broadcast(_hot_keys(rows, key, position))
+    salted = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.hash(position), "_slices"))
+    return (
+        dealt_by(salted, key, "_salt", count=rows.count())
+        .groupBy(key, "_salt")
+        .agg(extreme(position).alias(position), F.count("*").alias("_rows"))
+        .where((F.col("_rows") > 1) | F.isnotnull("_salt"))
+        .groupBy(key)
+        .agg(extreme(position).alias(position), F.sum("_rows").alias("_rows"))
+        .where(F.col("_rows") > 1)
+        .drop("_rows")
+    )
+
+
 def with_ordered_slices(rows: DataFrame, group: Sequence[str], order: Column, *, spread_by: ColumnOrName) -> DataFrame:
     """Add ``slice``, which cuts each large group into consecutive runs of the ascending, non-null ``order``.
 

@@ -10,7 +10,8 @@ from cashweir.commands import command
 from cashweir.functions.columns import first_that_applies, named
 from cashweir.functions.dates import month_of, strict_date
 from cashweir.functions.text import clean_category, is_blank
-from cashweir.operators.skew import sized_lookup
+from cashweir.operators.bloom import with_possible_match
+from cashweir.operators.skew import rare_repeats, sized_lookup
 from cashweir.operators.stacking import stack
 from cashweir.operators.survivors import first_per_key
 from cashweir.period import Period
@@ -63,6 +64,29 @@ def survivors(raw: DataFrame, extract: Extract) -> DataFrame:
     return first_per_key(with_id(raw, extract), extract.key, arrival)
 
 
+def survivors_in_place(raw: DataFrame, extract: Extract, keys: DataFrame | None = None) -> DataFrame:
+    """The :func:`survivors` of stored rows, for a job that needs all their columns.
+
+    Repeats are found at once, on the key alone, and only rows that may have a rival are sorted and shuffled. If the
+    rows are costly to read, pass a stored copy of their ``keys`` with ``row_id``.
+    """
+    repeated = materialize(_repeats(raw if keys is None else keys, extract).select("_key"))
+    flagged = with_possible_match(_keyed(with_id(raw, extract), extract), repeated, "_contested")
+    winners = survivors(flagged.where("_contested"), extract)
+    return flagged.where("NOT _contested").unionByName(winners).select(*raw.columns)
+
+
+def _keyed(raw: DataFrame, extract: Extract) -> DataFrame:
+    # Inside a struct, null dates equal each other in a join.
+    return raw.withColumn("_key", F.struct(*extract.key) if len(extract.key) > 1 else F.col(extract.id))
+
+
+def _repeats(raw: DataFrame, extract: Extract) -> DataFrame:
+    """Each ``_key`` that was delivered more than once, with its ``kept_row_id``."""
+    keyed, kept = _keyed(with_id(raw, extract), extract), F.min if extract.first_wins else F.max
+    return rare_repeats(keyed, "_key", "row_id", kept).withColumnRenamed("row_id", "kept_row_id")
+
+
 def current_records(raw: DataFrame, extract: Extract) -> DataFrame:
     """The latest delivery of each key, with a summary of all its deliveries."""
     latest = {name: F.max_by(name, "row_id") for name in extract.columns if name not in extract.key}
@@ -136,6 +160,13 @@ def clean(raw: Tables) -> Silver:
     )
 
 
+def clean_for_storing(raw: Tables) -> Silver:
+    """Silver for a job that writes the transactions out whole, which are too wide to shuffle for a few repeats."""
+    return clean(raw).replace(
+        transactions=lambda: standardised_transactions(survivors_in_place(raw[TRANSACTIONS.name], TRANSACTIONS))
+    )
+
+
 def open_silver(spark: SparkSession, data_dir: str) -> Silver:
     """Silver from a folder: as ``silver_snapshot`` stored it there, or else derived from its raw tables."""
     snapshot = (Location(spark, data_dir) / SNAPSHOT_FOLDER).settled()

@@ -24,8 +24,11 @@ def read_csv(location: Location, schema: str) -> DataFrame:
     return reader.csv(location.settled().path, multiLine=True, enforceSchema=False, mode="FAILFAST")
 
 
-def store_csv(rows: DataFrame, location: Location, rows_per_file: int = MAX_ROWS_PER_FILE) -> DataFrame:
-    """Write a folder of CSV files in place of its previous version, and return it as stored."""
+def store_csv(
+    rows: DataFrame, location: Location, rows_per_file: int = MAX_ROWS_PER_FILE, *, compressed: bool = False
+) -> DataFrame:
+    """Write a folder of CSV files, plain or gzipped, in place of its previous version, and return it as stored."""
+    codec = "gzip" if compressed else "none"
     with location.new_version() as version:
-        rows.write.options(**DIALECT, maxRecordsPerFile=rows_per_file).csv(version.path)
+        rows.write.options(**DIALECT, maxRecordsPerFile=rows_per_file, compression=codec).csv(version.path)
     return read_csv(location, ddl(dict(rows.dtypes)))

@@ -2,18 +2,26 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
+from cashweir.commands import all_commands
 from cashweir.crosscheck import Statements
 from cashweir.jobs.star_merge import MERGED, IncrementalStar
 from cashweir.operators.integrity import Relation, check_relations
+from cashweir.plans import silver
 from cashweir.sources import batches
 from cashweir.sources.batches import KeyedTable
+from cashweir.sources.schemas import BALANCE_SNAPSHOTS, TRANSACTIONS
 from cashweir.sources.scratch import materialize
 from cashweir.sources.tables import read_raw
+from tests.banks import write_csv_extracts
 from tests.comparing import assert_matches_sql, rows_of
 from tests.frames import plan_of
 
+# Two hundred transactions, and a later copy of the first that must lose.
+POSTINGS = [{"amount": 1}] * 200 + [{"transaction_id": "T00001", "amount": 7}]
+
 
 def test_long_list_of_keys_is_not_broadcast_however_small_its_files(spark, out):
     table = KeyedTable(out, ["id"])
@@ -40,3 +48,32 @@ def test_star_loads_that_are_too_large_to_broadcast_add_up_to_the_full_star(spar
         stored = star.read()[table.name].drop(*(each.key for each in MERGED))
         statement = f"SELECT {', '.join(stored.columns)} FROM ({Statements()[table.name]})"
         assert_matches_sql(stored, statement, awkward_bank)
+
+
+@pytest.fixture
+def sorted_postings(monkeypatch):
+    """How many transactions were sorted in each search for first deliveries."""
+    counts, first_per_key = [], silver.first_per_key
+
+    def counting(rows, key, *order):
+        if "transaction_id" in key:
+            counts.append(rows.count())
+        return first_per_key(rows, key, *order)
+
+    monkeypatch.setattr(silver, "first_per_key", counting)
+    return counts
+
+
+@pytest.mark.parametrize("extract", [TRANSACTIONS, BALANCE_SNAPSHOTS], ids=lambda extract: extract.name)
+def test_survivors_are_the_same_in_place_even_with_exact_copies(spark, awkward_bank, extract):
+    raw = read_raw(spark, awkward_bank)[extract.name]
+    raw = raw.union(raw.where(F.col("row_id") % 5 == 0))
+    assert rows_of(silver.survivors_in_place(raw, extract)) == rows_of(silver.survivors(raw, extract))
+
+
+def test_model_build_sorts_only_repeats_and_compresses_its_tables(spark, tmp_path, out, sorted_postings):
+    extracts = write_csv_extracts(tmp_path / "in", bank_transactions=POSTINGS)
+    totals = all_commands()["processed_model_build"](spark, extracts, out.path)
+    assert ("fact_transaction", 200, 200) in rows_of(totals)
+    assert {file.suffix for file in (tmp_path / "out" / "fact_transaction").glob("part-*")} == {".gz"}
+    assert max(sorted_postings) < 10
