@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from cashweir.commands import all_commands
 from cashweir.crosscheck import Statements
+from cashweir.jobs.processed_model import read_processed
 from cashweir.jobs.star_merge import MERGED, IncrementalStar
 from cashweir.operators.integrity import Relation, check_relations
 from cashweir.plans import silver
 from cashweir.sources import batches
 from cashweir.sources.batches import KeyedTable
+from cashweir.sources.csv_files import store_csv
 from cashweir.sources.schemas import BALANCE_SNAPSHOTS, TRANSACTIONS
 from cashweir.sources.scratch import materialize
 from cashweir.sources.tables import read_raw
@@ -77,3 +79,11 @@ def test_model_build_sorts_only_repeats_and_compresses_its_tables(spark, tmp_pat
     assert ("fact_transaction", 200, 200) in rows_of(totals)
     assert {file.suffix for file in (tmp_path / "out" / "fact_transaction").glob("part-*")} == {".gz"}
     assert max(sorted_postings) < 10
+
+
+def test_measures_import_plain_and_compressed_tables_alike(spark, bank, out):
+    accounts = read_raw(spark, bank(bank_accounts=[{"status": 'a "b",\n\u00e9'}])).bank_accounts
+    accounts = accounts.drop("row_id", "load_date")
+    for compressed in (False, True):
+        store_csv(accounts, out / "dim_account", compressed=compressed)
+        assert rows_of(read_processed(out, "dim_account")) == rows_of(accounts)
