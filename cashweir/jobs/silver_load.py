@@ -6,7 +6,7 @@ from cashweir.commands import command
 from cashweir.errors import signal_failures
 from cashweir.operators.integrity import repeated_keys
 from cashweir.plans.reconciliation import failed, reconcile
-from cashweir.plans.silver import TRANSACTION_COLUMNS, Silver, clean
+from cashweir.plans.silver import TRANSACTION_COLUMNS, Silver, clean_for_storing
 from cashweir.session import concurrently
 from cashweir.sources.csv_extracts import read_csv_extracts
 from cashweir.sources.location import Location, report
@@ -33,7 +33,7 @@ def bronze_to_silver(
     out = Location(spark, output_dir)
     raw = read_csv_extracts(Location(spark, input_dir), out, stamped=stamped)
     raw.build(spark, [extract.name for extract in (CUSTOMERS, ACCOUNTS, TRANSACTIONS, BALANCE_SNAPSHOTS)])
-    cleaned = clean(raw)
+    cleaned = clean_for_storing(raw)
     tables = store_all(
         out,
         dim_customer=cleaned.customers,

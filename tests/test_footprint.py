@@ -87,3 +87,10 @@ def test_measures_import_plain_and_compressed_tables_alike(spark, bank, out):
     for compressed in (False, True):
         store_csv(accounts, out / "dim_account", compressed=compressed)
         assert rows_of(read_processed(out, "dim_account")) == rows_of(accounts)
+
+
+def test_silver_load_sorts_only_repeats(spark, tmp_path, out, sorted_postings):
+    extracts = write_csv_extracts(tmp_path / "in", bank_transactions=POSTINGS)
+    all_commands()["bronze_to_silver"](spark, extracts, out.path, 0)
+    assert rows_of(spark.read.parquet((out / "fact_transaction").path), "amount") == [(1,)] * 200
+    assert max(sorted_postings) < 10
