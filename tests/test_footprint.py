@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cashweir.commands import all_commands
@@ -16,7 +17,7 @@ from cashweir.sources.batches import KeyedTable
 from cashweir.sources.csv_files import store_csv
 from cashweir.sources.schemas import BALANCE_SNAPSHOTS, TRANSACTIONS
 from cashweir.sources.scratch import materialize
-from cashweir.sources.tables import read_raw
+from cashweir.sources.tables import create_sifted, read_raw
 from tests.banks import write_csv_extracts
 from tests.comparing import assert_matches_sql, rows_of
 from tests.frames import plan_of
@@ -94,3 +95,24 @@ def test_silver_load_sorts_only_repeats(spark, tmp_path, out, sorted_postings):
     all_commands()["bronze_to_silver"](spark, extracts, out.path, 0)
     assert rows_of(spark.read.parquet((out / "fact_transaction").path), "amount") == [(1,)] * 200
     assert max(sorted_postings) < 10
+
+
+@pytest.fixture
+def writes(monkeypatch):
+    """Of each Parquet write: its plan, and how many files a task may keep open."""
+    seen, parquet = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        seen.append((plan_of(writer._df), int(writer._spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))))
+        parquet(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return seen
+
+
+def test_rows_are_sifted_into_open_files_without_a_sort(spark, out, writes):
+    rows = spark.range(24).withColumns({"month": F.col("id"), "aside": F.when(F.col("id") >= 12, F.struct("id"))})
+    kept, aside = create_sifted(rows, "aside", out / "kept", out / "aside", ["month"])
+    assert rows_of(kept) == [(month, month) for month in range(12)] and aside.count() == 12
+    assert writes[0][1] > 12
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
