@@ -11,7 +11,7 @@ from cashweir.errors import signal_failures
 from cashweir.functions.columns import count_total, pass_or_fail
 from cashweir.jobs.gold_views import VIEWS, define_views, store_view_inputs, stored_standings
 from cashweir.jobs.star_load import STAR_FOLDER, load_star
-from cashweir.operators.integrity import repeated_keys
+from cashweir.operators.integrity import duplicated_ids
 from cashweir.operators.stacking import control_totals, stack
 from cashweir.period import REPORTING_YEAR, Period
 from cashweir.plans.executive import STANDING_COLUMNS, band_ranges, review_list
@@ -43,7 +43,7 @@ def release_gates(staged: Silver, standings: DataFrame, bands: DataFrame) -> Dat
         F.col("minimum_score"), F.col("maximum_score")
     )
     failures = {
-        "duplicate_transaction_ids": repeated_keys(staged.transactions, "transaction_id").agg(F.count("*")),
+        "duplicate_transaction_ids": duplicated_ids(staged.transactions, "transaction_id").agg(F.count("*")),
         "orphan_accounts": orphans(staged).agg(F.count("*")),
         "failed_reconciliations": failed(reconcile(staged)).agg(F.count("*")),
         "scores_outside_band": scores.join(bounds, inside, "left_anti").agg(count_total("count")),
@@ -124,7 +124,7 @@ def star_reporting_release(
     standings = views["customer_risk_ranking"].select(*STANDING_COLUMNS)
     found = views | store_all(
         out / "checks",
-        duplicate_transaction_ids=repeated_keys(stored.transactions, "transaction_id"),
+        duplicate_transaction_ids=duplicated_ids(stored.transactions, "transaction_id"),
         orphan_accounts=orphans(stored),
         failed_reconciliations=failed(views["balance_reconciliation"]),
         band_distribution=band_ranges(standings),

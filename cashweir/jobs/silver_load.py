@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cashweir.commands import command
 from cashweir.errors import signal_failures
-from cashweir.operators.integrity import repeated_keys
+from cashweir.operators.integrity import duplicated_ids
 from cashweir.plans.reconciliation import failed, reconcile
 from cashweir.plans.silver import TRANSACTION_COLUMNS, Silver, clean_for_storing
 from cashweir.session import concurrently
@@ -50,7 +50,7 @@ def bronze_to_silver(
         spark,
         reconciliation=lambda: store(reconcile(stored, count_reversed=True), out / "balance_reconciliation"),
         customers=tables["dim_customer"].count,
-        repeated_ids=repeated_keys(stored.transactions, "transaction_id").count,
+        repeated_ids=duplicated_ids(stored.transactions, "transaction_id").count,
     )
     failures = {
         "unexpected_customer_count": abs(found["customers"] - expected_customers),

@@ -10,7 +10,8 @@ from cashweir.commands import all_commands
 from cashweir.crosscheck import Statements
 from cashweir.jobs.processed_model import read_processed
 from cashweir.jobs.star_merge import MERGED, IncrementalStar
-from cashweir.operators.integrity import Relation, check_relations
+from cashweir.operators import skew
+from cashweir.operators.integrity import Relation, check_relations, duplicated_ids
 from cashweir.plans import silver
 from cashweir.sources import batches
 from cashweir.sources.batches import KeyedTable
@@ -116,3 +117,10 @@ def test_rows_are_sifted_into_open_files_without_a_sort(spark, out, writes):
     assert rows_of(kept) == [(month, month) for month in range(12)] and aside.count() == 12
     assert writes[0][1] > 12
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
+def test_check_for_duplicated_ids_takes_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(skew, "KEYS_PER_TASK", 100)
+    found = duplicated_ids(spark.range(2_000).union(spark.range(1)), "id")
+    assert re.search(r"partial_count.*\n.*hashpartitioning\(id#\w+, 21\)", plan_of(found))
+    assert rows_of(found) == [(0, 2)]
