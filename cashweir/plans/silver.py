@@ -123,11 +123,7 @@ def with_kept_row(raw: DataFrame, extract: Extract, how: str = "left") -> DataFr
 
     Repeats are found on the key alone. They are rare, so the rows themselves are usually not shuffled.
     """
-    # Inside a struct, null dates equal each other in a join.
-    keyed = raw.withColumn("_key", F.struct(*extract.key) if len(extract.key) > 1 else F.col(extract.id))
-    kept = F.min("row_id") if extract.first_wins else F.max("row_id")
-    keys = with_id(keyed, extract).groupBy("_key").agg(kept.alias("kept_row_id"), F.count("*").alias("_rows"))
-    repeated = materialize(keys.where(F.col("_rows") > 1).drop("_rows"))
+    keyed, repeated = _keyed(raw, extract), materialize(_repeats(raw, extract))
     return sized_lookup(keyed, repeated, "_key", spread_by="row_id", how=how).select(*raw.columns, "kept_row_id")
 
 

@@ -124,3 +124,9 @@ def test_check_for_duplicated_ids_takes_more_tasks_for_more_rows(spark, monkeypa
     found = duplicated_ids(spark.range(2_000).union(spark.range(1)), "id")
     assert re.search(r"partial_count.*\n.*hashpartitioning\(id#\w+, 21\)", plan_of(found))
     assert rows_of(found) == [(0, 2)]
+
+
+def test_search_for_repeats_takes_more_tasks_for_more_rows(spark, bank, writes, monkeypatch):
+    monkeypatch.setattr(skew, "KEYS_PER_TASK", 20)
+    silver.with_kept_row(read_raw(spark, bank(bank_transactions=POSTINGS)).bank_transactions, TRANSACTIONS)
+    assert re.search(r"partial_count.*\n.*hashpartitioning\(_key.*, 11\)", writes[0][0])
