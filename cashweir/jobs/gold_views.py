@@ -10,7 +10,7 @@ from cashweir.operators.joins import broadcast_if_small
 from cashweir.operators.stacking import control_totals, stack
 from cashweir.operators.survivors import first_per_key
 from cashweir.period import REPORTING_YEAR, Period
-from cashweir.plans.cashflow import monthly_cashflow
+from cashweir.plans.cashflow import gathered_by_account, monthly_cashflow
 from cashweir.plans.executive import STANDING_COLUMNS, most_recent, rank_customers, regional_summary
 from cashweir.plans.history import MONTHLY_SCORE_COLUMNS, monthly_scores
 from cashweir.plans.reconciliation import reconcile
@@ -72,10 +72,11 @@ def define_views(folder: Location, period: Period = REPORTING_YEAR) -> Silver:
     if (folder.settled() / FACT_TRANSACTION.name).exists():
         tables = read_star(folder)
         stored, standings = star_as_silver(tables), star_standings(tables)
+        flows = gathered_by_account(stored)
     else:
-        stored = read_silver(folder)
+        stored = flows = read_silver(folder)
         standings = stored_standings(stored)
-    define_view("customer_monthly_cashflow", monthly_cashflow(stored, period), folder)
+    define_view("customer_monthly_cashflow", monthly_cashflow(flows, period), folder)
     define_view("customer_risk_ranking", rank_customers(standings), folder)
     define_view("executive_risk_summary", regional_summary(standings), folder)
     define_view("balance_reconciliation", reconcile(stored), folder)

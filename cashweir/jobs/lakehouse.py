@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from cashweir.commands import command
 from cashweir.operators.stacking import stack
 from cashweir.period import REPORTING_YEAR, Period
-from cashweir.plans.cashflow import monthly_cashflow
+from cashweir.plans.cashflow import gathered_by_account, monthly_cashflow
 from cashweir.plans.profile import risk_profile
 from cashweir.plans.reconciliation import reconcile
-from cashweir.plans.silver import TRANSACTION_COLUMNS, clean
+from cashweir.plans.silver import TRANSACTION_COLUMNS, clean_for_storing
 from cashweir.session import concurrently
-from cashweir.sources.batches import BatchTable
+from cashweir.sources.batches import COMPACT_CODEC, BatchTable
 from cashweir.sources.location import Location
 from cashweir.sources.schemas import CORE_EXTRACTS
 from cashweir.sources.scratch import output_folder
@@ -48,7 +48,7 @@ class Lakehouse:
 
     def table(self, name: str) -> BatchTable:
         """A table's versions. Readers want ``latest()``."""
-        return BatchTable(self.folder / STAGE_OF[name] / name)
+        return BatchTable(self.folder / STAGE_OF[name] / name, codec=COMPACT_CODEC)
 
     def refresh(self, raw: Tables, run_id: str, period: Period = REPORTING_YEAR, audit: Audit | None = None) -> None:
         """Make an attempt at a run. Tables that an earlier attempt published are read, not rebuilt."""
@@ -59,7 +59,7 @@ class Lakehouse:
             return Tables(**concurrently(self.folder.spark, **steps))
 
         bronze = publish_all(**{name: lambda name=name: raw[name] for name in STAGES["bronze"]})
-        cleaned = clean(bronze)
+        cleaned = clean_for_storing(bronze)
         stored = publish_all(
             clean_customers=lambda: cleaned.customers,
             clean_transactions=lambda: cleaned.transactions.select(*TRANSACTION_COLUMNS),
@@ -67,7 +67,7 @@ class Lakehouse:
         silver = cleaned.replace(customers=stored.clean_customers, transactions=stored.clean_transactions)
         publish_all(balance_reconciliation=lambda: reconcile(silver))
         publish_all(
-            customer_monthly_cashflow=lambda: monthly_cashflow(silver, period),
+            customer_monthly_cashflow=lambda: monthly_cashflow(gathered_by_account(silver), period),
             customer_risk_profile=lambda: risk_profile(silver),
         )
 

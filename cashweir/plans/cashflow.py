@@ -59,6 +59,14 @@ def customer_postings(silver: Silver, wanted: Column) -> DataFrame:
     return salted_lookup(silver.transactions.where(wanted), holders, "account_id", spread_by="transaction_id")
 
 
+def gathered_by_account(silver: Silver) -> Silver:
+    """Silver for summing stored postings per account and month, in tasks of bounded size. Hot accounts are split.
+
+    In order of arrival, the postings of an input split have nearly as many accounts and months as rows.
+    """
+    return silver.replace(transactions=lambda: silver.transactions.hint("rebalance", "account_id"))
+
+
 def account_months(transactions: DataFrame, period: Period) -> DataFrame:
     """Inflows and outflows per account and ``month``, for the months of the period that have an amount."""
     return (

@@ -22,6 +22,9 @@ from cashweir.sources.tables import create
 PREFIX = "batch="
 NOTES_FILE = "_notes.json"
 
+# For large tables that are kept: about a third smaller than with Spark's default codec.
+COMPACT_CODEC = "zstd"
+
 # A load merges into many tables at once, and all its broadcasts are built in one JVM. More keys get a Bloom filter.
 BROADCAST_ROWS = 100_000
 
@@ -41,9 +44,10 @@ class Staged:
 class BatchTable:
     """An append-only table. Any Parquet reader can use its folder, with ``batch`` as a partition column."""
 
-    def __init__(self, location: Location, partition_by: Sequence[str] = ()) -> None:
+    def __init__(self, location: Location, partition_by: Sequence[str] = (), codec: str | None = None) -> None:
         self.location = location
         self.partition_by = partition_by
+        self.codec = codec
 
     def batches(self) -> list[int]:
         """The published batch numbers, oldest first."""
@@ -89,7 +93,7 @@ class BatchTable:
     def stage(self, rows: DataFrame) -> Staged:
         """Write rows out of sight."""
         location = self.location / STAGING / uuid.uuid4().hex
-        return Staged(location, create(rows, location, self.partition_by))
+        return Staged(location, create(rows, location, self.partition_by, self.codec))
 
     def publish(self, staged: Staged, batch: int | None = None, **notes: Any) -> DataFrame:
         """Make staged rows visible as ``batch``, by default the next, and return them as published."""

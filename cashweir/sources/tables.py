@@ -68,9 +68,11 @@ def read_raw(spark: SparkSession, data_dir: str) -> Tables:
     return Tables(**{table.name: partial(read_table, spark, data_dir, table) for table in RAW_TABLES})
 
 
-def create(rows: DataFrame, location: Location, partition_by: Sequence[str] = ()) -> DataFrame:
+def create(
+    rows: DataFrame, location: Location, partition_by: Sequence[str] = (), codec: str | None = None
+) -> DataFrame:
     """Write a Parquet table where there is none yet, and return it as stored, partition columns last."""
-    _write_files(rows, location, partition_by)
+    _write_files(rows, location, partition_by, codec)
     return location.spark.read.schema(rows.schema).parquet(location.path)
 
 
@@ -106,13 +108,13 @@ def store_all(folder: Location, **tables: DataFrame) -> dict[str, DataFrame]:
     return concurrently(folder.spark, **writes)
 
 
-def _write_files(rows: DataFrame, location: Location, partition_by: Sequence[str]) -> None:
+def _write_files(rows: DataFrame, location: Location, partition_by: Sequence[str], codec: str | None = None) -> None:
     """A task keeps a file open per partition. By default it would first sort all its rows, at ten times their size."""
     if not partition_by:
-        rows.write.parquet(location.path)
+        rows.write.parquet(location.path, compression=codec)
         return
     with default_setting(rows.sparkSession, OPEN_FILES_SETTING, str(OPEN_FILES)):
-        rows.write.parquet(location.path, partitionBy=list(partition_by))
+        rows.write.parquet(location.path, partitionBy=list(partition_by), compression=codec)
 
 
 def _write(rows: DataFrame, location: Location, partition_by: Sequence[str]) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cashweir.commands import all_commands
 from cashweir.crosscheck import Statements
+from cashweir.jobs.lakehouse import Lakehouse
 from cashweir.jobs.processed_model import read_processed
 from cashweir.jobs.star_merge import MERGED, IncrementalStar
 from cashweir.operators import skew
@@ -130,3 +131,11 @@ def test_search_for_repeats_takes_more_tasks_for_more_rows(spark, bank, writes,
     monkeypatch.setattr(skew, "KEYS_PER_TASK", 20)
     silver.with_kept_row(read_raw(spark, bank(bank_transactions=POSTINGS)).bank_transactions, TRANSACTIONS)
     assert re.search(r"partial_count.*\n.*hashpartitioning\(_key.*, 11\)", writes[0][0])
+
+
+def test_lakehouse_sorts_only_repeats_and_stores_compactly(spark, bank, out, sorted_postings):
+    all_commands()["lakehouse_refresh"](spark, bank(bank_transactions=POSTINGS), out.path, "run")
+    stored = Lakehouse(out).table("clean_transactions").latest()
+    assert rows_of(stored, "amount") == [(1,)] * 200
+    assert all(file.endswith(".zstd.parquet") for file in stored.inputFiles())
+    assert max(sorted_postings) < 10
