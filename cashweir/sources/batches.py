@@ -86,9 +86,9 @@ class BatchTable:
         if count <= BROADCAST_ROWS:
             # Few keys have few matches, so neither side is shuffled.
             seen = F.broadcast(stored.join(F.broadcast(offered), key, "left_semi"))
-        else:
-            seen = possible_matches(stored, offered, count).hint("merge")
-        return rows.join(seen, key, "left_anti").select(*rows.columns)
+            return rows.join(seen, key, "left_anti").select(*rows.columns)
+        seen = materialize(possible_matches(stored, offered, count))
+        return sparse_join(rows, seen, [key], "left_anti").select(*rows.columns)
 
     def stage(self, rows: DataFrame) -> Staged:
         """Write rows out of sight."""

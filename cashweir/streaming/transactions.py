@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from cashweir.commands import command
 from cashweir.functions.text import is_blank
-from cashweir.plans.silver import TRANSACTION_COLUMNS, standardised_transactions, survivors, with_id
+from cashweir.plans.silver import TRANSACTION_COLUMNS, standardised_transactions, survivors_in_place, with_id
 from cashweir.session import concurrently
 from cashweir.sources.batches import BatchTable
 from cashweir.sources.location import Location
 from cashweir.sources.schemas import TRANSACTIONS
+from cashweir.sources.scratch import materialize
 from cashweir.streaming.job import WRITTEN_AT, StreamJob, arriving_rows, overtaken
 
 
@@ -26,12 +27,13 @@ def admit_first_arrivals(table: BatchTable, deliveries: DataFrame, batch: int, i
 
     A repeat that has overtaken its original is dropped, and the original is admitted when its turn comes.
     """
-    firsts = survivors(deliveries.drop(WRITTEN_AT), TRANSACTIONS)
+    ids = materialize(with_id(deliveries, TRANSACTIONS).select("row_id", TRANSACTIONS.id))
+    firsts = survivors_in_place(deliveries.drop(WRITTEN_AT), TRANSACTIONS, ids)
     if (waiting := overtaken(deliveries, inbox_dir, TRANSACTIONS)) is not None:
         originals = waiting.groupBy(F.col(TRANSACTIONS.id).alias("original")).agg(F.min("row_id").alias("first_row_id"))
         repeats = (F.col(TRANSACTIONS.id) == F.col("original")) & (F.col("row_id") > F.col("first_row_id"))
         firsts = firsts.join(originals, repeats, "left_anti")
-    return table.append(table.unseen(firsts, TRANSACTIONS.id, drawn_from=with_id(deliveries, TRANSACTIONS)), batch)
+    return table.append(table.unseen(firsts, TRANSACTIONS.id, drawn_from=ids), batch)
 
 
 class TransactionCleaner(StreamJob):

@@ -15,8 +15,9 @@ from cashweir.operators import skew
 from cashweir.operators.integrity import Relation, check_relations, duplicated_ids
 from cashweir.plans import silver
 from cashweir.sources import batches
-from cashweir.sources.batches import KeyedTable
+from cashweir.sources.batches import BatchTable, KeyedTable
 from cashweir.sources.csv_files import store_csv
+from cashweir.sources.location import Location
 from cashweir.sources.schemas import BALANCE_SNAPSHOTS, TRANSACTIONS
 from cashweir.sources.scratch import materialize
 from cashweir.sources.tables import create_sifted, read_raw
@@ -139,3 +140,26 @@ def test_lakehouse_sorts_only_repeats_and_stores_compactly(spark, bank, out, sor
     assert rows_of(stored, "amount") == [(1,)] * 200
     assert all(file.endswith(".zstd.parquet") for file in stored.inputFiles())
     assert max(sorted_postings) < 10
+
+
+@pytest.fixture
+def inbox(spark, bank, tmp_path):
+    rows = read_raw(spark, bank(bank_transactions=POSTINGS, balance_snapshots=[{"closing_balance": 200}]))
+    for extract in (TRANSACTIONS, BALANCE_SNAPSHOTS):
+        rows[extract.name].write.parquet(str(tmp_path / "inbox" / extract.name))
+    return str(tmp_path / "inbox")
+
+
+def test_stream_cleaner_sorts_only_repeats(spark, inbox, out, sorted_postings):
+    cleaned = all_commands()["stream_clean_transactions"](spark, inbox, out.path)
+    assert rows_of(cleaned, "amount") == [(1,)] * 200
+    assert max(sorted_postings) < 10
+
+
+def test_large_batch_with_few_known_keys_is_not_shuffled(shuffling_spark, out, monkeypatch):
+    monkeypatch.setattr(batches, "BROADCAST_ROWS", 50)
+    table = BatchTable(Location(shuffling_spark, out.path))
+    table.append(shuffling_spark.range(1_000))
+    unseen = table.unseen(shuffling_spark.range(990, 2_000), "id")
+    assert "Exchange hashpartitioning" not in plan_of(unseen)
+    assert rows_of(unseen) == [(key,) for key in range(1_000, 2_000)]
