@@ -163,3 +163,9 @@ def test_large_batch_with_few_known_keys_is_not_shuffled(shuffling_spark, out, m
     unseen = table.unseen(shuffling_spark.range(990, 2_000), "id")
     assert "Exchange hashpartitioning" not in plan_of(unseen)
     assert rows_of(unseen) == [(key,) for key in range(1_000, 2_000)]
+
+
+def test_daily_cashflow_sorts_only_repeats(spark, bank, inbox, out, sorted_postings):
+    days = all_commands()["stream_daily_cashflow"](spark, bank(), inbox, out.path)
+    assert rows_of(days, "posting_count", "inflows") == [(200, 200)]
+    assert max(sorted_postings) < 10
