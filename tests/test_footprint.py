@@ -169,3 +169,9 @@ def test_daily_cashflow_sorts_only_repeats(spark, bank, inbox, out, sorted_posti
     days = all_commands()["stream_daily_cashflow"](spark, bank(), inbox, out.path)
     assert rows_of(days, "posting_count", "inflows") == [(200, 200)]
     assert max(sorted_postings) < 10
+
+
+def test_live_reconciliation_sorts_only_repeats(spark, bank, inbox, out, sorted_postings):
+    accounts = all_commands()["stream_reconciliation"](spark, bank(bank_accounts=[{}]), inbox, out.path)
+    assert rows_of(accounts, "net_movement", "status") == [(200, "PASS")]
+    assert max(sorted_postings) < 10
