@@ -11,11 +11,17 @@ from cashweir.functions.dates import month_of
 from cashweir.functions.money import or_zero
 from cashweir.functions.text import clean_category
 from cashweir.period import REPORTING_YEAR, Period
-from cashweir.plans.cashflow import MONTHLY_FIGURES, ROLLING_AVERAGES, customer_months, with_rolling_averages
+from cashweir.plans.cashflow import (
+    MONTHLY_FIGURES,
+    ROLLING_AVERAGES,
+    customer_months,
+    gathered_by_account,
+    with_rolling_averages,
+)
 from cashweir.plans.landing import FIELDS, accepted_lines, judge_lines, rejected_lines
-from cashweir.plans.silver import Silver, open_silver, survivors
+from cashweir.plans.silver import Silver, clean_for_storing, open_silver, survivors
 from cashweir.session import concurrently
-from cashweir.sources.batches import BatchTable, KeyedTable
+from cashweir.sources.batches import COMPACT_CODEC, BatchTable, KeyedTable
 from cashweir.sources.location import Location
 from cashweir.sources.schemas import LANDING_LINES, TRANSACTIONS
 from cashweir.sources.scratch import materialize, output_folder
@@ -31,7 +37,7 @@ class TransactionStore:
     """The stored transactions. A load only adds files, so months without new rows stay as they are."""
 
     def __init__(self, folder: Location) -> None:
-        self.table = BatchTable(folder / "transactions", partition_by=["month"])
+        self.table = BatchTable(folder / "transactions", partition_by=["month"], codec=COMPACT_CODEC)
         self.quarantine = BatchTable(folder / "rejected_lines")
 
     def read(self) -> DataFrame:
@@ -91,7 +97,7 @@ class CashflowStore:
 
     def seed(self, silver: Silver, transactions: TransactionStore) -> None:
         """Store the first version, over the transactions that their table started with, unless there is one."""
-        starting = silver.replace(transactions=transactions.table.read([0]))
+        starting = gathered_by_account(silver.replace(transactions=transactions.table.read([0])))
         first_version = with_rolling_averages(customer_months(starting, self.period))
         self.table.upsert(first_version.withColumn("first", F.struct(*EXACT_FIGURES)), batch=0, covers_batch=0)
 
@@ -129,7 +135,7 @@ def prepare_load(spark: SparkSession, data_dir: str, store: TransactionStore) ->
     """Start the store from a folder's transactions if need be, and return the folder's landed lines, judged."""
     return concurrently(
         spark,
-        seed=lambda: store.seed(open_silver(spark, data_dir)),
+        seed=lambda: store.seed(open_silver(spark, data_dir, clean_for_storing)),
         judged=lambda: materialize(judge_lines(read_table(spark, data_dir, LANDING_LINES))),
     )["judged"]
 

@@ -1,6 +1,6 @@
 """Silver: the raw extracts reduced to one trustworthy row per business key."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -163,10 +163,10 @@ def clean_for_storing(raw: Tables) -> Silver:
     )
 
 
-def open_silver(spark: SparkSession, data_dir: str) -> Silver:
+def open_silver(spark: SparkSession, data_dir: str, derive: Callable[[Tables], Silver] = clean) -> Silver:
     """Silver from a folder: as ``silver_snapshot`` stored it there, or else derived from its raw tables."""
     snapshot = (Location(spark, data_dir) / SNAPSHOT_FOLDER).settled()
-    return read_silver(snapshot) if snapshot.exists() else clean(read_raw(spark, data_dir))
+    return read_silver(snapshot) if snapshot.exists() else derive(read_raw(spark, data_dir))
 
 
 def read_silver(folder: Location) -> Silver:

@@ -175,3 +175,9 @@ def test_live_reconciliation_sorts_only_repeats(spark, bank, inbox, out, sorted_
     accounts = all_commands()["stream_reconciliation"](spark, bank(bank_accounts=[{}]), inbox, out.path)
     assert rows_of(accounts, "net_movement", "status") == [(200, "PASS")]
     assert max(sorted_postings) < 10
+
+
+def test_cashflow_refresh_sorts_only_repeats(spark, bank, sorted_postings):
+    tables = bank(bank_customers=[{}], bank_accounts=[{}], bank_transactions=POSTINGS)
+    assert rows_of(all_commands()["incremental_cashflow_refresh"](spark, tables), "inflows") == [(200,)]
+    assert max(sorted_postings) < 10
