@@ -181,3 +181,8 @@ def test_cashflow_refresh_sorts_only_repeats(spark, bank, sorted_postings):
     tables = bank(bank_customers=[{}], bank_accounts=[{}], bank_transactions=POSTINGS)
     assert rows_of(all_commands()["incremental_cashflow_refresh"](spark, tables), "inflows") == [(200,)]
     assert max(sorted_postings) < 10
+
+
+def test_transaction_cleaning_sorts_only_repeats(spark, bank, sorted_postings):
+    assert rows_of(silver.clean_transactions(spark, bank(bank_transactions=POSTINGS)), "amount") == [(1,)] * 200
+    assert max(sorted_postings) < 10
