@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cashweir.commands import command
 from cashweir.operators.stacking import control_totals, stack
-from cashweir.plans.silver import SNAPSHOT_FOLDER, clean, open_silver, store_silver
+from cashweir.plans.silver import SNAPSHOT_FOLDER, clean_for_storing, open_silver, store_silver
 from cashweir.session import concurrently
 from cashweir.sources.location import Location
 from cashweir.sources.schemas import SIDE_TABLES, TRANSACTIONS
@@ -39,7 +39,7 @@ def silver_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None =
     with (out / SNAPSHOT_FOLDER).new_version() as version:
         concurrently(
             spark,
-            silver=partial(store_silver, clean(raw), CONTROLS, version),
+            silver=partial(store_silver, clean_for_storing(raw), CONTROLS, version),
             side_tables=partial(store_all, out, **side_tables),
         )
     stored = open_silver(spark, out.path)

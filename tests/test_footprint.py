@@ -186,3 +186,9 @@ def test_cashflow_refresh_sorts_only_repeats(spark, bank, sorted_postings):
 def test_transaction_cleaning_sorts_only_repeats(spark, bank, sorted_postings):
     assert rows_of(silver.clean_transactions(spark, bank(bank_transactions=POSTINGS)), "amount") == [(1,)] * 200
     assert max(sorted_postings) < 10
+
+
+def test_snapshot_sorts_only_repeats(spark, bank, sorted_postings):
+    totals = all_commands()["silver_snapshot"](spark, bank(bank_transactions=POSTINGS))
+    assert ("transactions", 200, 200) in rows_of(totals)
+    assert max(sorted_postings) < 10
