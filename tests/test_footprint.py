@@ -13,7 +13,9 @@ from cashweir.jobs.processed_model import read_processed
 from cashweir.jobs.star_merge import MERGED, IncrementalStar
 from cashweir.operators import skew
 from cashweir.operators.integrity import Relation, check_relations, duplicated_ids
+from cashweir.period import REPORTING_YEAR
 from cashweir.plans import silver
+from cashweir.plans.history import scorable_customers
 from cashweir.sources import batches
 from cashweir.sources.batches import BatchTable, KeyedTable
 from cashweir.sources.csv_files import store_csv
@@ -192,3 +194,8 @@ def test_snapshot_sorts_only_repeats(spark, bank, sorted_postings):
     totals = all_commands()["silver_snapshot"](spark, bank(bank_transactions=POSTINGS))
     assert ("transactions", 200, 200) in rows_of(totals)
     assert max(sorted_postings) < 10
+
+
+def test_months_of_a_customer_meet_before_their_trailing_sums(shuffling_spark, empty_bank):
+    customers = scorable_customers(silver.open_silver(shuffling_spark, empty_bank), REPORTING_YEAR)
+    assert re.search(r"partial_sum.*\n.*hashpartitioning\(customer_id.*REBALANCE", plan_of(customers))
