@@ -199,3 +199,10 @@ def test_snapshot_sorts_only_repeats(spark, bank, sorted_postings):
 def test_months_of_a_customer_meet_before_their_trailing_sums(shuffling_spark, empty_bank):
     customers = scorable_customers(silver.open_silver(shuffling_spark, empty_bank), REPORTING_YEAR)
     assert re.search(r"partial_sum.*\n.*hashpartitioning\(customer_id.*REBALANCE", plan_of(customers))
+
+
+def test_copies_of_a_hot_id_are_spread_and_all_rejected(spark, bank, writes):
+    raw = read_raw(spark, bank(bank_transactions=[{"transaction_id": "T"}] * 100 + [{}] * 20)).bank_transactions
+    dropped = silver.dropped_rows(raw, TRANSACTIONS)
+    assert rows_of(dropped, "row_id", "kept_row_id") == [(row_id, 1) for row_id in range(2, 101)]
+    assert re.search(r"hashpartitioning\(_key#\w+, _salt", writes[0][0])
