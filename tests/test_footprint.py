@@ -81,7 +81,7 @@ def test_survivors_are_the_same_in_place_even_with_exact_copies(spark, awkward_b
 
 def test_model_build_sorts_only_repeats_and_compresses_its_tables(spark, tmp_path, out, sorted_postings):
     extracts = write_csv_extracts(tmp_path / "in", bank_transactions=POSTINGS)
-    totals = all_commands()["processed_model_build"](spark, extracts, out.path)
+    totals = all_commands()["processed_model_build"](spark, extracts, out.path, stamped=False)
     assert ("fact_transaction", 200, 200) in rows_of(totals)
     assert {file.suffix for file in (tmp_path / "out" / "fact_transaction").glob("part-*")} == {".gz"}
     assert max(sorted_postings) < 10
@@ -97,7 +97,7 @@ def test_measures_import_plain_and_compressed_tables_alike(spark, bank, out):
 
 def test_silver_load_sorts_only_repeats(spark, tmp_path, out, sorted_postings):
     extracts = write_csv_extracts(tmp_path / "in", bank_transactions=POSTINGS)
-    all_commands()["bronze_to_silver"](spark, extracts, out.path, 0)
+    all_commands()["bronze_to_silver"](spark, extracts, out.path, 0, stamped=False)
     assert rows_of(spark.read.parquet((out / "fact_transaction").path), "amount") == [(1,)] * 200
     assert max(sorted_postings) < 10
 
@@ -201,7 +201,8 @@ def test_months_of_a_customer_meet_before_their_trailing_sums(shuffling_spark, e
     assert re.search(r"partial_sum.*\n.*hashpartitioning\(customer_id.*REBALANCE", plan_of(customers))
 
 
-def test_copies_of_a_hot_id_are_spread_and_all_rejected(spark, bank, writes):
+def test_copies_of_a_hot_id_are_spread_and_all_rejected(spark, bank, writes, monkeypatch):
+    monkeypatch.setattr(skew, "KEYS_PER_TASK", 20)
     raw = read_raw(spark, bank(bank_transactions=[{"transaction_id": "T"}] * 100 + [{}] * 20)).bank_transactions
     dropped = silver.dropped_rows(raw, TRANSACTIONS)
     assert rows_of(dropped, "row_id", "kept_row_id") == [(row_id, 1) for row_id in range(2, 101)]
