@@ -15,6 +15,7 @@ from cashweir.operators.integrity import require_unique
 from cashweir.operators.stacking import control_totals, stack
 from cashweir.period import REPORTING_YEAR, Period
 from cashweir.plans.calendar import calendar
+from cashweir.plans.cashflow import summed_by_account
 from cashweir.plans.facts import ReportModel
 from cashweir.plans.landing import FIELD_TYPES
 from cashweir.plans.measures import evaluate
@@ -134,6 +135,7 @@ def processed_model_build(
     # Several outputs read these, so the first to need one deduplicates it for all. The transactions need no copy.
     shared = ("customers", "accounts", "loans")
     silver = cleaned.replace(**{name: lambda name=name: materialize(cleaned[name]) for name in shared})
+    summed = summed_by_account(silver)
 
     def export(table: str, rows: DataFrame) -> DataFrame:
         return store_csv(rows.select(*PROCESSED[table].columns), out / table, compressed=compressed)
@@ -146,8 +148,8 @@ def processed_model_build(
         fact_loan_snapshot=lambda: export("fact_loan_snapshot", silver.loans),
         fact_transaction=lambda: export("fact_transaction", silver.transactions),
         fact_balance_snapshot=lambda: export("fact_balance_snapshot", silver.balance_snapshots),
-        customer_risk_profile=lambda: export("customer_risk_profile", risk_profile(silver)),
-        balance_reconciliation=lambda: export("balance_reconciliation", reconcile(silver, count_reversed=True)),
+        customer_risk_profile=lambda: export("customer_risk_profile", risk_profile(summed)),
+        balance_reconciliation=lambda: export("balance_reconciliation", reconcile(summed, count_reversed=True)),
     )
     counters = quality_counters(raw, silver, written["balance_reconciliation"], written["customer_risk_profile"])
     write_quality_report(counters, out)

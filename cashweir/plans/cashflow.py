@@ -67,6 +67,20 @@ def gathered_by_account(silver: Silver) -> Silver:
     return silver.replace(transactions=lambda: silver.transactions.hint("rebalance", "account_id"))
 
 
+def summed_by_account(silver: Silver) -> Silver:
+    """Silver for several reports that only add up each account's amounts, so that the postings are shuffled once.
+
+    One credit and one debit stand for all postings of an account and reversal flag. They cannot be counted or dated.
+    """
+
+    def postings() -> DataFrame:
+        grain = ["account_id", "is_reversed"]
+        flows = silver.transactions.groupBy(*grain).agg(F.array(inflows(), -outflows()).alias("amounts"))
+        return materialize(flows.select(*grain, F.explode("amounts").alias("amount")))
+
+    return silver.replace(transactions=postings)
+
+
 def account_months(transactions: DataFrame, period: Period) -> DataFrame:
     """Inflows and outflows per account and ``month``, for the months of the period that have an amount."""
     return (

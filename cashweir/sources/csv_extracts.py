@@ -19,6 +19,7 @@ from cashweir.functions.text import matches
 from cashweir.operators.skew import sized_lookup
 from cashweir.operators.stacking import union_all
 from cashweir.session import concurrently
+from cashweir.sources.batches import COMPACT_CODEC
 from cashweir.sources.location import Location, report
 from cashweir.sources.positions import number_rows, with_origin
 from cashweir.sources.schemas import EXTRACTS, Extract
@@ -46,7 +47,12 @@ class CsvExtract(NamedTuple):
 
 
 def load_csv_extract(
-    folder: Location, extract: Extract, target: Location, out: Location, last_row_id: int | None = None
+    folder: Location,
+    extract: Extract,
+    target: Location,
+    out: Location,
+    last_row_id: int | None = None,
+    codec: str | None = None,
 ) -> CsvExtract:
     """Parse an extract's CSV file, or folder of files, once into the new Parquet table ``target``.
 
@@ -73,7 +79,7 @@ def load_csv_extract(
         records = records.withColumns({"row_id": F.col("row_id") - 1 + last_row_id, "load_date": F.current_date()})
 
     judged = _judge(records, layout).select(*extract.layout, "bad_record")
-    accepted, bad = create_sifted(judged, "bad_record", target, target.parent / f"{target.name}-bad")
+    accepted, bad = create_sifted(judged, "bad_record", target, target.parent / f"{target.name}-bad", codec=codec)
     done = concurrently(
         folder.spark,
         quarantined=partial(store, bad, out / BAD_RECORDS / extract.name),
@@ -87,7 +93,7 @@ def read_csv_extracts(folder: Location, out: Location, *, stamped: bool = True)
 
     def read(extract: Extract) -> DataFrame:
         target = new_scratch(folder.spark) / extract.name
-        return load_csv_extract(folder, extract, target, out, None if stamped else 0).accepted
+        return load_csv_extract(folder, extract, target, out, None if stamped else 0, COMPACT_CODEC).accepted
 
     return Tables(**{extract.name: partial(read, extract) for extract in EXTRACTS})
 

@@ -18,6 +18,7 @@ from cashweir.plans import silver
 from cashweir.plans.history import scorable_customers
 from cashweir.sources import batches
 from cashweir.sources.batches import BatchTable, KeyedTable
+from cashweir.sources.csv_extracts import read_csv_extracts
 from cashweir.sources.csv_files import store_csv
 from cashweir.sources.location import Location
 from cashweir.sources.schemas import BALANCE_SNAPSHOTS, TRANSACTIONS
@@ -207,3 +208,33 @@ def test_copies_of_a_hot_id_are_spread_and_all_rejected(spark, bank, writes, mon
     dropped = silver.dropped_rows(raw, TRANSACTIONS)
     assert rows_of(dropped, "row_id", "kept_row_id") == [(row_id, 1) for row_id in range(2, 101)]
     assert re.search(r"hashpartitioning\(_key#\w+, _salt", writes[0][0])
+
+
+def test_working_copy_of_an_extract_is_stored_compactly(spark, tmp_path, out):
+    extracts = Location(spark, write_csv_extracts(tmp_path / "in", bank_transactions=POSTINGS))
+    parsed = read_csv_extracts(extracts, out, stamped=False).bank_transactions
+    assert parsed.count() == len(POSTINGS)
+    assert all(file.endswith(".zstd.parquet") for file in parsed.inputFiles())
+
+
+def test_profile_and_reconciliation_share_one_sum_of_the_postings(spark, tmp_path, out, monkeypatch):
+    readers = []
+
+    def recording(rows, location, **options):
+        if any(TRANSACTIONS.name in file for file in rows.inputFiles()):
+            readers.append(location.name)
+        return store_csv(rows, location, **options)
+
+    monkeypatch.setattr("cashweir.jobs.processed_model.store_csv", recording)
+    extracts = write_csv_extracts(
+        tmp_path / "in",
+        bank_customers=[{}],
+        bank_accounts=[{}],
+        bank_loans=[{}],
+        bank_transactions=[*POSTINGS, {"amount": -30}, {"amount": -20, "is_reversed": 1}, {"amount": None}],
+        balance_snapshots=[{"closing_balance": 150}],
+    )
+    all_commands()["processed_model_build"](spark, extracts, out.path, stamped=False)
+    assert rows_of(read_processed(out, "customer_risk_profile"), "annual_inflows", "annual_outflows") == [(200, 50)]
+    assert rows_of(read_processed(out, "balance_reconciliation"), "net_movement", "status") == [(150, "PASS")]
+    assert readers == ["fact_transaction"]
