@@ -35,13 +35,21 @@ KEYS_PER_TASK = 500_000
 
 
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, on: str, *, spread_by: str, how: str = "inner", large: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    on: str,
+    *,
+    spread_by: str,
+    how: str = "inner",
+    large: bool = False,
+    table_rows: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per key, spreading each hot key over many tasks.
 
     Only the table rows of hot keys are copied, once per slice. ``spread_by`` names a column of ``rows``
     with many values; if ``rows`` were deduplicated by it, the probe is pushed below that shuffle.
     ``how`` is ``inner`` or ``left``. Spark still broadcasts a table that it takes for small, unless it is ``large``.
+    Given the ``table_rows`` of a narrow table, nothing is sorted and a task holds only a bounded part of the table.
 
     Adaptive execution cannot do this for us: it splits a skewed join only if both sides come straight out
     of a shuffle, and a table that was just reduced to one row per key does not.
@@ -54,7 +62,13 @@ def salted_lookup(
     salt = F.when(F.isnull(on), F.hash(spread_by)).otherwise(F.pmod(F.hash(spread_by), slices))
     salted = rows.join(hot, on, "left").withColumn("_salt", F.coalesce(salt, F.lit(0)))
     copies = table.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
-    copies = copies.hint("shuffle_hash") if large else copies
+    if table_rows is None:
+        copies = copies.hint("shuffle_hash") if large else copies
+    elif large or table_rows > KEYS_PER_TASK:
+        salted = dealt_by(salted, on, "_salt", count=table_rows)
+        copies = dealt_by(copies, on, "_salt", count=table_rows).hint("shuffle_hash")
+    else:
+        copies = F.broadcast(copies)
     # Always a left join: an inner one would let Spark broadcast the rows whenever it underestimates them.
     joined = salted.join(copies.withColumn("_found", F.col("_salt")), [on, "_salt"], "left")
     if how == "inner":

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cashweir.operators.bloom import possible_matches, with_possible_match
+from cashweir.operators.skew import dealt_by
 from cashweir.operators.survivors import first_per_key
 from cashweir.sources.location import STAGING, Location
 from cashweir.sources.schemas import ddl
@@ -206,11 +207,15 @@ def matching(rows: DataFrame, keys: DataFrame, count: int) -> DataFrame:
 
 
 def sparse_join(rows: DataFrame, table: DataFrame, on: list[str], how: str) -> DataFrame:
-    """A ``left`` or ``left_anti`` join with a stored table, in which only the rows that may match are shuffled."""
+    """A ``left`` or ``left_anti`` join with a stored table, in which only the rows that may match are shuffled.
+
+    A larger table is joined in more tasks, whatever the session's number of partitions.
+    """
     if (count := table.count()) <= BROADCAST_ROWS:
         return rows.join(F.broadcast(table), on, how)
     flagged = with_possible_match(rows, table.select(*on), "_possible", count)
-    joined = flagged.where("_possible").join(table.hint("merge"), on, how)
+    possible, dealt = (dealt_by(side, *on, count=count) for side in (flagged.where("_possible"), table))
+    joined = possible.join(dealt.hint("merge"), on, how)
     return joined.unionByName(flagged.where("NOT _possible"), allowMissingColumns=True).drop("_possible")
 
 

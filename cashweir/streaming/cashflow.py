@@ -33,6 +33,7 @@ class DailyCashflow(StreamJob):
     def __init__(self, folder: Location, silver: Silver, late_after_days: int = LATE_AFTER_DAYS) -> None:
         super().__init__(folder)
         self.regions = materialize(account_holders(silver).select("account_id", "region"))
+        self.account_count = self.regions.count()
         self.late_after_days = late_after_days
         self.seen = BatchTable(folder / "seen_transactions")
         self.late = BatchTable(folder / "late_transactions")
@@ -47,11 +48,10 @@ class DailyCashflow(StreamJob):
         late = F.datediff("load_date", "transaction_date") > self.late_after_days
         counts = {"posting_count": F.count_if(~late), "late_count": F.count_if(late)}
         amounts = {"inflows": inflows(~late), "outflows": outflows(~late), "late_amount": total("amount", late)}
-        totals = (
-            salted_lookup(postings, self.regions, "account_id", spread_by="transaction_id", how="left")
-            .groupBy(*GRAIN)
-            .agg(*named({**counts, **amounts}))
+        placed = salted_lookup(
+            postings, self.regions, "account_id", spread_by="transaction_id", how="left", table_rows=self.account_count
         )
+        totals = placed.groupBy(*GRAIN).agg(*named({**counts, **amounts}))
         if self.totals.batches():
             add_up = {**{name: count_total(name) for name in counts}, **{name: total(name) for name in amounts}}
             totals = totals.unionByName(self.totals.latest()).groupBy(*GRAIN).agg(*named(add_up))

@@ -238,3 +238,30 @@ def test_profile_and_reconciliation_share_one_sum_of_the_postings(spark, tmp_pat
     assert rows_of(read_processed(out, "customer_risk_profile"), "annual_inflows", "annual_outflows") == [(200, 50)]
     assert rows_of(read_processed(out, "balance_reconciliation"), "net_movement", "status") == [(150, "PASS")]
     assert readers == ["fact_transaction"]
+
+
+def test_daily_cashflow_looks_up_more_accounts_in_more_tasks_unsorted(spark, bank, inbox, out, writes, monkeypatch):
+    monkeypatch.setattr(skew, "KEYS_PER_TASK", 20)
+    tables = bank(bank_customers=[{}], bank_accounts=[{"account_id": f"A{n}"} for n in range(140)])
+    days = all_commands()["stream_daily_cashflow"](spark, tables, inbox, out.path)
+    assert rows_of(days, "region", "posting_count", "inflows") == [("North", 200, 200)]
+    (totals,) = [plan for plan, _ in writes if "partial_count(if" in plan]
+    assert "ShuffledHashJoin" in totals and "Sort " not in totals
+    assert len(re.findall(r"hashpartitioning\(account_id#\w+, _salt#\w+, 7\)", totals)) == 2
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_lookup_in_bounded_tasks_equals_a_plain_join_with_hot_null_and_unknown_keys(spark, monkeypatch, how):
+    monkeypatch.setattr(skew, "KEYS_PER_TASK", 20)
+    rows = spark.range(400).withColumn("key", F.expr("CASE WHEN id < 200 THEN 7 WHEN id < 380 THEN id - 200 END"))
+    table = spark.range(140).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    found = skew.salted_lookup(rows, table, "key", spread_by="id", how=how, table_rows=140)
+    assert rows_of(found, "id", "key", "value") == rows_of(rows.join(table, "key", how), "id", "key", "value")
+
+
+def test_check_against_known_keys_takes_more_tasks_for_more_of_them(spark, monkeypatch):
+    monkeypatch.setattr(batches, "BROADCAST_ROWS", 50)
+    monkeypatch.setattr(skew, "KEYS_PER_TASK", 100)
+    unseen = batches.sparse_join(spark.range(500, 2_000), spark.range(1_100), ["id"], "left_anti")
+    assert len(re.findall(r"hashpartitioning\(id#\w+, 11\)", plan_of(unseen))) == 2
+    assert rows_of(unseen) == [(key,) for key in range(1_100, 2_000)]
