@@ -101,15 +101,20 @@ def dealt_by(rows: DataFrame, *key: str, count: int | None = None) -> DataFrame:
     return rows.repartition(max(min(ceil(count / KEYS_PER_TASK), MAX_SLICES), busy_cores), *key)
 
 
+def dealt_evenly(rows: DataFrame, key: str, *, spread_by: str) -> DataFrame:
+    """Stored rows :func:`dealt_by` a key that may be hot. A hot key's rows get a ``_salt`` and go to several tasks."""
+    hot = F.broadcast(_hot_keys(rows, key, spread_by))
+    salted = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.hash(spread_by), "_slices"))
+    return dealt_by(salted, key, "_salt", count=rows.count())
+
+
 def rare_repeats(rows: DataFrame, key: str, position: str, extreme: Callable[[str], Column]) -> DataFrame:
     """The keys that several stored rows share, with the ``extreme`` (``min`` or ``max``) of those rows' ``position``.
 
     The copies of a hot key are spread by their position, and reduced to one row per slice before they meet.
     """
-    hot = F.broadcast(_hot_keys(rows, key, position))
-    salted = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.hash(position), "_slices"))
     return (
-        dealt_by(salted, key, "_salt", count=rows.count())
+        dealt_evenly(rows, key, spread_by=position)
         .groupBy(key, "_salt")
         .agg(extreme(position).alias(position), F.count("*").alias("_rows"))
         .where((F.col("_rows") > 1) | F.isnotnull("_salt"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cashweir.commands import command
 from cashweir.functions.columns import named
 from cashweir.functions.money import moved_balance, or_zero, total
+from cashweir.operators.skew import dealt_evenly
 from cashweir.plans.reconciliation import balance_check, reconciled, reported_balance
 from cashweir.plans.silver import open_silver
 from cashweir.sources.batches import BatchTable, KeyedTable
@@ -38,10 +39,16 @@ class LiveReconciliation(StreamJob):
 
     def process(self, rows: DataFrame, batch: int) -> None:
         postings = admit_first_arrivals(self.seen, rows.where(F.isnull("reported")), batch, self.inbox_dir)
-        reports = rows.where(F.isnotnull("reported")).drop(WRITTEN_AT)
-        arrived = (
+        reports = materialize(rows.where(F.isnotnull("reported")).select("account_id", "reported"))
+        entries = (
             postings.where(moved_balance())
-            .unionByName(reports)
+            .select("account_id", "row_id", "amount")
+            .unionByName(reports.withColumn("row_id", F.col("reported.row_id")), allowMissingColumns=True)
+            .dropna(subset="account_id")
+        )
+        # Spark finds the maximum of a struct by sorting all rows of a task, so each task gets a bounded number.
+        arrived = (
+            dealt_evenly(entries, "account_id", spread_by="row_id")
             .groupBy("account_id")
             .agg(total("amount").alias("net_movement"), F.max("reported").alias("reported"))
         )
@@ -50,7 +57,7 @@ class LiveReconciliation(StreamJob):
             "reported": F.greatest("reported", "stored.reported"),
         }
         positions = (
-            self.positions.changes(arrived.dropna(subset="account_id"), state)
+            self.positions.changes(arrived, state)
             .join(self.accounts, "account_id", "left")
             .withColumn("closing_balance", F.col("reported.closing_balance"))
         )

@@ -265,3 +265,11 @@ def test_check_against_known_keys_takes_more_tasks_for_more_of_them(spark, monke
     unseen = batches.sparse_join(spark.range(500, 2_000), spark.range(1_100), ["id"], "left_anti")
     assert len(re.findall(r"hashpartitioning\(id#\w+, 11\)", plan_of(unseen))) == 2
     assert rows_of(unseen) == [(key,) for key in range(1_100, 2_000)]
+
+
+def test_live_reconciliation_sums_more_postings_in_more_tasks(spark, bank, inbox, out, writes, monkeypatch):
+    monkeypatch.setattr(skew, "KEYS_PER_TASK", 20)
+    accounts = all_commands()["stream_reconciliation"](spark, bank(bank_accounts=[{}]), inbox, out.path)
+    assert rows_of(accounts, "net_movement", "status") == [(200, "PASS")]
+    dealt_then_summed = r"partial_sum\(amount.*\n(.*\n){1,2}.*hashpartitioning\(account_id#\w+, _salt#\w+, 11\)"
+    assert any(re.search(dealt_then_summed, plan) for plan, _ in writes)
